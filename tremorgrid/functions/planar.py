@@ -1,38 +1,39 @@
-"""Plane geometry of points and edges. An edge is a struct of its two ends: ``x1``, ``y1``, ``x2``, ``y2``."""
+"""Plane geometry of points and edges.
+
+An edge runs upwards from ``x1``, ``y1`` to ``x2``, ``y2``. It also carries its unit direction ``ux``, ``uy`` and ``half``
+its length, which keep the formulas short. That matters: the JVM does not compile generated methods beyond 8000 bytes.
+"""
 
 from __future__ import annotations
 
 # A point this close to a border, in degrees, lies on it; distances that differ by no more are equal.
 TOLERANCE = 1e-9
 
+ENDS = ("x1", "y1", "x2", "y2")
+COURSE = ("ux", "uy", "half")
+COURSE_FROM_ENDS = (
+    "coalesce(try_divide(x2 - x1, hypot(x2 - x1, y2 - y1)), 1) AS ux",
+    "coalesce(try_divide(y2 - y1, hypot(x2 - x1, y2 - y1)), 0) AS uy",
+    "coalesce(hypot(x2 - x1, y2 - y1) * 0.5D, 0) AS half",
+)
 
-def edge_distance_sql(x: str, y: str, edge: str) -> str:
-    """The distance from a point to the nearest point of an edge, which may have length 0."""
-    dx, dy = f"({edge}.x2 - {edge}.x1)", f"({edge}.y2 - {edge}.y1)"
-    start_x, start_y = f"({x} - {edge}.x1)", f"({y} - {edge}.y1)"
-    end_x, end_y = f"({x} - {edge}.x2)", f"({y} - {edge}.y2)"
-    return f"""CASE
-        WHEN {start_x} * {dx} + {start_y} * {dy} <= 0 THEN hypot({start_x}, {start_y})
-        WHEN {end_x} * {dx} + {end_y} * {dy} >= 0 THEN hypot({end_x}, {end_y})
-        ELSE abs({start_x} * {dy} - {start_y} * {dx}) / hypot({dx}, {dy})
-    END"""
 
+def squared_distance_sql(x: str, y: str, edge: str | None = None) -> str:
+    """The squared distance from a point to the edge in a struct or, without ``edge``, in the row's own columns."""
+    x1, y1, ux, uy, half = (f"{edge}.{name}" if edge else name for name in ("x1", "y1", *COURSE))
+    along = f"({x} - {x1}) * {ux} + ({y} - {y1}) * {uy}"
+    across = f"({x} - {x1}) * {uy} - ({y} - {y1}) * {ux}"
+    return f"(pow(greatest(abs({along} - {half}) - {half}, 0D), 2) + pow({across}, 2))"
 
-def encloses_sql(x: str, y: str, edges: str) -> str:
-    """Whether a point lies inside an odd number of a shape's rings and on none of them.
 
-    ``edges`` must run upwards and include all of the shape's edges that come within the tolerance of the point's
-    height. Crossings are counted along a ray to the east; touching an edge makes the count null.
-    """
+def crossings_sql(x: str, y: str, edges: str) -> str:
+    """How many of the ``edges`` a ray from the point to the east crosses, or null if the point is on one."""
     return f"""aggregate({edges}, 0, (crossings, e) -> CASE
-        WHEN {y} < e.y1 - {TOLERANCE} OR {y} > e.y2 + {TOLERANCE} OR {x} > greatest(e.x1, e.x2) + {TOLERANCE}
-            THEN crossings
-        WHEN {x} >= least(e.x1, e.x2) - {TOLERANCE} AND {edge_distance_sql(x, y, "e")} <= {TOLERANCE}
-            THEN NULL
-        WHEN {y} >= e.y1 AND {y} < e.y2 AND {x} < e.x1 + ({y} - e.y1) / (e.y2 - e.y1) * (e.x2 - e.x1)
-            THEN crossings + 1
+        WHEN {y} < e.y1 - {TOLERANCE} OR {y} > e.y2 + {TOLERANCE} THEN crossings
+        WHEN {squared_distance_sql(x, y, "e")} <= pow({TOLERANCE}, 2) THEN NULL
+        WHEN {y} >= e.y1 AND {y} < e.y2 AND ({x} - e.x1) * e.uy < ({y} - e.y1) * e.ux THEN crossings + 1
         ELSE crossings
-    END) % 2 <=> 1"""
+    END)"""
 
 
 def ring_area_sql(ring: str) -> str:

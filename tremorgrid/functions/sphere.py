@@ -51,3 +51,10 @@ def circle_bounds_sql(km: float | str, longitude: str = "boylam", latitude: str
     arc = f"(double({km}) / {EARTH_RADIUS_KM}D + 1e-9)"
     across, up = f"degrees(asin(sin({arc}) / cos(radians({latitude}))))", f"degrees({arc})"
     return f"{longitude} - {across}", f"{latitude} - {up}", f"{longitude} + {across}", f"{latitude} + {up}"
+
+
+def enclosing_circle() -> list[Column]:
+    """Aggregates of nearby positions: a unit vector ``middle``, and a chord ``radius`` that reaches all of them."""
+    middle = unit_vector(*[f"(min({axis}) + max({axis})) / 2" for axis in ("boylam", "enlem")])
+    width = "(max(boylam) - min(boylam)) * cos(radians(least(greatest(min(enlem), 0), max(enlem))))"
+    return [middle.alias("middle"), F.expr(f"radians(hypot({width}, max(enlem) - min(enlem))) / 2 + 1e-12 AS radius")]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import ClassVar, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +36,8 @@ class Box(NamedTuple):
 class Grid:
     """Cells numbered ``cell_x``, ``cell_y`` from the south-west. Positions beyond the grid fall in its outer cells."""
 
+    keys: ClassVar[tuple[str, ...]] = CELL
+
     west: float
     south: float
     width: float
@@ -83,9 +85,13 @@ class Grid:
             f"({self.south!r}D + (cell_y + 0.5D) * {self.height!r}D)",
         )
 
-    def with_cell(self, frame: DataFrame, x: str = "boylam", y: str = "enlem") -> DataFrame:
-        """Add the cell of each row's position."""
-        return frame.withColumns({"cell_x": F.expr(self.column_sql(x)), "cell_y": F.expr(self.row_sql(y))})
+    def keys_sql(self) -> list[str]:
+        """The ``keys`` of the cell at a row's ``boylam`` and ``enlem``."""
+        return [f"{self.column_sql('boylam')} AS cell_x", f"{self.row_sql('enlem')} AS cell_y"]
+
+    def with_cell(self, frame: DataFrame) -> DataFrame:
+        """Add the cell of each row's position, in place of any it has."""
+        return frame.selectExpr(*[name for name in frame.columns if name not in CELL], *self.keys_sql())
 
     def cover(self, frame: DataFrame, west: str, south: str, east: str, north: str) -> DataFrame:
         """Repeat each row for every cell that its box touches."""
@@ -112,3 +118,27 @@ class Grid:
             }
         )
         return finer, children.drop("child")
+
+
+@dataclass(frozen=True)
+class SpaceTimeGrid:
+    """A grid whose cells are also cut into slots of ``2 ** slot_bits`` microseconds."""
+
+    keys: ClassVar[tuple[str, ...]] = ("slot", *CELL)
+
+    space: Grid
+    slot_bits: int
+
+    def slot_sql(self, micros: str) -> str:
+        """The ``slot`` of a time."""
+        return f"shiftright({micros}, {self.slot_bits})"
+
+    def keys_sql(self) -> list[str]:
+        """The ``keys`` of the cell at a row's ``time``, ``boylam`` and ``enlem``."""
+        return [f"{self.slot_sql('time')} AS slot", *self.space.keys_sql()]
+
+    def refine(self, frame: DataFrame, parts: int) -> tuple[SpaceTimeGrid, DataFrame]:
+        """Cut each cell into a power of two of ``parts`` along all three axes, repeating its rows for each child."""
+        space, children = self.space.refine(frame, parts)
+        slots = F.expr(f"explode(sequence(slot * {parts}, slot * {parts} + {parts - 1}))")
+        return SpaceTimeGrid(space, self.slot_bits - int(math.log2(parts))), children.withColumn("slot", slots)

@@ -44,7 +44,7 @@ def salted_join(
 
 @dataclass(frozen=True)
 class Lookup:
-    """A computed table of known size: joined as a broadcast while it is small, and by a salted shuffle beyond that."""
+    """A table with no more than ``entries``: joined as a broadcast while it is small, else by a salted shuffle."""
 
     rows: DataFrame
     entries: int
@@ -55,6 +55,15 @@ class Lookup:
         rows = materialize(frame)
         return cls(rows, rows.selectExpr(f"coalesce(sum({entries_per_row}), 0)").first()[0])
 
+    @classmethod
+    def at_most(cls, bound: int, frame: DataFrame) -> Lookup:
+        """A table that cannot have more than ``bound`` rows. It is measured only if that is not small enough."""
+        return cls(frame, bound) if bound <= MAX_BROADCAST_ENTRIES else cls.of(frame)
+
+    def where(self, condition: str) -> Lookup:
+        """The rows that meet a SQL condition. The size stays as an upper bound."""
+        return Lookup(self.rows.where(condition), self.entries)
+
     def join(
         self, left: DataFrame, keys: Sequence[str], how: str = "inner", condition: Column | None = None
     ) -> DataFrame:

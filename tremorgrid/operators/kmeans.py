@@ -4,28 +4,26 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremorgrid.execution import materialize
 from tremorgrid.operators.grid import CELL, Box, Grid
 
 Centre = tuple[float, float]
 
 # Fitting ends when every centre is this close, in degrees, to the mean of its points.
 SETTLED = 0.01
-_SUMMARY_CELLS_ACROSS = 200
+_SEED_CELLS_ACROSS, _SEED_STEPS = 200, 100
 
 
 def fit_centres(points: DataFrame, k: int, box: Box) -> list[Centre]:
-    """``k`` sorted centres for the ``boylam`` and ``enlem`` of points in a box, or every distinct point if there are fewer.
+    """``k`` sorted centres for the ``boylam`` and ``enlem`` of points in a box, or each distinct point if fewer.
 
-    MLlib does most of the iterating on a grid summary of bounded size. Lloyd's steps over all points then finish the
-    job, and put a centre that has no points on the worst-served point of another.
+    Each of Lloyd's steps is one aggregation over all points, and good seeds keep the steps few. A centre that has no
+    points moves to the worst-served point of another.
     """
-    centres = _centres_of_summary(points, k, box)
+    centres = _seeds(points, k, box)
     while centres:
         clusters = (
             with_nearest_centre(points, centres)
@@ -51,27 +49,38 @@ def fit_centres(points: DataFrame, k: int, box: Box) -> list[Centre]:
 def with_nearest_centre(points: DataFrame, centres: list[Centre]) -> DataFrame:
     """Add ``cluster``, counted from 1 with ties to the first, its centre's position and the ``squared_error``."""
 
-    def array_sql(terms: list[str]) -> str:
-        return f"CAST(array({', '.join(terms)}) AS array<double>)"
+    def per_centre(term: str) -> str:
+        terms = ", ".join(term.format(x=f"{x!r}D", y=f"{y!r}D") for x, y in centres)
+        return f"CAST(array({terms}) AS array<double>)"
 
-    errors = array_sql([f"(boylam - {x!r}D) * (boylam - {x!r}D) + (enlem - {y!r}D) * (enlem - {y!r}D)" for x, y in centres])
-    return points.selectExpr("*", f"{errors} AS errors").selectExpr(
+    return points.selectExpr("*", f"{per_centre('pow(boylam - {x}, 2) + pow(enlem - {y}, 2)')} AS errors").selectExpr(
         *points.columns,
         "array_min(errors) AS squared_error",
         "int(array_position(errors, squared_error)) AS cluster",
-        f"get({array_sql([f'{x!r}D' for x, _ in centres])}, cluster - 1) AS centre_boylam",
-        f"get({array_sql([f'{y!r}D' for _, y in centres])}, cluster - 1) AS centre_enlem",
+        f"get({per_centre('{x}')}, cluster - 1) AS centre_boylam",
+        f"get({per_centre('{y}')}, cluster - 1) AS centre_enlem",
     )
 
 
-def _centres_of_summary(points: DataFrame, k: int, box: Box) -> list[Centre]:
-    grid = Grid.over(box, box.span / _SUMMARY_CELLS_ACROSS, box.span / _SUMMARY_CELLS_ACROSS)
-    cells = grid.with_cell(points).groupBy(*CELL).agg(
-        array_to_vector(F.expr("array(avg(boylam), avg(enlem))")).alias("features"), F.expr("count(*) AS weight")
-    )
-    # A fixed order makes the seeding independent of how the input was partitioned.
-    summary = materialize(cells.repartition(1).sortWithinPartitions(*CELL))
-    if summary.isEmpty():
+def _seeds(points: DataFrame, k: int, box: Box) -> list[Centre]:
+    """Weighted k-means++ on the cells of a fixed grid, whose number does not grow with the points."""
+    grid = Grid.over(box, box.span / _SEED_CELLS_ACROSS, box.span / _SEED_CELLS_ACROSS)
+    cells = grid.with_cell(points).groupBy(*CELL).agg(F.avg("boylam"), F.avg("enlem"), F.count("*")).collect()
+    if not cells:
         return []
-    model = KMeans(k=k, weightCol="weight", seed=1, maxIter=100, tol=SETTLED / 2).fit(summary)
-    return sorted({(float(x), float(y)) for x, y in model.clusterCenters()})
+    positions, weights = np.hsplit(np.array(sorted(cells))[:, 2:], [2])
+
+    def errors(seeds: np.ndarray) -> np.ndarray:
+        return (positions[:, :1] - seeds[:, 0]) ** 2 + (positions[:, 1:] - seeds[:, 1]) ** 2
+
+    random, seeds = np.random.default_rng(0), positions[[weights.argmax()]]
+    while len(seeds) < k and (costs := weights * errors(seeds).min(axis=1, keepdims=True)).any():
+        trials = random.choice(positions, 8, p=costs.ravel() / costs.sum())
+        seeds = np.vstack([seeds, trials[np.minimum(costs, weights * errors(trials)).sum(axis=0).argmin()]])
+    for _ in range(_SEED_STEPS):
+        nearest = errors(seeds).argmin(axis=1)
+        x, y, mass = (np.bincount(nearest, column) for column in np.hstack([positions * weights, weights]).T)
+        before, seeds = seeds, np.c_[x, y][mass > 0] / mass[mass > 0, None]
+        if np.array_equal(before, seeds):
+            break
+    return sorted(map(tuple, seeds.tolist()))

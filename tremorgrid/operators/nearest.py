@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,15 +10,16 @@ from tremorgrid.functions.sphere import (
     chord_squared_of_km_sql,
     chord_squared_sql,
     distance_km,
+    enclosing_circle,
     km_of_chord_squared_sql,
     unit_vector,
 )
 from tremorgrid.operators.grid import CELL, Box, Grid
-from tremorgrid.operators.joins import Lookup, union_all
+from tremorgrid.operators.joins import Lookup
+from tremorgrid.operators.subdivision import Shortlists
 
 TIE_KM = 1e-9
-SITES_PER_LEAF = 256
-_TILES_ACROSS, _SPLIT, _MAX_LEVELS = 16, 8, 9
+_TILES_ACROSS, _SPLIT = 16, 8
 
 
 def nearest_site(points: DataFrame, key: str, sites: DataFrame, box: Box) -> DataFrame:
@@ -30,45 +29,27 @@ def nearest_site(points: DataFrame, key: str, sites: DataFrame, box: Box) -> Dat
     distance, the one with the smallest value of ``site`` wins.
     """
     places = sites.groupBy("boylam", "enlem").agg(F.min("site").alias("site")).select("site", unit_vector().alias("at"))
-    grids, leaves = _leaves(spread(materialize(places)), box)
-    cells = ", ".join(
-        f"({level} AS level, {grid.column_sql('boylam')} AS cell_x, {grid.row_sql('enlem')} AS cell_y)"
-        for level, grid in enumerate(grids)
-    )
-    leaf, chord = ["level", *CELL], chord_squared_sql("position", "at")
-    # Exactly one of a point's cells is a leaf.
-    probes = points.select(key, unit_vector().alias("position"), F.expr(f"inline(array({cells}))"))
+    tiles = Grid.over(box, box.span / _TILES_ACROSS, box.span / _TILES_ACROSS)
+    listed = tiles.cover_all(spread(materialize(places)))
+    shortlists = Shortlists.build(points, listed, tiles, _SPLIT, _contenders, enclosing_circle())
+
+    chord = chord_squared_sql("position", "at")
     limit = chord_squared_of_km_sql(f"{km_of_chord_squared_sql(f'min({chord})')} + {TIE_KM}")
-    shortest = leaves.join(probes, leaf).groupBy(key, "position", *leaf).agg(F.expr(f"{limit} AS tie_limit"))
-    tied = leaves.join(shortest, leaf, condition=F.expr(f"{chord} <= tie_limit"))
+    met = shortlists.meet(spread(points).withColumn("position", unit_vector()))
+    shortest = met.groupBy(key, "boylam", "enlem").agg(F.expr(f"{limit} AS tie_limit"))
+    tied = shortlists.meet(shortest.withColumn("position", unit_vector()), F.expr(f"{chord} <= tie_limit"))
     winner = F.min(F.struct("site", distance_km("position", "at").alias("distance_km")))
     return tied.groupBy(key).agg(winner.alias("winner")).select(key, "winner.*")
 
 
-def _leaves(places: DataFrame, box: Box) -> tuple[list[Grid], Lookup]:
-    """Split the box until few sites can be nearest to a point of each cell, and list those sites by cell."""
-    grids = [Grid.over(box, box.span / _TILES_ACROSS, box.span / _TILES_ACROSS)]
-    listed, leaves = grids[0].cover_all(places), []
-    while True:
-        contenders = materialize(_contenders(listed, grids[-1])).withColumn("level", F.lit(len(grids) - 1))
-        crowded = Lookup.of(contenders.groupBy(*CELL).count().where(f"count > {SITES_PER_LEAF}"))
-        if crowded.entries == 0 or len(grids) == _MAX_LEVELS:
-            return grids, Lookup.of(union_all([*leaves, contenders]))
-        leaves.append(crowded.join(contenders, CELL, "left_anti"))
-        finer, listed = grids[-1].refine(crowded.join(contenders, CELL, "left_semi").drop("level"), _SPLIT)
-        grids.append(finer)
-
-
-def _contenders(listed: DataFrame, grid: Grid) -> DataFrame:
-    """Drop from each cell the sites that lose, at every point of it, to the site nearest to its centre.
+def _contenders(listed: DataFrame, cells: int) -> DataFrame:
+    """Drop from each cell the sites that lose, for every point in it, to the site nearest to its middle.
 
-    That is so if a ball around the cell lies wholly on that site's side of the plane halfway between the two.
+    That is so if the circle around the cell's points lies wholly on that site's side of the plane between the two.
     """
-    centred = listed.withColumn("centre", unit_vector(*grid.centre_sql()))
-    measured = centred.withColumn("to_centre", F.expr(chord_squared_sql("at", "centre")))
-    anchor = ", ".join(f"min_by(at.{axis}, to_centre) AS {axis}" for axis in "xyz")
-    anchors = measured.groupBy(*CELL).agg(F.expr(f"struct({anchor}) AS anchor"), F.expr("min(to_centre) AS best"))
-    radius = f"{math.radians(grid.half_diagonal)!r}D"
-    room_for_ties = f"1e-12 * (sqrt(best) + {radius})"
-    contends = f"to_centre - best <= 2 * {radius} * sqrt({chord_squared_sql('at', 'anchor')}) + {room_for_ties}"
-    return Lookup.of(anchors).join(measured, CELL, condition=F.expr(contends)).select(*listed.columns)
+    measured = listed.withColumn("to_middle", F.expr(chord_squared_sql("at", "middle")))
+    anchor = ", ".join(f"min_by(at.{axis}, to_middle) AS {axis}" for axis in "xyz")
+    anchors = measured.groupBy(*CELL).agg(F.expr(f"struct({anchor}) AS anchor"), F.expr("min(to_middle) AS best"))
+    room_for_ties = "1e-12 * (sqrt(best) + radius)"
+    contends = f"to_middle - best <= 2 * radius * sqrt({chord_squared_sql('at', 'anchor')}) + {room_for_ties}"
+    return Lookup.at_most(cells, anchors).join(measured, CELL, condition=F.expr(contends))

@@ -1,32 +1,28 @@
 """Spatial joins of points to a polygon layer: containing, nearest and within reach.
 
-Spark turns the layer into a table that lists, for each cell of a grid, the few edges that can matter to a point in that
-cell. A point finds its row by an equi-join and is decided there. So while that table is small enough to broadcast, the
-points are neither shuffled nor grouped, their skew is harmless, and they may just as well be a stream.
+Spark turns the layer into tables that list, for each cell of a grid, the few edges that can matter to a point in that
+cell, and points find their rows by equi-joins. While those tables are small enough to broadcast, assigning points neither
+shuffles nor groups them. So their skew is harmless, and they may just as well be a stream.
 
 Geometry is planar, with ``boylam`` as x and ``enlem`` as y. A shape is the area inside an odd number of its rings.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremorgrid.execution import concurrently, materialize, task_count
+from tremorgrid.execution import concurrently, materialize
 from tremorgrid.functions.numbers import is_finite_sql
-from tremorgrid.functions.planar import TOLERANCE, edge_distance_sql, encloses_sql
-from tremorgrid.operators.grid import CELL, Box, Grid
-from tremorgrid.operators.joins import Lookup
+from tremorgrid.functions.planar import COURSE_FROM_ENDS, TOLERANCE
+from tremorgrid.operators.borders import BordersInReach, NearestBorders
+from tremorgrid.operators.containment import StripIndex
+from tremorgrid.operators.grid import Box
 
-X, Y = "boylam", "enlem"
-LOCATED = f"{is_finite_sql(X)} AND {is_finite_sql(Y)}"
-
-_ENDS = ("x1", "y1", "x2", "y2")
-_STRIP_COLUMNS, _MAX_STRIPS = 16, 100_000
-_TILES_ACROSS, _SPLIT, _EDGES_PER_CELL = 6, 4, 8
+LOCATED = f"{is_finite_sql('boylam')} AND {is_finite_sql('enlem')}"
+_DISTANCE = f"if(border_distance > {TOLERANCE}, border_distance, 0D)"
 
 
 def ring_edges(shapes: DataFrame) -> DataFrame:
@@ -37,8 +33,10 @@ def ring_edges(shapes: DataFrame) -> DataFrame:
     return (
         shapes.selectExpr(*kept, f"explode(transform(rings, ring -> {complete})) AS ring")
         .selectExpr(*kept, f"inline({neighbours})")
-        .selectExpr(*kept, "least((a.y, a.x), (b.y, b.x)) AS low", "greatest((a.y, a.x), (b.y, b.x)) AS high")
-        .selectExpr(*kept, "low.x AS x1", "low.y AS y1", "high.x AS x2", "high.y AS y2")
+        .selectExpr(*kept, "least((a.y, a.x), (b.y, b.x)) AS end1", "greatest((a.y, a.x), (b.y, b.x)) AS end2")
+        # No end is null, but saying so spares the generated code its null checks.
+        .selectExpr(*kept, *[f"coalesce(end{n}.{axis}, 0) AS {axis}{n}" for n in (1, 2) for axis in "xy"])
+        .selectExpr("*", *COURSE_FROM_ENDS)
     )
 
 
@@ -60,144 +58,51 @@ class PolygonLayer:
 
     def prepared(self) -> PolygonLayer:
         """The layer with the tables that :meth:`assign` needs built now, instead of on first use."""
-        concurrently(self._spark, lambda: self._nearest_index, lambda: self._strip_index)
+        concurrently(self._spark, lambda: self._borders, lambda: self._strips)
         return self
 
     def with_containing(self, points: DataFrame) -> DataFrame:
         """Add ``containing``: the sorted, distinct labels of the shapes that hold a point. Borders are outside."""
-        strips, index = self._strip_index
-        holds = f"{X} >= p.west AND {X} <= p.east AND {encloses_sql(X, Y, 'p.edges')}"
-        labels = f"coalesce(sort_array(array_distinct(filter(_pieces, p -> {holds}).label)), array())"
-        looked_up = index.join(strips.with_cell(points, X, Y), CELL, "left")
-        return looked_up.selectExpr(*points.columns, f"{labels} AS containing")
+        return self._strips.with_containing(points)
 
-    def assign(self, points: DataFrame) -> DataFrame:
+    def assign(self, points: DataFrame, with_distance: bool = False) -> DataFrame:
         """One row per located point and label that contains it or, failing that, one for the nearest label.
 
-        Adds the label, ``method`` ('within' or 'nearest'), ``distance_deg`` and ``is_first``, which marks the point's
-        smallest label. Nearest means however far; equally near labels tie to the smallest.
+        Adds the label, ``method`` ('within' or 'nearest') and ``is_first``, which marks the point's smallest label. At
+        some extra cost it also adds ``distance_deg``. Nearest means however far, and ties go to the smallest label.
         """
-        grid, index = self.prepared()._nearest_index
-        tested = self.with_containing(points.where(LOCATED))
-        # A contained point gets no cell, so that it fetches no edges; all points off the grid share the cell -1, -1.
-        cell = f"CASE WHEN size(containing) > 0 THEN NULL WHEN {grid.holds_sql(X, Y)} THEN {{}} ELSE -1 END"
-        keyed = tested.selectExpr(
-            "*", f"{cell.format(grid.column_sql(X))} AS cell_x", f"{cell.format(grid.row_sql(Y))} AS cell_y"
-        )
-        nearest = f"""transform(array(transform(_edges, e -> {edge_distance_sql(X, Y, "e")})), distances ->
-            transform(array(array_min(distances)), shortest -> struct(
-                array_min(filter(_edges, (e, i) -> distances[i] <= shortest + {TOLERANCE}).label) AS label,
-                'nearest' AS method,
-                if(shortest <= {TOLERANCE}, 0D, shortest) AS distance_deg))[0])"""
-        within = "transform(containing, found -> struct(found AS label, 'within' AS method, 0D AS distance_deg))"
-        matches = f"posexplode(if(size(containing) > 0, {within}, {nearest})) AS (_choice, _match)"
-        matched = index.join(keyed, CELL, "left").selectExpr(*points.columns, matches).where("_match.label IS NOT NULL")
-        return matched.selectExpr(
+        matched = self._matched(points if self._edge_count else points.where("false"), with_distance)
+        return matched.selectExpr("*", "posexplode_outer(containing) AS (_place, _holder)").selectExpr(
             *points.columns,
-            f"_match.label AS {self._label}",
-            "_match.method",
-            "_match.distance_deg",
-            "_choice = 0 AS is_first",
+            f"coalesce(_holder, border_label) AS {self._label}",
+            "nvl2(_place, 'within', 'nearest') AS method",
+            "coalesce(_place, 0) = 0 AS is_first",
+            *([f"{_DISTANCE} AS distance_deg"] if with_distance else []),
         )
 
-    def within_reach(self, points: DataFrame, reach: float) -> DataFrame:
-        """One row per located point and label at most ``reach`` degrees away.
+    def assign_once(self, points: DataFrame) -> DataFrame:
+        """Each located point exactly once, with the smallest of the labels that :meth:`assign` gives it."""
+        label = f"coalesce(get(containing, 0), border_label) AS {self._label}"
+        return self._matched(points, with_distance=False).selectExpr(*points.columns, label)
 
-        Adds the label, ``distance_deg``, which is 0 inside or on a shape, and ``reached``, the point's number of rows.
-        """
-        (grid, index), _ = concurrently(self._spark, lambda: self._reach_index(reach), lambda: self._strip_index)
-        tested = grid.with_cell(self.with_containing(points.where(LOCATED)), X, Y)
-        inside = "transform(containing, found -> struct(found AS label, 0D AS distance))"
-        outside = f"""transform(filter(_pieces, p -> NOT array_contains(containing, p.label)), p -> struct(
-            p.label AS label, array_min(transform(p.edges, e -> {edge_distance_sql(X, Y, "e")})) AS distance))"""
-        close = f"coalesce(filter({outside}, near -> near.distance <= {reach + TOLERANCE!r}D), array())"
-        listed = index.join(tested, CELL, "left").selectExpr("*", f"explode(array(concat({inside}, {close}))) AS _all")
-        return listed.selectExpr(*points.columns, "size(_all) AS reached", "explode(_all) AS _match").selectExpr(
-            *points.columns,
-            f"_match.label AS {self._label}",
-            f"if(_match.distance <= {TOLERANCE}, 0D, _match.distance) AS distance_deg",
-            "reached",
+    def within_reach(self, points: DataFrame, key: str, reach: float) -> DataFrame:
+        """Each located point's ``key`` with every label at most ``reach`` degrees away, and its ``distance_deg``."""
+        located = points.where(LOCATED)
+        borders, tested = concurrently(
+            self._spark, lambda: BordersInReach.build(self._edges, self._box, reach), lambda: self.with_containing(located)
         )
+        inside = tested.selectExpr(key, f"explode(containing) AS {self._label}", "0D AS distance_deg")
+        beside = borders.near(located).selectExpr(key, f"border_label AS {self._label}", f"{_DISTANCE} AS distance_deg")
+        return inside.unionByName(beside).groupBy(key, self._label).agg(F.expr("min(distance_deg) AS distance_deg"))
 
-    @cached_property
-    def _strip_index(self) -> tuple[Grid, Lookup]:
-        """Per cell of a thin horizontal strip, the shapes over it, each with all its edges that enter the strip."""
-        span = self._box.span
-        strips = Grid.over(self._box, span / _STRIP_COLUMNS, max(self._mean_rise, span / _MAX_STRIPS))
-        entered = f"sequence({strips.row_sql(f'y1 - {2 * TOLERANCE}')}, {strips.row_sql(f'y2 + {2 * TOLERANCE}')})"
-        pieces = (
-            self._edges.selectExpr("*", f"explode({entered}) AS cell_y")
-            .repartition("cell_y")
-            .groupBy("cell_y", "shape", "label")
-            .agg(
-                F.expr("min(least(x1, x2)) AS west"),
-                F.expr("max(greatest(x1, x2)) AS east"),
-                F.collect_list(F.struct(*_ENDS)).alias("edges"),
-            )
-        )
-        spanned = f"sequence({strips.column_sql('west')}, {strips.column_sql('east')})"
-        cells = pieces.selectExpr("*", f"explode({spanned}) AS cell_x").groupBy(*CELL)
-        return strips, _lookup_of_pieces(cells.agg(F.expr("collect_list((label, west, east, edges)) AS _pieces")))
+    def _matched(self, points: DataFrame, with_distance: bool) -> DataFrame:
+        tested = self.prepared().with_containing(points.where(LOCATED))
+        return self._borders.with_nearest(tested, "size(containing) = 0", with_distance)
 
     @cached_property
-    def _nearest_index(self) -> tuple[Grid, Lookup]:
-        """Per cell, the edges that can be nearest to a point in it, narrowed down from a few dozen tiles.
-
-        The way from a point off the grid to its nearest edge crosses an outer cell, where the same edge is nearest.
-        So the outer cells' edges together serve the whole rest of the plane.
-        """
-        tile = self._box.span / _TILES_ACROSS
-        grid = Grid.over(self._box.grown(0.75 * tile), tile, tile)
-        borders = self._edges.groupBy(*_ENDS).agg(F.expr("min(label) AS label"))
-        tiled = grid.cover_all(borders).selectExpr("*", f"cell_y * {grid.columns} + cell_x AS tile")
-        edges = _contenders(tiled.repartition(task_count(self._spark), "tile"), grid, ["tile"])
-        while grid.columns * grid.rows * _EDGES_PER_CELL < self._edge_count:
-            grid, edges = grid.refine(edges, _SPLIT)
-            edges = _contenders(edges, grid, ["tile"])
-
-        outer = f"cell_x IN (0, {grid.columns - 1}) OR cell_y IN (0, {grid.rows - 1})"
-        served = f"slice(array((cell_x, cell_y), (-1 AS cell_x, -1 AS cell_y)), 1, if({outer}, 2, 1))"
-        cells = edges.selectExpr(f"inline({served})", "label", *_ENDS).groupBy(*CELL)
-        return grid, Lookup.of(cells.agg(F.collect_set(F.struct("label", *_ENDS)).alias("_edges")), "size(_edges)")
-
-    def _reach_index(self, reach: float) -> tuple[Grid, Lookup]:
-        """Per cell, the labels within reach of it, each with those of its edges that can be its nearest."""
-        side, margin = max(reach / 2, self._box.span / 1024), reach + 2 * TOLERANCE
-        grid = Grid.over(self._box.grown(margin), side, side)
-        reaching = grid.cover(
-            self._edges.repartition(task_count(self._spark), "label"),
-            f"least(x1, x2) - {margin!r}D",
-            f"y1 - {margin!r}D",
-            f"greatest(x1, x2) + {margin!r}D",
-            f"y2 + {margin!r}D",
-        )
-        edges = _contenders(reaching, grid, ["label"])
-        pieces = edges.groupBy(*CELL, "label").agg(F.collect_list(F.struct(*_ENDS)).alias("edges"))
-        return grid, _lookup_of_pieces(pieces.groupBy(*CELL).agg(F.expr("collect_list((label, edges)) AS _pieces")))
-
-
-def _lookup_of_pieces(cells: DataFrame) -> Lookup:
-    return Lookup.of(cells, "aggregate(_pieces, 0, (edges, p) -> edges + size(p.edges))")
-
+    def _strips(self) -> StripIndex:
+        return StripIndex.build(self._edges, self._box, self._mean_rise)
 
-def _contenders(edges: DataFrame, grid: Grid, within: Sequence[str]) -> DataFrame:
-    """Drop from each square cell the edges that lose, at every point of it, to the vertex nearest to its centre.
-
-    Moving from the centre to any point of the cell changes the difference between the squared distances to two
-    places by at most the cell's side times their Manhattan distance.
-    """
-    x, y = grid.centre_sql()
-    side, cell = f"{grid.width!r}D", Window.partitionBy(*within, *CELL)
-    centred = edges.selectExpr("*", f"{x} AS x", f"{y} AS y", "(x - x1) * (x - x1) + (y - y1) * (y - y1) AS to_start")
-    anchored = centred.withColumns(
-        {
-            "anchor_x": F.min_by("x1", "to_start").over(cell),
-            "anchor_y": F.min_by("y1", "to_start").over(cell),
-            "to_anchor": F.min("to_start").over(cell),
-            "edge": F.struct(*_ENDS),
-        }
-    )
-    apart = "greatest(abs(x1 - anchor_x) + abs(y1 - anchor_y), abs(x2 - anchor_x) + abs(y2 - anchor_y))"
-    room_for_ties = f"{10 * TOLERANCE} * (sqrt(to_anchor) + {side})"
-    handicap = f"pow({edge_distance_sql('x', 'y', 'edge')}, 2) - to_anchor"
-    return anchored.where(f"{handicap} <= {side} * {apart} + {room_for_ties}").select(*edges.columns)
+    @cached_property
+    def _borders(self) -> NearestBorders:
+        return NearestBorders.build(self._edges, self._box, self._edge_count)

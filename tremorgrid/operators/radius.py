@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tremorgrid.execution import materialize, task_count
+from tremorgrid.execution import materialize, spread, task_count
 from tremorgrid.functions.sphere import (
     KM_PER_DEGREE,
     chord_squared_of_km_sql,
@@ -72,7 +72,7 @@ def points_reached(centres: DataFrame, group: str, points: DataFrame, km: float,
     """
     grid = Grid.of_diagonal(box, km / 2)
     cell_km = grid.half_diagonal * KM_PER_DEGREE
-    circles = centres.select(group, *_POSITION).distinct().withColumn("centre", unit_vector())
+    circles = spread(materialize(centres.select(group, *_POSITION).distinct().withColumn("centre", unit_vector())))
     touched = grid.cover(circles, *circle_bounds_sql(km)).withColumn("middle", unit_vector(*grid.centre_sql()))
     reach = materialize(touched.where(within_km("centre", "middle", km + cell_km)).drop(*_POSITION))
     coverage = reach.groupBy(group, *CELL).agg(F.bool_or(within_km("centre", "middle", km - cell_km)).alias("covered"))

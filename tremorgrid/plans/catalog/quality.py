@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,9 +59,12 @@ def with_findings(quakes: DataFrame) -> DataFrame:
         ("too_deep", "warn", F.expr(TOO_DEEP)),
         ("too_large", "warn", F.expr(TOO_LARGE)),
     ]
-    findings = [F.when(broken, F.expr(f"('{name}' AS rule_name, '{kind}' AS severity)")) for name, kind, broken in rules]
-    checked = with_finite(quakes).withColumn("findings", F.array_compact(F.array(*findings)))
-    return checked.withColumn("accepted", F.expr("NOT array_contains(findings.severity, 'reject')"))
+    findings = [
+        F.when(broken, F.expr(f"array(('{name}' AS rule_name, '{severity}' AS severity))")).otherwise(F.array())
+        for name, severity, broken in rules
+    ]
+    rejected = reduce(or_, [broken for _, severity, broken in rules if severity == "reject"])
+    return with_finite(quakes).withColumns({"findings": F.concat(*findings), "accepted": ~rejected})
 
 
 def validate(quakes: DataFrame, output_dir: str) -> DataFrame:

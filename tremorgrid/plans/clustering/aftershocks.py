@@ -6,12 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorgrid import study
-from tremorgrid.execution import materialize, scratch_folder
-from tremorgrid.functions.sphere import chord_squared_of_km_sql, chord_squared_sql, circle_bounds_sql, unit_vector
-from tremorgrid.functions.times import DAY_MICROS, time_slot_sql
+from tremorgrid.execution import materialize, scratch_folder, task_count
+from tremorgrid.functions.sphere import (
+    chord_squared_of_km_sql,
+    chord_squared_sql,
+    circle_bounds_sql,
+    enclosing_circle,
+    unit_vector,
+)
+from tremorgrid.functions.times import DAY_MICROS
 from tremorgrid.operators.components import forest_roots
-from tremorgrid.operators.grid import CELL, Grid
-from tremorgrid.operators.partners import best_partner
+from tremorgrid.operators.grid import Grid, SpaceTimeGrid
+from tremorgrid.operators.joins import Lookup
+from tremorgrid.operators.ranking import sorted_slices
+from tremorgrid.operators.subdivision import Shortlists
 from tremorgrid.sources.sinks import write_table
 from tremorgrid.sources.tables import load
 
@@ -19,29 +27,24 @@ from tremorgrid.sources.tables import load
 WINDOW_KM = "pow(10, 0.1238D * buyukluk + 0.983D)"
 WINDOW_DAYS = "pow(10, if(buyukluk >= 6.5D, 0.032D * buyukluk + 2.7389D, 0.5409D * buyukluk - 0.547D))"
 
-# Buckets about the size of a typical window.
-_GRID = Grid.over(study.REGION, 1.0, 0.8)
-_SLOT_MICROS = 180 * DAY_MICROS
+# Cells of about 33 km and 200 days, which the window of a moderate earthquake can cover.
+_GRID = SpaceTimeGrid(Grid.over(study.REGION, 0.375, 0.3), slot_bits=44)
+_SPLIT = 4
 
 
 def mainshock_links(quakes: DataFrame) -> DataFrame:
-    """One row per aftershock, with the id and magnitude of the strongest stronger report whose window holds it."""
+    """One row per aftershock, with the id and magnitude of the strongest stronger report whose window holds it.
+
+    In a busy region a report lies in a great many windows. It is compared only with those on its cell's shortlist.
+    """
     reports = study.studied(quakes).selectExpr("record_id", "unix_micros(tarih) AS time", "buyukluk", "boylam", "enlem")
-    seekers = _GRID.with_cell(reports).select(
-        "record_id", "time", "buyukluk", unit_vector().alias("at"), *CELL, F.expr(f"{_slot_sql('time')} AS slot")
-    )
-    links = best_partner(
-        seekers,
-        _windows(reports),
-        seeker=["record_id", "time", "buyukluk"],
-        bucket=["slot", *CELL],
-        eligible=F.expr("-weakness > buyukluk"),
-        fits=F.expr(f"time >= opens AND time <= closes AND {chord_squared_sql('at', 'centre')} <= reach"),
-        queue_order=["weakness", "opens", "mainshock_id"],
-        preference=["weakness", "opens", "mainshock_id"],
-    )
-    return links.selectExpr(
-        "record_id", "timestamp_micros(time) AS tarih", "buyukluk", "mainshock_id", "-weakness AS mainshock_buyukluk"
+    census = [F.expr("min(buyukluk) AS weakest"), F.expr("min(time) AS earliest"), F.expr("max(time) AS latest")]
+    shortlists = Shortlists.build(reports, _windows(reports), _GRID, _SPLIT, _contenders, [*census, *enclosing_circle()])
+    holds = f"strength > buyukluk AND time >= opens AND time <= closes AND {chord_squared_sql('at', 'centre')} <= reach"
+    held = shortlists.meet(reports.withColumn("at", unit_vector()), F.expr(holds))
+    aftershocks = held.groupBy("record_id", F.expr("timestamp_micros(time) AS tarih"), "buyukluk")
+    return materialize(
+        aftershocks.agg(F.expr("min_by(shock_id, rank) AS mainshock_id"), F.expr("max(strength) AS mainshock_buyukluk"))
     )
 
 
@@ -86,26 +89,48 @@ def aftershock_families(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _windows(reports: DataFrame) -> DataFrame:
-    """Each distinct window in every bucket that it touches. Reports of the least magnitude have no aftershocks."""
+    """Each distinct window in every cell that it may touch. Where windows overlap, the smallest ``rank`` wins."""
+    # Reports of the least magnitude have no aftershocks.
     able = reports.where(f"buyukluk > {study.COMPLETE_MAGNITUDE}")
-    shocks = able.groupBy("time", "buyukluk", "boylam", "enlem").agg(F.expr("min(record_id) AS mainshock_id"))
-    windows = shocks.withColumn("centre", unit_vector()).selectExpr(
+    shocks = able.groupBy("time", "buyukluk", "boylam", "enlem").agg(F.expr("min(record_id) AS shock_id"))
+    ranked = sorted_slices(shocks, [F.desc("buyukluk"), "time", "shock_id"])
+    # Sorting has gathered the largest windows in the first partition.
+    mixed = ranked.repartition(max(ranked.rdd.getNumPartitions(), task_count(reports.sparkSession)), "shock_id")
+    windows = mixed.withColumn("centre", unit_vector()).selectExpr(
         "*",
         f"{WINDOW_KM} AS km",
         f"{chord_squared_of_km_sql('km')} AS reach",
         f"time + floor({WINDOW_DAYS} * {DAY_MICROS}) AS closes",
     )
-    return _GRID.cover(windows, *circle_bounds_sql("km")).selectExpr(
-        *CELL,
-        f"explode(sequence({_slot_sql('time')}, {_slot_sql('closes')})) AS slot",
-        "-buyukluk AS weakness",
+    placed = _GRID.space.cover(windows, *circle_bounds_sql("km"))
+    return placed.selectExpr(
+        *_GRID.space.keys,
+        f"explode(sequence({_GRID.slot_sql('time')}, {_GRID.slot_sql('closes')})) AS slot",
+        "_serial AS rank",
+        "shock_id",
+        "buyukluk AS strength",
         "time AS opens",
         "closes",
-        "mainshock_id",
         "centre",
         "reach",
     )
 
 
-def _slot_sql(micros: str) -> str:
-    return time_slot_sql(micros, _SLOT_MICROS)
+def _contenders(windows: DataFrame, cells: int) -> DataFrame:
+    """Keep in each cell the windows that may hold a weaker report there and are not eclipsed.
+
+    Two of the windows that span the cell's area can eclipse those behind them: the best one that is open for all its
+    reports, and the best one of all, for as long as it is open.
+    """
+    touching = windows.where("strength > weakest AND opens <= latest AND closes >= earliest").withColumn(
+        "beyond_middle", F.expr(f"sqrt(reach) - sqrt({chord_squared_sql('centre', 'middle')})")
+    )
+    spanning = touching.withColumn("rank", F.expr("if(beyond_middle >= radius, rank, NULL)")).groupBy(*_GRID.keys)
+    leaders = spanning.agg(
+        F.expr("min(if(opens <= earliest AND closes >= latest, rank, NULL)) AS lasting_rank"),
+        *[F.expr(f"min_by({name}, rank) AS best_{name}") for name in ("rank", "opens", "closes")],
+    )
+    eclipsed = """rank > lasting_rank
+        OR rank > best_rank AND best_opens <= greatest(opens, earliest) AND best_closes >= least(closes, latest)"""
+    contends = F.expr(f"if({eclipsed}, -1D, beyond_middle + radius) >= 0")
+    return Lookup.at_most(cells, leaders).join(touching, _GRID.keys, condition=contends)

@@ -15,7 +15,7 @@ from tremorgrid.plans.exposure.names import sums_by_province
 from tremorgrid.reporting import log_figures, log_head
 from tremorgrid.sources import schemas
 from tremorgrid.sources.sinks import publish_csv, write_csv
-from tremorgrid.sources.tables import load, read_table, table_path
+from tremorgrid.sources.tables import load, read_areas, table_path
 
 GAP = "(1 - penetrasyon_oran) * 10"
 EXPECTED_CLAIMS = "polife_sayisi * penetrasyon_oran * ort_tazminat_tl"
@@ -98,7 +98,7 @@ def province_insurance(insurance: DataFrame, aliases: DataFrame) -> DataFrame:
 
 def run_insurance_gap(spark: SparkSession, insurance_path: str, raw_dir: str, processed_dir: str) -> Published:
     """Score the insurance list. Writes the CSV table ``insurance`` to both folders, and ``insurance_charts``."""
-    insurance = read_table(spark, insurance_path, schemas.INSURANCE)
+    insurance = read_areas(spark, insurance_path, schemas.INSURANCE)
     order = [F.desc("sigorta_acigi_skoru"), *insurance.columns]
     scores, *_ = concurrently(
         spark,

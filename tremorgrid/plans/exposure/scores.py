@@ -15,7 +15,7 @@ from tremorgrid.plans.exposure.names import sums_by_province
 from tremorgrid.reporting import log_head
 from tremorgrid.sources import schemas
 from tremorgrid.sources.sinks import publish_csv, write_csv
-from tremorgrid.sources.tables import load, read_table, table_path
+from tremorgrid.sources.tables import load, read_areas, table_path
 
 BUILDING_SHARES = ("eski_bina_orani", "depreme_dayanikli_oran")
 BUILDING_FIGURES = ("bina_sayisi", *BUILDING_SHARES)
@@ -64,8 +64,8 @@ def run_exposure_score(
     spark: SparkSession, population_path: str, building_stock_path: str, raw_dir: str, processed_dir: str
 ) -> Published:
     """Score the areas' exposure. Writes the CSV table ``exposure`` to both folders, and ``exposure_chart``."""
-    population = read_table(spark, population_path, schemas.POPULATION)
-    building_stock = read_table(spark, building_stock_path, schemas.BUILDING_STOCK)
+    population = read_areas(spark, population_path, schemas.POPULATION)
+    building_stock = read_areas(spark, building_stock_path, schemas.BUILDING_STOCK)
     paths = f"{raw_dir}/exposure", f"{processed_dir}/exposure"
     scores = publish_csv(area_exposure(population, building_stock), most_exposed_first(), *paths)
     concurrently(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tremorgrid import study
@@ -29,9 +29,9 @@ def district_layer(shapes: DataFrame) -> PolygonLayer:
     return PolygonLayer(shapes, key="district_id", label="district_id")
 
 
-def assign_provinces(quakes: DataFrame, provinces: DataFrame) -> DataFrame:
+def assign_provinces(quakes: DataFrame, provinces: DataFrame, with_distance: bool = False) -> DataFrame:
     """One row per located report and province that contains it or, offshore and abroad, for the nearest province."""
-    return province_layer(provinces).assign(quakes)
+    return province_layer(provinces).assign(quakes, with_distance)
 
 
 def containing_districts(quakes: DataFrame, districts: DataFrame) -> DataFrame:
@@ -45,7 +45,8 @@ def containing_districts(quakes: DataFrame, districts: DataFrame) -> DataFrame:
 
 def quake_province_assignment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the located reports with their province, and show how each was matched."""
-    assigned = assign_provinces(load(spark, data_dir, "quakes"), load(spark, data_dir, "provinces"))
+    quakes, provinces = load(spark, data_dir, "quakes"), load(spark, data_dir, "provinces")
+    assigned = assign_provinces(quakes, provinces, with_distance=True)
     stored = write_table(assigned, f"{output_dir or scratch_folder(spark, 'assignment')}/assigned_quakes")
     return stored.select("record_id", "il_adi", "method", "distance_deg")
 
@@ -58,5 +59,5 @@ def quakes_within_district(spark: SparkSession, data_dir: str) -> DataFrame:
 def provinces_near_quakes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the provinces within half a degree of each report of magnitude 5 or more, which it may have shaken."""
     moderate = load(spark, data_dir, "quakes").where(study.magnitude_between(study.MODERATE_MAGNITUDE))
-    reached = province_layer(load(spark, data_dir, "provinces")).within_reach(moderate, SHAKING_REACH)
-    return reached.selectExpr("record_id", "il_adi", "distance_deg", "reached AS provinces_reached")
+    reached = province_layer(load(spark, data_dir, "provinces")).within_reach(moderate, "record_id", SHAKING_REACH)
+    return reached.withColumn("provinces_reached", F.count("*").over(Window.partitionBy("record_id")).cast("int"))

@@ -12,7 +12,7 @@ from tremorgrid.execution import materialize, scratch_folder
 from tremorgrid.functions.numbers import with_finite
 from tremorgrid.functions.times import utc_year
 from tremorgrid.operators.joins import union_all
-from tremorgrid.plans.hazard.assignment import assign_provinces
+from tremorgrid.plans.hazard.assignment import province_layer
 from tremorgrid.sources.schemas import EVENT_KEY
 from tremorgrid.sources.sinks import write_table
 from tremorgrid.sources.tables import load
@@ -33,7 +33,7 @@ def dashboard_cube(quakes: DataFrame, provinces: DataFrame) -> DataFrame:
     the finest cells, and the events from their *footprints*: the sets of cells that an event's reports fall in. Events
     with the same footprint count alike in every subtotal, so one row with their number stands for all of them.
     """
-    assigned = assign_provinces(study.studied(quakes), provinces).where("is_first")
+    assigned = province_layer(provinces).assign_once(study.studied(quakes))
     classed = assigned.withColumns({"yil": utc_year("tarih").cast("string"), "size_class": F.expr(SIZE_CLASS)})
     reports = materialize(with_finite(classed.select(*DIMENSIONS, *EVENT_KEY, "buyukluk", "derinlik_km")))
 

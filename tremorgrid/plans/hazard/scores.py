@@ -43,7 +43,7 @@ def district_scores(quakes: DataFrame, districts: DataFrame) -> DataFrame:
 def scores_by_distance_limit(quakes: DataFrame, provinces: DataFrame) -> DataFrame:
     """The provinces' scores and ranks under each of the ``DISTANCE_SCENARIOS``, from a single pass."""
     verdicts = [F.expr(f"{keeps} AS `{name}`") for name, keeps in DISTANCE_SCENARIOS.items()]
-    bands = tally(assign_provinces(quakes, provinces), "il_adi", *verdicts)
+    bands = tally(assign_provinces(quakes, provinces, with_distance=True), "il_adi", *verdicts)
     tallied = [name for name in bands.columns if name not in DISTANCE_SCENARIOS]
     kept = bands.unpivot(tallied, list(DISTANCE_SCENARIOS), "scenario", "kept").where("kept")
     return with_score(merge_tallies(kept, "scenario", "il_adi"), "scenario").select(

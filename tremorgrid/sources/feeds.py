@@ -81,7 +81,7 @@ def parse_afad(responses: DataFrame) -> DataFrame:
 def parse_usgs(responses: DataFrame) -> DataFrame:
     """The entries of the worldwide service: GeoJSON feature collections. Text in place of a number is null."""
     parsed = spread(responses).withColumn("parsed", parse_whole_json("body", "struct<features: array<string>>"))
-    features = _entries(parsed, "usgs", readable="parsed IS NOT NULL", items="parsed.features")
+    features = _entries(parsed, "usgs", readable="parsed IS NOT NULL", items="coalesce(parsed.features, array())")
     values = features.withColumn("feature", F.try_parse_json("item")).selectExpr(
         "*", *[f"variant_get(feature, '{path}') AS {name}" for name, path in _USGS_NUMBERS.items()]
     )

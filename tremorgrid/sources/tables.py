@@ -34,6 +34,13 @@ def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def read_areas(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """One of the area tables. A table of whole provinces may leave out ``area_id``, which is then made from ``il``."""
+    areas = read_table(spark, path, schema)
+    given = F.col("area_id") if "area_id" in areas.columns else F.lit(None)
+    return areas.select(F.coalesce(given, F.xxhash64("il")).alias("area_id"), *areas.drop("area_id").columns)
+
+
 def read_responses(spark: SparkSession, path: str) -> DataFrame:
     """A service's landed answers: a table of them, or one JSON file per answer."""
     if file_format(spark, path) != "json":

@@ -49,7 +49,7 @@ def start_alerting(
     table = alert_table(spark, output_dir)
 
     def store(batch: DataFrame, version: int) -> None:
-        placed = layer.assign(batch.where("is_new").select(*EVENT_KEY, "first.*")).where("is_first")
+        placed = layer.assign_once(batch.where("is_new").select(*EVENT_KEY, "first.*"))
         alerts = inhabitants.join(placed, ["il_adi"], "left").fillna({"people": 0})
         table.add(alerts.withColumn("delay_seconds", whole_seconds_between("tarih", "received_at")), version)
 
