@@ -27,7 +27,13 @@ PLACES = ["Körfez", "Körfez", "Körfez", "KÖRFEZ", " Körfez ", "", None, 'a,
 
 _ODD_NUMBERS = [None, nan, inf, -inf]
 _ODD_POSITIONS = [(31, 38), (31, 41), (28, 39), (28.25, 39), (25, 35), (45, 43), (0, 0), (35, 99.99), (-900, 4000)]
-_ODD_TIMES = ["1989-12-31 23:59:59.999999", "1990-01-01", "2024-12-31 23:59:59.5", "2025-01-01", "1969-12-31 23:59:59.5"]
+_ODD_TIMES = [
+    "1989-12-31 23:59:59.999999",
+    "1990-01-01",
+    "2024-12-31 23:59:59.5",
+    "2025-01-01",
+    "1969-12-31 23:59:59.5",
+]
 
 
 def awkward_tables() -> dict[str, list]:
@@ -130,7 +136,8 @@ def _usgs_body(chance: random.Random, reports: list[dict]) -> str:
 def _responses(chance: random.Random, quakes: list[dict], body_of) -> list[tuple]:
     good = [body_of(chance, chance.sample(quakes, 25)) for _ in range(10)]
     # Deliberately broken or empty answers.
-    bad = [None, "", " \n", "[]", "{}", "null", "[1]", "<html>503</html>", good[0][:-9], good[1] + " x", '{"features":3}']
+    bad = [None, "", " \n", "[]", "{}", "null", "[1]", "<html>503</html>"]
+    bad += [good[0][:-9], good[1] + " x", '{"features":3}']
     bodies = good + good[:2] * 2 + bad * 2
     chance.shuffle(bodies)
     return [(n, utc(chance.choice(["2005-01-01", "2023-01-02", "2026-01-01"])), body) for n, body in enumerate(bodies)]
@@ -144,7 +151,8 @@ def _catalog_files() -> list[tuple]:
         'nan,"4,6",NaN,.5,-,"",USGS,surplus\r\n'
         "2020-02-30 00:00:00,4.1"
     )
-    second = "kaynak,yer,boylam,enlem,derinlik_km,buyukluk,tarih\n" + "AFAD,Körfez,27,37,5,4.0,1999-08-17 00:01:39\n" * 2
+    second = "kaynak,yer,boylam,enlem,derinlik_km,buyukluk,tarih\n"
+    second += "AFAD,Körfez,27,37,5,4.0,1999-08-17 00:01:39\n" * 2
     return [
         (1, "primary", "a.csv", first),
         (2, "fallback", "a.csv", second),
@@ -188,7 +196,8 @@ def _areas(chance: random.Random) -> dict[str, list]:
         return _sometimes(chance, round(chance.uniform(0.1, 0.7), 3), [*_ODD_NUMBERS, 0.0, 0.25, 0.3, 1.2], 0.2)
 
     population = [(area, chance.choice(SPELLINGS), count(900), *_position(chance)[::-1]) for area in range(500)]
-    stock = [(area, chance.choice(SPELLINGS[:7]), count(90), share(), share()) for area in chance.sample(range(530), 200)]
+    recorded = chance.sample(range(530), 200)
+    stock = [(area, chance.choice(SPELLINGS[:7]), count(90), share(), share()) for area in recorded]
     insurance = []
     for area in chance.choices(range(530), k=450) + [7] * 60:
         row = (area, chance.choice(SPELLINGS), count(300), share(), count(90_000))

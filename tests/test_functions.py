@@ -62,7 +62,7 @@ def test_times_round_down_on_both_sides_of_1970(evaluate):
 
 
 def test_folding_removes_padding_accents_and_case(evaluate):
-    assert evaluate(text.folded("v"), ["\xa0İZMİR\t", "Şanlıurfa　", "K. Maraş", "Hakkâri"]) == [
+    assert evaluate(text.folded("v"), ["\xa0İZMİR\t", "Şanlıurfa\u3000", "K. Maraş", "Hakkâri"]) == [
         "izmir",
         "sanliurfa",
         "k. maras",

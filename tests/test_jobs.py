@@ -41,7 +41,8 @@ def test_one_service_is_enough_for_a_catalogue(spark, tmp_path, report):
 
     landed, out = tmp_path / "afad", tmp_path / "out"
     landed.mkdir()
-    records = [record("2020-12-31", 5), record("2001-01-01", 6, 800), record("2021-01-01", 6), record("2005-01-01", 4.9)]
+    records = [record("2020-12-31", 5), record("2001-01-01", 6, depth=800)]
+    records += [record("2021-01-01", 6), record("2005-01-01", 4.9)]
     (landed / "first.json").write_text(json.dumps(records, indent=1))
     (landed / "second.json").write_text("<html>busy</html>")
     run("build-catalog", landed, tmp_path / "usgs", out, "--end", "2020-12-31", "--min-magnitude", 5)
@@ -59,8 +60,10 @@ def test_no_catalogue_is_written_without_records(spark, tmp_path):
 
 
 def test_hazard_job_falls_back_on_the_second_catalogue(spark, tmp_path, report):
-    data_dir = write_tables(tmp_path, provinces=[(il, [square(x, 37, 1)]) for il, x in (("A", 30), ("B ", 32), ("C", 40))])
-    (tmp_path / "old.csv").write_text("buyukluk,derinlik_km,enlem,boylam\n4,5,37.5,30.5\n5,5,37.5,32.5\n8,5,36,32\n6,5,,\n")
+    provinces = [(il, [square(west, 37, 1)]) for il, west in (("A", 30), ("B ", 32), ("C", 40))]
+    data_dir = write_tables(tmp_path, provinces=provinces)
+    lines = ["buyukluk,derinlik_km,enlem,boylam", "4,5,37.5,30.5", "5,5,37.5,32.5", "8,5,36,32", "6,5,,"]
+    (tmp_path / "old.csv").write_text("\n".join(lines))
     paths = tmp_path / "gone.csv", f"{data_dir}/provinces.parquet", tmp_path / "out"
     run("score-hazard", *paths, "--fallback-path", tmp_path / "old.csv")
 

@@ -45,7 +45,8 @@ def test_yearly_count_fits_maximise_the_likelihood(spark, data_dir):
         x = np.array([counts[fit.il_adi, year] for year in range(1990, 2025)])
 
         def negative_binomial(r: float, x=x, m=x.mean()) -> float:
-            return sum(log_gamma(x + r) - log_gamma(r) - log_gamma(x + 1) + r * np.log(r / (r + m)) + x * np.log(m / (r + m)))
+            ways = log_gamma(x + r) - log_gamma(r) - log_gamma(x + 1)
+            return sum(ways + r * np.log(r / (r + m)) + x * np.log(m / (r + m)))
 
         poisson = sum(x * np.log(x.mean()) - x.mean() - log_gamma(x + 1))
         assert (fit.annual_mean, fit.annual_variance, fit.poisson_loglik) == pytest.approx((x.mean(), x.var(), poisson))
@@ -86,7 +87,7 @@ def test_take_up_coefficients_zero_the_gradient(spark, data_dir):
     training = """
         SELECT lowest < 0.25, 1, ln(nufus_2023), eski_bina_orani, enlem - 39, boylam - 35
         FROM population JOIN building_stock USING (area_id)
-        JOIN (SELECT area_id, min(penetrasyon_oran) AS lowest FROM insurance WHERE isfinite(penetrasyon_oran) GROUP BY 1)
+        JOIN (SELECT area_id, min(penetrasyon_oran) lowest FROM insurance WHERE isfinite(penetrasyon_oran) GROUP BY 1)
             USING (area_id)
         WHERE nufus_2023 > 0 AND isfinite(eski_bina_orani + enlem + boylam)
           AND enlem BETWEEN 35 AND 43 AND boylam BETWEEN 25 AND 45"""
@@ -108,7 +109,8 @@ def test_take_up_coefficients_zero_the_gradient(spark, data_dir):
     ],
 )
 def test_no_coefficients_without_a_single_finite_optimum(spark, x, labels):
-    rows = spark.createDataFrame(pa.table({"one": np.ones(4), "x": np.array(x, float), "label": np.array(labels, bool)}))
+    columns = {"one": np.ones(4), "x": np.array(x, float), "label": np.array(labels, bool)}
+    rows = spark.createDataFrame(pa.table(columns))
     assert fit_logistic(rows.coalesce(1), "label", ["one", "x"]) is None
 
 
@@ -167,7 +169,8 @@ def test_loss_distribution_agrees_with_drawing_many_years(spark):
     }
     schema = "severity_model string, quakes_mean double, quakes_variance double, payment_variance double"
     parameters = spark.createDataFrame([(law, *figures) for law, figures in laws.items()], schema)
-    priced = annual_losses(parameters.selectExpr("*", "10D AS payment_mean", "2D AS claims_per_quake", "100 AS policies"))
+    portfolio = ("10D AS payment_mean", "2D AS claims_per_quake", "100 AS policies")
+    priced = annual_losses(parameters.selectExpr("*", *portfolio))
 
     for province in priced.collect():
         mean, variance, payment_variance = laws[province.severity_model]

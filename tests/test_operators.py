@@ -130,10 +130,11 @@ def test_equally_near_sites_tie_to_the_smallest(spark):
     assert_same_rows(found.select("id", "site"), [(0, 1), (1, 3)])
 
 
-def test_totals_within_a_radius_equal_brute_force(cluster):
+def test_totals_within_a_radius_equal_brute_force(cluster, deep_trees):
     centres, points = lumpy_positions(600, 8), lumpy_positions(6000, 9)
     weights = np.arange(1, 6001)
-    found = totals_within(located(cluster, centres, id=np.arange(600)), located(cluster, points, w=weights), ["w"], 25, REGION)
+    frames = located(cluster, centres, id=np.arange(600)), located(cluster, points, w=weights)
+    found = totals_within(*frames, ["w"], 25, REGION)
     totals = (great_circle_km(centres, points) <= 25) @ weights
     assert_same_rows(found.select("id", "w"), [(n, int(total) or None) for n, total in enumerate(totals)])
 
@@ -141,7 +142,8 @@ def test_totals_within_a_radius_equal_brute_force(cluster):
 def test_points_reached_equal_brute_force(cluster):
     centres, points = lumpy_positions(900, 10), lumpy_positions(3000, 11)
     groups = np.arange(900) % 3
-    found = points_reached(located(cluster, centres, g=groups), "g", located(cluster, points, id=np.arange(3000)), 25, REGION)
+    numbered = located(cluster, points, id=np.arange(3000))
+    found = points_reached(located(cluster, centres, g=groups), "g", numbered, 25, REGION)
     centre, point = np.nonzero(great_circle_km(centres, points) <= 25)
     assert_same_rows(found, list(set(zip(groups[centre].tolist(), point.tolist()))))
 

@@ -41,7 +41,11 @@ def test_first_of_two_fields_for_a_column_wins_even_if_null(spark):
 
 def test_a_bad_value_or_feature_costs_nothing_else(spark):
     features = [
-        {"id": "a", "properties": {"mag": "5.1", "time": 1999, "place": " x"}, "geometry": {"coordinates": [30, "y", 7]}},
+        {
+            "id": "a",
+            "properties": {"mag": "5.1", "time": 1999, "place": " x"},
+            "geometry": {"coordinates": [30, "y", 7]},
+        },
         {"id": "b", "properties": "gone", "geometry": {"coordinates": [31, 38]}},
         17,
     ]
@@ -68,7 +72,7 @@ def test_csv_bodies_are_read_like_pythons_reader(spark, line_end):
     records = list(zip(texts[::2], texts[1::2]))
     body = io.StringIO()
     csv.writer(body, lineterminator=line_end).writerows([("kaynak", "yer"), *records])
-    files = spark.createDataFrame([("﻿" + body.getvalue(),)], "body string")
+    files = spark.createDataFrame([("\ufeff" + body.getvalue(),)], "body string")
     assert rows_of(parse_csv_bodies(files, "kaynak string, yer string")) == records
 
 
@@ -94,9 +98,17 @@ def test_export_is_ordered_exact_and_repeatable(cluster, tmp_path):
     assert [(int(r["record_id"]), r["yer"], float(r["enlem"])) for r in csv_records(tmp_path / "catalog")] == expected
 
 
+@pytest.mark.parametrize("target", ["", "notes.txt"])
+def test_nothing_but_an_earlier_table_is_overwritten(spark, tmp_path, target):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        export_catalog(table(spark, "quakes", [quake(1)]), str(tmp_path / target))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_a_csv_file_is_read_by_its_header(spark, tmp_path):
     path = tmp_path / "catalog.csv"
-    path.write_bytes("﻿yer,buyukluk,unused,tarih\r\nKörfez,nan,1,2020-01-24T17:55:14\r\n".encode())
+    path.write_bytes("\ufeffyer,buyukluk,unused,tarih\r\nKörfez,nan,1,2020-01-24T17:55:14\r\n".encode())
     catalog = read_table(spark, str(path), schemas.QUAKES)
     assert catalog.columns == ["tarih", "buyukluk", "yer"]
     assert rows_of(catalog) == [(utc("2020-01-24 17:55:14"), None, "Körfez")]

@@ -19,7 +19,7 @@ def rows(spark, **values: int):
 
 
 def test_changes_replace_and_delete_by_key_across_snapshots(spark, tmp_path):
-    stored = VersionedTable(spark, str(tmp_path), "k string, v int", keys=("k",), deleted="v = 0", changes_per_snapshot=4)
+    stored = VersionedTable(spark, str(tmp_path), "k string, v int", ("k",), deleted="v = 0", changes_per_snapshot=4)
     assert stored.read().isEmpty()
     expected = {}
     for change in ({"a": 1, "b": 1, "c": 1}, {"a": 2, "b": 0}, {"a": 3, "d": 3}, {"c": 0}, {"b": 5, "d": 0}):

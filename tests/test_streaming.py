@@ -1,4 +1,4 @@
-"""However the input is cut into batches and wherever a stream is stopped, it ends at the result of the SQL definition."""
+"""However the input is batched and wherever a stream is stopped, it ends at the result of the SQL definition."""
 
 from __future__ import annotations
 

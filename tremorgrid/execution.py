@@ -5,13 +5,14 @@ Intermediate results go to the shared folder named by ``spark.checkpoint.dir``,
 
 from __future__ import annotations
 
+import sys
 import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -45,7 +46,7 @@ def task_count(spark: SparkSession) -> int:
 
 
 def spread(frame: DataFrame) -> DataFrame:
-    """Deal out a scan that has too few splits to occupy the cluster. Large inputs are left as they are."""
+    """Deal out a scan or a materialized frame that has too few partitions to occupy the cluster."""
     tasks = task_count(frame.sparkSession)
     if frame.isStreaming or 2 * frame.rdd.getNumPartitions() > tasks:
         return frame
@@ -57,3 +58,9 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+def self_contained[F: Callable](function: F) -> F:
+    """Have a task's function travel with its module's helpers, so that executors need not have this package."""
+    cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
+    return function

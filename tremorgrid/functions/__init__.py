@@ -1,5 +1,5 @@
-"""Column functions, all composed of Spark's built-in expressions.
+"""Column functions. All but those in ``compound`` are composed of Spark's built-in expressions.
 
 Arguments are column names or SQL expressions given as text. A function whose name ends in ``_sql`` also returns text,
-for use inside a larger expression; the others return a ``Column``. None depends on the session's time zone or ANSI mode.
+for use inside a larger expression; the others return a ``Column``. None depends on the time zone or on ANSI mode.
 """

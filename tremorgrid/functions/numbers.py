@@ -35,7 +35,7 @@ def parse_number(text: str, pattern: str = DECIMAL_NUMBER) -> Column:
 def round_half_even(value: str, places: int = 2) -> Column:
     """Scale, round halves to even and scale back, as NumPy does.
 
-    Spark's ``round`` and ``bround`` work on the decimal spelling instead, and give 1.02 for 1.015 where this gives 1.01.
+    Spark's ``round`` and ``bround`` go by the decimal spelling instead: they make 1.02 of 1.015, and this makes 1.01.
     """
     return F.expr(f"rint(({value}) * 1e{places}) / 1e{places}")
 

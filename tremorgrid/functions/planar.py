@@ -1,6 +1,6 @@
 """Plane geometry of points and edges.
 
-An edge runs upwards from ``x1``, ``y1`` to ``x2``, ``y2``. It also carries its unit direction ``ux``, ``uy`` and ``half``
+An edge runs upwards from ``x1``, ``y1`` to ``x2``, ``y2``. It also has its unit direction ``ux``, ``uy`` and ``half``
 its length, which keep the formulas short. That matters: the JVM does not compile generated methods beyond 8000 bytes.
 """
 

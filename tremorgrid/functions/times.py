@@ -15,7 +15,7 @@ _FIRST_SECOND, _LAST_SECOND = -62_135_596_800, 253_402_300_799
 
 
 def time_slot_sql(micros: str, length_micros: int) -> str:
-    """Which slot of that length a count of microseconds falls in. Unlike ``div`` it rounds down, also before 1970."""
+    """Which slot of that length a count of microseconds falls in. Unlike a bare ``div`` it is right before 1970 too."""
     return f"(({micros}) - pmod({micros}, {length_micros}L)) div {length_micros}L"
 
 

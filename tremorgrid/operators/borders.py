@@ -57,7 +57,8 @@ class NearestBorders:
         Both are null where the SQL condition ``wanted`` fails. For the label alone, one edge is enough in each cell
         whose edges all have the same.
         """
-        edges = self.edges if with_distance else self.edges.where("contested OR place = 1")
+        contested = self.edges.where("contested")
+        edges, rivals = (self.edges,) * 2 if with_distance else (self.edges.where("contested OR place = 1"), contested)
         cell = f"CASE WHEN NOT ({wanted}) THEN NULL WHEN {self.grid.holds_sql('boylam', 'enlem')} THEN {{}} ELSE -1 END"
         keyed = points.selectExpr(
             "*",
@@ -74,15 +75,21 @@ class NearestBorders:
         met = edges.join(keyed, CELL, "left").selectExpr(
             *kept, "cell_x", "label AS _label", "edge_id AS _id", "contested AS _contested", f"{squared} AS _squared"
         )
-        closest = edges.join(met, CELL, "left_anti", F.expr(f"sign({squared} - _squared) < int(edge_id < _id)"))
-        measured = closest.selectExpr(*kept, "if(_contested, cell_x, NULL) AS cell_x", "_label", "sqrt(_squared) AS _least")
+        closest = rivals.join(met, CELL, "left_anti", F.expr(f"sign({squared} - _squared) < int(edge_id < _id)"))
+        measured = closest.selectExpr(
+            *kept, "if(_contested, cell_x, NULL) AS cell_x", "_label", "sqrt(_squared) AS _least"
+        )
 
         ties = f"{squared} <= pow(_least + {TOLERANCE}, 2)"
-        tied = edges.join(measured, CELL, "left", F.expr(f"label < _label AND {ties}")).selectExpr(
-            *kept, "nvl2(label, cell_x, NULL) AS cell_x", "coalesce(label, _label) AS _label", "edge_id AS _id", "_least"
+        tied = contested.join(measured, CELL, "left", F.expr(f"label < _label AND {ties}")).selectExpr(
+            *kept,
+            "nvl2(label, cell_x, NULL) AS cell_x",
+            "coalesce(label, _label) AS _label",
+            "edge_id AS _id",
+            "_least",
         )
         earlier = "if(label = _label, edge_id < _id, label < _label)"
-        winners = edges.join(tied, CELL, "left_anti", F.expr(f"{earlier} AND {ties}"))
+        winners = contested.join(tied, CELL, "left_anti", F.expr(f"{earlier} AND {ties}"))
         distance = ["_least AS border_distance"] if with_distance else []
         return winners.selectExpr(*points.columns, "_label AS border_label", *distance)
 
@@ -110,7 +117,7 @@ class BordersInReach:
         return cls(grid, Lookup.of(_contenders(listed, grid, "label").select(*CELL, *_STORED)), reach)
 
     def near(self, points: DataFrame) -> DataFrame:
-        """The points with ``border_label`` and ``border_distance`` of edges in reach, among them each label's nearest."""
+        """The points with ``border_label`` and ``border_distance`` of edges in reach, each label's nearest included."""
         measured = self.edges.join(self.grid.with_cell(points), CELL).selectExpr(
             *points.columns,
             "label AS border_label",

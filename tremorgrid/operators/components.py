@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremorgrid.execution import materialize
+from tremorgrid.execution import materialize, self_contained
 from tremorgrid.operators.joins import Lookup
 
 LINKS_PER_TASK = 500_000
@@ -19,20 +19,22 @@ LINKS_PER_TASK = 500_000
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """``node`` and ``component``, the smallest node connected to it, for links between the bigints ``a`` and ``b``.
 
-    Each task contracts a bounded range of the links, which collapses chains of any length at once. The pieces that
+    Each task labels a bounded range of the links, which collapses chains of any length at once. The pieces that
     share a node form a smaller graph, which is solved the same way. That takes few steps if linked nodes tend to have
     close numbers.
     """
     links = materialize(links.selectExpr("bigint(greatest(a, b)) AS a", "bigint(least(a, b)) AS b"))
     tasks = max(math.ceil(links.count() / links_per_task), 1)
-    pieces = materialize(_contract(links.repartitionByRange(tasks, "a")))
+    ranges = links.repartitionByRange(tasks, "a", "b")
+    pieces = materialize(ranges.mapInArrow(self_contained(_label_range), "node bigint, component bigint"))
     if tasks == 1:
         return pieces
 
     nodes = materialize(pieces.groupBy("node").agg(F.expr("min(component) AS piece")))
     bridges = pieces.join(nodes, "node").where("component <> piece").selectExpr("component AS a", "piece AS b")
     merged = connected_components(bridges.distinct(), links_per_task).withColumnRenamed("node", "piece")
-    return Lookup.of(merged).join(nodes, ["piece"], "left").selectExpr("node", "coalesce(component, piece) AS component")
+    relabelled = Lookup.of(merged).join(nodes, ["piece"], "left")
+    return relabelled.selectExpr("node", "coalesce(component, piece) AS component")
 
 
 def forest_roots(parents: DataFrame) -> DataFrame:
@@ -55,19 +57,16 @@ def forest_roots(parents: DataFrame) -> DataFrame:
             return climbed.drop("climbing")
 
 
-def _contract(links: DataFrame) -> DataFrame:
-    # As a nested function this travels to the executors whole, so they need not have the package installed.
-    def components_of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ends = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-        if not ends:
-            return
-        nodes, numbered = np.unique(np.hstack(ends), return_inverse=True)
-        a, b = numbered.reshape(2, -1)
-        root = np.arange(len(nodes))
-        while not np.array_equal(root[a], root[b]):
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while not np.array_equal(root, root[root]):
-                root = root[root]
-        yield pa.record_batch({"node": nodes, "component": nodes[root]})
-
-    return links.mapInArrow(components_of_partition, "node bigint, component bigint")
+def _label_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hang each root under the smallest root linked to it and flatten the trees, until no link joins two of them."""
+    ends = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
+    if not ends:
+        return
+    nodes, numbered = np.unique(np.hstack(ends), return_inverse=True)
+    a, b = numbered.reshape(2, -1)
+    root = np.arange(len(nodes))
+    while not np.array_equal(root[a], root[b]):
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while not np.array_equal(root, root[root]):
+            root = root[root]
+    yield pa.record_batch({"node": nodes, "component": nodes[root]})

@@ -11,7 +11,7 @@ from tremorgrid.functions.planar import COURSE, TOLERANCE, crossings_sql
 from tremorgrid.operators.grid import CELL, Box, Grid
 from tremorgrid.operators.joins import Lookup
 
-_COLUMNS, _MAX_STRIPS = 32, 100_000
+_COLUMNS, _MAX_STRIPS = 16, 100_000
 _MARGIN = 2 * TOLERANCE
 
 
@@ -28,8 +28,8 @@ class StripIndex:
 
     @classmethod
     def build(cls, edges: DataFrame, box: Box, mean_rise: float) -> StripIndex:
-        """Index upward edges with a ``shape`` and ``label``. Strips as high as the mean edge list an edge about twice."""
-        strips = Grid.over(box, box.span / _COLUMNS, max(mean_rise, box.span / _MAX_STRIPS))
+        """Index edges that have a ``shape`` and a ``label``, in strips a few edges high."""
+        strips = Grid.over(box, box.span / _COLUMNS, max(3 * mean_rise, box.span / _MAX_STRIPS))
         stretches = _stretches(_edges_by_stretch(edges, strips))
         spanned = f"explode(sequence({strips.column_sql('_west')}, {strips.column_sql('_east')})) AS cell_x"
         entries = "coalesce(aggregate(_pieces, 0, (edges, p) -> edges + 1 + size(p.edges)), size(_labels))"
@@ -60,7 +60,8 @@ def _edges_by_stretch(edges: DataFrame, strips: Grid) -> DataFrame:
     )
     eastwards = Window.partitionBy("cell_y").orderBy("west")
     so_far = F.max("east").over(eastwards.rowsBetween(Window.unboundedPreceding, -1))
-    return listed.withColumn("apart", F.col("west") > so_far).withColumn("stretch", 2 * F.count_if("apart").over(eastwards))
+    marked = listed.withColumn("after_gap", F.col("west") > so_far)
+    return marked.withColumn("stretch", 2 * F.count_if("after_gap").over(eastwards))
 
 
 def _stretches(edges: DataFrame) -> DataFrame:

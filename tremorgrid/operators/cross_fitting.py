@@ -13,53 +13,65 @@ from tremorgrid.execution import materialize
 from tremorgrid.operators.joins import Lookup
 
 FOLDS = 10
-# A group's level is shrunk as if it had this many more rows that the terms explain perfectly.
-_GROUP_SHRINKAGE = 3.0
 _RIDGE = 0.1
+# A group's level is shrunk as if it had three more rows that the terms explain perfectly.
+_EVIDENCE = "(moment_0_0 + 3)"
 
 
 def with_held_out_prediction(rows: DataFrame, key: str, group: str, terms: Sequence[str], target: str) -> DataFrame:
     """Add ``prediction`` and, for comparison, the plain ``baseline`` mean, both learned without the row's own fold.
 
     ``terms`` are SQL expressions that are never null; rows with a null ``target`` are predicted but not learned from.
-    With nothing to learn from, both are 0. Rows fall into folds by a hash of ``key``. Sums of products per fold and
-    group are all that the ridge regressions of all folds need.
+    With nothing to learn from, both are 0. Rows fall into folds by a hash of ``key``.
     """
     folded = rows.withColumn("fold", F.expr(f"int(pmod(xxhash64({key}), {FOLDS}))"))
     inputs = ["1D", *terms]
-    variables = [*inputs, target]
-    size = len(variables)
+    moments = materialize(_moments_of_other_folds(folded.where(f"({target}) IS NOT NULL"), group, [*inputs, target]))
+    slopes, baselines = _fit_folds(moments, len(inputs))
 
-    def moment(i: int, j: int) -> str:
-        return f"m_{min(i, j)}_{max(i, j)}"
+    def explained(values: Sequence[str]) -> str:
+        return " + ".join(f"{_of_fold_sql(slopes[:, i])} * ({value})" for i, value in enumerate(values))
+
+    *input_sums, target_sum = (_moment(0, i) for i in range(len(inputs) + 1))
+    levels = moments.selectExpr("fold", group, f"({target_sum} - ({explained(input_sums)})) / {_EVIDENCE} AS level")
+    levelled = Lookup.of(levels).join(folded, ["fold", group], "left")
+    return levelled.selectExpr(
+        *rows.columns,
+        f"{explained(inputs)} + coalesce(level, 0) AS prediction",
+        f"{_of_fold_sql(baselines)} AS baseline",
+    )
+
+
+def _moment(i: int, j: int) -> str:
+    """The column with the sum of products of two variables. Variable 0 is the constant 1."""
+    return f"moment_{min(i, j)}_{max(i, j)}"
 
-    products = {moment(i, j): f"({variables[i]}) * ({variables[j]})" for i, j in product(range(size), repeat=2)}
-    own = folded.where(f"({target}) IS NOT NULL").groupBy(F.expr("fold AS own_fold"), group)
-    others = materialize(
-        own.agg(*[F.expr(f"sum({value}) AS {name}") for name, value in products.items()])
+
+def _moments_of_other_folds(training: DataFrame, group: str, variables: Sequence[str]) -> DataFrame:
+    """Per fold and group, the sums of products over the rows of all other folds, which is all a regression needs."""
+    products = {_moment(i, j): f"({a}) * ({b})" for (i, a), (j, b) in product(enumerate(variables), repeat=2)}
+    return (
+        training.groupBy(F.expr("fold AS own_fold"), group)
+        .agg(*[F.expr(f"sum({value}) AS {name}") for name, value in products.items()])
         .selectExpr("*", f"explode(array_remove(sequence(0, {FOLDS - 1}), own_fold)) AS fold")
         .groupBy("fold", group)
         .agg(*[F.expr(f"sum({name}) AS {name}") for name in products])
     )
 
-    # Taking the groups' levels out of the normal equations leaves one small system per fold.
-    evidence = f"({moment(0, 0)} + {_GROUP_SHRINKAGE}D)"
-    system = [f"sum({moment(i, j)} - {moment(0, i)} * {moment(0, j)} / {evidence})" for i, j in product(range(size), repeat=2)]
-    mean = f"sum({moment(0, size - 1)}) / sum({moment(0, 0)})"
-    slopes, baselines = np.zeros((FOLDS, len(inputs))), np.zeros(FOLDS)
-    for fold, entries, baseline in others.groupBy("fold").agg(F.expr(f"array({', '.join(system)})"), F.expr(mean)).collect():
-        matrix = np.reshape(entries, (size, size))
-        slopes[fold] = np.linalg.solve(matrix[:-1, :-1] + _RIDGE * np.eye(len(inputs)), matrix[:-1, -1])
-        baselines[fold] = baseline
-
-    def explained(values: Sequence[str]) -> str:
-        return " + ".join(f"{_of_fold_sql(slopes[:, i])} * ({value})" for i, value in enumerate(values))
 
-    unexplained = f"{moment(0, size - 1)} - ({explained([moment(0, i) for i in range(len(inputs))])})"
-    levels = Lookup.of(others.selectExpr("fold", group, f"({unexplained}) / {evidence} AS level"))
-    return levels.join(folded, ["fold", group], "left").selectExpr(
-        *rows.columns, f"{explained(inputs)} + coalesce(level, 0) AS prediction", f"{_of_fold_sql(baselines)} AS baseline"
+def _fit_folds(moments: DataFrame, inputs: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each fold's ridge coefficients and mean target. With the groups' levels taken out, one small system is left."""
+    pairs = product(range(inputs + 1), repeat=2)
+    entries = [f"sum({_moment(i, j)} - {_moment(0, i)} * {_moment(0, j)} / {_EVIDENCE})" for i, j in pairs]
+    systems = moments.groupBy("fold").agg(
+        F.expr(f"array({', '.join(entries)})"), F.expr(f"sum({_moment(0, inputs)}) / sum({_moment(0, 0)})")
     )
+    slopes, baselines = np.zeros((FOLDS, inputs)), np.zeros(FOLDS)
+    for fold, system, baseline in systems.collect():
+        matrix = np.reshape(system, (inputs + 1, inputs + 1))
+        slopes[fold] = np.linalg.solve(matrix[:-1, :-1] + _RIDGE * np.eye(inputs), matrix[:-1, -1])
+        baselines[fold] = baseline
+    return slopes, baselines
 
 
 def _of_fold_sql(values: np.ndarray) -> str:

@@ -39,10 +39,14 @@ def _slope_and_curvature(
     log_odds = " + ".join(f"{value!r}D * {term}" for value, term in zip(coefficients.tolist(), terms))
     # Written like this, the residual of a row that is all but certain stays tiny instead of rounding to 0.
     scored = rows.selectExpr(
-        *terms, f"if({label}, 1, -1) AS side", f"1 / (1 + exp(side * ({log_odds}))) AS miss", "miss * (1 - miss) AS weight"
+        *terms,
+        f"if({label}, 1, -1) AS side",
+        f"1 / (1 + exp(side * ({log_odds}))) AS miss",
+        "miss * (1 - miss) AS weight",
     )
     upper = np.triu_indices(len(terms))
-    products = [f"side * miss * {term}" for term in terms] + [f"weight * {terms[i]} * {terms[j]}" for i, j in zip(*upper)]
+    products = [f"side * miss * {term}" for term in terms]
+    products += [f"weight * {terms[i]} * {terms[j]}" for i, j in zip(*upper)]
     sums = np.array(scored.selectExpr(f"array({', '.join(f'coalesce(sum({p}), 0)' for p in products)})").first()[0])
     information = np.zeros((len(terms), len(terms)))
     information[upper] = information[upper[::-1]] = sums[len(terms) :]

@@ -25,7 +25,7 @@ _TILES_ACROSS, _SPLIT = 16, 8
 def nearest_site(points: DataFrame, key: str, sites: DataFrame, box: Box) -> DataFrame:
     """Each point's ``key`` with the ``site`` nearest to it, however far, and its ``distance_km``.
 
-    Both frames have ``boylam`` and ``enlem``, and the points lie in ``box``. Of the sites within ``TIE_KM`` of the least
+    Both frames have ``boylam`` and ``enlem``. The points lie in ``box``. Of the sites within ``TIE_KM`` of the least
     distance, the one with the smallest value of ``site`` wins.
     """
     places = sites.groupBy("boylam", "enlem").agg(F.min("site").alias("site")).select("site", unit_vector().alias("at"))

@@ -43,7 +43,8 @@ def _slab_sides(edges: DataFrame, key: str) -> DataFrame:
     """
     upwards = Window.partitionBy(key).orderBy("low")
     heights = edges.selectExpr(key, "explode(array(y1, y2)) AS low").distinct()
-    slabs = materialize(heights.withColumns({"slab": F.row_number().over(upwards), "high": F.lead("low").over(upwards)}))
+    numbered = heights.withColumns({"slab": F.row_number().over(upwards), "high": F.lead("low").over(upwards)})
+    slabs = materialize(numbered)
     pieces = (
         edges.where("y1 < y2")
         .join(slabs.selectExpr(key, "low AS y1", "slab AS bottom"), [key, "y1"])

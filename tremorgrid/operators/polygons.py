@@ -1,8 +1,8 @@
 """Spatial joins of points to a polygon layer: containing, nearest and within reach.
 
 Spark turns the layer into tables that list, for each cell of a grid, the few edges that can matter to a point in that
-cell, and points find their rows by equi-joins. While those tables are small enough to broadcast, assigning points neither
-shuffles nor groups them. So their skew is harmless, and they may just as well be a stream.
+cell, and points find their rows by equi-joins. While those tables are small enough to broadcast, assigning neither
+shuffles nor groups the points. So their skew is harmless, and they may just as well be a stream.
 
 Geometry is planar, with ``boylam`` as x and ``enlem`` as y. A shape is the area inside an odd number of its rings.
 """
@@ -43,7 +43,7 @@ def ring_edges(shapes: DataFrame) -> DataFrame:
 class PolygonLayer:
     """Shapes prepared for spatial joins. Preparing runs a few small Spark jobs, so build a layer once and reuse it.
 
-    ``shapes`` has ``rings``, a unique ``key`` and a ``label``, which is what the joins report. Shapes may share a label.
+    ``shapes`` has ``rings``, a unique ``key`` and a ``label`` for the joins to report. Shapes may share a label.
     """
 
     def __init__(self, shapes: DataFrame, key: str, label: str) -> None:
@@ -89,7 +89,9 @@ class PolygonLayer:
         """Each located point's ``key`` with every label at most ``reach`` degrees away, and its ``distance_deg``."""
         located = points.where(LOCATED)
         borders, tested = concurrently(
-            self._spark, lambda: BordersInReach.build(self._edges, self._box, reach), lambda: self.with_containing(located)
+            self._spark,
+            lambda: BordersInReach.build(self._edges, self._box, reach),
+            lambda: self.with_containing(located),
         )
         inside = tested.selectExpr(key, f"explode(containing) AS {self._label}", "0D AS distance_deg")
         beside = borders.near(located).selectExpr(key, f"border_label AS {self._label}", f"{_DISTANCE} AS distance_deg")

@@ -5,26 +5,27 @@ Centres and points have ``boylam`` and ``enlem`` and lie in the given box.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tremorgrid.execution import materialize, spread, task_count
+from tremorgrid.execution import concurrently, materialize, spread, task_count
 from tremorgrid.functions.sphere import (
     KM_PER_DEGREE,
     chord_squared_of_km_sql,
     chord_squared_sql,
     circle_bounds_sql,
+    enclosing_circle,
     unit_vector,
     within_km,
 )
+from tremorgrid.operators import subdivision
 from tremorgrid.operators.grid import CELL, Box, Grid
 from tremorgrid.operators.joins import Lookup, salted_join, union_all
 from tremorgrid.operators.partners import best_partner
 
-POINTS_PER_LEAF = 256
+POINTS_PER_LEAF = 96
 _POSITION = ("boylam", "enlem")
 _SPLIT, _MAX_LEVELS = 4, 10
 
@@ -32,33 +33,36 @@ _SPLIT, _MAX_LEVELS = 4, 10
 def totals_within(centres: DataFrame, points: DataFrame, measures: Sequence[str], km: float, box: Box) -> DataFrame:
     """Add to each centre the exact sum of each measure over the points at most ``km`` away, null without any.
 
-    A crowded cell that lies wholly inside a circle contributes its totals in one row, and one on the rim is split.
-    Only the points of sparse cells are measured one by one, so the work follows a circle's rim and not its content.
+    A cell that lies wholly inside a circle contributes its totals in one row, and a crowded one on the rim is split.
+    Only the points of sparse cells on the rim are measured, so the work follows a circle's rim and not its content.
     """
     sums = [F.sum(name).alias(name) for name in measures]
     grid = Grid.over(box, km / KM_PER_DEGREE, km / KM_PER_DEGREE)
-    places = materialize(points.groupBy(*_POSITION).agg(*sums).withColumn("at", unit_vector()))
-    circles = centres.select(*_POSITION).distinct().withColumn("centre", unit_vector())
-    visits = materialize(grid.cover(circles, *circle_bounds_sql(km)))
-
-    def one_by_one(visiting: DataFrame, visited: DataFrame) -> DataFrame:
-        return salted_join(visiting, visited.drop(*_POSITION), CELL, condition=within_km("centre", "at", km))
+    places, circles = concurrently(
+        points.sparkSession,
+        lambda: materialize(points.groupBy(*_POSITION).agg(*sums).withColumn("at", unit_vector())),
+        lambda: _circles(centres),
+    )
+    visits = grid.cover(circles, *circle_bounds_sql(km))
+    beyond_middle = f"sqrt({chord_squared_of_km_sql(km)}) - sqrt({chord_squared_sql('centre', 'middle')})"
+    crowded = f"size > {POINTS_PER_LEAF}"
 
     found = []
     for level in range(1, _MAX_LEVELS + 1):
         places = grid.with_cell(places)
-        crowded = Lookup.of(places.groupBy(*CELL).agg(F.expr("count(*) AS size"), *sums).where(f"size > {POINTS_PER_LEAF}"))
-        if crowded.entries == 0 or level == _MAX_LEVELS:
-            found.append(one_by_one(visits, places))
+        cells = Lookup.of(places.groupBy(*CELL).agg(F.expr("count(*) AS size"), *sums, *enclosing_circle()))
+        met = cells.join(visits, CELL, condition=F.expr(f"{beyond_middle} >= -radius"))
+        met = materialize(met.selectExpr(*visits.columns, *measures, "size", f"{beyond_middle} >= radius AS inside"))
+        rim = met.where("NOT inside").drop(*measures)
+        pairs = rim.where(crowded).selectExpr("coalesce(sum(double(size)), 0)").first()[0]
+        is_last = pairs <= subdivision.FEW_PAIRS or level == _MAX_LEVELS
+        opened = rim if is_last else rim.where(f"NOT {crowded}")
+        found.append(met.where("inside"))
+        found.append(salted_join(opened, places.drop(*_POSITION), CELL, condition=within_km("centre", "at", km)))
+        if is_last:
             break
-        found.append(one_by_one(visits, crowded.join(places, CELL, "left_anti")))
-        met = crowded.join(visits, CELL).withColumn("middle", unit_vector(*grid.centre_sql()))
-        cell_km = grid.half_diagonal * KM_PER_DEGREE
-        inside = within_km("centre", "middle", km - cell_km)
-        found.append(met.where(inside))
-        rim = met.where(~inside & within_km("centre", "middle", km + cell_km)).select(*visits.columns)
-        grid, visits = grid.refine(materialize(rim), _SPLIT)
-        places = materialize(crowded.join(places, CELL, "left_semi"))
+        grid, visits = grid.refine(rim.where(crowded).select(*visits.columns), _SPLIT)
+        places = materialize(cells.where(crowded).join(places, CELL, "left_semi"))
 
     totals = union_all(part.select(*_POSITION, *measures) for part in found).groupBy(*_POSITION).agg(*sums)
     return salted_join(centres, totals, _POSITION, "left")
@@ -72,16 +76,17 @@ def points_reached(centres: DataFrame, group: str, points: DataFrame, km: float,
     """
     grid = Grid.of_diagonal(box, km / 2)
     cell_km = grid.half_diagonal * KM_PER_DEGREE
-    circles = spread(materialize(centres.select(group, *_POSITION).distinct().withColumn("centre", unit_vector())))
-    touched = grid.cover(circles, *circle_bounds_sql(km)).withColumn("middle", unit_vector(*grid.centre_sql()))
+    touched = grid.cover(_circles(centres, group), *circle_bounds_sql(km))
+    touched = touched.withColumn("middle", unit_vector(*grid.centre_sql()))
     reach = materialize(touched.where(within_km("centre", "middle", km + cell_km)).drop(*_POSITION))
-    coverage = reach.groupBy(group, *CELL).agg(F.bool_or(within_km("centre", "middle", km - cell_km)).alias("covered"))
+    covers = within_km("centre", "middle", km - cell_km)
+    coverage = Lookup.of(reach.groupBy(group, *CELL).agg(F.bool_or(covers).alias("covered")))
 
-    near = Lookup.of(coverage).join(grid.with_cell(points).withColumn("at", unit_vector()), CELL)
+    near = coverage.join(grid.with_cell(points).withColumn("at", unit_vector()), CELL)
     kept = [group, *points.drop(*_POSITION).columns]
     tested = best_partner(
         near.where("NOT covered"),
-        reach,
+        coverage.where("NOT covered").join(reach, [group, *CELL], "left_semi"),
         seeker=kept,
         bucket=[group, *CELL],
         fits=within_km("centre", "at", km),
@@ -96,7 +101,7 @@ def approx_total_within(
     """Add to each centre a sum of an integer measure that takes in all points within ``km - error_km`` and none beyond
     ``km + error_km``.
 
-    Both sides snap to cells whose diagonal is ``error_km``. A circle covers one run of cells in each row of the grid, so
+    Both sides snap to cells whose diagonal is ``error_km``. A circle covers one run of cells in each grid row, so
     each cell's total is added where a run starts and taken off where it ends, and a running sum paints the whole map.
     After one pass over the points, the work depends only on the size of the grid.
     """
@@ -120,3 +125,7 @@ def approx_total_within(
     runs = steps.withColumns({measure: F.sum("step").over(eastwards), "stop": F.lead("cell_x").over(eastwards)})
     painted = runs.selectExpr("explode(sequence(cell_x, stop - 1)) AS cell_x", "cell_y", measure)
     return Lookup.of(painted).join(grid.with_cell(centres), CELL, "left").drop(*CELL).fillna({measure: 0})
+
+
+def _circles(centres: DataFrame, *groups: str) -> DataFrame:
+    return spread(materialize(centres.select(*groups, *_POSITION).distinct().withColumn("centre", unit_vector())))

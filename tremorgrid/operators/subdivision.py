@@ -15,7 +15,7 @@ from tremorgrid.operators.joins import Lookup, union_all
 # A cell is cut up only if it has more candidates and more points than these. So in all others the work is linear.
 FEW_CANDIDATES, FEW_POINTS = 32, 1000
 # Trying this many pairs is quicker than one more pass.
-FEW_PAIRS = 50_000_000
+FEW_PAIRS = 20_000_000
 MAX_LEVELS = 8
 
 
@@ -51,7 +51,7 @@ class Shortlists[G: (Grid, SpaceTimeGrid)]:
             kept = contenders(cells.join(listed, grid.keys), cells.entries)
             kept = materialize(kept.selectExpr(*listed.columns, "points", f"{len(leaves)} AS level"))
             sizes = kept.groupBy(*grid.keys, "points").count()
-            total, pairs = sizes.selectExpr("sum(count)", f"sum(double(count) * points) FILTER (WHERE {is_crowded})").first()
+            total, pairs = sizes.selectExpr("sum(count)", f"sum(if({is_crowded}, double(count) * points, 0))").first()
             entries += total or 0
             if (pairs or 0) <= FEW_PAIRS or len(grids) == MAX_LEVELS:
                 return cls(grids, Lookup(union_all([*leaves, kept]).drop("points"), entries))

@@ -15,7 +15,9 @@ MIN_PAIRS = 3
 
 def magnitude_conversion(pairs: DataFrame) -> DataFrame:
     """Per decade, the least-squares line from the national to the worldwide magnitude of matched reports."""
-    readings = pairs.select(utc_year("afad.tarih").alias("yil"), F.expr("afad.buyukluk AS x"), F.expr("usgs.buyukluk AS y"))
+    readings = pairs.withColumns(
+        {"yil": utc_year("afad.tarih"), "x": F.col("afad.buyukluk"), "y": F.col("usgs.buyukluk")}
+    )
     believable = readings.where(f"x <= {study.MAX_MAGNITUDE} AND y <= {study.MAX_MAGNITUDE}")
     decades = believable.groupBy(decade_of("yil").alias("decade")).agg(
         F.expr("count(*) AS pairs"),

@@ -1,18 +1,16 @@
 """The collective risk model: a year's insured loss is a random number of earthquakes, each at a random cost.
 
-An earthquake of magnitude 5 or more brings claims on a fixed share of the province's policies in old buildings. The mean
+An earthquake of magnitude 5 or more brings claims on a fixed share of a province's policies in old buildings. The mean
 payment of those claims is drawn, once per earthquake, from the law fitted to the province's payments.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tremorgrid import study
 from tremorgrid.execution import concurrently, materialize
+from tremorgrid.functions.compound import compound_tail
 from tremorgrid.operators.polygons import PolygonLayer
 from tremorgrid.plans.actuarial.frequency import fit_yearly_counts
 from tremorgrid.plans.actuarial.severity import fit_payments
@@ -29,8 +27,6 @@ COST_OF_CAPITAL = 0.06
 # Losses are reported at the levels exceeded once in so many years. Capital is held for the last.
 RETURN_PERIODS = (2, 10, 50, 100, 200)
 
-_LATTICE_POINTS, _SEVERITY_NODES = 2**15, 4000
-
 
 def loss_parameters(inputs: RiskInputs, damage_rate: float = DAMAGE_RATE) -> DataFrame:
     """Per insured province, the better-fitting laws of frequency and payment, each as its name, mean and variance.
@@ -76,17 +72,20 @@ def loss_parameters(inputs: RiskInputs, damage_rate: float = DAMAGE_RATE) -> Dat
 def annual_losses(parameters: DataFrame, cost_of_capital: float = COST_OF_CAPITAL) -> DataFrame:
     """Add each province's expected loss, its spread, the loss at each return period, the tail mean and the premium.
 
-    ``tail_loss`` is the mean of the worst years beyond the longest return period. ``risk_premium`` pays for the expected
+    ``tail_loss`` is the mean of the years beyond the longest return period. ``risk_premium`` pays for the expected
     loss and for the capital needed at that period.
     """
     losses = [f"claims_per_quake * curve[{place}] AS loss_1_in_{years}" for place, years in enumerate(RETURN_PERIODS)]
-    return parameters.withColumn("curve", _compound_curve()).selectExpr(
+    levels = [1 - 1 / years for years in RETURN_PERIODS]
+    laws = ("quakes_mean", "quakes_variance", "severity_model", "payment_mean", "payment_variance")
+    return parameters.withColumn("curve", compound_tail(levels, *laws)).selectExpr(
         *parameters.columns,
         "claims_per_quake * quakes_mean * payment_mean AS expected_loss",
         "claims_per_quake * sqrt(quakes_mean * payment_variance + quakes_variance * pow(payment_mean, 2)) AS loss_sd",
         *losses,
         "claims_per_quake * element_at(curve, -1) AS tail_loss",
-        f"expected_loss + {cost_of_capital!r}D * greatest(loss_1_in_{RETURN_PERIODS[-1]} - expected_loss, 0) AS risk_premium",
+        f"greatest(loss_1_in_{RETURN_PERIODS[-1]} - expected_loss, 0) AS capital",
+        f"expected_loss + {cost_of_capital!r}D * capital AS risk_premium",
         "risk_premium / policies AS premium_per_policy",
     )
 
@@ -94,45 +93,3 @@ def annual_losses(parameters: DataFrame, cost_of_capital: float = COST_OF_CAPITA
 def aggregate_loss_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price each province's earthquake cover from its fitted frequency, its fitted payments and what is insured."""
     return annual_losses(loss_parameters(RiskInputs.load(spark, data_dir)))
-
-
-def _compound_curve() -> Column:
-    """The quantiles, then the tail mean, of a year's sum of payments, by the Fourier method and so without sampling."""
-    levels = 1 - 1 / np.array(RETURN_PERIODS)
-
-    # As nested functions these travel to the executors whole, so they need not have the package installed.
-    def unit_severity(law: str, variance: float) -> tuple[np.ndarray, np.ndarray]:
-        if variance < 1e-12:
-            return np.ones(1), np.ones(1)
-        log_variance = np.log1p(variance)
-        logs = np.linspace(-12, 8, _SEVERITY_NODES) * np.sqrt(log_variance)
-        if law == "gamma":
-            logs = np.where(logs < 0, logs * max(variance, 1), logs)
-            log_density = (logs - np.exp(logs)) / variance
-        else:
-            log_density = -((logs + log_variance / 2) ** 2) / (2 * log_variance)
-        weights = np.exp(log_density - log_density.max()) * np.gradient(logs)
-        return np.exp(logs), weights / weights.sum()
-
-    def curve(count: float, count_variance: float, law: str, payment: float, payment_variance: float) -> np.ndarray:
-        if count == 0:
-            return np.zeros(len(levels) + 1)
-        variance, clustering = payment_variance / payment**2, count_variance / count - 1
-        span = count + 12 * np.sqrt(count * variance + count_variance) + 20 * (1 + clustering) * (1 + variance)
-        step = span / _LATTICE_POINTS
-        sizes, weights = unit_severity(law, variance)
-        # Sharing each size between its two lattice neighbours keeps the mean exact.
-        over, below = np.modf(np.minimum(sizes / step, _LATTICE_POINTS / 2))
-        points, shares = np.r_[below, below + 1].astype(int), np.r_[weights * (1 - over), weights * over]
-        one = np.fft.rfft(np.bincount(points, shares, _LATTICE_POINTS))
-        year = (1 + clustering * (1 - one)) ** (-count / clustering) if clustering > 1e-9 else np.exp(count * (one - 1))
-        reached = np.cumsum(np.fft.irfft(year).clip(0))
-        places = np.searchsorted(reached, levels)
-        excess = max(count - step * np.sum(1 - reached[: places[-1]]), 0)
-        return payment * np.r_[step * places, step * places[-1] + excess / (1 - levels[-1])]
-
-    def curves(*parameters: pd.Series) -> pd.Series:
-        return pd.Series([curve(*province) for province in zip(*parameters)], dtype=object)
-
-    columns = ("quakes_mean", "quakes_variance", "severity_model", "payment_mean", "payment_variance")
-    return F.pandas_udf(curves, "array<double>")(*columns)

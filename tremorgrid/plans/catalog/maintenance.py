@@ -40,7 +40,7 @@ def seed_events(table: VersionedTable, quakes: DataFrame) -> None:
 
 
 def merge_feed_records(table: VersionedTable, records: DataFrame) -> None:
-    """Insert the events that are new and update those fetched later than their stored row. Doing so twice is harmless."""
+    """Insert the new events and update those fetched later than their stored row. Doing so twice is harmless."""
     recency = ["fetched_at", "response_id", "record_no", F.expr("feed = 'afad'")]
     changes = last_per_key(records.where("event_code IS NOT NULL"), EVENT_KEY, recency)
     stored = table.read().selectExpr(*EVENT_KEY, "as_of AS stored_as_of")

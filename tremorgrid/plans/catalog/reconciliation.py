@@ -52,9 +52,10 @@ def same_place() -> Column:
 def closest_counterparts(reports: DataFrame) -> DataFrame:
     """``record_id`` and ``other_id``: the other service's report of the same earthquake that is closest in time."""
     sightings = reports.groupBy("kaynak", "tarih", "enlem", "boylam").agg(F.expr("min(record_id) AS other_id"))
+    seekers, candidates = in_nearby_buckets(reports), in_own_bucket(sightings)
     return best_partner(
-        in_nearby_buckets(reports).selectExpr("kaynak <> 'AFAD' AS national", *BUCKET, "record_id", "own_time", "own_at"),
-        in_own_bucket(sightings).selectExpr("kaynak = 'AFAD' AS national", *BUCKET, "other_id", "other_time", "other_at"),
+        seekers.selectExpr("kaynak <> 'AFAD' AS national", *BUCKET, "record_id", "own_time", "own_at"),
+        candidates.selectExpr("kaynak = 'AFAD' AS national", *BUCKET, "other_id", "other_time", "other_at"),
         seeker=["record_id"],
         bucket=["national", *BUCKET],
         eligible=same_time(),

@@ -39,7 +39,7 @@ def mainshock_links(quakes: DataFrame) -> DataFrame:
     """
     reports = study.studied(quakes).selectExpr("record_id", "unix_micros(tarih) AS time", "buyukluk", "boylam", "enlem")
     census = [F.expr("min(buyukluk) AS weakest"), F.expr("min(time) AS earliest"), F.expr("max(time) AS latest")]
-    shortlists = Shortlists.build(reports, _windows(reports), _GRID, _SPLIT, _contenders, [*census, *enclosing_circle()])
+    shortlists = Shortlists.build(reports, _windows(reports), _GRID, _SPLIT, _contenders, census + enclosing_circle())
     holds = f"strength > buyukluk AND time >= opens AND time <= closes AND {chord_squared_sql('at', 'centre')} <= reach"
     held = shortlists.meet(reports.withColumn("at", unit_vector()), F.expr(holds))
     aftershocks = held.groupBy("record_id", F.expr("timestamp_micros(time) AS tarih"), "buyukluk")

@@ -122,4 +122,5 @@ def _neighbours(cells: DataFrame) -> DataFrame:
 
 
 def _linked(point: str, other: str) -> Column:
-    return F.expr(f"abs({point}.time - {other}.time) <= {LINK_MICROS}") & within_km(f"{point}.at", f"{other}.at", LINK_KM)
+    soon = F.expr(f"abs({point}.time - {other}.time) <= {LINK_MICROS}")
+    return soon & within_km(f"{point}.at", f"{other}.at", LINK_KM)

@@ -40,7 +40,8 @@ def hotspots(quakes: DataFrame) -> DataFrame:
 def with_source_zone(quakes: DataFrame, zones: int = SOURCE_ZONES) -> DataFrame:
     """The studied reports with the number and centre of their zone, learned by k-means from the epicentres."""
     reports = study.studied(quakes).select("record_id", "buyukluk", "boylam", "enlem")
-    return with_nearest_centre(reports, fit_centres(reports, zones, study.REGION)).withColumnRenamed("cluster", "zone_no")
+    centres = fit_centres(reports, zones, study.REGION)
+    return with_nearest_centre(reports, centres).withColumnRenamed("cluster", "zone_no")
 
 
 def seismic_hotspot_zones(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,7 +60,8 @@ def dominant_places(quakes: DataFrame) -> DataFrame:
     summary = _in_few_tasks(quakes.where("yer <> ''")).selectExpr(
         f"approx_top_k(yer, {int(2 / FREQUENT_SHARE)}, {PLACE_COUNTERS}) AS leaders", "count(*) AS total"
     )
-    return summary.selectExpr("inline(leaders) AS (yer, estimate)", "total").where(f"estimate >= {FREQUENT_SHARE}D * total")
+    leaders = summary.selectExpr("inline(leaders) AS (yer, estimate)", "total")
+    return leaders.where(f"estimate >= {FREQUENT_SHARE}D * total")
 
 
 def approx_catalog_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

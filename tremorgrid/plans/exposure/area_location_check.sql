@@ -13,7 +13,9 @@ measured AS (
     WHERE isfinite(x) AND isfinite(y)
     GROUP BY area_id, e.il
 ),
-found AS (SELECT area_id, list(province_key) AS holders FROM measured JOIN keys USING (il) WHERE inside GROUP BY area_id)
+found AS (
+    SELECT area_id, list(province_key) AS holders FROM measured JOIN keys USING (il) WHERE inside GROUP BY area_id
+)
 SELECT area_id, province_key,
        CASE WHEN NOT coalesce(isfinite(boylam) AND isfinite(enlem), false) THEN 'no_location'
             WHEN holders IS NULL THEN 'outside'

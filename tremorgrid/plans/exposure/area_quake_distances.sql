@@ -12,6 +12,7 @@ areas AS (
 )
 SELECT area_id, nufus_2023, policies, claims, record_id, tarih, buyukluk,
        2 * 6371 * asin(sqrt(pow(sin(radians(b.enlem - a.enlem) / 2), 2)
-           + cos(radians(a.enlem)) * cos(radians(b.enlem)) * pow(sin(radians(b.boylam - a.boylam) / 2), 2))) AS distance_km
+           + cos(radians(a.enlem)) * cos(radians(b.enlem)) * pow(sin(radians(b.boylam - a.boylam) / 2), 2)
+       )) AS distance_km
 FROM areas a, {{studied_quakes}} b
 WHERE buyukluk >= 6

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tremorgrid import study
-from tremorgrid.execution import materialize
+from tremorgrid.execution import materialize, spread
 from tremorgrid.functions.times import utc_year
 from tremorgrid.operators.joins import union_all
 from tremorgrid.operators.nearest import nearest_site
@@ -18,7 +18,7 @@ FELT_KM, FELT_ERROR_KM = 50.0, 5.0
 
 
 def areas_at_stake(population: DataFrame, insurance: DataFrame) -> DataFrame:
-    """The areas in the region with their ``people``, ``policies`` and ``potential_claims``, the last an exact decimal."""
+    """The areas in the region with their ``people``, their ``policies`` and, as a decimal, ``potential_claims``."""
     cover = insurance.distinct().groupBy("area_id").agg(
         F.expr("sum(polife_sayisi) AS policies"),
         F.expr("sum(CAST(polife_sayisi AS decimal(19, 0)) * ort_tazminat_tl) AS potential_claims"),
@@ -38,7 +38,7 @@ def exposure_around_quakes(quakes: DataFrame, areas: DataFrame, km: float = DAMA
 def replayed_claims(quakes: DataFrame, areas: DataFrame, km: float = DAMAGE_KM) -> DataFrame:
     """Per year of the period, what the areas within ``km`` of its major earthquakes could claim under today's cover."""
     major = study.studied(quakes, study.MAJOR_MAGNITUDE).select(utc_year("tarih").alias("yil"), "boylam", "enlem")
-    insured = materialize(areas.select("area_id", "boylam", "enlem", "potential_claims"))
+    insured = spread(materialize(areas.select("area_id", "boylam", "enlem", "potential_claims")))
     hits = points_reached(major, "yil", insured, km, study.REGION)
     calendar = quakes.sparkSession.range(study.FIRST_DAY.year, study.LAST_DAY.year + 1, numPartitions=1)
     years = union_all([hits, calendar.selectExpr("int(id) AS yil")]).groupBy("yil").agg(

@@ -1,5 +1,7 @@
 -- What the areas hit in each year could claim today.
-WITH hits AS (SELECT DISTINCT year(tarih) AS yil, area_id, claims FROM {{area_quake_distances}} WHERE distance_km <= 25),
+WITH hits AS (
+    SELECT DISTINCT year(tarih) AS yil, area_id, claims FROM {{area_quake_distances}} WHERE distance_km <= 25
+),
 years AS (
     SELECT calendar.yil, count(area_id) AS areas_hit, coalesce(sum(claims), 0)::DOUBLE AS potential_claims
     FROM (SELECT range::INT AS yil FROM range(1990, 2025)) calendar

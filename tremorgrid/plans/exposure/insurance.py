@@ -35,7 +35,8 @@ def with_gap_scores(insurance: DataFrame) -> DataFrame:
 def gap_charts(insurance: DataFrame, lowest_penetrations: int = 25, largest_gaps: int = 20) -> DataFrame:
     """The rows of the charts 'penetration' and 'gap', each ranked from the worst and given a risk band."""
     rows = insurance.where(is_finite_sql("penetrasyon_oran")).select("area_id", "penetrasyon_oran", "il")
-    lowest = top_rows(rows.withColumn("metric", F.col("penetrasyon_oran")), ["metric", *rows.columns], lowest_penetrations)
+    ratios = rows.selectExpr("*", "penetrasyon_oran AS metric")
+    lowest = top_rows(ratios, ["metric", *rows.columns], lowest_penetrations)
     widest = top_rows(rows.withColumn("metric", round_half_even(GAP)), [F.desc("metric"), *rows.columns], largest_gaps)
 
     def chart(name: str, ranked: DataFrame, high: str, medium: str) -> DataFrame:
@@ -113,7 +114,8 @@ def run_insurance_gap(spark: SparkSession, insurance_path: str, raw_dir: str, pr
 def insurance_gap_score(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the insurance list with a gap score and the expected annual claims on each row."""
     output_dir = output_dir or scratch_folder(spark, "insurance")
-    return run_insurance_gap(spark, table_path(data_dir, "insurance"), f"{output_dir}/raw", f"{output_dir}/processed").rows
+    path = table_path(data_dir, "insurance")
+    return run_insurance_gap(spark, path, f"{output_dir}/raw", f"{output_dir}/processed").rows
 
 
 def insurance_gap_rankings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,7 +49,8 @@ def figures_by_key(inputs: RiskInputs) -> DataFrame:
         lambda: province_exposure(inputs.population, inputs.building_stock, aliases),
     )
     boundaries = with_province_key(inputs.provinces, aliases).selectExpr("province_key", "true AS boundary")
-    keys = union_all([boundaries, hazard, exposure, province_insurance(inputs.insurance, aliases)]).groupBy("province_key")
+    cover = province_insurance(inputs.insurance, aliases)
+    keys = union_all([boundaries, hazard, exposure, cover]).groupBy("province_key")
     return keys.agg(*[F.max(name).alias(name) for name in FIGURES], F.expr("count(boundary) > 0 AS has_boundary"))
 
 
@@ -92,4 +93,4 @@ def underinsured_hazard_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _keyed_hazard(scores: DataFrame, aliases: DataFrame) -> DataFrame:
-    return with_province_key(scores.selectExpr("il_adi AS il", "sismik_skor"), aliases).select("province_key", "sismik_skor")
+    return with_province_key(scores.withColumnRenamed("il_adi", "il"), aliases).select("province_key", "sismik_skor")

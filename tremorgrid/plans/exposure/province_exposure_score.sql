@@ -1,6 +1,8 @@
 -- Population, buildings and exposure per province. Rounding to seven places first makes a near half a half.
 WITH keys AS {{province_keys}},
-people AS (SELECT province_key, sum(nufus_2023)::BIGINT AS nufus_2023 FROM population JOIN keys USING (il) GROUP BY ALL),
+people AS (
+    SELECT province_key, sum(nufus_2023)::BIGINT AS nufus_2023 FROM population JOIN keys USING (il) GROUP BY ALL
+),
 stock AS (
     SELECT province_key, sum(buildings)::DOUBLE AS total,
            weighted_avg(old_share, if(buildings > 0, buildings, NULL)) AS old_mean,

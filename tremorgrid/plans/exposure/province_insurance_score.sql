@@ -3,7 +3,9 @@ WITH figures AS (
     SELECT province_key, sum(i.polife_sayisi)::BIGINT AS polife_sayisi,
            sum(i.polife_sayisi) / sum(i.polife_sayisi / i.penetrasyon_oran) AS penetrasyon_oran,
            weighted_avg(i.ort_tazminat_tl::DOUBLE, i.polife_sayisi) AS ort_tazminat_tl
-    FROM (SELECT DISTINCT * FROM insurance WHERE polife_sayisi > 0 AND penetrasyon_oran > 0 AND isfinite(penetrasyon_oran)) i
+    FROM (
+        SELECT DISTINCT * FROM insurance WHERE polife_sayisi > 0 AND penetrasyon_oran > 0 AND isfinite(penetrasyon_oran)
+    ) i
     JOIN {{province_keys}} USING (il)
     GROUP BY province_key
 )

@@ -2,7 +2,13 @@
 WITH keys AS {{province_keys}},
 hazardous AS (
     SELECT province_key, max(sismik_skor) AS sismik_skor
-    FROM (SELECT * FROM {{province_seismic_score}} WHERE sismik_skor IS NOT NULL ORDER BY sismik_skor DESC, il_adi LIMIT 10)
+    FROM (
+        SELECT *
+        FROM {{province_seismic_score}}
+        WHERE sismik_skor IS NOT NULL
+        ORDER BY sismik_skor DESC, il_adi
+        LIMIT 10
+    )
     JOIN {{named_provinces}} USING (il_adi)
     JOIN keys USING (il)
     GROUP BY province_key

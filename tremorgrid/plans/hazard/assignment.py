@@ -40,7 +40,7 @@ def containing_districts(quakes: DataFrame, districts: DataFrame) -> DataFrame:
     placed = district_layer(shapes).with_containing(quakes.where(LOCATED))
     matches = placed.selectExpr("record_id", "size(containing) AS matches", "explode_outer(containing) AS district_id")
     named = Lookup.of(shapes.drop("rings")).join(matches, ["district_id"], "left")
-    return named.select("record_id", F.expr(f"coalesce(district_id, {NO_DISTRICT}) AS district_id"), "il", "ilce", "matches")
+    return named.fillna({"district_id": NO_DISTRICT}).select("record_id", "district_id", "il", "ilce", "matches")
 
 
 def quake_province_assignment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

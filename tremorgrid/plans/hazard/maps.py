@@ -79,7 +79,8 @@ def province_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
 def seismic_risk_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the table behind the hazard map: all provinces with their scores, the top five labelled."""
     quakes, provinces = load(spark, data_dir, "quakes"), load(spark, data_dir, "provinces")
-    return risk_map(*concurrently(spark, lambda: province_scores(quakes, provinces), lambda: measure_provinces(provinces)))
+    parts = concurrently(spark, lambda: province_scores(quakes, provinces), lambda: measure_provinces(provinces))
+    return risk_map(*parts)
 
 
 def quake_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:

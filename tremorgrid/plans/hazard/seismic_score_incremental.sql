@@ -5,7 +5,8 @@ WITH moments AS (
     JOIN {{finite_quakes}} USING (record_id)
 ),
 scored AS (
-    SELECT moment, il_adi, count(buyukluk) AS deprem_sayisi, avg(buyukluk) AS ort_buyukluk, max(buyukluk) AS max_buyukluk,
+    SELECT moment, il_adi,
+           count(buyukluk) AS deprem_sayisi, avg(buyukluk) AS ort_buyukluk, max(buyukluk) AS max_buyukluk,
            count(*) FILTER (buyukluk >= 5) AS m5_ustu,
            round_even((deprem_sayisi / nullif(max(deprem_sayisi) OVER peers, 0) * 5
                        + max_buyukluk / nullif(max(max_buyukluk) OVER peers, 0) * 3

@@ -44,7 +44,8 @@ def tally(assigned: DataFrame, *keys: Column | str) -> DataFrame:
 
 def merge_tallies(tallies: DataFrame, *keys: str) -> DataFrame:
     """Combine the tallies that share a key."""
-    return tallies.groupBy(*keys).agg(*[F.expr(f"{merge}({name}) AS {name}") for name, (_, merge, _) in _TALLIES.items()])
+    merges = [F.expr(f"{merge}({name}) AS {name}") for name, (_, merge, _) in _TALLIES.items()]
+    return tallies.groupBy(*keys).agg(*merges)
 
 
 def with_score(tallies: DataFrame, *within: str) -> DataFrame:

@@ -1,7 +1,8 @@
 -- The national service's objects as typed records.
 WITH firsts AS (
     SELECT *,
-           try_cast(regexp_extract(text, '^[\s\pZ]*(-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?)[\s\pZ]*$', 1) AS DOUBLE) AS number,
+           try_cast(regexp_extract(text, '^[\s\pZ]*(-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?)[\s\pZ]*$', 1) AS DOUBLE)
+               AS number,
            try_strptime(replace(regexp_extract(text, '^(\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d)(\.\d+)?$', 1), 'T', ' '),
                         '%Y-%m-%d %H:%M:%S') AS moment
     FROM {{afad_fields}}

@@ -50,7 +50,7 @@ def run_catalog_build(
     """Combine both services' records from ``start`` to ``end`` into one catalogue, merging nothing.
 
     Writes the CSV tables ``afad``, ``usgs`` and, in time order, ``catalog``, each only if it has rows. What was left
-    out goes with its reason to ``unreadable`` and ``dropped``. One service is enough if the other has delivered nothing.
+    out goes with its reason to ``unreadable`` and ``dropped``. One service is enough if the other delivered nothing.
     """
     entries = materialize(_landed_entries(spark, afad_path, usgs_path))
     judged = feeds.records(entries).withColumn("reason", drop_reason(start, end, min_magnitude))

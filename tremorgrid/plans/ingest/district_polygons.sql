@@ -12,7 +12,8 @@ SELECT district_id,
        regexp_replace(name_2, '^[\s\pZ\x0b\x85]+|[\s\pZ\x0b\x85]+$', '', 'g') AS ilce,
        coalesce(NOT regexp_matches(document ->> '$.coordinates', '"|null|true|false')
                 AND list_bool_and(list_transform(flatten(candidate), lambda ring:
-                    len(ring) >= 4 AND ring[1][:2] = ring[-1][:2] AND list_min(list_transform(ring, lambda p: len(p))) >= 2)),
+                    len(ring) >= 4 AND ring[1][:2] = ring[-1][:2]
+                    AND list_min(list_transform(ring, lambda p: len(p))) >= 2)),
                 false) AS valid,
        if(valid, candidate, NULL) AS parts
 FROM parsed

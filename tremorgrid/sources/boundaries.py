@@ -44,4 +44,5 @@ def provinces_of_feature_collections(collections: DataFrame, name_property: str)
     features = collections.select(F.inline(parse_whole_json("value", schema)["features"])).select(
         F.try_element_at("properties", F.lit(name_property)).alias("il"), F.col("geometry").alias("geojson")
     )
-    return with_polygons(features).where("problem IS NULL AND il IS NOT NULL").selectExpr("il", "flatten(parts) AS rings")
+    usable = with_polygons(features).where("problem IS NULL AND il IS NOT NULL")
+    return usable.selectExpr("il", "flatten(parts) AS rings")

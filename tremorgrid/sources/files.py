@@ -49,6 +49,15 @@ def first_file_name(spark: SparkSession, path: str) -> str | None:
     return None
 
 
+def holds_only_a_table(spark: SparkSession, path: str) -> bool:
+    """Whether there is nothing at ``path`` but, at most, a folder of the part files and markers that Spark writes."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        return True
+    _, parts = _resolve(spark, f"{escape_glob(path)}/{{part-,_,.}}*")
+    return len(file_system.listStatus(location)) == len(file_system.globStatus(parts) or [])
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file. Having no content, it is either wholly there or absent."""
     file_system, location = _resolve(spark, path)

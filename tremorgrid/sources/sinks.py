@@ -5,16 +5,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 
 from tremorgrid.execution import concurrently, materialize
 from tremorgrid.functions.numbers import with_finite
+from tremorgrid.sources import files
 from tremorgrid.sources.csv_files import DIALECT
 
 
 def write_table(frame: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table and return it as stored, so that later steps do not compute it again."""
-    frame.write.mode("overwrite").parquet(path)
+    _replacing(frame, path).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
@@ -23,7 +24,7 @@ def write_csv(frame: DataFrame, path: str) -> None:
 
     Times are whole UTC seconds. Null, NaN, the infinities and empty text all become an empty field.
     """
-    writer = with_finite(frame).write.mode("overwrite")
+    writer = _replacing(with_finite(frame), path)
     writer.options(**DIALECT, emptyValue="", timeZone="UTC", timestampFormat="yyyy-MM-dd HH:mm:ss").csv(path)
 
 
@@ -32,3 +33,9 @@ def publish_csv(frame: DataFrame, order: Sequence[Column | str], *paths: str) ->
     ordered = materialize(frame.orderBy(*order))
     concurrently(frame.sparkSession, *[partial(write_csv, ordered, path) for path in dict.fromkeys(paths)])
     return ordered
+
+
+def _replacing(frame: DataFrame, path: str) -> DataFrameWriter:
+    if not files.holds_only_a_table(frame.sparkSession, path):
+        raise FileExistsError(f"{path} holds something other than an earlier table, so it is left alone.")
+    return frame.write.mode("overwrite")

@@ -1,6 +1,6 @@
 """Tables that are kept current by Structured Streaming.
 
 Each ``start_...`` function takes streams and a folder and returns its running queries. With an ``interval`` they keep
-running; without one they stop when they have caught up. Started again on the same folder, they carry on where they were.
+running; without one they stop when they have caught up. Started again on the same folder, they carry on from there.
 Reports are revised years after the earthquake, so no query sets a watermark and none drops a late row.
 """

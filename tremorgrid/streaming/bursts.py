@@ -1,6 +1,6 @@
 """Spotting swarms: runs of reports from one place without a long pause.
 
-Spark's ``session_window`` would need a watermark, which drops late reports, and takes all of a place's rows to one task.
+Spark's ``session_window`` needs a watermark, which drops late reports, and takes all of a place's rows to one task.
 Here each batch is reduced to spans of time, which are merged with the stored runs that they touch.
 """
 

@@ -42,7 +42,8 @@ def all_verdicts(spark: SparkSession, output_dir: str) -> DataFrame:
     waiting = waiting_table(spark, output_dir)
     batches = waiting.next_version()
     reports = waiting.read(before=batches)
-    return verdict_table(spark, output_dir).read(before=batches).unionByName(_verdicts(reports.where("national"), reports))
+    final = verdict_table(spark, output_dir).read(before=batches)
+    return final.unionByName(_verdicts(reports.where("national"), reports))
 
 
 def start_confirming(reports: DataFrame, output_dir: str, interval: str | None = None) -> list[StreamingQuery]:

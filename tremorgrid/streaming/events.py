@@ -22,7 +22,7 @@ def latest_table(spark: SparkSession, output_dir: str) -> VersionedTable:
 
 
 def start_tracking(reports: DataFrame, output_dir: str, interval: str | None = None) -> list[StreamingQuery]:
-    """Upsert the events that each batch touches. First and last go by time of receipt, so arrival order is irrelevant."""
+    """Upsert the events that each batch touches. First and last go by time of receipt and not by batch."""
     events = with_finite(reports).groupBy(*EVENT_KEY).agg(
         F.expr("max((received_at, record_id, tarih, buyukluk, enlem, boylam)) AS last"),
         F.expr("min((received_at AS first_received, record_id AS first_id, buyukluk AS first_buyukluk)) AS first"),
@@ -33,7 +33,7 @@ def start_tracking(reports: DataFrame, output_dir: str, interval: str | None = N
 
 
 def stream_latest_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Stream the reports into a table with each event's latest values, its first magnitude and its number of reports."""
+    """Stream the reports into a table of each event's latest values, first magnitude and number of reports."""
     output_dir = output_dir or scratch_folder(spark, "latest")
     run_to_end(start_tracking(load_stream(spark, data_dir, "quakes"), output_dir))
     return latest_table(spark, output_dir).read()

@@ -26,7 +26,7 @@ def score_table(spark: SparkSession, output_dir: str) -> VersionedTable:
 def start_scoring(
     reports: DataFrame, provinces: DataFrame, output_dir: str, interval: str | None = None
 ) -> list[StreamingQuery]:
-    """Keep one tally per province as state and score them all after each batch, since a new leader rescales the rest."""
+    """Keep one tally per province as state and score them all after each batch, as a new leader rescales the rest."""
     assigned = with_finite(assign_provinces(reports, provinces))
     tallies = assigned.groupBy("il_adi").agg(*tally_aggregates(), F.expr("max(received_at) AS last_received"))
     table = score_table(reports.sparkSession, output_dir)

@@ -1,5 +1,6 @@
 -- Each source event's newest report, its first magnitude and its number of reports.
-SELECT kaynak, event_code, record_id, received_at, tarih, buyukluk, enlem, boylam, first_buyukluk, first_received, reports
+SELECT kaynak, event_code, record_id, received_at, tarih, buyukluk, enlem, boylam,
+       first_buyukluk, first_received, reports
 FROM {{current_quakes}}
 JOIN (
     SELECT kaynak, event_code, first(buyukluk ORDER BY received_at, record_id) AS first_buyukluk,
