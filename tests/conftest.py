@@ -8,6 +8,7 @@ import pytest
 
 from tests.awkward import awkward_tables
 from tests.support import write_tables
+from tremorgrid.operators import partners, range_totals, subdivision
 from tremorgrid.session import build_session
 
 
@@ -35,6 +36,17 @@ def cluster(spark):
     return session
 
 
+@pytest.fixture
+def deep_trees(monkeypatch):
+    """Count cells and queues as crowded at sizes that a test can afford, so that searches take their deeper paths."""
+    monkeypatch.setattr(subdivision, "FEW_CANDIDATES", 6)
+    monkeypatch.setattr(subdivision, "FEW_POINTS", 20)
+    monkeypatch.setattr(subdivision, "FEW_PAIRS", 500)
+    monkeypatch.setattr(range_totals, "FEW_ITEMS", 12)
+    monkeypatch.setattr(range_totals, "FEW_PAIRS", 500)
+    monkeypatch.setattr(partners, "DEPTHS", (2, None))
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

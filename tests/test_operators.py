@@ -8,8 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_definition, assert_same_rows, great_circle_km, rows_of
-from tremorgrid.operators import subdivision
+from tests.support import assert_same_rows, great_circle_km, rows_of
 from tremorgrid.operators.components import connected_components, forest_roots
 from tremorgrid.operators.joins import salted_join
 from tremorgrid.operators.nearest import nearest_site
@@ -17,7 +16,6 @@ from tremorgrid.operators.partners import best_partner
 from tremorgrid.operators.quantiles import exact_quantiles
 from tremorgrid.operators.radius import approx_total_within, points_reached, totals_within
 from tremorgrid.operators.ranking import number_rows
-from tremorgrid.plans.clustering.aftershocks import catalog_declustering
 from tremorgrid.study import REGION
 
 
@@ -101,18 +99,6 @@ def test_forest_roots_climb_a_long_chain(cluster):
     assert_same_rows(forest_roots(parents), [*[(n, 0, n) for n in range(1, 12)], (21, 20, 1), (22, 20, 1)])
 
 
-@pytest.fixture
-def deep_trees(monkeypatch):
-    """Count cells as crowded at sizes that a test can afford."""
-    monkeypatch.setattr(subdivision, "FEW_CANDIDATES", 6)
-    monkeypatch.setattr(subdivision, "FEW_POINTS", 20)
-    monkeypatch.setattr(subdivision, "FEW_PAIRS", 500)
-
-
-def test_declustering_is_the_same_in_a_deep_tree(cluster, awkward_dir, deep_trees):
-    assert_matches_definition(catalog_declustering(cluster, awkward_dir), awkward_dir, "catalog_declustering")
-
-
 def test_nearest_site_equals_brute_force(cluster, deep_trees):
     points, sites = lumpy_positions(600, 6), lumpy_positions(3000, 7)
     distances = great_circle_km(points, sites)

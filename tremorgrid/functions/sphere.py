@@ -58,3 +58,11 @@ def enclosing_circle() -> list[Column]:
     middle = unit_vector(*[f"(min({axis}) + max({axis})) / 2" for axis in ("boylam", "enlem")])
     width = "(max(boylam) - min(boylam)) * cos(radians(least(greatest(min(enlem), 0), max(enlem))))"
     return [middle.alias("middle"), F.expr(f"radians(hypot({width}, max(enlem) - min(enlem))) / 2 + 1e-12 AS radius")]
+
+
+def beyond_middle_sql(centre: str, km: float) -> str:
+    """The chord by which a circle reaches past the ``middle`` of an :func:`enclosing_circle`.
+
+    From ``radius`` upwards it holds all of those positions, and below ``-radius`` none.
+    """
+    return f"(sqrt({chord_squared_of_km_sql(km)}) - sqrt({chord_squared_sql(centre, 'middle')}))"

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from tremorgrid.execution import task_count
 from tremorgrid.functions.planar import COURSE, ENDS, TOLERANCE, squared_distance_sql
 from tremorgrid.operators.grid import CELL, Box, Grid
-from tremorgrid.operators.joins import Lookup
+from tremorgrid.operators.joins import Lookup, equi_join
 
 _TILES_ACROSS, _SPLIT, _EDGES_PER_CELL = 6, 4, 8
+_EDGES_PER_TILE = 2000
 _MAX_REACH_CELLS_ACROSS = 1024
 _STORED = ("label", "x1", "y1", *COURSE)
 
@@ -34,11 +35,13 @@ class NearestBorders:
         tile = box.span / _TILES_ACROSS
         grid = Grid.over(box.grown(0.75 * tile), tile, tile)
         borders = edges.groupBy(*ENDS, *COURSE).agg(F.expr("min(label) AS label"))
-        tiled = grid.cover_all(borders).selectExpr("*", f"cell_y * {grid.columns} + cell_x AS tile")
-        listed = _contenders(tiled.repartition(task_count(edges.sparkSession), "tile"), grid, "tile")
+        listed = _contenders(_dealt_out(grid.cover_all(borders), grid), grid, "tile")
+        tiles = grid.columns * grid.rows
         while grid.columns * grid.rows * _EDGES_PER_CELL < edge_count:
             grid, listed = grid.refine(listed, _SPLIT)
             listed = _contenders(listed, grid, "tile")
+            if tiles < min(task_count(edges.sparkSession), edge_count / _EDGES_PER_TILE):
+                listed, tiles = _dealt_out(listed, grid), grid.columns * grid.rows
 
         outer = f"cell_x IN (0, {grid.columns - 1}) OR cell_y IN (0, {grid.rows - 1})"
         served = f"inline(slice(array((cell_x, cell_y), (-1 AS cell_x, -1 AS cell_y)), 1, if({outer}, 2, 1)))"
@@ -57,8 +60,6 @@ class NearestBorders:
         Both are null where the SQL condition ``wanted`` fails. For the label alone, one edge is enough in each cell
         whose edges all have the same.
         """
-        contested = self.edges.where("contested")
-        edges, rivals = (self.edges,) * 2 if with_distance else (self.edges.where("contested OR place = 1"), contested)
         cell = f"CASE WHEN NOT ({wanted}) THEN NULL WHEN {self.grid.holds_sql('boylam', 'enlem')} THEN {{}} ELSE -1 END"
         keyed = points.selectExpr(
             "*",
@@ -67,30 +68,27 @@ class NearestBorders:
             "coalesce(boylam, 0) AS _x",
             "coalesce(enlem, 0) AS _y",
         )
-        kept = [*points.columns, "_x", "_y", "cell_y"]
+        needed = self.edges if with_distance else self.edges.where("contested OR place = 1")
+        keyed, edges, keys = needed.sides(keyed, CELL)
+        contested = edges.where("contested")
 
         # A winner is the edge that no other beats. An anti-join finds it in generated code, without grouping points.
-        # A point sits out the joins that it does not need by having no cell.
         squared = squared_distance_sql("_x", "_y")
-        met = edges.join(keyed, CELL, "left").selectExpr(
-            *kept, "cell_x", "label AS _label", "edge_id AS _id", "contested AS _contested", f"{squared} AS _squared"
+        met = equi_join(keyed, edges, keys, "left").selectExpr(
+            *keyed.columns, "label AS _label", "edge_id AS _id", f"{squared} AS _squared"
         )
-        closest = rivals.join(met, CELL, "left_anti", F.expr(f"sign({squared} - _squared) < int(edge_id < _id)"))
-        measured = closest.selectExpr(
-            *kept, "if(_contested, cell_x, NULL) AS cell_x", "_label", "sqrt(_squared) AS _least"
+        nearer_or_as_near_and_earlier = F.expr(f"sign({squared} - _squared) < int(edge_id < _id)")
+        rivals = edges if with_distance else contested
+        closest = equi_join(met, rivals, keys, "left_anti", nearer_or_as_near_and_earlier)
+
+        # The same again picks the smallest of the labels that are as near within the tolerance.
+        ties = f"{squared} <= pow(sqrt(_squared) + {TOLERANCE}, 2)"
+        tied = equi_join(closest, contested, keys, "left", F.expr(f"label < _label AND {ties}")).selectExpr(
+            *keyed.columns, "coalesce(label, _label) AS _label", "edge_id AS _id", "_squared"
         )
-
-        ties = f"{squared} <= pow(_least + {TOLERANCE}, 2)"
-        tied = contested.join(measured, CELL, "left", F.expr(f"label < _label AND {ties}")).selectExpr(
-            *kept,
-            "nvl2(label, cell_x, NULL) AS cell_x",
-            "coalesce(label, _label) AS _label",
-            "edge_id AS _id",
-            "_least",
-        )
-        earlier = "if(label = _label, edge_id < _id, label < _label)"
-        winners = contested.join(tied, CELL, "left_anti", F.expr(f"{earlier} AND {ties}"))
-        distance = ["_least AS border_distance"] if with_distance else []
+        earlier = "CASE WHEN _id IS NULL THEN false WHEN label = _label THEN edge_id < _id ELSE label < _label END"
+        winners = equi_join(tied, contested, keys, "left_anti", F.expr(f"{earlier} AND {ties}"))
+        distance = ["sqrt(_squared) AS border_distance"] if with_distance else []
         return winners.selectExpr(*points.columns, "_label AS border_label", *distance)
 
 
@@ -126,6 +124,12 @@ class BordersInReach:
         return measured.where(f"border_distance <= {self.reach + TOLERANCE!r}D")
 
 
+def _dealt_out(listed: DataFrame, grid: Grid) -> DataFrame:
+    """Make each cell a ``tile`` and share the tiles among the tasks, which can then refine them without a shuffle."""
+    tiled = listed.withColumn("tile", F.expr(f"cell_y * {grid.columns} + cell_x"))
+    return tiled.repartition(task_count(listed.sparkSession), "tile")
+
+
 def _contenders(listed: DataFrame, grid: Grid, within: str) -> DataFrame:
     """Drop from each square cell the edges that lose, at every point of it, to the vertex nearest to its centre.
 

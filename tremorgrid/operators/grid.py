@@ -65,6 +65,10 @@ class Grid:
         """No point of a cell is farther from its centre, in degrees, be it on the plane or on the sphere."""
         return math.hypot(self.width, self.height) / 2
 
+    def axes(self) -> dict[str, float]:
+        """A position's two distances from the grid's corner as SQL, each with the length of a cell along it."""
+        return {f"boylam - {self.west!r}D": self.width, f"enlem - {self.south!r}D": self.height}
+
     def column_sql(self, x: str) -> str:
         """The ``cell_x`` of a longitude."""
         return f"int(least(greatest(floor(({x} - {self.west!r}D) / {self.width!r}D), 0), {self.columns - 1}))"

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,23 +24,54 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
 
 
-def salted_join(
+def equi_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", condition: Column | None = None
 ) -> DataFrame:
-    """An inner, left, semi or anti join that deals the left rows of each hot key out over several tasks.
+    """An inner, left, semi or anti join on keys of the same name and a further condition, keeping the left keys."""
+    twins = {key: f"_right_{key}" for key in keys}
+    on = F.expr(" AND ".join(f"{key} = {twin}" for key, twin in twins.items()))
+    joined = left.join(right.withColumnsRenamed(twins), on if condition is None else on & condition, how)
+    return joined.drop(*twins.values())
+
+
+class Sides(NamedTuple):
+    """Two frames made ready to be joined on ``keys``. Several joins in a row share one shuffle of the left rows."""
+
+    left: DataFrame
+    right: DataFrame
+    keys: Sequence[str]
 
-    A key is hot if it has more than one shuffle partition's share of the left rows, so there are never more hot keys
+    def join(self, how: str, condition: Column | None) -> DataFrame:
+        """Join the two once."""
+        return equi_join(self.left, self.right, self.keys, how, condition).drop("_salt")
+
+
+def salted(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Sides:
+    """Deal the left rows of each hot key out over several shares, and repeat its right rows for each share.
+
+    A key is hot if it has more than one shuffle partition's part of the left rows, so there are never more hot keys
     than partitions. They are spotted in an extra pass over ``left``, which should be cheap to read; what is spotted
-    affects only the speed. The right rows of a hot key are repeated for each of its shares.
+    affects only the speed.
     """
     hot = None if left.isStreaming else _hot_keys(left, keys)
     if hot is None:
-        return _join(left, right, keys, how, condition)
-    salt = F.pmod(F.xxhash64(*left.columns), F.expr("coalesce(_shares, 1)"))
-    every_salt = F.expr("explode(sequence(0L, coalesce(_shares, 1) - 1))")
-    salted = _join(left, F.broadcast(hot), keys, "left", equal="<=>").withColumn("_salt", salt).drop("_shares")
-    repeated = _join(right, F.broadcast(hot), keys, "left").withColumn("_salt", every_salt).drop("_shares")
-    return _join(salted, repeated, [*keys, "_salt"], how, condition).drop("_salt")
+        return Sides(left, right, keys)
+
+    def with_salt(frame: DataFrame, salt: Column) -> DataFrame:
+        # Going by a hash of the key also finds the shares of a null key.
+        sized = frame.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_hot_key"), "left")
+        return sized.fillna({"_shares": 1}).withColumn("_salt", salt).drop("_hot_key", "_shares")
+
+    own_share, every_share = F.pmod(F.xxhash64(*left.columns), "_shares"), F.expr("explode(sequence(0L, _shares - 1))")
+    same_types = right.withColumns({key: F.col(key).cast(left.schema[key].dataType) for key in keys})
+    return Sides(with_salt(left, own_share), with_salt(same_types, every_share), [*keys, "_salt"])
+
+
+def salted_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", condition: Column | None = None
+) -> DataFrame:
+    """An :func:`equi_join` of the :func:`salted` frames."""
+    return salted(left, right, keys).join(how, condition)
 
 
 @dataclass(frozen=True)
@@ -61,32 +93,30 @@ class Lookup:
         return cls(frame, bound) if bound <= MAX_BROADCAST_ENTRIES else cls.of(frame)
 
     def where(self, condition: str) -> Lookup:
-        """The rows that meet a SQL condition. The size stays as an upper bound."""
-        return Lookup(self.rows.where(condition), self.entries)
+        """The rows that meet a SQL condition."""
+        return Lookup.at_most(self.entries, self.rows.where(condition))
+
+    def sides(self, left: DataFrame, keys: Sequence[str]) -> Sides:
+        """``left`` and this table, ready to be joined."""
+        if self.entries <= MAX_BROADCAST_ENTRIES:
+            return Sides(left, F.broadcast(self.rows), keys)
+        sides = salted(left, self.rows, keys)
+        # Spark's own estimate of a computed table may be far too low, so it is told not to broadcast.
+        return sides._replace(right=sides.right.hint("merge"))
 
     def join(
         self, left: DataFrame, keys: Sequence[str], how: str = "inner", condition: Column | None = None
     ) -> DataFrame:
-        """Join ``left`` to this table."""
-        if self.entries <= MAX_BROADCAST_ENTRIES:
-            return _join(left, F.broadcast(self.rows), keys, how, condition)
-        return salted_join(left, self.rows.hint("merge"), keys, how, condition)
+        """An :func:`equi_join` of ``left`` and this table."""
+        return self.sides(left, keys).join(how, condition)
 
 
 def _hot_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     probe = frame.select(*keys).sample(_PROBE_FRACTION, seed=0)
-    sizes = probe.groupBy(*keys).agg(F.expr(f"count(*) / {_PROBE_FRACTION}D AS _rows"))
-    heaviest, total = sizes.selectExpr("coalesce(max(_rows), 0)", "coalesce(sum(_rows), 0)").first()
+    sizes = probe.groupBy(F.xxhash64(*keys).alias("_hot_key")).agg(F.expr(f"count(*) / {_PROBE_FRACTION}D AS rows"))
+    heaviest, total = sizes.selectExpr("coalesce(max(rows), 0)", "coalesce(sum(rows), 0)").first()
     share = max(total / int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), MIN_SHARE_ROWS)
     if heaviest <= share:
         return None
-    return materialize(sizes.where(f"_rows > {share}D").selectExpr(*keys, f"ceil(4 * _rows / {share}D) AS _shares"))
-
-
-def _join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, condition: Column | None = None, equal: str = "="
-) -> DataFrame:
-    twins = {key: f"_right_{key}" for key in keys}
-    on = F.expr(" AND ".join(f"{key} {equal} {twin}" for key, twin in twins.items()))
-    joined = left.join(right.withColumnsRenamed(twins), on if condition is None else on & condition, how)
-    return joined.drop(*twins.values())
+    # Shares are cut four times finer than needed, because hashing will put some of them in the same partition.
+    return materialize(sizes.where(f"rows > {share}D").selectExpr("_hot_key", f"ceil(4 * rows / {share}D) AS _shares"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tremorgrid.execution import concurrently, materialize, spread, task_count
 from tremorgrid.functions.sphere import (
     KM_PER_DEGREE,
+    beyond_middle_sql,
     chord_squared_of_km_sql,
     chord_squared_sql,
     circle_bounds_sql,
@@ -20,52 +21,34 @@ from tremorgrid.functions.sphere import (
     unit_vector,
     within_km,
 )
-from tremorgrid.operators import subdivision
 from tremorgrid.operators.grid import CELL, Box, Grid
-from tremorgrid.operators.joins import Lookup, salted_join, union_all
+from tremorgrid.operators.joins import Lookup, salted_join
 from tremorgrid.operators.partners import best_partner
+from tremorgrid.operators.range_totals import RangeTotals
 
-POINTS_PER_LEAF = 96
 _POSITION = ("boylam", "enlem")
-_SPLIT, _MAX_LEVELS = 4, 10
 
 
 def totals_within(centres: DataFrame, points: DataFrame, measures: Sequence[str], km: float, box: Box) -> DataFrame:
-    """Add to each centre the exact sum of each measure over the points at most ``km`` away, null without any.
-
-    A cell that lies wholly inside a circle contributes its totals in one row, and a crowded one on the rim is split.
-    Only the points of sparse cells on the rim are measured, so the work follows a circle's rim and not its content.
-    """
-    sums = [F.sum(name).alias(name) for name in measures]
+    """Add to each centre the exact sum of each measure over the points at most ``km`` away, null without any."""
     grid = Grid.over(box, km / KM_PER_DEGREE, km / KM_PER_DEGREE)
+    summed = points.groupBy(*_POSITION).agg(*[F.sum(name).alias(name) for name in measures])
     places, circles = concurrently(
         points.sparkSession,
-        lambda: materialize(points.groupBy(*_POSITION).agg(*sums).withColumn("at", unit_vector())),
-        lambda: _circles(centres),
+        lambda: materialize(grid.with_cell(summed).withColumn("at", unit_vector())),
+        lambda: grid.cover(_circles(centres), *circle_bounds_sql(km)),
+    )
+    in_circles = RangeTotals(
+        bucket=CELL,
+        axes=grid.axes(),
+        totals=dict.fromkeys(measures, "sum"),
+        holds=within_km("centre", "at", km),
+        outline=enclosing_circle(),
+        touches=F.expr(f"{beyond_middle_sql('centre', km)} >= -radius"),
+        encloses=F.expr(f"{beyond_middle_sql('centre', km)} >= radius"),
     )
-    visits = grid.cover(circles, *circle_bounds_sql(km))
-    beyond_middle = f"sqrt({chord_squared_of_km_sql(km)}) - sqrt({chord_squared_sql('centre', 'middle')})"
-    crowded = f"size > {POINTS_PER_LEAF}"
-
-    found = []
-    for level in range(1, _MAX_LEVELS + 1):
-        places = grid.with_cell(places)
-        cells = Lookup.of(places.groupBy(*CELL).agg(F.expr("count(*) AS size"), *sums, *enclosing_circle()))
-        met = cells.join(visits, CELL, condition=F.expr(f"{beyond_middle} >= -radius"))
-        met = materialize(met.selectExpr(*visits.columns, *measures, "size", f"{beyond_middle} >= radius AS inside"))
-        rim = met.where("NOT inside").drop(*measures)
-        pairs = rim.where(crowded).selectExpr("coalesce(sum(double(size)), 0)").first()[0]
-        is_last = pairs <= subdivision.FEW_PAIRS or level == _MAX_LEVELS
-        opened = rim if is_last else rim.where(f"NOT {crowded}")
-        found.append(met.where("inside"))
-        found.append(salted_join(opened, places.drop(*_POSITION), CELL, condition=within_km("centre", "at", km)))
-        if is_last:
-            break
-        grid, visits = grid.refine(rim.where(crowded).select(*visits.columns), _SPLIT)
-        places = materialize(cells.where(crowded).join(places, CELL, "left_semi"))
-
-    totals = union_all(part.select(*_POSITION, *measures) for part in found).groupBy(*_POSITION).agg(*sums)
-    return salted_join(centres, totals, _POSITION, "left")
+    totals = in_circles.of(circles.withColumnsRenamed({"boylam": "x", "enlem": "y"}), ["x", "y"], places)
+    return salted_join(centres, totals.toDF(*_POSITION, *measures), _POSITION, "left")
 
 
 def points_reached(centres: DataFrame, group: str, points: DataFrame, km: float, box: Box) -> DataFrame:
@@ -98,8 +81,7 @@ def points_reached(centres: DataFrame, group: str, points: DataFrame, km: float,
 def approx_total_within(
     centres: DataFrame, points: DataFrame, measure: str, km: float, error_km: float, box: Box
 ) -> DataFrame:
-    """Add to each centre a sum of an integer measure that takes in all points within ``km - error_km`` and none beyond
-    ``km + error_km``.
+    """Add to each centre the sum of an integer measure over the points within ``km``, give or take ``error_km``.
 
     Both sides snap to cells whose diagonal is ``error_km``. A circle covers one run of cells in each grid row, so
     each cell's total is added where a run starts and taken off where it ends, and a running sum paints the whole map.

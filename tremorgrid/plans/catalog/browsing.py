@@ -17,6 +17,9 @@ from tremorgrid.operators.joins import union_all
 from tremorgrid.operators.ranking import number_rows, top_rows
 from tremorgrid.sources.tables import load
 
+# If the days that a page reaches back to hold more reports than this, they are ranked across the cluster.
+MAX_ROWS_FOR_ONE_TASK = 1_000_000
+
 
 @dataclass(frozen=True)
 class PageRequest:
@@ -49,9 +52,15 @@ def page(quakes: DataFrame, request: PageRequest) -> DataFrame:
     wanted = quakes.where(request.matches())
     days = wanted.groupBy(utc_day("tarih").alias("day")).count()
     reaching_back = days.withColumn("since", F.sum("count").over(Window.orderBy(F.desc("day"))))
-    first_day = reaching_back.where(f"since >= {needed}").agg(F.max("day")).first()[0] or request.start
-    recent = wanted.where(study.in_period(first_day, request.end))
-    return top_rows(recent, [F.desc("tarih"), "record_id"], needed, "row_no").where(f"row_no > {request.offset}")
+    first_day, reports = reaching_back.where(f"since - count < {needed}").agg(F.min("day"), F.max("since")).first()
+    recent = wanted.where(study.in_period(first_day or request.start, request.end))
+    newest_first = [F.desc("tarih"), "record_id"]
+    if (reports or 0) <= MAX_ROWS_FOR_ONE_TASK:
+        numbered = top_rows(recent, newest_first, needed, "row_no")
+    else:
+        numbered = number_rows(recent, newest_first, "row_no").withColumn("row_no", F.expr("row_no + 1"))
+    on_page = numbered.where(f"row_no > {request.offset} AND row_no <= {needed}")
+    return on_page.withColumn("row_no", F.expr("int(row_no)"))
 
 
 def pages(quakes: DataFrame, requests: Sequence[PageRequest]) -> DataFrame:
@@ -74,8 +83,9 @@ def in_time_order(quakes: DataFrame) -> DataFrame:
 
 def catalog_window_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each service's usual request from the stored catalogue: filtered, newest first, one page long."""
-    answers = pages(load(spark, data_dir, "quakes"), USUAL_REQUESTS)
-    return answers.select("kaynak", "row_no", "record_id", "tarih", "buyukluk", "enlem", "boylam")
+    columns = ("record_id", "tarih", "buyukluk", "enlem", "boylam")
+    answers = pages(load(spark, data_dir, "quakes").select("kaynak", *columns), USUAL_REQUESTS)
+    return answers.select("kaynak", "row_no", *columns)
 
 
 def catalog_time_order(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
 from tremorgrid.execution import concurrently, materialize
 from tremorgrid.functions.numbers import with_finite
@@ -30,7 +31,9 @@ def write_csv(frame: DataFrame, path: str) -> None:
 
 def publish_csv(frame: DataFrame, order: Sequence[Column | str], *paths: str) -> DataFrame:
     """Sort a table once, write it as CSV to each of the paths, and return the sorted rows for further reports."""
-    ordered = materialize(frame.orderBy(*order))
+    # Breaking ties by where a row came from lets a flood of equal rows span several tasks.
+    marked = frame.withColumn("_origin", F.spark_partition_id())
+    ordered = materialize(marked.orderBy(*order, "_origin").drop("_origin"))
     concurrently(frame.sparkSession, *[partial(write_csv, ordered, path) for path in dict.fromkeys(paths)])
     return ordered
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tremorgrid import study
-from tremorgrid.execution import concurrently, scratch_folder
+from tremorgrid.execution import concurrently, materialize, scratch_folder
 from tremorgrid.functions.text import trimmed
 from tremorgrid.functions.times import whole_seconds_between
 from tremorgrid.operators.joins import Lookup
@@ -16,7 +16,7 @@ from tremorgrid.plans.hazard.assignment import province_layer
 from tremorgrid.sources.schemas import EVENT_KEY
 from tremorgrid.sources.tables import load
 from tremorgrid.sources.versioned import VersionedTable
-from tremorgrid.streaming.runner import load_stream, run_to_end, start_storing
+from tremorgrid.streaming.runner import first_seen, load_stream, run_to_end, start_storing
 
 SCHEMA = """kaynak string, event_code string, record_id bigint, received_at timestamp, buyukluk double,
     delay_seconds bigint, il_adi string, people bigint"""
@@ -41,16 +41,12 @@ def start_alerting(
         spark, lambda: province_layer(provinces).prepared(), lambda: _inhabitants(provinces, population, aliases)
     )
     triggers = reports.where(study.magnitude_between(study.MAJOR_MAGNITUDE, study.MAX_MAGNITUDE) & study.in_region())
-    # In a stream the current time is that of the batch, and the same again if the batch is replayed.
-    events = triggers.withColumn("batch_time", F.current_timestamp()).groupBy(*EVENT_KEY).agg(
-        F.expr("min((received_at, record_id, buyukluk, tarih, enlem, boylam)) AS first"),
-        F.expr("min(batch_time) = max(batch_time) AS is_new"),
-    )
+    first = F.expr("min((received_at, record_id, buyukluk, tarih, enlem, boylam)) AS first")
+    events = first_seen(triggers, EVENT_KEY, first).select(*EVENT_KEY, "first.*")
     table = alert_table(spark, output_dir)
 
     def store(batch: DataFrame, version: int) -> None:
-        placed = layer.assign_once(batch.where("is_new").select(*EVENT_KEY, "first.*"))
-        alerts = inhabitants.join(placed, ["il_adi"], "left").fillna({"people": 0})
+        alerts = inhabitants.join(layer.assign_once(materialize(batch)), ["il_adi"], "left").fillna({"people": 0})
         table.add(alerts.withColumn("delay_seconds", whole_seconds_between("tarih", "received_at")), version)
 
     return [start_storing(events, "update", table, interval, store)]
@@ -60,7 +56,7 @@ def stream_major_quake_alerts(spark: SparkSession, data_dir: str, output_dir: st
     """Stream the reports into one alert per major event, with its delay, its province and that province's people."""
     output_dir = output_dir or scratch_folder(spark, "alerts")
     static = [load(spark, data_dir, name) for name in ("provinces", "population", "province_aliases")]
-    run_to_end(start_alerting(load_stream(spark, data_dir, "quakes"), *static, output_dir))
+    run_to_end(start_alerting(load_stream(spark, data_dir, "quakes", files_per_batch=None), *static, output_dir))
     return alert_table(spark, output_dir).read()
 
 

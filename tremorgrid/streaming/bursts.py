@@ -63,7 +63,9 @@ def _spans(reports: DataFrame) -> DataFrame:
 
 def _changed_runs(spans: DataFrame, stored: DataFrame) -> DataFrame:
     """The runs that gained reports, and a row without reports for each stored run that one of them swallowed."""
-    touched = stored.join(spans, "yer", "left_semi").withColumn("stored_start", F.col("first_tarih"))
+    news = spans.groupBy(F.expr("yer AS place")).agg(F.expr("unix_micros(min(first_tarih)) AS since"))
+    in_reach = F.expr(f"yer = place AND unix_micros(last_tarih) >= since - {MAX_PAUSE_MICROS}")
+    touched = stored.join(news, in_reach, "left_semi").withColumn("stored_start", F.col("first_tarih"))
     in_order = Window.partitionBy("yer").orderBy("first_tarih")
     quiet_since = F.max("last_tarih").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     runs = (

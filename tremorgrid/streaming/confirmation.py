@@ -1,7 +1,7 @@
 """Checking that the worldwide service confirms the national service's stronger reports in time.
 
 A stream-to-stream join would emit every confirming pair and hold back its last verdicts until more data arrives. Here
-the last two hours of reports wait in a stored table, from which the open verdicts can be read at any time.
+the last two hours of reports wait in a stored table, together with their verdicts so far.
 """
 
 from __future__ import annotations
@@ -11,17 +11,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tremorgrid import study
-from tremorgrid.execution import materialize, scratch_folder
+from tremorgrid.execution import concurrently, materialize, scratch_folder
+from tremorgrid.functions.sphere import beyond_middle_sql, enclosing_circle
 from tremorgrid.functions.times import HOUR_MICROS, time_slot_sql
-from tremorgrid.operators.joins import salted_join
-from tremorgrid.plans.catalog.reconciliation import BUCKET, in_nearby_buckets, in_own_bucket, same_place, same_time
+from tremorgrid.operators.joins import salted_join, union_all
+from tremorgrid.operators.range_totals import RangeTotals
+from tremorgrid.plans.catalog import matching
 from tremorgrid.sources.versioned import VersionedTable
 from tremorgrid.streaming.runner import load_stream, run_to_end, start_storing
 
 WAIT_MICROS = HOUR_MICROS
 
 VERDICT_SCHEMA = "record_id bigint, confirmations bigint, usgs_id bigint, confirmed_at timestamp"
-WAITING_SCHEMA = "record_id bigint, national boolean, tarih timestamp, enlem double, boylam double, received bigint"
+WAITING_SCHEMA = f"{VERDICT_SCHEMA}, national boolean, tarih timestamp, enlem double, boylam double, received bigint"
 
 _READING = ("tarih", "enlem", "boylam", "received")
 _RECEIPT_SLOT_MICROS = 8 * WAIT_MICROS
@@ -41,9 +43,8 @@ def all_verdicts(spark: SparkSession, output_dir: str) -> DataFrame:
     """The final verdicts, and those of the waiting reports as they stand."""
     waiting = waiting_table(spark, output_dir)
     batches = waiting.next_version()
-    reports = waiting.read(before=batches)
     final = verdict_table(spark, output_dir).read(before=batches)
-    return final.unionByName(_verdicts(reports.where("national"), reports))
+    return final.unionByName(waiting.read(before=batches).where("national").select(*final.columns))
 
 
 def start_confirming(reports: DataFrame, output_dir: str, interval: str | None = None) -> list[StreamingQuery]:
@@ -51,12 +52,13 @@ def start_confirming(reports: DataFrame, output_dir: str, interval: str | None =
     verdicts, waiting = verdict_table(reports.sparkSession, output_dir), waiting_table(reports.sparkSession, output_dir)
 
     def store(batch: DataFrame, version: int) -> None:
-        pool = materialize(batch.unionByName(waiting.read()))
+        pool = materialize(batch.unionByName(waiting.read().select(*batch.columns)))
         now = pool.selectExpr("coalesce(max(received), 0)").first()[0]
-        due = f"national AND received < {now - WAIT_MICROS}"
+        national, due = materialize(_with_verdicts(pool)), f"received < {now - WAIT_MICROS}"
         if not verdicts.has(version):
-            verdicts.add(_verdicts(pool.where(due), pool), version)
-        waiting.replace(pool.where(f"NOT ({due}) AND received >= {now - 2 * WAIT_MICROS}"), version)
+            verdicts.add(national.where(due), version)
+        still_useful = pool.where(f"NOT national AND received >= {now - 2 * WAIT_MICROS}")
+        waiting.replace(union_all([national.where(f"NOT {due}"), still_useful]), version)
 
     strong = F.expr("kaynak = 'AFAD'") & study.magnitude_between(study.MODERATE_MAGNITUDE, study.MAX_MAGNITUDE)
     used = reports.where(F.isnotnull("tarih") & study.in_region() & (strong | F.expr("kaynak = 'USGS'"))).selectExpr(
@@ -68,29 +70,57 @@ def start_confirming(reports: DataFrame, output_dir: str, interval: str | None =
 def stream_source_confirmation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the reports and tell, for each national one of magnitude 5 or more, who confirmed it within an hour."""
     output_dir = output_dir or scratch_folder(spark, "confirmation")
-    run_to_end(start_confirming(load_stream(spark, data_dir, "quakes"), output_dir))
+    run_to_end(start_confirming(load_stream(spark, data_dir, "quakes", files_per_batch=None), output_dir))
     return all_verdicts(spark, output_dir)
 
 
-def _verdicts(national: DataFrame, pool: DataFrame) -> DataFrame:
-    """Count the worldwide reports of the pool that confirm each national one. Equal readings are compared only once."""
+def _with_verdicts(pool: DataFrame) -> DataFrame:
+    """The pool's national reports with the worldwide ones that confirm them. Equal readings are compared only once."""
+    national = pool.where("national")
     sightings = pool.where("NOT national").groupBy(*_READING).agg(
-        F.expr("count(*) AS copies"), F.expr("(received, min(record_id) AS usgs_id) AS receipt")
-    )
-    offered = in_own_bucket(sightings).selectExpr(
-        *BUCKET, f"{_receipt_slot_sql('received')} AS receipt_slot", "other_time", "other_at", "copies", "receipt"
+        F.expr("count(*) AS copies"), F.expr("(received, min(record_id) AS usgs_id) AS earliest")
     )
+    offered = matching.in_own_bucket(sightings).withColumn("receipt_slot", F.expr(_receipt_slot_sql("received")))
     first, last = (_receipt_slot_sql(f"received {sign} {WAIT_MICROS}") for sign in "-+")
-    asking = in_nearby_buckets(national.select(*_READING).distinct())
-    asking = asking.selectExpr("*", f"explode(sequence({first}, {last})) AS receipt_slot")
-    confirms = same_time() & same_place() & F.expr(f"abs(receipt.received - received) <= {WAIT_MICROS}")
-    answers = salted_join(asking, offered, [*BUCKET, "receipt_slot"], condition=confirms).groupBy(*_READING)
-    confirmed = answers.agg(F.expr("sum(copies) AS copies"), F.expr("min(receipt) AS receipt"))
+    asked = [f"own_{name}" for name in _READING]
+    asking = matching.in_nearby_buckets(national.select(*_READING).distinct()).selectExpr(
+        "*", f"explode(sequence({first}, {last})) AS receipt_slot"
+    )
+    ranges, items = concurrently(
+        pool.sparkSession,
+        lambda: materialize(asking.withColumnsRenamed(dict(zip(_READING, asked)))),
+        lambda: materialize(offered),
+    )
+    confirmed = _confirming().of(ranges, asked, items).withColumnsRenamed(dict(zip(asked, _READING)))
     return salted_join(national, confirmed, _READING, "left").selectExpr(
-        "record_id",
+        *national.columns,
         "coalesce(copies, 0) AS confirmations",
-        "receipt.usgs_id",
-        "timestamp_micros(receipt.received) AS confirmed_at",
+        "earliest.usgs_id",
+        "timestamp_micros(earliest.received) AS confirmed_at",
+    )
+
+
+def _confirming() -> RangeTotals:
+    """The range of a national report: close to it in origin time, in place and in time of receipt."""
+
+    def within(first: str, last: str, radius: str) -> Column:
+        return F.expr(
+            f"""{first}_time >= own_time - {matching.SAME_QUAKE_MICROS}
+            AND {last}_time <= own_time + {matching.SAME_QUAKE_MICROS}
+            AND {first}_received >= own_received - {WAIT_MICROS} AND {last}_received <= own_received + {WAIT_MICROS}
+            AND {beyond_middle_sql("own_at", matching.SAME_QUAKE_KM)} >= {radius}"""
+        )
+
+    extents = [f"{end}(other_time) AS {end}_time" for end in ("min", "max")]
+    extents += [f"{end}(received) AS {end}_received" for end in ("min", "max")]
+    return RangeTotals(
+        bucket=[*matching.BUCKET, "receipt_slot"],
+        axes={**matching.BUCKET_AXES, "received": _RECEIPT_SLOT_MICROS},
+        totals={"copies": "sum", "earliest": "min"},
+        holds=matching.same_time() & matching.same_place() & F.expr(f"abs(received - own_received) <= {WAIT_MICROS}"),
+        outline=[*map(F.expr, extents), *enclosing_circle()],
+        touches=within("max", "min", "-radius"),
+        encloses=within("min", "max", "radius"),
     )
 
 

@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tremorgrid.execution import scratch_folder
 from tremorgrid.plans.ingest.build import drop_reason
 from tremorgrid.sources import feeds, schemas
-from tremorgrid.streaming.runner import load_stream, run_to_end, start_appending
+from tremorgrid.sources.versioned import VersionedTable
+from tremorgrid.streaming.runner import first_seen, load_stream, run_to_end, start_appending, start_storing
+
+
+def catalog_table(spark: SparkSession, output_dir: str) -> VersionedTable:
+    """The stored distinct records."""
+    return VersionedTable(spark, f"{output_dir}/catalog", f"event_code string, {schemas.REPORT}")
 
 
 def start_ingest(
@@ -17,23 +22,17 @@ def start_ingest(
 ) -> list[StreamingQuery]:
     """Append each record that was never seen before to ``catalog``, and the unreadable answers to ``unreadable``."""
     entries = feeds.parse_both(afad_responses, usgs_responses)
-    kept = feeds.records(entries).where(drop_reason().isNull()).select(*feeds.RECORD_COLUMNS)
-    # The state store compares bytes, and adding zero turns a depth of -0.0 into 0.0.
-    new_records = kept.withColumn("derinlik_km", F.expr("derinlik_km + 0D")).dropDuplicates()
+    kept = feeds.records(entries).where(drop_reason().isNull())
+    table = catalog_table(entries.sparkSession, output_dir)
     return [
-        start_appending(new_records, f"{output_dir}/catalog", interval),
+        start_storing(first_seen(kept, feeds.RECORD_COLUMNS), "update", table, interval),
         start_appending(feeds.unreadable(entries), f"{output_dir}/unreadable", interval),
     ]
 
 
-def ingested_catalog(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The distinct records stored so far."""
-    return spark.read.schema(f"event_code string, {schemas.REPORT}").parquet(f"{output_dir}/catalog")
-
-
 def stream_catalog_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream both services' answers into a catalogue in which retries and overlapping pulls add nothing."""
     output_dir = output_dir or scratch_folder(spark, "ingest")
     answers = [load_stream(spark, data_dir, name) for name in ("afad_responses", "usgs_responses")]
     run_to_end(start_ingest(*answers, output_dir))
-    return ingested_catalog(spark, output_dir)
+    return catalog_table(spark, output_dir).read()

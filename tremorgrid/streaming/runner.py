@@ -5,7 +5,8 @@ from __future__ import annotations
 import posixpath
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tremorgrid.sources import schemas
@@ -13,9 +14,17 @@ from tremorgrid.sources.files import escape_glob
 from tremorgrid.sources.tables import table_path
 from tremorgrid.sources.versioned import VersionedTable
 
+# A large backlog is worked off in steps of this many files, each of which survives a stop.
+FILES_PER_BATCH = 10_000
 
-def load_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """One of the input tables as a stream of its files, oldest first."""
+
+def load_stream(
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = FILES_PER_BATCH
+) -> DataFrame:
+    """One of the input tables as a stream of its files, oldest first.
+
+    Without a limit, all files that have landed form one batch, so it does not matter in which order they hold the rows.
+    """
     folder, table = posixpath.split(escape_glob(table_path(data_dir, name)))
     reader = spark.readStream.schema(schemas.TABLES[name])
     if files_per_batch:
@@ -24,6 +33,17 @@ def load_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return reader.parquet(f"{folder}/{{{table}}}")
 
 
+def first_seen(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Each key once, in the batch that first has it, with aggregates of its rows there. Needs the 'update' mode.
+
+    Unlike ``dropDuplicates`` this merges a key's copies before the shuffle, and can choose among them.
+    """
+    # In a stream the current time is that of the batch, and the same again if the batch is replayed.
+    grouped = stream.withColumn("batch_time", F.current_timestamp()).groupBy(*keys)
+    is_new = F.expr("min(batch_time) = max(batch_time) AS is_new")
+    return grouped.agg(is_new, *aggregates).where("is_new").drop("is_new")
+
+
 def start_storing(
     stream: DataFrame,
     output_mode: str,
