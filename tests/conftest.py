@@ -14,8 +14,9 @@ from tremorgrid.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    # The time zone is far from UTC on purpose: no result may depend on it.
+    # The default character set and the time zone are unhelpful on purpose: no result may depend on either.
     settings = {
+        "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",

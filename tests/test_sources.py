@@ -43,7 +43,7 @@ def test_a_bad_value_or_feature_costs_nothing_else(spark):
     features = [
         {
             "id": "a",
-            "properties": {"mag": "5.1", "time": 1999, "place": " x"},
+            "properties": {"mag": "5.1", "time": 1999, "place": " Körfez"},
             "geometry": {"coordinates": [30, "y", 7]},
         },
         {"id": "b", "properties": "gone", "geometry": {"coordinates": [31, 38]}},
@@ -51,7 +51,7 @@ def test_a_bad_value_or_feature_costs_nothing_else(spark):
     ]
     records = feeds.records(feeds.parse_usgs(answers(spark, json.dumps({"features": features}))))
     assert rows_of(records.select(*feeds.RECORD_COLUMNS)) == [
-        ("a", utc("1970-01-01 00:00:01"), None, 7.0, None, 30.0, " x", "USGS"),
+        ("a", utc("1970-01-01 00:00:01"), None, 7.0, None, 30.0, " Körfez", "USGS"),
         ("b", None, None, None, 38.0, 31.0, "", "USGS"),
         (None, None, None, None, None, None, "", "USGS"),
     ]

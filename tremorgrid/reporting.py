@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from datetime import UTC, datetime
 
 import pandas as pd
 from pyspark.sql import DataFrame, Row
@@ -13,12 +14,17 @@ log = logging.getLogger("tremorgrid")
 def log_figures(title: str, figures: DataFrame) -> Row:
     """Log a one-row result as a list of named figures, and return the row."""
     row = figures.first()
-    log.info("%s\n%s", title, "\n".join(f"  {name}: {value}" for name, value in row.asDict().items()))
+    log.info("%s\n%s", title, "\n".join(f"  {name}: {_shown(value)}" for name, value in row.asDict().items()))
     return row
 
 
 def log_head(title: str, frame: DataFrame, rows: int = 20, level: int = logging.INFO) -> None:
     """Log the first ``rows`` rows as a table. An empty result logs nothing."""
-    head = frame.limit(rows).collect()
+    head = [[_shown(value) for value in row] for row in frame.limit(rows).collect()]
     if head:
         log.log(level, "%s\n%s", title, pd.DataFrame(head, columns=frame.columns).to_string(index=False))
+
+
+def _shown(value: object) -> object:
+    # Spark hands times over in the machine's own time zone.
+    return f"{value.astimezone(UTC):%Y-%m-%d %H:%M:%S}" if isinstance(value, datetime) else value

@@ -30,14 +30,12 @@ AFAD_FIELD_NAMES = {
     "kaynak": ("kaynak",),
 }
 
-# Where a GeoJSON feature of the worldwide service keeps its numbers.
-_USGS_NUMBERS = {
-    "millis": "$.properties.time",
-    "buyukluk": "$.properties.mag",
-    "boylam": "$.geometry.coordinates[0]",
-    "enlem": "$.geometry.coordinates[1]",
-    "derinlik_km": "$.geometry.coordinates[2]",
-}
+# Numbers are read as variants, which accept any value and remember whether it was text. Text must not be: Spark
+# decodes a variant's strings with the JVM's default character set.
+_USGS_FEATURE = """id string,
+    properties struct<time: variant, mag: variant, place: string>,
+    geometry struct<coordinates: array<variant>>"""
+_USGS_COORDINATES = ("boylam", "enlem", "derinlik_km")
 
 
 def clean_field_name_sql(name: str) -> str:
@@ -82,17 +80,18 @@ def parse_usgs(responses: DataFrame) -> DataFrame:
     """The entries of the worldwide service: GeoJSON feature collections. Text in place of a number is null."""
     parsed = spread(responses).withColumn("parsed", parse_whole_json("body", "struct<features: array<string>>"))
     features = _entries(parsed, "usgs", readable="parsed IS NOT NULL", items="coalesce(parsed.features, array())")
-    values = features.withColumn("feature", F.try_parse_json("item")).selectExpr(
-        "*", *[f"variant_get(feature, '{path}') AS {name}" for name, path in _USGS_NUMBERS.items()]
+    coordinates = {name: f"get(feature.geometry.coordinates, {n})" for n, name in enumerate(_USGS_COORDINATES)}
+    numbers = {"millis": "feature.properties.time", "buyukluk": "feature.properties.mag", **coordinates}
+    values = features.withColumn("feature", F.from_json("item", _USGS_FEATURE)).selectExpr(
+        "*", *[f"try_cast(to_json({value}) AS double) AS {name}" for name, value in numbers.items()]
     )
-    numbers = values.withColumns({name: _variant_number(name) for name in _USGS_NUMBERS})
     return _with_record(
-        numbers,
+        values,
         features.columns,
-        event_code=F.try_variant_get("feature", "$.id", "string"),
+        event_code=F.col("feature.id"),
         tarih=from_epoch_millis("millis"),
         **{name: F.expr(finite_sql(name)) for name in NUMERIC_COLUMNS},
-        yer=F.coalesce(F.try_variant_get("feature", "$.properties.place", "string"), F.lit("")),
+        yer=F.expr("coalesce(feature.properties.place, '')"),
         kaynak=F.lit("USGS"),
     )
 
@@ -130,8 +129,3 @@ def _with_record(frame: DataFrame, entry_columns: list[str], **record: Column) -
     # A generator stops later filters from being pushed into these expressions, which would parse each value again.
     typed = F.inline(F.array(F.struct(*[record[name].alias(name) for name in RECORD_COLUMNS])))
     return frame.select(*[name for name in entry_columns if name != "item"], typed)
-
-
-def _variant_number(value: str) -> Column:
-    is_number = f"substring_index(schema_of_variant({value}), '(', 1) IN ('BIGINT', 'DECIMAL', 'DOUBLE')"
-    return F.expr(f"if({is_number}, try_cast({value} AS double), NULL)")
