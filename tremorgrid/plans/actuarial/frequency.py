@@ -9,7 +9,7 @@ from tremorgrid import study
 from tremorgrid.execution import concurrently
 from tremorgrid.functions.special import digamma_gap_sql, log_gamma_sql, positive_root_sql
 from tremorgrid.functions.times import utc_year
-from tremorgrid.plans.catalog.reconciliation import prefer_national
+from tremorgrid.plans.catalog.reconciliation import counted_once
 from tremorgrid.plans.hazard.assignment import assign_provinces, province_layer
 from tremorgrid.sources.tables import load
 
@@ -75,10 +75,10 @@ def magnitude_frequency_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extrapolate from each province's small earthquakes, counted once each, to how often it has a major one."""
     catalog, layer = concurrently(
         spark,
-        lambda: prefer_national(load(spark, data_dir, "quakes")),
+        lambda: counted_once(load(spark, data_dir, "quakes"), study.COMPLETE_MAGNITUDE),
         lambda: province_layer(load(spark, data_dir, "provinces")).prepared(),
     )
-    return gutenberg_richter(layer.assign(study.studied(catalog)))
+    return gutenberg_richter(layer.assign(catalog))
 
 
 def annual_frequency_fit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from tremorgrid.functions.compound import compound_tail
 from tremorgrid.operators.polygons import PolygonLayer
 from tremorgrid.plans.actuarial.frequency import fit_yearly_counts
 from tremorgrid.plans.actuarial.severity import fit_payments
-from tremorgrid.plans.catalog.reconciliation import prefer_national
+from tremorgrid.plans.catalog.reconciliation import counted_once
 from tremorgrid.plans.exposure.insurance import province_insurance
 from tremorgrid.plans.exposure.names import with_province_key
 from tremorgrid.plans.exposure.profile import RiskInputs
@@ -38,7 +38,7 @@ def loss_parameters(inputs: RiskInputs, damage_rate: float = DAMAGE_RATE) -> Dat
     shapes = with_province_key(inputs.provinces, aliases)
     catalog, layer, exposure, payments, cover = concurrently(
         aliases.sparkSession,
-        lambda: study.studied(prefer_national(inputs.quakes), study.MODERATE_MAGNITUDE),
+        lambda: counted_once(inputs.quakes, study.MODERATE_MAGNITUDE),
         lambda: PolygonLayer(shapes, key="il", label="province_key").prepared(),
         lambda: province_exposure(inputs.population, inputs.building_stock, aliases),
         lambda: materialize(fit_payments(inputs.insurance, aliases)),

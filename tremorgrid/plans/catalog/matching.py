@@ -44,9 +44,12 @@ def same_place() -> Column:
     return within_km("own_at", "other_at", SAME_QUAKE_KM)
 
 
-def closest_counterparts(reports: DataFrame) -> DataFrame:
-    """``record_id`` and ``other_id``: the other service's report of the same earthquake that is closest in time."""
-    sightings = reports.groupBy("kaynak", "tarih", "enlem", "boylam").agg(F.expr("min(record_id) AS other_id"))
+def closest_counterparts(reports: DataFrame, among: DataFrame) -> DataFrame:
+    """``record_id`` and ``other_id``: the other service's report of the same earthquake that is closest in time.
+
+    Both frames hold reports of 'AFAD' and 'USGS' only. A report without a counterpart ``among`` the others has no row.
+    """
+    sightings = among.groupBy("kaynak", "tarih", "enlem", "boylam").agg(F.expr("min(record_id) AS other_id"))
     seekers, candidates = in_nearby_buckets(reports), in_own_bucket(sightings)
     return best_partner(
         seekers.selectExpr("kaynak <> 'AFAD' AS national", *BUCKET, "record_id", "own_time", "own_at"),

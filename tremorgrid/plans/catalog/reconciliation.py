@@ -22,7 +22,7 @@ def matched_pairs(quakes: DataFrame) -> DataFrame:
     """The structs ``afad`` and ``usgs`` of every two current reports that are each other's closest counterpart."""
     reports = materialize(_comparable(quakes).drop("event_code"))
     report = F.struct("record_id", "tarih", "buyukluk", unit_vector().alias("at"))
-    wishes = reports.join(closest_counterparts(reports), "record_id")
+    wishes = reports.join(closest_counterparts(reports, among=reports), "record_id")
     # Two reports that name each other are the only way for a pair of ids to come up twice.
     pairs = wishes.groupBy(F.least("record_id", "other_id"), F.greatest("record_id", "other_id")).agg(
         *[F.max(F.when(F.col("kaynak") == source, report)).alias(source.lower()) for source in ("AFAD", "USGS")]
@@ -33,12 +33,20 @@ def matched_pairs(quakes: DataFrame) -> DataFrame:
 def prefer_national(quakes: DataFrame) -> DataFrame:
     """All current national reports, and the worldwide ones that no national report accounts for."""
     reports = materialize(_comparable(quakes).where("buyukluk IS NOT NULL"))
-    compared = reports.join(closest_counterparts(reports), "record_id", "left")
+    compared = reports.join(closest_counterparts(reports, among=reports), "record_id", "left")
     return compared.where("kaynak = 'AFAD' OR other_id IS NULL").selectExpr(
         "record_id", "kaynak", "event_code", "tarih", "buyukluk", "enlem", "boylam", "other_id IS NOT NULL AS confirmed"
     )
 
 
+def counted_once(quakes: DataFrame, min_magnitude: float) -> DataFrame:
+    """The studied reports of :func:`prefer_national`, at less cost because national ones need no confirming."""
+    reports = materialize(_comparable(quakes).where("buyukluk IS NOT NULL").drop("event_code"))
+    wanted = study.studied(reports, min_magnitude)
+    displaced = closest_counterparts(wanted.where("kaynak = 'USGS'"), among=reports.where("kaynak = 'AFAD'"))
+    return wanted.join(displaced, "record_id", "left_anti")
+
+
 def silent_periods(quakes: DataFrame, min_days: int = MIN_SILENT_DAYS) -> DataFrame:
     """Each source's runs of at least ``min_days`` without a report, and how many reports the others have for them."""
     daily = materialize(quakes.where(study.in_period()).groupBy("kaynak", utc_day("tarih").alias("day")).count())

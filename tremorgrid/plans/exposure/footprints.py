@@ -42,15 +42,14 @@ def replayed_claims(quakes: DataFrame, areas: DataFrame, km: float = DAMAGE_KM)
     hits = points_reached(major, "yil", insured, km, study.REGION)
     calendar = quakes.sparkSession.range(study.FIRST_DAY.year, study.LAST_DAY.year + 1, numPartitions=1)
     years = union_all([hits, calendar.selectExpr("int(id) AS yil")]).groupBy("yil").agg(
-        F.expr("count(area_id) AS areas_hit"), F.expr("coalesce(sum(potential_claims), 0) AS claims")
+        F.expr("count(area_id) AS areas_hit"), F.expr("double(coalesce(sum(potential_claims), 0)) AS potential_claims")
     )
-    # Years are compared on the exact sums, so two years that hit the same areas tie however they were added up.
-    return years.select(
-        "yil",
-        "areas_hit",
-        F.expr("double(claims) AS potential_claims"),
-        F.cume_dist().over(Window.orderBy(F.desc("claims"))).alias("exceedance"),
-        F.avg(F.expr("double(claims)")).over(Window.partitionBy()).alias("mean_annual_claims"),
+    # The sums were exact, so two years that hit the same areas tie in whatever order they were added up.
+    return years.withColumns(
+        {
+            "exceedance": F.cume_dist().over(Window.orderBy(F.desc("potential_claims"))),
+            "mean_annual_claims": F.avg("potential_claims").over(Window.partitionBy()),
+        }
     )
 
 

@@ -11,7 +11,7 @@ from tremorgrid.operators.ranking import shared_rank
 from tremorgrid.plans.catalog.maintenance import current_reports
 from tremorgrid.plans.exploration.major import strongest_first
 from tremorgrid.plans.hazard.assignment import assign_provinces
-from tremorgrid.plans.hazard.tallies import merge_tallies, tally, with_score
+from tremorgrid.plans.hazard.tallies import highest_score_first, merge_tallies, tally, with_score
 from tremorgrid.sources.tables import load
 
 
@@ -35,6 +35,31 @@ def rolling_scores(quakes: DataFrame, provinces: DataFrame, window_years: int =
     return ranked.withColumn("rank_change", F.max("rank_no").over(year_before) - F.col("rank_no"))
 
 
+def backtest(quakes: DataFrame, provinces: DataFrame, years: int = 10, leaders: int = 10) -> DataFrame:
+    """Per cut-off year, how well the scores until then foresaw the next ``years`` of reports of magnitude 5 or more.
+
+    ``share_in_leaders`` is the part of those reports that fell in the ``leaders`` provinces with the highest scores.
+    """
+    yearly = tally(assign_provinces(study.studied(quakes), provinces), "il_adi", utc_year("tarih").alias("yil"))
+    cutoffs = f"sequence(greatest(yil - {years}, {study.FIRST_DAY.year + years - 1}), {study.LAST_DAY.year - years})"
+    per_cutoff = yearly.selectExpr("*", f"explode({cutoffs}) AS cutoff_year")
+    sides = per_cutoff.selectExpr("*", "yil <= cutoff_year AS past")
+    scored = with_score(merge_tallies(sides, "cutoff_year", "past", "il_adi"), "cutoff_year", "past")
+    outcomes = scored.groupBy("cutoff_year", "il_adi").agg(
+        F.expr("coalesce(max(sismik_skor) FILTER (WHERE past), 0) AS sismik_skor"),
+        F.expr("sum(if(past, 0, m5_ustu)) AS later"),
+    )
+    place = F.row_number().over(Window.partitionBy("cutoff_year").orderBy(*highest_score_first()))
+    varied = "min(sismik_skor) < max(sismik_skor) AND min(later) < max(later)"
+    correlation = "try_divide(covar_pop(sismik_skor, later), stddev_pop(sismik_skor) * stddev_pop(later))"
+    return outcomes.withColumn("leads", (place <= leaders) & F.expr("sismik_skor > 0")).groupBy("cutoff_year").agg(
+        F.expr("count(*) AS provinces"),
+        F.expr("sum(later) AS later_reports"),
+        F.expr("try_divide(sum(if(leads, later, 0)), sum(later)) AS share_in_leaders"),
+        F.expr(f"if({varied}, {correlation}, NULL) AS correlation"),
+    )
+
+
 def strongest_per_province(quakes: DataFrame, provinces: DataFrame, limit: int = 3) -> DataFrame:
     """Each province's strongest current reports. Spark applies the limit in every task before it shuffles."""
     current = study.studied(current_reports(quakes, "tarih", "buyukluk", "enlem", "boylam", "yer"))
@@ -66,6 +91,11 @@ def rolling_seismic_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return rolling_scores(load(spark, data_dir, "quakes"), load(spark, data_dir, "provinces"))
 
 
+def seismic_score_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test the hazard score on years it has not seen: did damaging earthquakes strike where it was high?"""
+    return backtest(load(spark, data_dir, "quakes"), load(spark, data_dir, "provinces"))
+
+
 def strongest_quakes_per_province(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the three strongest earthquakes of each province, as scenarios to plan for."""
     return strongest_per_province(load(spark, data_dir, "quakes"), load(spark, data_dir, "provinces"))

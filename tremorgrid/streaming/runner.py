@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tremorgrid.sources import schemas
-from tremorgrid.sources.files import escape_glob
+from tremorgrid.sources.files import escape_glob, first_existing
 from tremorgrid.sources.tables import table_path
 from tremorgrid.sources.versioned import VersionedTable
 
@@ -25,7 +25,7 @@ def load_stream(
 
     Without a limit, all files that have landed form one batch, so it does not matter in which order they hold the rows.
     """
-    folder, table = posixpath.split(escape_glob(table_path(data_dir, name)))
+    folder, table = posixpath.split(escape_glob(first_existing(spark, table_path(data_dir, name))))
     reader = spark.readStream.schema(schemas.TABLES[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
