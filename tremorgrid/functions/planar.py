@@ -18,9 +18,9 @@ COURSE_FROM_ENDS = (
 )
 
 
-def squared_distance_sql(x: str, y: str, edge: str | None = None) -> str:
-    """The squared distance from a point to the edge in a struct or, without ``edge``, in the row's own columns."""
-    x1, y1, ux, uy, half = (f"{edge}.{name}" if edge else name for name in ("x1", "y1", *COURSE))
+def squared_distance_sql(x: str, y: str, prefix: str = "") -> str:
+    """The squared distance from a point to the edge whose columns start with ``prefix``."""
+    x1, y1, ux, uy, half = (prefix + name for name in ("x1", "y1", *COURSE))
     along = f"({x} - {x1}) * {ux} + ({y} - {y1}) * {uy}"
     across = f"({x} - {x1}) * {uy} - ({y} - {y1}) * {ux}"
     return f"(pow(greatest(abs({along} - {half}) - {half}, 0D), 2) + pow({across}, 2))"
@@ -30,7 +30,7 @@ def crossings_sql(x: str, y: str, edges: str) -> str:
     """How many of the ``edges`` a ray from the point to the east crosses, or null if the point is on one."""
     return f"""aggregate({edges}, 0, (crossings, e) -> CASE
         WHEN {y} < e.y1 - {TOLERANCE} OR {y} > e.y2 + {TOLERANCE} THEN crossings
-        WHEN {squared_distance_sql(x, y, "e")} <= pow({TOLERANCE}, 2) THEN NULL
+        WHEN {squared_distance_sql(x, y, "e.")} <= pow({TOLERANCE}, 2) THEN NULL
         WHEN {y} >= e.y1 AND {y} < e.y2 AND ({x} - e.x1) * e.uy < ({y} - e.y1) * e.ux THEN crossings + 1
         ELSE crossings
     END)"""

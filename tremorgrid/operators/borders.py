@@ -12,10 +12,13 @@ from tremorgrid.functions.planar import COURSE, ENDS, TOLERANCE, squared_distanc
 from tremorgrid.operators.grid import CELL, Box, Grid
 from tremorgrid.operators.joins import Lookup, equi_join
 
+# The search starts from so many tiles across the layer, and splits them until there is a cell for every few edges.
 _TILES_ACROSS, _SPLIT, _EDGES_PER_CELL = 6, 4, 8
+# A layer is dealt out to more tasks if each would get this many edges.
 _EDGES_PER_TILE = 2000
 _MAX_REACH_CELLS_ACROSS = 1024
-_STORED = ("label", "x1", "y1", *COURSE)
+# The tables' own columns start with an underscore, to keep clear of the points' columns.
+_STORED = [f"{name} AS _{name}" for name in ("label", "x1", "y1", *COURSE)]
 
 
 @dataclass(frozen=True)
@@ -27,32 +30,22 @@ class NearestBorders:
 
     @classmethod
     def build(cls, edges: DataFrame, box: Box, edge_count: int) -> NearestBorders:
-        """Narrow the edges down from a fixed number of tiles to ever smaller cells.
+        """Index the edges, and mark as ``_contested`` the cells in which they have different labels.
 
         The way from a point off the grid to its nearest edge crosses an outer cell, where the same edge is nearest.
         So the outer cells' edges together serve the whole rest of the plane, as the cell -1, -1.
         """
-        tile = box.span / _TILES_ACROSS
-        grid = Grid.over(box.grown(0.75 * tile), tile, tile)
-        borders = edges.groupBy(*ENDS, *COURSE).agg(F.expr("min(label) AS label"))
-        listed = _contenders(_dealt_out(grid.cover_all(borders), grid), grid, "tile")
-        tiles = grid.columns * grid.rows
-        while grid.columns * grid.rows * _EDGES_PER_CELL < edge_count:
-            grid, listed = grid.refine(listed, _SPLIT)
-            listed = _contenders(listed, grid, "tile")
-            if tiles < min(task_count(edges.sparkSession), edge_count / _EDGES_PER_TILE):
-                listed, tiles = _dealt_out(listed, grid), grid.columns * grid.rows
-
+        grid, listed = _narrowed_down(edges, box, edge_count)
         outer = f"cell_x IN (0, {grid.columns - 1}) OR cell_y IN (0, {grid.rows - 1})"
         served = f"inline(slice(array((cell_x, cell_y), (-1 AS cell_x, -1 AS cell_y)), 1, if({outer}, 2, 1)))"
         cell = Window.partitionBy("tile", *CELL)
         # In scrambled order, an edge that is not the nearest meets a nearer one after a few tries.
         marks = {
-            "place": F.row_number().over(cell.orderBy(F.xxhash64("x1", "y1"))),
-            "contested": F.expr("cell_x = -1") | (F.min("label").over(cell) < F.max("label").over(cell)),
+            "_turn": F.row_number().over(cell.orderBy(F.xxhash64("_x1", "_y1"))),
+            "_contested": F.expr("cell_x = -1") | (F.min("_label").over(cell) < F.max("_label").over(cell)),
         }
         rows = listed.selectExpr("tile", served, *_STORED).distinct().withColumns(marks)
-        return cls(grid, Lookup.of(rows.withColumn("edge_id", F.monotonically_increasing_id()).drop("tile")))
+        return cls(grid, Lookup.of(rows.withColumn("_edge", F.monotonically_increasing_id()).drop("tile")))
 
     def with_nearest(self, points: DataFrame, wanted: str, with_distance: bool) -> DataFrame:
         """Add ``border_label``, the smallest of the labels that tie for nearest, and on request ``border_distance``.
@@ -68,28 +61,28 @@ class NearestBorders:
             "coalesce(boylam, 0) AS _x",
             "coalesce(enlem, 0) AS _y",
         )
-        needed = self.edges if with_distance else self.edges.where("contested OR place = 1")
+        needed = self.edges if with_distance else self.edges.where("_contested OR _turn = 1")
         keyed, edges, keys = needed.sides(keyed, CELL)
-        contested = edges.where("contested")
+        contested = edges.where("_contested")
 
         # A winner is the edge that no other beats. An anti-join finds it in generated code, without grouping points.
-        squared = squared_distance_sql("_x", "_y")
+        squared = squared_distance_sql("_x", "_y", prefix="_")
         met = equi_join(keyed, edges, keys, "left").selectExpr(
-            *keyed.columns, "label AS _label", "edge_id AS _id", f"{squared} AS _squared"
+            *keyed.columns, "_label AS border_label", "_edge AS _chosen", f"{squared} AS _squared"
         )
-        nearer_or_as_near_and_earlier = F.expr(f"sign({squared} - _squared) < int(edge_id < _id)")
+        nearer_or_as_near_and_earlier = F.expr(f"sign({squared} - _squared) < int(_edge < _chosen)")
         rivals = edges if with_distance else contested
         closest = equi_join(met, rivals, keys, "left_anti", nearer_or_as_near_and_earlier)
 
         # The same again picks the smallest of the labels that are as near within the tolerance.
-        ties = f"{squared} <= pow(sqrt(_squared) + {TOLERANCE}, 2)"
-        tied = equi_join(closest, contested, keys, "left", F.expr(f"label < _label AND {ties}")).selectExpr(
-            *keyed.columns, "coalesce(label, _label) AS _label", "edge_id AS _id", "_squared"
+        ties = f"sqrt({squared}) <= sqrt(_squared) + {TOLERANCE}"
+        tied = equi_join(closest, contested, keys, "left", F.expr(f"_label < border_label AND {ties}")).selectExpr(
+            *keyed.columns, "coalesce(_label, border_label) AS border_label", "_edge AS _chosen", "_squared"
         )
-        earlier = "CASE WHEN _id IS NULL THEN false WHEN label = _label THEN edge_id < _id ELSE label < _label END"
+        earlier = "nvl2(_chosen, if(_label = border_label, _edge < _chosen, _label < border_label), false)"
         winners = equi_join(tied, contested, keys, "left_anti", F.expr(f"{earlier} AND {ties}"))
         distance = ["sqrt(_squared) AS border_distance"] if with_distance else []
-        return winners.selectExpr(*points.columns, "_label AS border_label", *distance)
+        return winners.selectExpr(*points.columns, "border_label", *distance)
 
 
 @dataclass(frozen=True)
@@ -112,18 +105,32 @@ class BordersInReach:
             f"greatest(x1, x2) + {margin!r}D",
             f"greatest(y1, y2) + {margin!r}D",
         )
-        return cls(grid, Lookup.of(_contenders(listed, grid, "label").select(*CELL, *_STORED)), reach)
+        return cls(grid, Lookup.of(_contenders(listed, grid, "label").selectExpr(*CELL, *_STORED)), reach)
 
     def near(self, points: DataFrame) -> DataFrame:
         """The points with ``border_label`` and ``border_distance`` of edges in reach, each label's nearest included."""
         measured = self.edges.join(self.grid.with_cell(points), CELL).selectExpr(
             *points.columns,
-            "label AS border_label",
-            f"sqrt({squared_distance_sql('boylam', 'enlem')}) AS border_distance",
+            "_label AS border_label",
+            f"sqrt({squared_distance_sql('boylam', 'enlem', prefix='_')}) AS border_distance",
         )
         return measured.where(f"border_distance <= {self.reach + TOLERANCE!r}D")
 
 
+def _narrowed_down(edges: DataFrame, box: Box, edge_count: int) -> tuple[Grid, DataFrame]:
+    """The finest grid with each cell's contenders. Of two shapes' common edge, only the smaller label can win."""
+    tile = box.span / _TILES_ACROSS
+    grid = Grid.over(box.grown(0.75 * tile), tile, tile)
+    borders = edges.groupBy(*ENDS, *COURSE).agg(F.expr("min(label) AS label"))
+    listed, tiles = _contenders(_dealt_out(grid.cover_all(borders), grid), grid, "tile"), grid.cells
+    while grid.cells * _EDGES_PER_CELL < edge_count:
+        grid, listed = grid.refine(listed, _SPLIT)
+        listed = _contenders(listed, grid, "tile")
+        if tiles < min(task_count(edges.sparkSession), edge_count / _EDGES_PER_TILE):
+            listed, tiles = _dealt_out(listed, grid), grid.cells
+    return grid, listed
+
+
 def _dealt_out(listed: DataFrame, grid: Grid) -> DataFrame:
     """Make each cell a ``tile`` and share the tiles among the tasks, which can then refine them without a shuffle."""
     tiled = listed.withColumn("tile", F.expr(f"cell_y * {grid.columns} + cell_x"))

@@ -60,6 +60,11 @@ class Grid:
         widest = min(max(box.south, 0.0), box.north)
         return cls.over(box, height / math.cos(math.radians(widest)), height)
 
+    @property
+    def cells(self) -> int:
+        """The number of cells."""
+        return self.columns * self.rows
+
     @property
     def half_diagonal(self) -> float:
         """No point of a cell is farther from its centre, in degrees, be it on the plane or on the sphere."""
