@@ -13,7 +13,7 @@ from tremorgrid.operators.grid import CELL, Box, Grid
 Centre = tuple[float, float]
 
 # Fitting ends when every centre is this close, in degrees, to the mean of its points.
-SETTLED = 0.01
+SETTLED = 0.018
 _SEED_CELLS_ACROSS, _SEED_STEPS = 200, 100
 
 
