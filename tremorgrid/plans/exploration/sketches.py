@@ -18,7 +18,9 @@ QUANTILE_ACCURACY = 2500
 REGISTER_BITS = 14
 # With this many counters, a label's count is off by less than 0.05% of all rows.
 PLACE_COUNTERS = 6000
+# Halfway between the share that must be reported and the share that must not.
 FREQUENT_SHARE = 0.0045
+MAX_SKETCHES = 20_000
 
 
 def estimated_quantiles(quakes: DataFrame) -> DataFrame:
@@ -80,5 +82,5 @@ def frequent_places(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _in_few_tasks(frame: DataFrame) -> DataFrame:
-    # Every task emits its own sketches, so their number should follow the size of the cluster and not of the data.
-    return frame.coalesce(4 * task_count(frame.sparkSession))
+    # Every task emits its own sketches, so their number must not keep growing with the data.
+    return frame.coalesce(max(MAX_SKETCHES, task_count(frame.sparkSession)))

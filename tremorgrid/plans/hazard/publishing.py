@@ -9,7 +9,7 @@ from tremorgrid.plans import Published
 from tremorgrid.plans.hazard.assignment import assign_provinces
 from tremorgrid.plans.hazard.maps import measure_provinces, risk_map
 from tremorgrid.plans.hazard.tallies import STATISTICS, highest_score_first, tally, with_score
-from tremorgrid.reporting import log_figures, log_head
+from tremorgrid.reporting import log, log_figures, log_head
 from tremorgrid.sources import files, schemas
 from tremorgrid.sources.sinks import write_csv
 from tremorgrid.sources.tables import read_provinces, read_table, table_path
@@ -40,6 +40,7 @@ def run_seismic_score(
         spark,
         lambda: write_csv(statistics, f"{output_dir}/seismic"),
         lambda: write_csv(risk_map(statistics, measured), f"{output_dir}/seismic_map"),
+        lambda: log.info("Boundary layer: %d provinces with the columns %s", measured.count(), provinces.columns),
         lambda: log_figures("Matching reports to provinces", matching),
         lambda: log_head("Most hazardous provinces", statistics, 10),
     )

@@ -41,6 +41,8 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 def first_file_name(spark: SparkSession, path: str) -> str | None:
     """The name of some data file at or under ``path``, or ``None`` if there is none."""
     file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        return None
     listing = file_system.listFiles(location, True)
     while listing.hasNext():
         name = listing.next().getPath().getName()
