@@ -18,6 +18,7 @@ def spark():
     settings = {
         "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
+        "spark.sql.crossJoin.enabled": "false",
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
         "spark.buffer.pageSize": "1m",

@@ -7,10 +7,10 @@ import re
 import numpy as np
 import pytest
 
-from tests.support import assert_same_rows, defined, quake, square, table, write_tables
+from tests.support import assert_matches_definition, assert_same_rows, defined, quake, square, table, write_tables
 from tremorgrid.operators import joins
 from tremorgrid.operators.polygon_measures import with_measures
-from tremorgrid.plans.hazard.assignment import assign_provinces, province_layer
+from tremorgrid.plans.hazard.assignment import assign_provinces, province_layer, quake_province_assignment
 from tremorgrid.sources.tables import load
 
 
@@ -74,6 +74,23 @@ def test_assignment_equals_brute_force(spark, ragged_dir, ragged_layer, with_dis
     assert_same_rows(assigned.select(*columns), defined(ragged_dir, "quake_province_assignment").select(columns))
 
 
+@pytest.mark.parametrize(
+    "provinces",
+    [
+        pytest.param([("A", [[(1, 1)]])], id="a point"),
+        pytest.param([("B", [[(1, 1), (5, 1)]]), ("A", [[(5, 1), (7, 1)]])], id="level lines"),
+        pytest.param(
+            [("B", [square(0, 0, 4), square(2, 2, 4)]), ("B ", [square(1, 0, 2)]), ("A", [[(0, 6), (6, 0), (6, 6)]])],
+            id="crossing rings and a shared label",
+        ),
+    ],
+)
+def test_degenerate_layers_with_points_on_every_vertex(spark, tmp_path, provinces):
+    lattice = [quake(n, boylam=n % 20 / 2 - 1, enlem=n // 20 / 2 - 1) for n in range(400)]
+    data_dir = write_tables(tmp_path, provinces=provinces, quakes=lattice)
+    assert_matches_definition(quake_province_assignment(spark, data_dir), data_dir, "quake_province_assignment")
+
+
 def test_reach_equals_brute_force(spark, ragged_dir, ragged_layer):
     reached = ragged_layer.within_reach(load(spark, ragged_dir, "quakes"), "record_id", 0.5)
     assert_same_rows(reached, defined(ragged_dir, "provinces_near_quakes").select(reached.columns))
