@@ -11,12 +11,15 @@ from tests.support import write_tables
 from tremorgrid.operators import partners, range_totals, subdivision
 from tremorgrid.session import build_session
 
+# On tables this small, the optimising compiler and the concurrent collector cost more than they save.
+SHORT_JOB_FLAGS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
     # The default character set and the time zone are unhelpful on purpose: no result may depend on either.
     settings = {
-        "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII",
+        "spark.driver.extraJavaOptions": f"-Dfile.encoding=US-ASCII {SHORT_JOB_FLAGS}",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.sql.crossJoin.enabled": "false",
         "spark.sql.shuffle.partitions": "4",

@@ -60,7 +60,7 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
         return [action.result() for action in running]
 
 
-def self_contained[T: Callable](function: T) -> T:
+def self_contained(function: Callable) -> Callable:
     """Have a task's function travel with its module's helpers, so that executors need not have this package."""
     cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
     return function

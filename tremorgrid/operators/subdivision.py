@@ -20,10 +20,10 @@ MAX_LEVELS = 8
 
 
 @dataclass(frozen=True)
-class Shortlists[G: (Grid, SpaceTimeGrid)]:
+class Shortlists:
     """The candidates of each leaf in a tree of ever finer grids. Every point lies in at most one leaf."""
 
-    grids: list[G]
+    grids: list[Grid | SpaceTimeGrid]
     candidates: Lookup
 
     @classmethod
@@ -31,11 +31,11 @@ class Shortlists[G: (Grid, SpaceTimeGrid)]:
         cls,
         points: DataFrame,
         listed: DataFrame,
-        grid: G,
+        grid: Grid | SpaceTimeGrid,
         parts: int,
         contenders: Callable[[DataFrame, int], DataFrame],
         census: Sequence[Column] = (),
-    ) -> Shortlists[G]:
+    ) -> Shortlists:
         """Shorten the lists of candidates ``listed`` by cell of ``grid``, in the cells that hold points.
 
         ``contenders`` gets the lists, with the ``census`` aggregates of each cell's points, and the number of cells.
@@ -46,16 +46,19 @@ class Shortlists[G: (Grid, SpaceTimeGrid)]:
         grids, leaves, entries = [grid], [], 0
         is_crowded = f"count > {FEW_CANDIDATES} AND points > {FEW_POINTS}"
         while True:
-            occupied = points.selectExpr("*", *grid.keys_sql()).groupBy(*grid.keys)
-            cells = Lookup.of(occupied.agg(F.expr("count(*) AS points"), *census))
+            placed = points.selectExpr("*", *grid.keys_sql())
+            cells = Lookup.of(placed.groupBy(*grid.keys).agg(F.expr("count(*) AS points"), *census))
             kept = contenders(cells.join(listed, grid.keys), cells.entries)
             kept = materialize(kept.selectExpr(*listed.columns, "points", f"{len(leaves)} AS level"))
+
             sizes = kept.groupBy(*grid.keys, "points").count()
             total, pairs = sizes.selectExpr("sum(count)", f"sum(if({is_crowded}, double(count) * points, 0))").first()
             entries += total or 0
             if (pairs or 0) <= FEW_PAIRS or len(grids) == MAX_LEVELS:
                 return cls(grids, Lookup(union_all([*leaves, kept]).drop("points"), entries))
-            crowded = Lookup(materialize(sizes.where(is_crowded)), entries=total // FEW_CANDIDATES)
+
+            crowded = Lookup.of(sizes.where(is_crowded))
+            points = crowded.join(placed, grid.keys, "left_semi").drop(*grid.keys)
             leaves.append(crowded.join(kept, grid.keys, "left_anti"))
             grid, listed = grid.refine(crowded.join(kept, grid.keys, "left_semi").select(*listed.columns), parts)
             grids.append(grid)

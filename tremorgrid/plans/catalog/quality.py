@@ -63,6 +63,7 @@ def with_findings(quakes: DataFrame) -> DataFrame:
         F.when(broken, F.expr(f"array(('{name}' AS rule_name, '{severity}' AS severity))")).otherwise(F.array())
         for name, severity, broken in rules
     ]
+    # A rule is only ever undecided where a value is missing, and then another rule rejects the report.
     rejected = reduce(or_, [broken for _, severity, broken in rules if severity == "reject"])
     return with_finite(quakes).withColumns({"findings": F.concat(*findings), "accepted": ~rejected})
 

@@ -132,5 +132,5 @@ def _contenders(windows: DataFrame, cells: int) -> DataFrame:
     )
     eclipsed = """rank > lasting_rank
         OR rank > best_rank AND best_opens <= greatest(opens, earliest) AND best_closes >= least(closes, latest)"""
-    contends = F.expr(f"if({eclipsed}, -1D, beyond_middle + radius) >= 0")
+    contends = F.expr(f"beyond_middle >= -radius AND ({eclipsed}) IS NOT TRUE")
     return Lookup.at_most(cells, leaders).join(touching, _GRID.keys, condition=contends)

@@ -98,7 +98,7 @@ def parse_usgs(responses: DataFrame) -> DataFrame:
 
 def parse_both(afad_responses: DataFrame, usgs_responses: DataFrame) -> DataFrame:
     """The entries of both services, told apart by ``feed``."""
-    return parse_afad(afad_responses).unionByName(parse_usgs(usgs_responses), allowMissingColumns=True)
+    return parse_afad(afad_responses).unionByName(parse_usgs(usgs_responses))
 
 
 def records(entries: DataFrame) -> DataFrame:
