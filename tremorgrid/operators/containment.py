@@ -11,7 +11,9 @@ from tremorgrid.functions.planar import COURSE, TOLERANCE, crossings_sql
 from tremorgrid.operators.grid import CELL, Box, Grid
 from tremorgrid.operators.joins import Lookup
 
+# Strips are also cut into a few columns, so that a point meets only the stretches around it.
 _COLUMNS, _MAX_STRIPS = 16, 100_000
+# Edges count as this much larger, so that a point within the tolerance of one never falls in a clear stretch.
 _MARGIN = 2 * TOLERANCE
 
 

@@ -70,6 +70,12 @@ class Grid:
         """No point of a cell is farther from its centre, in degrees, be it on the plane or on the sphere."""
         return math.hypot(self.width, self.height) / 2
 
+    @property
+    def shortest_side_km(self) -> float:
+        """The shortest side of any cell on the sphere, where cells narrow towards the poles."""
+        farthest = max(abs(self.south), abs(self.south + self.rows * self.height))
+        return KM_PER_DEGREE * min(self.height, self.width * math.cos(math.radians(farthest)))
+
     def axes(self) -> dict[str, float]:
         """A position's two distances from the grid's corner as SQL, each with the length of a cell along it."""
         return {f"boylam - {self.west!r}D": self.width, f"enlem - {self.south!r}D": self.height}

@@ -8,8 +8,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 _MAX_STEPS = 60
-_CONVERGED = 1e-8
-_FLAT = 1e-11
+# The relative size of a step that ends the fit, and of a curvature that counts as none.
+_CONVERGED, _FLAT = 1e-8, 1e-11
 
 
 def fit_logistic(rows: DataFrame, label: str, terms: Sequence[str]) -> list[float] | None:

@@ -19,6 +19,7 @@ from tremorgrid.operators.joins import Lookup
 from tremorgrid.operators.subdivision import Shortlists
 
 TIE_KM = 1e-9
+# The search starts from so many tiles across the box, and cuts a crowded cell into so many parts along each axis.
 _TILES_ACROSS, _SPLIT = 16, 8
 
 

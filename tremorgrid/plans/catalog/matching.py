@@ -14,6 +14,7 @@ from tremorgrid.operators.partners import best_partner
 # Two reports at most this far apart are taken for the same earthquake.
 SAME_QUAKE_MICROS, SAME_QUAKE_KM = 16 * SECOND_MICROS, 100.0
 
+# Buckets are several times that size, so that a report has to look into only about two of them.
 _SLOT_MICROS = 8 * SAME_QUAKE_MICROS
 _GRID = Grid.over(study.REGION, 5.0, 4.0)
 BUCKET = ("slot", *CELL)

@@ -6,6 +6,8 @@ cells, in which each has a bounded number of neighbours however many reports cro
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,15 +17,15 @@ from tremorgrid.functions.sphere import unit_vector, within_km
 from tremorgrid.functions.times import HOUR_MICROS, time_slot_sql
 from tremorgrid.operators.components import connected_components
 from tremorgrid.operators.grid import CELL, Grid
-from tremorgrid.operators.joins import salted_join
+from tremorgrid.operators.joins import Lookup, salted_join
 from tremorgrid.operators.partners import best_partner
 from tremorgrid.sources.tables import load
 
 LINK_MICROS, LINK_KM = 6 * HOUR_MICROS, 10.0
 
 _GRID = Grid.of_diagonal(study.REGION, LINK_KM)
-# Everywhere in the region two cells side by side are wider than a link is long.
-_REACH_CELLS = 2
+# How many cells away a linked report can lie, and the side of the blocks in which neighbouring cells meet.
+_REACH_CELLS = math.ceil(1.001 * LINK_KM / _GRID.shortest_side_km)
 _BLOCK_CELLS = 16
 
 
@@ -93,7 +95,8 @@ def _links(cells: DataFrame, reports: DataFrame) -> DataFrame:
     doubtful = pairs.where("NOT linked AND (a.first <> a.last OR b.first <> b.last)").selectExpr(
         "if(a.size <= b.size, a.node, b.node) AS node", "if(a.size <= b.size, b, a) AS larger"
     )
-    points = materialize(reports.select("node", "point").distinct())
+    involved = Lookup.of(doubtful.selectExpr("explode(array(node, larger.node)) AS node").distinct())
+    points = materialize(involved.join(reports, ["node"], "left_semi").select("node", "point").distinct())
     nearest_in_box = ", ".join(f"least(greatest(point.at.{c}, larger.low.{c}), larger.high.{c}) AS {c}" for c in "xyz")
     seekers = salted_join(points, doubtful, ["node"]).withColumn("edge", F.expr(f"struct({nearest_in_box})"))
     near = seekers.where(within_km("point.at", "edge", LINK_KM)).selectExpr("node AS a", "larger.node AS b", "point")
