@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tremorgrid.execution import scratch_folder
 from tremorgrid.functions.numbers import with_finite
 from tremorgrid.functions.times import utc_year
+from tremorgrid.operators.joins import Lookup
 from tremorgrid.operators.ranking import last_per_key
 from tremorgrid.sources import feeds, schemas
 from tremorgrid.sources.schemas import EVENT_KEY
@@ -42,9 +43,11 @@ def seed_events(table: VersionedTable, quakes: DataFrame) -> None:
 def merge_feed_records(table: VersionedTable, records: DataFrame) -> None:
     """Insert the new events and update those fetched later than their stored row. Doing so twice is harmless."""
     recency = ["fetched_at", "response_id", "record_no", F.expr("feed = 'afad'")]
-    changes = last_per_key(records.where("event_code IS NOT NULL"), EVENT_KEY, recency)
-    stored = table.read().selectExpr(*EVENT_KEY, "as_of AS stored_as_of")
-    news = changes.join(stored, list(EVENT_KEY), "left").where("stored_as_of IS NULL OR fetched_at > stored_as_of")
+    changes = Lookup.of(last_per_key(records.where("event_code IS NOT NULL"), EVENT_KEY, recency))
+    # Picking out the changed events first spares the stored table a shuffle while the changes are few.
+    stored = changes.join(table.read().selectExpr(*EVENT_KEY, "as_of AS stored_as_of"), EVENT_KEY, "left_semi")
+    compared = changes.rows.join(stored, list(EVENT_KEY), "left")
+    news = compared.where("stored_as_of IS NULL OR fetched_at > stored_as_of")
     table.add(news.selectExpr("*", "fetched_at AS as_of", "nvl2(stored_as_of, 'updated', 'inserted') AS outcome"))
 
 
@@ -54,11 +57,12 @@ def year_table(spark: SparkSession, path: str) -> VersionedTable:
 
 
 def load_by_year(table: VersionedTable, reports: DataFrame, load_id: str) -> None:
-    """Add the reports that are not stored yet. Only their own years are read, and only these get new files."""
+    """Add the reports that are not stored yet. Only their own years and ids are read, and only these years grow."""
     rows = reports.withColumns({"yil": F.coalesce(utc_year("tarih"), F.lit(UNDATED_YEAR)), "load_id": F.lit(load_id)})
     if table.has(0):
-        years = rows.agg(F.collect_set("yil")).first()[0]
-        rows = rows.join(table.read().where(F.col("yil").isin(years)), "record_id", "left_anti")
+        years, lowest, highest = rows.agg(F.collect_set("yil"), F.min("record_id"), F.max("record_id")).first()
+        suspects = table.read().where(F.col("yil").isin(years) & F.col("record_id").between(lowest, highest))
+        rows = rows.join(suspects, "record_id", "left_anti")
     # Rebalancing gathers each year into few files, yet splits a year that is too large for one task.
     table.add(rows.hint("rebalance", "yil"))
 
