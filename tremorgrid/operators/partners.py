@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremorgrid.execution import materialize
-from tremorgrid.operators.joins import salted_join, union_all
+from tremorgrid.operators.joins import Lookup, salted_join, union_all
 
 # How far into each queue the passes look. Up to 1000, Spark cuts the queues before the shuffle. The last sees all.
 DEPTHS = (32, 1000, None)
@@ -45,16 +45,19 @@ def best_partner(
     decided = []
     for depth in DEPTHS:
         if depth is None:
-            front = candidates.withColumn("_stands_in", F.lit(False))
+            # A whole queue may be of any length, so here the few seekers that are left go to the candidates.
+            everyone = candidates.withColumn("_stands_in", F.lit(False))
+            meetings = Lookup.of(seekers).join(everyone, bucket, condition=met)
         else:
             placed = candidates.withColumn("_place", F.row_number().over(queue)).where(f"_place <= {depth}")
             front = placed.selectExpr(*candidates.columns, f"_place = {depth} AS _stands_in")
-        meetings = salted_join(seekers, front, bucket, condition=met)
+            meetings = salted_join(seekers, front, bucket, condition=met)
         choices = materialize(meetings.groupBy(*seeker).agg(choice).select(*seeker, "_choice.*"))
         decided.append(choices.where("NOT _undecided").drop("_undecided"))
         undecided = choices.where("_undecided").select(*seeker)
-        if depth is None or undecided.count() == 0:
+        waiting = 0 if depth is None else undecided.count()
+        if not waiting:
             break
-        seekers = materialize(seekers.join(undecided, list(seeker), "left_semi"))
-        candidates = candidates.join(seekers.select(*bucket).distinct(), list(bucket), "left_semi")
+        seekers = materialize(Lookup(undecided, waiting).join(seekers, seeker, "left_semi"))
+        candidates = Lookup.of(seekers.select(*bucket).distinct()).join(candidates, bucket, "left_semi")
     return union_all(decided)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tremorgrid.execution import scratch_folder
 from tremorgrid.functions.text import folded, trimmed
-from tremorgrid.operators.joins import union_all
+from tremorgrid.operators.joins import Lookup, union_all
 from tremorgrid.reporting import log_head
 from tremorgrid.sources.sinks import write_table
 from tremorgrid.sources.tables import load
@@ -21,7 +21,7 @@ TABLES_WITH_NAMES = ("provinces", "population", "building_stock", "insurance")
 def with_province_key(frame: DataFrame, aliases: DataFrame) -> DataFrame:
     """Add ``province_key``, the folded ``il`` or the folded name it is an alias of, and ``via_alias``."""
     proper = aliases.groupBy(folded("spelling").alias("_folded")).agg(F.min(folded("il")).alias("_proper"))
-    matched = frame.withColumn("_folded", folded("il")).join(proper, "_folded", "left")
+    matched = Lookup(proper, aliases.count()).join(frame.withColumn("_folded", folded("il")), ["_folded"], "left")
     return matched.selectExpr(
         *frame.columns, "coalesce(_proper, _folded) AS province_key", "_proper IS NOT NULL AS via_alias"
     )
