@@ -5,6 +5,7 @@ Intermediate results go to the shared folder named by ``spark.checkpoint.dir``,
 
 from __future__ import annotations
 
+import re
 import sys
 import tempfile
 import uuid
@@ -15,6 +16,8 @@ from typing import Any
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tremorgrid.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -23,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
     if context.getCheckpointDir() is None:
-        if configured is None and not context.master.startswith("local"):
+        if configured is None and not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tremorgrid-"))
     return configured or context.getCheckpointDir()
@@ -40,6 +43,18 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stored(frame: DataFrame, *partition_by: str) -> DataFrame:
+    """Compute ``frame`` now and keep it in the shared folder as Parquet, until the application ends.
+
+    Unlike a checkpoint, it is compressed, and each later read takes only the columns and partitions that it needs.
+    """
+    spark = frame.sparkSession
+    path = scratch_folder(spark, "intermediate")
+    frame.write.partitionBy(*partition_by).parquet(path, mode="errorifexists")
+    files.discard_at_exit(spark, path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism

@@ -57,16 +57,21 @@ def forest_roots(parents: DataFrame) -> DataFrame:
             return climbed.drop("climbing")
 
 
-def _label_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hang each root under the smallest root linked to it and flatten the trees, until no link joins two of them."""
-    ends = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-    if not ends:
-        return
-    nodes, numbered = np.unique(np.hstack(ends), return_inverse=True)
-    a, b = numbered.reshape(2, -1)
+def local_components(ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of links that fit in memory, given as two rows of ends, and the smallest node connected to each.
+
+    Each root is hung under the smallest root linked to it and the trees are flattened, until no link joins two of them.
+    """
+    nodes, numbered = np.unique(ends, return_inverse=True)
+    a, b = numbered.reshape(ends.shape)
     root = np.arange(len(nodes))
     while not np.array_equal(root[a], root[b]):
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
         while not np.array_equal(root, root[root]):
             root = root[root]
-    yield pa.record_batch({"node": nodes, "component": nodes[root]})
+    return nodes, nodes[root]
+
+
+def _label_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if ends := [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]:
+        yield pa.record_batch(list(local_components(np.hstack(ends))), names=["node", "component"])

@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # Checkpoints go once no frame refers to them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Split a skewed join even where that costs the following aggregation a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default INT96, this type has statistics, so time filters skip row groups of written tables.

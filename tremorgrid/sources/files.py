@@ -64,3 +64,9 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file. Having no content, it is either wholly there or absent."""
     file_system, location = _resolve(spark, path)
     file_system.createNewFile(location)
+
+
+def discard_at_exit(spark: SparkSession, path: str) -> None:
+    """Have a scratch folder that this application has just made removed when the application ends."""
+    file_system, location = _resolve(spark, path)
+    file_system.deleteOnExit(location)
