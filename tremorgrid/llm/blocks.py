@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -34,7 +35,7 @@ def text_function(function: Callable[[list[bytes]], Iterable], result_type: str)
 
 def text_blocks(texts: pa.Array) -> Iterator[list[bytes]]:
     """The texts in order, a few at a time. A text longer than a block comes alone."""
-    return _bundles((text.as_py() for text in texts), len)
+    return bundles((text.as_py() for text in texts), len)
 
 
 def parts_of(text: bytes) -> Iterator[bytes]:
@@ -49,10 +50,15 @@ def parts_of(text: bytes) -> Iterator[bytes]:
 def part_blocks(texts: Iterable[bytes]) -> Iterator[tuple[np.ndarray, list[bytes]]]:
     """Blocks of the :func:`parts_of` the texts, each with the numbers of the texts that its parts come from."""
     numbered = ((number, part) for number, text in enumerate(texts) for part in parts_of(text))
-    for bundle in _bundles(numbered, lambda item: len(item[1])):
+    for bundle in bundles(numbered, lambda item: len(item[1])):
         yield np.array([number for number, _ in bundle]), [part for _, part in bundle]
 
 
+def matrix_of(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """One or more lists of equal length, as the rows of a matrix."""
+    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
+
+
 def lengths_of(items: list) -> np.ndarray:
     """The length of each item."""
     return np.fromiter(map(len, items), np.int64, len(items))
@@ -68,7 +74,8 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])[: len(values)])
 
 
-def _bundles(items: Iterable, size_of: Callable) -> Iterator[list]:
+def bundles(items: Iterable, size_of: Callable) -> Iterator[list]:
+    """The items in order, in lists of at most a block's size. A larger item comes alone."""
     bundle, size = [], 0
     for item in items:
         if bundle and (size + size_of(item) > BLOCK_BYTES or len(bundle) == BLOCK_TEXTS):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,6 +43,11 @@ def held_out() -> Column:
     return F.coalesce(fold == 0, F.lit(True)).alias("held_out")
 
 
+def with_value(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once however often the lambdas inside ``body`` read it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join two tables that both grow with the corpus: never broadcast, and with the left side's hot keys salted.
 

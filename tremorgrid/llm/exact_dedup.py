@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorgrid.execution import materialize
-from tremorgrid.llm.corpus import doc_id, skew_join, whole_text
+from tremorgrid.llm.corpus import doc_id, skew_join, whole_text, with_value
 from tremorgrid.operators.joins import Lookup
 
 MEAN_CHUNK_BYTES = 1024
@@ -74,9 +74,9 @@ def content_chunks(text: Column, mean_bytes: int = MEAN_CHUNK_BYTES) -> Column:
 
             return F.flatten(F.transform(starts, up_to_next))
 
-        return _with_value(F.filter(F.sequence(F.lit(0), F.size(sentences) - 1), starts_chunk), cut)
+        return with_value(F.filter(F.sequence(F.lit(0), F.size(sentences) - 1), starts_chunk), cut)
 
-    return _with_value(F.regexp_extract_all(text, F.lit(_SENTENCE), 0), chunks)
+    return with_value(F.regexp_extract_all(text, F.lit(_SENTENCE), 0), chunks)
 
 
 def _verified_recipes(chunked: DataFrame, digest: Callable[[Column], Column]) -> DataFrame:
@@ -94,8 +94,3 @@ def _verified_recipes(chunked: DataFrame, digest: Callable[[Column], Column]) ->
     used = variants.join(chunks, ["digest", "chunk"]).groupBy("doc")
     used = used.agg(F.array_sort(F.collect_set(F.struct("position", "variant"))).alias("variants"))
     return recipes.join(used.hint("merge"), "doc", "left").select("doc", F.struct("recipe", "variants").alias("recipe"))
-
-
-def _with_value(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once however often the lambdas inside ``body`` read it."""
-    return F.transform(F.array(value), body)[0]

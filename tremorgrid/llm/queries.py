@@ -2,21 +2,69 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorgrid.execution import spread
+from tremorgrid.llm.corpus import held_out
+from tremorgrid.llm.domains import learn_domains
 from tremorgrid.llm.exact_dedup import exact_duplicates
+from tremorgrid.llm.language_id import identify_languages, learn_languages
 from tremorgrid.llm.license_scan import scan_licenses
+from tremorgrid.llm.line_templates import template_line_report
+from tremorgrid.llm.mixing import Mixture, fit_mixture
+from tremorgrid.llm.neighbours import build_index, search
+from tremorgrid.llm.packing import bucket_pieces, decompose
 from tremorgrid.llm.simhash import near_duplicate_classes
+from tremorgrid.llm.substring_dedup import remove_repeated_substrings
 from tremorgrid.sources.tables import table_path
 
+TOKENIZER_FILE = "word_bpe_49k.json"
+END_OF_DOCUMENT = 2
+LOW_QUALITY = "low_quality"
+DOMAIN_WEIGHTS = {"en": 0.40, "de": 0.20, "fr": 0.20, "es": 0.15, LOW_QUALITY: 0.05}
+
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``documents``, ``labels`` or ``embeddings`` of a data folder."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def tokenizer_path(tokenizer_dir: str | None = None) -> str:
+    """The vocabulary to pack with, in the given folder or else in the one that ``TOKENIZER_DIR`` names."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+
+
+def quality_language_mixture(documents: DataFrame, labels: DataFrame) -> Mixture:
+    """Mix to ``DOMAIN_WEIGHTS``. A labelled document's domain is its ``lang`` if its ``quality`` is 1, else low quality."""
+    languages = documents.select("doc_id", "lang").distinct()
+    labelled = labels.select("doc_id", "quality").join(languages.hint("merge"), "doc_id")
+    domain = F.when(F.col("quality") == 1, F.col("lang")).when(F.col("quality") == 0, LOW_QUALITY)
+    return fit_mixture(documents, learn_domains(documents, labelled.withColumn("domain", domain)), DOMAIN_WEIGHTS)
+
+
+def domain_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's words, domain posteriors, sampling rate and number of copies in the target mixture."""
+    mixture = quality_language_mixture(spread(read(spark, data_dir, "documents")), read(spark, data_dir, "labels"))
+    names = F.array(*map(F.lit, mixture.wanted))
+    return mixture.rates.select(
+        "doc.doc_id",
+        "n_tokens",
+        F.element_at(names, F.expr("int(array_position(posteriors, array_max(posteriors)))")).alias("domain"),
+        F.arrays_zip(names.alias("domain"), F.col("posteriors").alias("probability")).alias("posteriors"),
+        "rate",
+        "copies",
+    )
+
+
+def sequence_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every piece of every document, with its sequence and batch and a checksum in place of its token ids."""
+    pieces = decompose(spread(read(spark, data_dir, "documents")), tokenizer_path(tokenizer_dir), END_OF_DOCUMENT)
+    return bucket_pieces(pieces.selectExpr("doc_id", "start", "length", "crc32(token_ids) AS ids_crc32", "doc_tokens"))
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's licence labels, the places of the three base phrases, and the surest detection's confidence."""
 
@@ -36,6 +84,17 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in repeated strings of 400 bytes, and the digest of what remains."""
+    return remove_repeated_substrings(spread(read(spark, data_dir, "documents"))).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "aggregate(spans, 0L, (total, span) -> total + span.end - span.start) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of identical texts, of which the largest id stays."""
     return exact_duplicates(read(spark, data_dir, "documents"))
@@ -45,3 +104,21 @@ def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint in hexadecimal, and the smallest id linked to it by steps of three bits."""
     classes = near_duplicate_classes(spread(read(spark, data_dir, "documents")))
     return classes.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors found, among all, for every vector whose id is divisible by 100."""
+    embeddings = read(spark, data_dir, "embeddings")
+    return search(build_index(embeddings), embeddings.where("vec_id % 100 = 0"), k=10)
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines whose template recurs in five or more documents, and which lines those were."""
+    return template_line_report(spread(read(spark, data_dir, "documents")))
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's main language and selected set of languages, learned from the documents not held out."""
+    documents = spread(read(spark, data_dir, "documents"))
+    found = identify_languages(documents, learn_languages(documents.where(~held_out())))
+    return found.select("doc_id", held_out(), "lang_pred", "score", F.array_join("languages.lang", ",").alias("languages"))
