@@ -19,6 +19,7 @@ from tremorgrid.llm.neighbours import build_index, search
 from tremorgrid.llm.packing import bucket_pieces, decompose
 from tremorgrid.llm.simhash import near_duplicate_classes
 from tremorgrid.llm.substring_dedup import remove_repeated_substrings
+from tremorgrid.llm.toxicity import learn_toxicity, score_toxicity
 from tremorgrid.sources.tables import table_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -95,6 +96,13 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learned from the labels of the documents not held out."""
+    documents = spread(read(spark, data_dir, "documents"))
+    model = learn_toxicity(documents, read(spark, data_dir, "labels").where(~held_out()))
+    return score_toxicity(documents, model).select("doc_id", held_out(), "score", "predicted")
+
+
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of identical texts, of which the largest id stays."""
     return exact_duplicates(read(spark, data_dir, "documents"))
