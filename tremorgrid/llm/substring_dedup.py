@@ -133,7 +133,8 @@ def _distinct_stretches(texts: DataFrame, plans: DataFrame) -> DataFrame:
     """Each home's distinct stretches, as texts: the ``doc`` and ``base`` of one occurrence, and all ``copies``."""
 
     def cut(text: Column) -> Column:
-        return F.transform("stretches", lambda it: it.withField("text", _between(text, it.start, it.end)))
+        base = F.col("base")
+        return F.transform("stretches", lambda it: it.withField("text", _between(text, it.start - base, it.end - base)))
 
     pieces = texts.join(plans.hint("merge"), _TEXT).select("doc", "copies", F.inline(with_value(F.col("text"), cut)))
     merged = pieces.groupBy("home", "text").agg(F.expr("sum(copies) AS copies"), F.expr("min((doc, start)) AS place"))
