@@ -49,17 +49,25 @@ def deep_trees(monkeypatch):
     monkeypatch.setattr(subdivision, "FEW_PAIRS", 500)
     monkeypatch.setattr(range_totals, "FEW_ITEMS", 12)
     monkeypatch.setattr(range_totals, "FEW_PAIRS", 500)
-    monkeypatch.setattr(partners, "DEPTHS", (2, None))
+    monkeypatch.setattr(partners, "FEW_CANDIDATES", 4)
+    monkeypatch.setattr(partners, "FEW_PAIRS", 500)
 
 
 @pytest.fixture(scope="session")
-def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def samples():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of sample tables")
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def small_dir(samples):
+    return os.path.join(samples, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def sample_dir(samples):
+    return os.path.join(samples, "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -9,13 +9,15 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, great_circle_km, rows_of
+from tremorgrid.functions.sphere import unit_vector
 from tremorgrid.operators.components import connected_components, forest_roots
+from tremorgrid.operators.grid import Grid
 from tremorgrid.operators.joins import salted_join
 from tremorgrid.operators.nearest import nearest_site
-from tremorgrid.operators.partners import best_partner
+from tremorgrid.operators.partners import PartnerSearch
 from tremorgrid.operators.quantiles import exact_quantiles
 from tremorgrid.operators.radius import approx_total_within, points_reached, totals_within
-from tremorgrid.operators.ranking import number_rows
+from tremorgrid.operators.ranking import number_rows, with_neighbours
 from tremorgrid.study import REGION
 
 
@@ -51,6 +53,19 @@ def test_salted_join_spreads_a_hot_key(cluster):
     assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 100_000
 
 
+def test_a_key_with_few_rows_but_many_pairs_is_spread(cluster):
+    left = cluster.range(2000).selectExpr("id", "id div 2000 AS k")
+    right = cluster.range(20_000).selectExpr("id AS other", "id div 20000 AS k")
+    joined = salted_join(left.coalesce(1), right, ["k"], condition=F.expr("other BETWEEN id AND id + 1"))
+    assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 2500
+
+
+def test_neighbours_are_handed_across_slices(cluster):
+    rows = cluster.range(400).selectExpr("id", "if(id IN (5, 6, 390), id, NULL) AS v")
+    flanks = [*[(None, 5)] * 5, (5, 5), (6, 6), *[(6, 390)] * 383, (390, 390), *[(390, None)] * 9]
+    assert rows_of(with_neighbours(rows, ["id"], "v").orderBy("id").select("before", "after")) == flanks
+
+
 def test_numbering_equals_a_window(cluster):
     rows = cluster.range(3000).selectExpr("id", "if(id % 3 = 0, 0, id % 7) AS g", "nullif(hash(id) % 5, 0) AS v")
     order = [F.desc("v"), "id"]
@@ -69,20 +84,17 @@ def test_quantiles_equal_numpys(cluster):
     assert_same_rows(found, [(name, *np.quantile(v, [*shares.values()]).tolist()) for name, v in groups.items()])
 
 
-def test_best_partner_is_found_at_any_depth_of_a_queue(cluster):
-    wanted = [0, 7, 15, 16, 31, 32, 500, 999, 1000, 2999, 3000]
-    seekers = frame(cluster, at_least=wanted, bucket=[1] * len(wanted))
-    candidates = cluster.range(3000).selectExpr("id", "1L AS bucket")
-    found = best_partner(
-        seekers,
-        candidates,
-        seeker=["at_least"],
-        bucket=["bucket"],
-        fits=F.expr("id >= at_least"),
-        queue_order=["id"],
-        preference=["id"],
-    )
-    assert_same_rows(found, [(n, n) for n in wanted if n < 3000])
+@pytest.mark.parametrize("times", [1, 2000])
+def test_closest_partner_equals_brute_force(cluster, deep_trees, times):
+    own, other = lumpy_positions(500, 2), lumpy_positions(1500, 3)
+    own_time, other_time = (np.random.default_rng(len(side)).integers(times, size=len(side)) for side in (own, other))
+    seekers = located(cluster, own, id=np.arange(500), own_time=own_time, bucket=np.ones(500, int))
+    candidates = located(cluster, other, other_id=np.arange(1500), other_time=other_time, bucket=np.ones(1500, int))
+    search = PartnerSearch(["id"], ["bucket"], Grid.over(REGION, 20, 8), km=30, micros=100)
+    seekers = seekers.withColumn("own_at", unit_vector()).drop("boylam", "enlem")
+    found = search.closest(seekers, candidates.withColumn("other_at", unit_vector()))
+    apart = np.where(great_circle_km(own, other) <= 30, np.abs(own_time[:, None] - other_time), np.inf)
+    assert_same_rows(found, [(n, int(row.argmin())) for n, row in enumerate(apart) if row.min() <= 100])
 
 
 def test_components_join_up_across_tasks(cluster):
@@ -125,7 +137,7 @@ def test_totals_within_a_radius_equal_brute_force(cluster, deep_trees):
     assert_same_rows(found.select("id", "w"), [(n, int(total) or None) for n, total in enumerate(totals)])
 
 
-def test_points_reached_equal_brute_force(cluster):
+def test_points_reached_equal_brute_force(cluster, deep_trees):
     centres, points = lumpy_positions(900, 10), lumpy_positions(3000, 11)
     groups = np.arange(900) % 3
     numbered = located(cluster, points, id=np.arange(3000))

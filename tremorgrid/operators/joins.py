@@ -14,8 +14,9 @@ from tremorgrid.execution import materialize
 
 # An entry is a row or array element of a few numbers and a name, so a broadcast stays around 200 MB.
 MAX_BROADCAST_ENTRIES = 2_000_000
-# A key with fewer rows is not worth splitting.
-MIN_SHARE_ROWS = 20_000
+_TEXT_BYTES_PER_ENTRY = 64
+# A key with less work than this many rows is not worth splitting. Testing a pair takes a fiftieth of moving a row.
+MIN_SHARE_ROWS, _PAIRS_PER_ROW = 20_000, 50
 _PROBE_FRACTION = 0.01
 
 
@@ -46,14 +47,15 @@ class Sides(NamedTuple):
         return equi_join(self.left, self.right, self.keys, how, condition).drop("_salt")
 
 
-def salted(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Sides:
+def salted(left: DataFrame, right: DataFrame, keys: Sequence[str], by_pairs: bool = False) -> Sides:
     """Deal the left rows of each hot key out over several shares, and repeat its right rows for each share.
 
-    A key is hot if it has more than one shuffle partition's part of the left rows, so there are never more hot keys
-    than partitions. They are spotted in an extra pass over ``left``, which should be cheap to read; what is spotted
-    affects only the speed.
+    A key's work is its left rows and, with ``by_pairs``, the pairs that they make with its right rows. It is hot if it
+    has more than one shuffle partition's part of all work, so there are never more hot keys than partitions. They are
+    spotted in an extra pass over the frames, which should be cheap to read; what is spotted affects only the speed.
     """
-    hot = None if left.isStreaming else _hot_keys(left, keys)
+    right = right.withColumns({key: F.col(key).cast(left.schema[key].dataType.simpleString()) for key in keys})
+    hot = None if left.isStreaming else _hot_keys([left, right] if by_pairs else [left], keys)
     if hot is None:
         return Sides(left, right, keys)
 
@@ -63,15 +65,14 @@ def salted(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Sides:
         return sized.fillna({"_shares": 1}).withColumn("_salt", salt).drop("_hot_key", "_shares")
 
     own_share, every_share = F.pmod(F.xxhash64(*left.columns), "_shares"), F.expr("explode(sequence(0L, _shares - 1))")
-    same_types = right.withColumns({key: F.col(key).cast(left.schema[key].dataType) for key in keys})
-    return Sides(with_salt(left, own_share), with_salt(same_types, every_share), [*keys, "_salt"])
+    return Sides(with_salt(left, own_share), with_salt(right, every_share), [*keys, "_salt"])
 
 
 def salted_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", condition: Column | None = None
 ) -> DataFrame:
-    """An :func:`equi_join` of the :func:`salted` frames."""
-    return salted(left, right, keys).join(how, condition)
+    """An :func:`equi_join` of the :func:`salted` frames. With a condition to test, keys are weighed by their pairs."""
+    return salted(left, right, keys, by_pairs=condition is not None).join(how, condition)
 
 
 @dataclass(frozen=True)
@@ -83,9 +84,11 @@ class Lookup:
 
     @classmethod
     def of(cls, frame: DataFrame, entries_per_row: str = "1") -> Lookup:
-        """Compute and measure a table. For rows that hold arrays, ``entries_per_row`` counts their elements."""
+        """Compute and measure a table. Long texts count as several entries, and ``entries_per_row`` counts arrays."""
         rows = materialize(frame)
-        return cls(rows, rows.selectExpr(f"coalesce(sum({entries_per_row}), 0)").first()[0])
+        texts = [f"coalesce(octet_length({name}), 0)" for name, kind in rows.dtypes if kind in ("string", "binary")]
+        entries = f"{entries_per_row} + ({' + '.join(['0L', *texts])}) div {_TEXT_BYTES_PER_ENTRY}"
+        return cls(rows, rows.selectExpr(f"coalesce(sum({entries}), 0)").first()[0])
 
     @classmethod
     def at_most(cls, bound: int, frame: DataFrame) -> Lookup:
@@ -111,11 +114,15 @@ class Lookup:
         return self.sides(left, keys).join(how, condition)
 
 
-def _hot_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    probe = frame.select(*keys).sample(_PROBE_FRACTION, seed=0)
-    sizes = probe.groupBy(F.xxhash64(*keys).alias("_hot_key")).agg(F.expr(f"count(*) / {_PROBE_FRACTION}D AS rows"))
+def _hot_keys(sides: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame | None:
+    probes = union_all(
+        side.select(F.xxhash64(*keys).alias("_hot_key"), F.lit(number).alias("side")).sample(_PROBE_FRACTION, number)
+        for number, side in enumerate(sides)
+    )
+    left, right = (f"count_if(side = {number}) / {_PROBE_FRACTION}D" for number in (0, 1))
+    sizes = probes.groupBy("_hot_key").agg(F.expr(f"{left} * (1 + {right} / {_PAIRS_PER_ROW}) AS rows"))
     heaviest, total = sizes.selectExpr("coalesce(max(rows), 0)", "coalesce(sum(rows), 0)").first()
-    share = max(total / int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), MIN_SHARE_ROWS)
+    share = max(total / int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions")), MIN_SHARE_ROWS)
     if heaviest <= share:
         return None
     # Shares are cut four times finer than needed, because hashing will put some of them in the same partition.

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremorgrid.execution import materialize, spread
+from tremorgrid.execution import concurrently, materialize, spread
 from tremorgrid.functions.sphere import (
     chord_squared_of_km_sql,
     chord_squared_sql,
@@ -29,9 +31,9 @@ def nearest_site(points: DataFrame, key: str, sites: DataFrame, box: Box) -> Dat
     Both frames have ``boylam`` and ``enlem``. The points lie in ``box``. Of the sites within ``TIE_KM`` of the least
     distance, the one with the smallest value of ``site`` wins.
     """
-    places = sites.groupBy("boylam", "enlem").agg(F.min("site").alias("site")).select("site", unit_vector().alias("at"))
     tiles = Grid.over(box, box.span / _TILES_ACROSS, box.span / _TILES_ACROSS)
-    listed = tiles.cover_all(spread(materialize(places)))
+    places = sites.groupBy("boylam", "enlem").agg(F.min("site").alias("site")).withColumn("at", unit_vector())
+    listed = spread(materialize(_in_tiles_to_win(materialize(tiles.with_cell(places)), points, tiles)))
     shortlists = Shortlists.build(points, listed, tiles, _SPLIT, _contenders, enclosing_circle())
 
     chord = chord_squared_sql("position", "at")
@@ -43,6 +45,32 @@ def nearest_site(points: DataFrame, key: str, sites: DataFrame, box: Box) -> Dat
     return tied.groupBy(key).agg(winner.alias("winner")).select(key, "winner.*")
 
 
+def _in_tiles_to_win(places: DataFrame, points: DataFrame, tiles: Grid) -> DataFrame:
+    """Each ``site`` and its position ``at``, in those tiles of points for one of which it may be the nearest.
+
+    One central site from each tile bounds how far any point of a tile has to look. That takes a row for each tile.
+    """
+    off_centre = places.withColumn("centre", unit_vector(*tiles.centre_sql()))
+    central = F.min_by("at", F.expr(chord_squared_sql("at", "centre"))).alias("central")
+    homes, targets = concurrently(
+        points.sparkSession,
+        off_centre.groupBy(*CELL).agg(*enclosing_circle(), central).collect,
+        tiles.with_cell(points).groupBy(*CELL).agg(*enclosing_circle()).collect,
+    )
+    if not homes or not targets:
+        return places.select("site", "at", *CELL).limit(0)
+    middles, radii, centrals = (np.array([home[name] for home in homes]) for name in ("middle", "radius", "central"))
+    routes = []
+    for target in targets:
+        reach = np.linalg.norm(centrals - target.middle, axis=1).min() + 2 * target.radius
+        destination = {"to": target.asDict(recursive=True), "reach": reach}
+        in_reach = np.flatnonzero(np.linalg.norm(middles - target.middle, axis=1) - radii <= reach)
+        routes += [{axis: homes[number][axis] for axis in CELL} | destination for number in in_reach]
+    routing = Lookup(points.sparkSession.createDataFrame(pa.Table.from_pylist(routes)), len(routes))
+    sent = routing.join(places, CELL, condition=F.expr(f"{chord_squared_sql('at', 'to.middle')} <= reach * reach"))
+    return sent.selectExpr("site", "at", *[f"int(to.{axis}) AS {axis}" for axis in CELL])
+
+
 def _contenders(listed: DataFrame, cells: int) -> DataFrame:
     """Drop from each cell the sites that lose, for every point in it, to the site nearest to its middle.
 

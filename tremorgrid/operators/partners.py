@@ -1,63 +1,108 @@
-"""Finding each row's best partner among many, exactly, without listing all pairs."""
+"""Finding each row's best partner in time and space, exactly, without listing the pairs of a crowd.
+
+A seeker tries every candidate only where they are few. In a crowded cell it tries just one, the *front-runner*: the
+candidate that is closest in time, found by sorting. If that one is near enough, nothing else in the cell can beat it.
+If it is too far away, it still bounds what the cell has to offer, and only a cell that might beat the best partner so
+far is cut up. Parts that lie out of reach are rejected whole, so crowds that just miss each other cost little too.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorgrid.execution import materialize
+from tremorgrid.functions.sphere import beyond_middle_sql, enclosing_circle, within_km
+from tremorgrid.operators.grid import Grid
 from tremorgrid.operators.joins import Lookup, salted_join, union_all
+from tremorgrid.operators.range_totals import MAX_LEVELS, child_path
+from tremorgrid.operators.ranking import with_neighbours
+
+# A bucket with no more candidates than this is searched one by one, and so are all cells once few pairs are left.
+FEW_CANDIDATES, FEW_PAIRS = 64, 5_000_000
+
+_CHOICE = "struct(abs(other_time - own_time) AS apart, other_id)"
+
 
-# How far into each queue the passes look. Up to 1000, Spark cuts the queues before the shuffle. The last sees all.
-DEPTHS = (32, 1000, None)
-
-
-def best_partner(
-    seekers: DataFrame,
-    candidates: DataFrame,
-    *,
-    seeker: Sequence[str],
-    bucket: Sequence[str],
-    fits: Column,
-    queue_order: Sequence[Column | str],
-    preference: Sequence[Column | str] = (),
-    queue_by: Sequence[str] = (),
-    eligible: Column | None = None,
-) -> DataFrame:
-    """One row per ``seeker`` that has a partner, with the smallest ``preference`` among its partners.
-
-    A partner is a candidate in the same ``bucket`` as one of the seeker's rows that is ``eligible`` and ``fits``.
-    Without a ``preference`` this just tells which seekers have a partner.
-
-    In dense data nearly every seeker finds its partner among the first few candidates, while the number of all pairs
-    grows with the square. So the candidates of a bucket, split further by ``queue_by``, stand in ``queue_order``, and
-    seekers first meet only the front of each queue. Its last member stands in for those behind it; the seekers who
-    prefer such a stand-in to all partners they found look deeper in the next pass.
-
-    For that to be exact, every seeker's ``preference`` must agree with ``queue_order`` along a queue, and behind a
-    candidate that is not ``eligible`` none may be. Apart from ``bucket`` the two frames share no column names.
+@dataclass(frozen=True)
+class PartnerSearch:
+    """A search for partners that are at most ``km`` and ``micros`` apart and share a ``bucket``.
+
+    Seekers have ``own_time`` and the unit vector ``own_at``, and a row for each bucket that they may reach. Rows with
+    the same ``seeker`` columns search together. Candidates have ``other_id``, ``other_time``, ``other_at``, ``boylam``
+    and ``enlem``. Both frames are read several times. A crowded bucket is cut up along the lines of ``grid``, whose
+    cells should be about as large as the area that a bucket's candidates cover.
     """
-    queue = Window.partitionBy(*bucket, *queue_by).orderBy(*queue_order)
-    met = (fits | F.col("_stands_in")) & (F.lit(True) if eligible is None else eligible)
-    choice = F.min(F.struct(*preference, (~fits).alias("_undecided"))).alias("_choice")
-    decided = []
-    for depth in DEPTHS:
-        if depth is None:
-            # A whole queue may be of any length, so here the few seekers that are left go to the candidates.
-            everyone = candidates.withColumn("_stands_in", F.lit(False))
-            meetings = Lookup.of(seekers).join(everyone, bucket, condition=met)
-        else:
-            placed = candidates.withColumn("_place", F.row_number().over(queue)).where(f"_place <= {depth}")
-            front = placed.selectExpr(*candidates.columns, f"_place = {depth} AS _stands_in")
-            meetings = salted_join(seekers, front, bucket, condition=met)
-        choices = materialize(meetings.groupBy(*seeker).agg(choice).select(*seeker, "_choice.*"))
-        decided.append(choices.where("NOT _undecided").drop("_undecided"))
-        undecided = choices.where("_undecided").select(*seeker)
-        waiting = 0 if depth is None else undecided.count()
-        if not waiting:
-            break
-        seekers = materialize(Lookup(undecided, waiting).join(seekers, seeker, "left_semi"))
-        candidates = Lookup.of(seekers.select(*bucket).distinct()).join(candidates, bucket, "left_semi")
-    return union_all(decided)
+
+    seeker: Sequence[str]
+    bucket: Sequence[str]
+    grid: Grid
+    km: float
+    micros: int = 0
+
+    def closest(self, seekers: DataFrame, candidates: DataFrame) -> DataFrame:
+        """Each seeker that has a partner, with the ``other_id`` of the closest in time. Ties go to the smallest id."""
+        return self._search(seekers, candidates, any_will_do=False).select(*self.seeker, "_best.other_id")
+
+    def satisfied(self, seekers: DataFrame, candidates: DataFrame) -> DataFrame:
+        """The seekers that have any partner."""
+        return self._search(seekers, candidates, any_will_do=True).select(*self.seeker)
+
+    def _search(self, seekers: DataFrame, candidates: DataFrame, any_will_do: bool) -> DataFrame:
+        fits = F.expr(f"abs(other_time - own_time) <= {self.micros}") & within_km("own_at", "other_at", self.km)
+        cell, items = [*self.bucket, "_path"], candidates.selectExpr("*", "0L AS _parent", "0L AS _path")
+        cells = Lookup.of(self._cells(items).where(f"_size > {FEW_CANDIDATES}"))
+        sparse = cells.join(candidates, self.bucket, "left_anti") if cells.entries else candidates
+        best = self._best(salted_join(seekers, sparse, self.bucket, condition=fits))
+        if not cells.entries:
+            return best
+
+        visits, items = seekers.selectExpr("*", "0L AS _parent"), materialize(cells.join(items, cell, "left_semi"))
+        for level in range(1, MAX_LEVELS + 1):
+            visits = cells.join(visits, [*self.bucket, "_parent"], condition=self._touches())
+            visits = materialize(visits.select(*seekers.columns, "_path", "_size"))
+            if level == MAX_LEVELS or visits.selectExpr("coalesce(sum(double(_size)), 0)").first()[0] <= FEW_PAIRS:
+                break
+            tried = materialize(_with_front_runner(visits, items, cell))
+            best = materialize(self._best(tried.where(fits), best))
+            hopeful = "_best IS NULL" + ("" if any_will_do else f" OR {_CHOICE} < _best")
+            visits = salted_join(tried.where(~fits), best, self.seeker, "left").where(hopeful)
+            visits = materialize(visits.selectExpr(*seekers.columns, "_path AS _parent"))
+            opened = Lookup.of(visits.selectExpr(*self.bucket, "_parent AS _path").distinct())
+            if not opened.entries:
+                return best
+            deeper = {"_parent": F.col("_path"), "_path": child_path(self.grid.axes(), level)}
+            items = materialize(opened.join(items, cell, "left_semi").withColumns(deeper))
+            cells = Lookup.of(self._cells(items))
+        return self._best(salted_join(visits, items, cell, condition=fits), best)
+
+    def _cells(self, items: DataFrame) -> DataFrame:
+        extent = map(F.expr, ["count(*) AS _size", "min(other_time) AS _first", "max(other_time) AS _last"])
+        return items.groupBy(*self.bucket, "_parent", "_path").agg(*extent, *enclosing_circle())
+
+    def _touches(self) -> Column:
+        in_time = f"own_time BETWEEN _first - {self.micros} AND _last + {self.micros}"
+        return F.expr(f"{in_time} AND {beyond_middle_sql('own_at', self.km)} >= -radius")
+
+    def _best(self, partners: DataFrame, *earlier: DataFrame) -> DataFrame:
+        choices = union_all([partners.selectExpr(*self.seeker, f"{_CHOICE} AS _best"), *earlier])
+        return choices.groupBy(*self.seeker).agg(F.min("_best").alias("_best"))
+
+
+def _with_front_runner(visits: DataFrame, items: DataFrame, cell: Sequence[str]) -> DataFrame:
+    """Add to each visit the candidate of its cell that is closest in time, and of those has the smallest id."""
+    key = ", ".join(cell)
+    first = F.expr(f"min(struct(other_id, other_time, other_at, struct({key}) AS cell)) AS _offer")
+    timeline = [
+        items.groupBy(*cell, F.col("other_time").alias("_time")).agg(first),
+        visits.withColumns({"_time": F.col("own_time"), "_spread": F.xxhash64(*visits.columns)}),
+    ]
+    flanked = with_neighbours(materialize(union_all(timeline)), [*cell, "_time", "_spread"], "_offer")
+    offers = f"filter(array(before, after), offer -> offer.cell = struct({key}))"
+    ranked = "struct(abs(offer.other_time - own_time) AS apart, offer.other_id, offer.other_time, offer.other_at)"
+    closest = F.expr(f"array_min(transform({offers}, offer -> {ranked}))")
+    chosen = flanked.where("_offer IS NULL").withColumn("_offer", closest)
+    return chosen.select(*visits.columns, "_offer.other_id", "_offer.other_time", "_offer.other_at")

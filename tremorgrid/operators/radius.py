@@ -15,7 +15,6 @@ from tremorgrid.functions.sphere import (
     KM_PER_DEGREE,
     beyond_middle_sql,
     chord_squared_of_km_sql,
-    chord_squared_sql,
     circle_bounds_sql,
     enclosing_circle,
     unit_vector,
@@ -23,7 +22,7 @@ from tremorgrid.functions.sphere import (
 )
 from tremorgrid.operators.grid import CELL, Box, Grid
 from tremorgrid.operators.joins import Lookup, salted_join
-from tremorgrid.operators.partners import best_partner
+from tremorgrid.operators.partners import PartnerSearch
 from tremorgrid.operators.range_totals import RangeTotals
 
 _POSITION = ("boylam", "enlem")
@@ -55,26 +54,25 @@ def points_reached(centres: DataFrame, group: str, points: DataFrame, km: float,
     """Each point's other columns, once for every ``group`` that has a centre at most ``km`` away.
 
     The other columns must tell the points apart. Where one circle covers a whole cell, its points need no test for
-    that group; elsewhere they stop at the first centre that is near enough.
+    that group; elsewhere they search the centres that reach into the cell for one that is near enough.
     """
     grid = Grid.of_diagonal(box, km / 2)
     cell_km = grid.half_diagonal * KM_PER_DEGREE
     touched = grid.cover(_circles(centres, group), *circle_bounds_sql(km))
     touched = touched.withColumn("middle", unit_vector(*grid.centre_sql()))
-    reach = materialize(touched.where(within_km("centre", "middle", km + cell_km)).drop(*_POSITION))
+    reach = materialize(touched.where(within_km("centre", "middle", km + cell_km)))
     covers = within_km("centre", "middle", km - cell_km)
     coverage = Lookup.of(reach.groupBy(group, *CELL).agg(F.bool_or(covers).alias("covered")))
 
     near = coverage.join(grid.with_cell(points).withColumn("at", unit_vector()), CELL)
     kept = [group, *points.drop(*_POSITION).columns]
-    tested = best_partner(
-        near.where("NOT covered"),
-        coverage.where("NOT covered").join(reach, [group, *CELL], "left_semi"),
-        seeker=kept,
-        bucket=[group, *CELL],
-        fits=within_km("centre", "at", km),
-        queue_order=[F.expr(chord_squared_sql("centre", "middle")), "centre"],
+    undecided = materialize(near.where("NOT covered").selectExpr(*kept, *CELL, "0L AS own_time", "at AS own_at"))
+    rivals = coverage.where("NOT covered").join(reach, [group, *CELL], "left_semi").selectExpr(
+        group, *CELL, *_POSITION, "xxhash64(centre) AS other_id", "0L AS other_time", "centre AS other_at"
     )
+    # The centres that reach a cell are spread over some eight cells each way.
+    spread_over = Grid.over(box, 8 * grid.width, 8 * grid.height)
+    tested = PartnerSearch(kept, [group, *CELL], spread_over, km).satisfied(undecided, rivals)
     return near.where("covered").select(*kept).unionByName(tested)
 
 

@@ -14,7 +14,7 @@ from tremorgrid.operators.joins import Lookup, salted_join, union_all
 # A cell with no more items than this is searched item by item, and so are all cells once few pairs are left.
 FEW_ITEMS, FEW_PAIRS = 96, 20_000_000
 # Each level cuts a cell into 16, and a cell's path through the levels has to fit a bigint.
-_BITS_PER_LEVEL, _MAX_LEVELS = 4, 15
+_BITS_PER_LEVEL, MAX_LEVELS = 4, 15
 
 
 @dataclass(frozen=True)
@@ -55,28 +55,31 @@ class RangeTotals:
             return
 
         visits, items = ranges.selectExpr("*", "0L AS _parent"), items.selectExpr("*", "0L AS _path")
-        for level in range(1, _MAX_LEVELS + 1):
+        for level in range(1, MAX_LEVELS + 1):
             met = cells.join(visits, parent, condition=self.touches).withColumn("_inside", self.encloses)
             met = materialize(met.select(*ranges.columns, *self.totals, "_path", "_size", "_inside"))
             yield met.where("_inside")
             rim = met.where("NOT _inside").drop(*self.totals)
             pairs = rim.where(crowded).selectExpr("coalesce(sum(double(_size)), 0)").first()[0]
-            if pairs <= FEW_PAIRS or level == _MAX_LEVELS:
+            if pairs <= FEW_PAIRS or level == MAX_LEVELS:
                 yield salted_join(rim, items, cell, condition=self.holds)
                 return
             yield salted_join(rim.where(f"NOT {crowded}"), items, cell, condition=self.holds)
 
             visits = rim.where(crowded).selectExpr(*ranges.columns, "_path AS _parent")
             in_crowded = cells.where(crowded).join(items, cell, "left_semi")
-            items = materialize(in_crowded.withColumns({"_parent": F.col("_path"), "_path": self._child_path(level)}))
+            deeper = {"_parent": F.col("_path"), "_path": child_path(self.axes, level)}
+            items = materialize(in_crowded.withColumns(deeper))
             cells = Lookup.of(self._cells(items))
 
     def _cells(self, items: DataFrame) -> DataFrame:
         grouped = items.groupBy(*self.bucket, "_parent", "_path")
         return grouped.agg(F.expr("count(*) AS _size"), *self._aggregates(), *self.outline)
 
-    def _child_path(self, level: int) -> Column:
-        parts, path = 2 ** (_BITS_PER_LEVEL // len(self.axes)), "_path"
-        for axis, length in self.axes.items():
-            path = f"({path}) * {parts} + pmod(floor(({axis}) / {length / parts**level!r}D), {parts})"
-        return F.expr(path)
+
+def child_path(axes: Mapping[str, float], level: int) -> Column:
+    """The number of an item's cell at a level below its bucket, from ``_path``, that of its cell one level up."""
+    parts, path = 2 ** (_BITS_PER_LEVEL // len(axes)), "_path"
+    for axis, length in axes.items():
+        path = f"({path}) * {parts} + pmod(floor(({axis}) / {length / parts**level!r}D), {parts})"
+    return F.expr(path)

@@ -65,3 +65,23 @@ def number_rows(
         in_slice = F.lag(carried).over(Window.partitionBy(*part).orderBy("_serial"))
         numbered = numbered.withColumn("previous", F.coalesce(in_slice, "_carried").dropFields("_serial"))
     return numbered.drop("_slice", "_serial", "_shift", "_carried")
+
+
+def with_neighbours(frame: DataFrame, order: Order, value: str) -> DataFrame:
+    """Add ``before`` and ``after``: the nearest ``value`` that is not null on either side, the row's own included.
+
+    Rows look within their sorted slice, and failing that take what the slices on that side hand over.
+    """
+
+    def nearest(column: str, along: Column, *within: str) -> Column:
+        so_far = Window.partitionBy(*within).orderBy(along).rowsBetween(Window.unboundedPreceding, -1)
+        return F.last(column, ignorenulls=True).over(so_far)
+
+    rows, known = sorted_slices(frame, order), F.when(F.isnotnull(value), F.col("_serial"))
+    ends = rows.groupBy("_slice").agg(F.min_by(value, known).alias("first"), F.max_by(value, known).alias("last"))
+    handed = {"_before": nearest("last", F.asc("_slice")), "_after": nearest("first", F.desc("_slice"))}
+    return Lookup.of(ends.withColumns(handed).drop("first", "last")).join(rows, ["_slice"]).select(
+        *frame.columns,
+        F.coalesce(value, nearest(value, F.asc("_serial"), "_slice"), "_before").alias("before"),
+        F.coalesce(value, nearest(value, F.desc("_serial"), "_slice"), "_after").alias("after"),
+    )

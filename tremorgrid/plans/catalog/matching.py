@@ -9,7 +9,7 @@ from tremorgrid import study
 from tremorgrid.functions.sphere import circle_bounds_sql, unit_vector, within_km
 from tremorgrid.functions.times import SECOND_MICROS, time_slot_sql
 from tremorgrid.operators.grid import CELL, Grid
-from tremorgrid.operators.partners import best_partner
+from tremorgrid.operators.partners import PartnerSearch
 
 # Two reports at most this far apart are taken for the same earthquake.
 SAME_QUAKE_MICROS, SAME_QUAKE_KM = 16 * SECOND_MICROS, 100.0
@@ -19,6 +19,7 @@ _SLOT_MICROS = 8 * SAME_QUAKE_MICROS
 _GRID = Grid.over(study.REGION, 5.0, 4.0)
 BUCKET = ("slot", *CELL)
 BUCKET_AXES = {"other_time": _SLOT_MICROS, **_GRID.axes()}
+_SEARCH = PartnerSearch(["record_id"], ["national", *BUCKET], _GRID, SAME_QUAKE_KM, SAME_QUAKE_MICROS)
 
 
 def in_own_bucket(reports: DataFrame) -> DataFrame:
@@ -50,16 +51,16 @@ def closest_counterparts(reports: DataFrame, among: DataFrame) -> DataFrame:
 
     Both frames hold reports of 'AFAD' and 'USGS' only. A report without a counterpart ``among`` the others has no row.
     """
-    sightings = among.groupBy("kaynak", "tarih", "enlem", "boylam").agg(F.expr("min(record_id) AS other_id"))
-    seekers, candidates = in_nearby_buckets(reports), in_own_bucket(sightings)
-    return best_partner(
-        seekers.selectExpr("kaynak <> 'AFAD' AS national", *BUCKET, "record_id", "own_time", "own_at"),
-        candidates.selectExpr("kaynak = 'AFAD' AS national", *BUCKET, "other_id", "other_time", "other_at"),
-        seeker=["record_id"],
-        bucket=["national", *BUCKET],
-        eligible=same_time(),
-        fits=same_place(),
-        queue_by=["other_time"],
-        queue_order=["other_id"],
-        preference=[F.expr("abs(other_time - own_time) AS apart"), "other_id"],
-    ).drop("apart")
+    return _SEARCH.closest(*_opposed(reports, among))
+
+
+def with_counterpart(reports: DataFrame, among: DataFrame) -> DataFrame:
+    """The ``record_id`` of each report that has any of the :func:`closest_counterparts`, which is quicker to tell."""
+    return _SEARCH.satisfied(*_opposed(reports, among))
+
+
+def _opposed(reports: DataFrame, among: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Seekers and candidates, in buckets in which each service's reports meet only the other's."""
+    sought = "kaynak <> 'AFAD' AS national", *BUCKET, "record_id", "own_time", "own_at"
+    offered = "kaynak = 'AFAD' AS national", *BUCKET, "record_id AS other_id", "other_time", "other_at"
+    return in_nearby_buckets(reports).selectExpr(*sought), in_own_bucket(among).selectExpr(*offered, "boylam", "enlem")

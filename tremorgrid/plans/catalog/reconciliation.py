@@ -11,7 +11,7 @@ from tremorgrid.functions.numbers import with_finite
 from tremorgrid.functions.sphere import distance_km, unit_vector
 from tremorgrid.functions.times import SECOND_MICROS, utc_day
 from tremorgrid.plans.catalog.maintenance import current_reports
-from tremorgrid.plans.catalog.matching import closest_counterparts
+from tremorgrid.plans.catalog.matching import closest_counterparts, with_counterpart
 from tremorgrid.sources.sinks import write_table
 from tremorgrid.sources.tables import load
 
@@ -33,17 +33,18 @@ def matched_pairs(quakes: DataFrame) -> DataFrame:
 def prefer_national(quakes: DataFrame) -> DataFrame:
     """All current national reports, and the worldwide ones that no national report accounts for."""
     reports = materialize(_comparable(quakes).where("buyukluk IS NOT NULL"))
-    compared = reports.join(closest_counterparts(reports, among=reports), "record_id", "left")
-    return compared.where("kaynak = 'AFAD' OR other_id IS NULL").selectExpr(
-        "record_id", "kaynak", "event_code", "tarih", "buyukluk", "enlem", "boylam", "other_id IS NOT NULL AS confirmed"
+    confirmed = with_counterpart(reports, among=reports).withColumn("confirmed", F.lit(True))
+    compared = reports.join(confirmed, "record_id", "left").fillna({"confirmed": False})
+    return compared.where("kaynak = 'AFAD' OR NOT confirmed").select(
+        "record_id", "kaynak", "event_code", "tarih", "buyukluk", "enlem", "boylam", "confirmed"
     )
 
 
-def counted_once(quakes: DataFrame, min_magnitude: float) -> DataFrame:
-    """The studied reports of :func:`prefer_national`, at less cost because national ones need no confirming."""
-    reports = materialize(_comparable(quakes).where("buyukluk IS NOT NULL").drop("event_code"))
+def counted_once(quakes: DataFrame, min_magnitude: float, *columns: str) -> DataFrame:
+    """The studied reports of :func:`prefer_national`, with further ``columns``. National ones need no confirming."""
+    reports = materialize(_comparable(quakes, *columns).where("buyukluk IS NOT NULL").drop("event_code"))
     wanted = study.studied(reports, min_magnitude)
-    displaced = closest_counterparts(wanted.where("kaynak = 'USGS'"), among=reports.where("kaynak = 'AFAD'"))
+    displaced = with_counterpart(wanted.where("kaynak = 'USGS'"), among=reports.where("kaynak = 'AFAD'"))
     return wanted.join(displaced, "record_id", "left_anti")
 
 
@@ -90,7 +91,8 @@ def source_priority_catalog(spark: SparkSession, data_dir: str, output_dir: str
     return write_table(catalog, f"{output_dir or scratch_folder(spark, 'priority')}/priority_catalog")
 
 
-def _comparable(quakes: DataFrame) -> DataFrame:
+def _comparable(quakes: DataFrame, *columns: str) -> DataFrame:
     # The filter comes second: an older report never stands in for a revision that moved out of the study.
-    current = current_reports(quakes.where("kaynak IN ('AFAD', 'USGS')"), "tarih", "buyukluk", "enlem", "boylam")
+    services = quakes.where("kaynak IN ('AFAD', 'USGS')")
+    current = current_reports(services, "tarih", "buyukluk", "enlem", "boylam", *columns)
     return with_finite(current.where(study.in_period() & study.in_region()).drop("received_at"))

@@ -18,7 +18,7 @@ from tremorgrid.functions.times import HOUR_MICROS, time_slot_sql
 from tremorgrid.operators.components import connected_components
 from tremorgrid.operators.grid import CELL, Grid
 from tremorgrid.operators.joins import Lookup, salted_join
-from tremorgrid.operators.partners import best_partner
+from tremorgrid.operators.partners import PartnerSearch
 from tremorgrid.sources.tables import load
 
 LINK_MICROS, LINK_KM = 6 * HOUR_MICROS, 10.0
@@ -58,7 +58,7 @@ def quake_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def _reports_in_cells(quakes: DataFrame) -> DataFrame:
     """The reports with their ``point`` in time and space, and their cell's number as ``node``, counted through time."""
     point = F.struct(F.unix_micros("tarih").alias("time"), unit_vector().alias("at")).alias("point")
-    placed = _GRID.with_cell(study.studied(quakes)).select("record_id", "buyukluk", "tarih", *CELL, point)
+    placed = _GRID.with_cell(study.studied(quakes).select("record_id", "buyukluk", "tarih", "boylam", "enlem", point))
     return placed.selectExpr(
         "*",
         f"{time_slot_sql('unix_micros(tarih)', LINK_MICROS)} AS slot",
@@ -96,18 +96,16 @@ def _links(cells: DataFrame, reports: DataFrame) -> DataFrame:
         "if(a.size <= b.size, a.node, b.node) AS node", "if(a.size <= b.size, b, a) AS larger"
     )
     involved = Lookup.of(doubtful.selectExpr("explode(array(node, larger.node)) AS node").distinct())
-    points = materialize(involved.join(reports, ["node"], "left_semi").select("node", "point").distinct())
+    points = involved.join(reports, ["node"], "left_semi").select("node", "point", "boylam", "enlem")
+    points = materialize(points.distinct())
     nearest_in_box = ", ".join(f"least(greatest(point.at.{c}, larger.low.{c}), larger.high.{c}) AS {c}" for c in "xyz")
     seekers = salted_join(points, doubtful, ["node"]).withColumn("edge", F.expr(f"struct({nearest_in_box})"))
-    near = seekers.where(within_km("point.at", "edge", LINK_KM)).selectExpr("node AS a", "larger.node AS b", "point")
-    found = best_partner(
-        materialize(near),
-        points.selectExpr("node AS b", "point AS other"),
-        seeker=["a", "b"],
-        bucket=["b"],
-        fits=_linked("point", "other"),
-        queue_order=[F.xxhash64("other")],
+    near = seekers.where(within_km("point.at", "edge", LINK_KM)).selectExpr(
+        "node AS a", "larger.node AS b", "point.time AS own_time", "point.at AS own_at"
     )
+    offered = "xxhash64(point) AS other_id", "point.time AS other_time", "point.at AS other_at", "boylam", "enlem"
+    others = points.selectExpr("node AS b", *offered)
+    found = PartnerSearch(["a", "b"], ["b"], _GRID, LINK_KM, LINK_MICROS).satisfied(materialize(near), others)
     return pairs.where("linked").selectExpr("a.node AS a", "b.node AS b").unionByName(found)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorgrid import study
-from tremorgrid.execution import materialize, scratch_folder
+from tremorgrid.execution import materialize, scratch_folder, stored
 from tremorgrid.operators.components import connected_components
 from tremorgrid.operators.kmeans import fit_centres, with_nearest_centre
 from tremorgrid.plans.hazard.maps import occupied_cells
@@ -39,7 +39,7 @@ def hotspots(quakes: DataFrame) -> DataFrame:
 
 def with_source_zone(quakes: DataFrame, zones: int = SOURCE_ZONES) -> DataFrame:
     """The studied reports with the number and centre of their zone, learned by k-means from the epicentres."""
-    reports = study.studied(quakes).select("record_id", "buyukluk", "boylam", "enlem")
+    reports = stored(study.studied(quakes).select("record_id", "buyukluk", "boylam", "enlem"))
     centres = fit_centres(reports, zones, study.REGION)
     return with_nearest_centre(reports, centres).withColumnRenamed("cluster", "zone_no")
 
