@@ -19,7 +19,7 @@ def rows(spark, **values: int):
 
 
 def test_changes_replace_and_delete_by_key_across_snapshots(spark, tmp_path):
-    stored = VersionedTable(spark, str(tmp_path), "k string, v int", ("k",), deleted="v = 0", changes_per_snapshot=4)
+    stored = VersionedTable(spark, str(tmp_path), "k string, v int", ("k",), deleted="v = 0", fan_in=4)
     assert stored.read().isEmpty()
     expected = {}
     for change in ({"a": 1, "b": 1, "c": 1}, {"a": 2, "b": 0}, {"a": 3, "d": 3}, {"c": 0}, {"b": 5, "d": 0}):
@@ -30,6 +30,17 @@ def test_changes_replace_and_delete_by_key_across_snapshots(spark, tmp_path):
     assert not any("changes/version=0" in path for path in stored.read().inputFiles())
 
 
+@pytest.mark.parametrize("keys", [(), ("k",)])
+def test_small_changes_are_merged_without_rewriting_the_table(spark, tmp_path, keys):
+    stored = VersionedTable(spark, str(tmp_path), "k string, v int", keys, deleted="v = 0", fan_in=2)
+    changes = [("a", 1), ("b", 1), ("c", 1), ("d", 1), ("a", 0), ("b", 2), ("e", 1)]
+    for key, value in changes:
+        stored.add(rows(spark, **{key: value}))
+    assert_same_rows(stored.read(), [row for row in (dict(changes).items() if keys else changes) if row[1]])
+    folders = {"/".join(path.split("/")[-3:-1]) for path in stored.read().inputFiles()}
+    assert folders == {"snapshots/version=3", "merged-2/version=5", "changes/version=6"}
+
+
 def test_a_write_that_stops_before_its_marker_is_invisible(spark, tmp_path, monkeypatch):
     def stop(*_):
         raise InterruptedError
@@ -68,7 +79,8 @@ def test_scratch_space_is_where_the_session_says(spark, tmp_path):
     assert scratch_folder(session, "trial").startswith(f"{tmp_path}/")
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))

@@ -8,7 +8,8 @@ from pyspark.errors import StreamingQueryException
 from tests.awkward import awkward_tables
 from tests.support import assert_matches_definition, assert_same_rows, land, quake, utc, write_tables
 from tremorgrid.sources import files
-from tremorgrid.streaming.alerts import stream_major_quake_alerts
+from tremorgrid.streaming import runner
+from tremorgrid.streaming.alerts import alert_table, stream_major_quake_alerts
 from tremorgrid.streaming.bursts import bursts, start_detecting, stream_activity_bursts
 from tremorgrid.streaming.confirmation import stream_source_confirmation, verdict_table
 from tremorgrid.streaming.events import stream_latest_reports
@@ -68,6 +69,46 @@ def test_a_late_report_joins_two_runs(spark, tmp_path):
     assert_same_rows(bursts(spark, f"{tmp_path}/out"), [joined])
 
 
+def test_a_batch_reads_only_its_own_years_yet_joins_runs_across_them(spark, tmp_path):
+    def receive(*times: str):
+        land(tmp_path, "quakes", [quake(0, tarih=utc(time)) for time in times])
+        return stream_activity_bursts(spark, str(tmp_path), f"{tmp_path}/out")
+
+    receive("1995-05-05", "2019-12-31 17:00", "2019-12-31 20:00", "2020-01-01 07:00", "2020-01-01 08:00", "2023-05-05")
+    untouched = {path: path.read_bytes() for year in (1995, 2023) for path in tmp_path.rglob(f"yil={year}/*.parquet")}
+    # These files are damaged on purpose, so that reading one would fail.
+    for path in untouched:
+        path.write_bytes(b"damaged")
+    found = receive("2020-01-01 01:00")
+    for path, content in untouched.items():
+        path.write_bytes(content)
+    assert len(untouched) == 2
+    assert_same_rows(found, [("Somewhere", utc("2019-12-31 17:00"), utc("2020-01-01 08:00"), 5, 4.5)])
+
+
+@pytest.mark.parametrize(("stream", "table"), list(zip(IN_ORDER_OF_RECEIPT, [alert_table, verdict_table])))
+def test_a_backlog_is_stored_in_steps_that_outlast_a_stop(spark, tmp_path, monkeypatch, stream, table):
+    def stop_in_the_third_step(session, marker: str, touch=files.touch):
+        if "version=2" in marker:
+            raise RuntimeError("stopped in the middle of the backlog")
+        touch(session, marker)
+
+    def report(hour: int, source: str) -> dict:
+        received = utc(f"2010-06-02 {hour:02}:00")
+        return quake(2 * hour + (source == "USGS"), kaynak=source, buyukluk=6.0, received_at=received)
+
+    reports = [report(hour, source) for hour in reversed(range(12)) for source in ("AFAD", "USGS")]
+    data_dir, output_dir = write_tables(tmp_path / "in", **awkward_tables() | {"quakes": reports}), f"{tmp_path}/out"
+    monkeypatch.setattr(runner, "ROWS_PER_STEP", 8)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(files, "touch", stop_in_the_third_step)
+        stream(spark, data_dir, output_dir)
+    stored = sorted(row.record_id for row in table(spark, output_dir).read().collect())
+    assert stored == list(range(16) if table is alert_table else range(0, 12, 2))
+    assert_matches_definition(stream(spark, data_dir, output_dir), data_dir, stream.__name__)
+    assert table(spark, output_dir).next_version() == 3
+
+
 def test_a_verdict_is_final_only_when_its_hour_is_over(spark, tmp_path):
     def receive(record_id: int, source: str, time: str):
         land(tmp_path, "quakes", [quake(record_id, kaynak=source, buyukluk=5.0, received_at=utc(f"2010-06-01 {time}"))])

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tremorgrid.operators.joins import union_all
 from tremorgrid.operators.ranking import last_per_key
 from tremorgrid.sources import files
 
@@ -16,13 +18,23 @@ _COMMITTED = "_COMMITTED"
 _CHANGES, _SNAPSHOTS = "changes", "snapshots"
 
 
-@dataclass(frozen=True)
+class _Layer(NamedTuple):
+    """A folder of rows: a snapshot, one version's changes, or the merged changes of the versions up to this one."""
+
+    kind: str
+    version: int
+
+
+@dataclass
 class VersionedTable:
     """Each write goes to a new numbered folder and counts once a marker follows it, so a stop leaves no half table.
 
     The table is its newest snapshot plus the changes added since. With ``keys``, a changed row replaces the older row
     of its key, so a write costs as much as the change and not as the table. Rows that meet the SQL condition
-    ``deleted`` only remove their key. Folders older than the newest snapshot are not read again and may be expired.
+    ``deleted`` only remove their key.
+
+    Every ``fan_in`` changes are merged into one folder, every ``fan_in`` of those again, and so on. The folders that a
+    read opens, and the times that a row is rewritten, thus grow only with the logarithm of the number of versions.
     """
 
     spark: SparkSession
@@ -31,11 +43,17 @@ class VersionedTable:
     keys: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
     deleted: str = "false"
-    changes_per_snapshot: int = 64
+    fan_in: int = 8
+    _versions_seen: int = field(default=0, init=False)
 
     def next_version(self) -> int:
-        """The number that the next write gets. Versions count from 0."""
-        return max(self._versions("*"), default=-1) + 1
+        """The number that the next write gets. Versions count from 0, and are listed only until one has been seen."""
+        if not self._versions_seen:
+            markers = files.matching(self.spark, self.path, f"*/version=*/{_COMMITTED}")
+            self._versions_seen = max((int(re.findall(r"\d+", marker)[-1]) + 1 for marker in markers), default=0)
+        while any(self._is_committed(_Layer(kind, self._versions_seen)) for kind in (_CHANGES, _SNAPSHOTS)):
+            self._versions_seen += 1
+        return self._versions_seen
 
     def has(self, version: int) -> bool:
         """Whether that version has been written completely."""
@@ -44,8 +62,14 @@ class VersionedTable:
     def add(self, rows: DataFrame, version: int | None = None) -> None:
         """Append rows or, if the table has keys, upsert them. Keys must be unique among the rows and not null."""
         version = self._commit(rows, _CHANGES, version)
-        if self.keys and (version + 1) % self.changes_per_snapshot == 0:
-            self.replace(self.read(), version)
+        kind, span = self._ranges_ending_at(version)[0]
+        if span > 1:
+            layers = self._layers(version - span + 1, version)
+            if span > version or layers[0].kind == _SNAPSHOTS:
+                kind, merged = _SNAPSHOTS, self.read()
+            else:
+                merged = self._overlaid(layers)
+            self._commit(merged.hint("rebalance", *self.partition_by), kind, version)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make these rows the whole table."""
@@ -53,39 +77,61 @@ class VersionedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a version."""
-        snapshot = self._versions(_SNAPSHOTS, before)[-1:]
-        changes = [version for version in self._versions(_CHANGES, before) if not snapshot or version > snapshot[0]]
-        if snapshot:
-            rows = self._scan(_SNAPSHOTS, snapshot)
-        else:
-            rows, changes = self._scan(_CHANGES, changes[:1]), changes[1:]
-        if changes:
-            changed = self._scan(_CHANGES, changes)
-            if self.keys:
-                rows = rows.join(changed, list(self.keys), "left_anti")
-                changed = last_per_key(changed, self.keys, ["version"]) if len(changes) > 1 else changed
-            rows = rows.unionByName(changed)
-        return rows.where(f"NOT ({self.deleted})").select(*self._fields().names)
+        layers = self._layers(0, (self.next_version() if before is None else before) - 1)
+        return self._overlaid(layers).where(f"NOT ({self.deleted})")
 
     def _fields(self) -> StructType:
         return StructType.fromDDL(self.schema)
 
-    def _versions(self, kind: str, before: int | None = None) -> list[int]:
-        markers = files.matching(self.spark, self.path, f"{kind}/version=*/{_COMMITTED}")
-        versions = (int(re.search(rf"(\d+)/{_COMMITTED}$", marker)[1]) for marker in markers)
-        return sorted(version for version in versions if before is None or version < before)
+    def _folder(self, layer: _Layer) -> str:
+        return f"{self.path}/{layer.kind}/version={layer.version}"
+
+    def _is_committed(self, layer: _Layer) -> bool:
+        return files.exists(self.spark, f"{self._folder(layer)}/{_COMMITTED}")
+
+    def _ranges_ending_at(self, version: int) -> list[tuple[str, int]]:
+        """The kinds of changes that can end at a version, with how many versions each spans, longest first."""
+        ranges, span = [(_CHANGES, 1)], self.fan_in
+        while (version + 1) % span == 0:
+            ranges, span = [(f"merged-{span}", span), *ranges], span * self.fan_in
+        return ranges
+
+    def _layers(self, first: int, last: int) -> list[_Layer]:
+        """The fewest layers that hold these versions, oldest first. A snapshot holds all before it."""
+        layers = []
+        while last >= first:
+            ranges = [(_SNAPSHOTS, last + 1), *self._ranges_ending_at(last)]
+            kind, span = next((found for found in ranges if self._is_committed(_Layer(found[0], last))), (None, 1))
+            if kind is None:
+                raise FileNotFoundError(f"Version {last} of {self.path} is missing.")
+            layers, last = [_Layer(kind, last), *layers], last - span
+        return layers
+
+    def _overlaid(self, layers: list[_Layer]) -> DataFrame:
+        rows, changed = self._scan(layers[:1]), layers[1:]
+        if changed:
+            changes = self._scan(changed)
+            if self.keys:
+                rows = rows.join(changes, list(self.keys), "left_anti")
+                changes = last_per_key(changes, self.keys, ["version"]) if len(changed) > 1 else changes
+            rows = rows.unionByName(changes)
+        return rows.select(*self._fields().names)
 
     def _commit(self, rows: DataFrame, kind: str, version: int | None) -> int:
         version = self.next_version() if version is None else version
-        folder = f"{self.path}/{kind}/version={version}"
+        folder = self._folder(_Layer(kind, version))
         writer = rows.select(*self._fields().names).write.partitionBy(*self.partition_by)
         writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
         files.touch(self.spark, f"{folder}/{_COMMITTED}")
         return version
 
-    def _scan(self, kind: str, versions: list[int]) -> DataFrame:
+    def _scan(self, layers: list[_Layer]) -> DataFrame:
         fields = self._fields().add("version", "long")
-        if not versions:
+        if not layers:
             return self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields]).limit(0)
-        folders = [f"{self.path}/{kind}/version={version}" for version in versions]
-        return self.spark.read.schema(fields).option("basePath", f"{self.path}/{kind}").parquet(*folders)
+
+        def scan_kind(kind: str) -> DataFrame:
+            folders = [self._folder(layer) for layer in layers if layer.kind == kind]
+            return self.spark.read.schema(fields).option("basePath", f"{self.path}/{kind}").parquet(*folders)
+
+        return union_all(map(scan_kind, dict.fromkeys(layer.kind for layer in layers)))

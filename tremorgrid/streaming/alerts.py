@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tremorgrid import study
-from tremorgrid.execution import concurrently, materialize, scratch_folder
+from tremorgrid.execution import concurrently, scratch_folder
 from tremorgrid.functions.text import trimmed
 from tremorgrid.functions.times import whole_seconds_between
 from tremorgrid.operators.joins import Lookup
@@ -16,7 +16,7 @@ from tremorgrid.plans.hazard.assignment import province_layer
 from tremorgrid.sources.schemas import EVENT_KEY
 from tremorgrid.sources.tables import load
 from tremorgrid.sources.versioned import VersionedTable
-from tremorgrid.streaming.runner import first_seen, load_stream, run_to_end, start_storing
+from tremorgrid.streaming.runner import first_seen, load_stream, run_to_end, start_storing_by_receipt
 
 SCHEMA = """kaynak string, event_code string, record_id bigint, received_at timestamp, buyukluk double,
     delay_seconds bigint, il_adi string, people bigint"""
@@ -40,16 +40,15 @@ def start_alerting(
     layer, inhabitants = concurrently(
         spark, lambda: province_layer(provinces).prepared(), lambda: _inhabitants(provinces, population, aliases)
     )
-    triggers = reports.where(study.magnitude_between(study.MAJOR_MAGNITUDE, study.MAX_MAGNITUDE) & study.in_region())
     first = F.expr("min((received_at, record_id, buyukluk, tarih, enlem, boylam)) AS first")
-    events = first_seen(triggers, EVENT_KEY, first).select(*EVENT_KEY, "first.*")
+    events = first_seen(reports.where(study.raises_alert()), EVENT_KEY, first).select(*EVENT_KEY, "first.*")
     table = alert_table(spark, output_dir)
 
     def store(batch: DataFrame, version: int) -> None:
-        alerts = inhabitants.join(layer.assign_once(materialize(batch)), ["il_adi"], "left").fillna({"people": 0})
+        alerts = inhabitants.join(layer.assign_once(batch), ["il_adi"], "left").fillna({"people": 0})
         table.add(alerts.withColumn("delay_seconds", whole_seconds_between("tarih", "received_at")), version)
 
-    return [start_storing(events, "update", table, interval, store)]
+    return [start_storing_by_receipt(events, "update", table, interval, store)]
 
 
 def stream_major_quake_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

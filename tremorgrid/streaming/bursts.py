@@ -1,7 +1,9 @@
 """Spotting swarms: runs of reports from one place without a long pause.
 
 Spark's ``session_window`` needs a watermark, which drops late reports, and takes all of a place's rows to one task.
-Here each batch is reduced to spans of time, which are merged with the stored runs that they touch.
+Here each batch is reduced to spans of time, which are merged with the stored runs that they touch. The store is
+divided by year, and a run is filed under every year in which a report could still join it, so that a batch reads only
+the years of its own reports.
 """
 
 from __future__ import annotations
@@ -10,26 +12,28 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tremorgrid.execution import scratch_folder
+from tremorgrid.execution import materialize, scratch_folder
 from tremorgrid.functions.numbers import with_finite
-from tremorgrid.functions.times import HOUR_MICROS, time_slot_sql
+from tremorgrid.functions.times import HOUR_MICROS, time_slot_sql, utc_year
 from tremorgrid.sources.versioned import VersionedTable
 from tremorgrid.streaming.runner import load_stream, run_to_end, start_storing
 
 MAX_PAUSE_MICROS = 6 * HOUR_MICROS
 MIN_REPORTS = 5
 
-SCHEMA = "yer string, first_tarih timestamp, last_tarih timestamp, reports bigint, max_buyukluk double"
+SCHEMA = "yer string, first_tarih timestamp, last_tarih timestamp, reports bigint, max_buyukluk double, yil int"
 
 
 def run_table(spark: SparkSession, output_dir: str) -> VersionedTable:
     """The stored runs of every length, since a late report may yet make a burst of a short one."""
-    return VersionedTable(spark, f"{output_dir}/runs", SCHEMA, keys=("yer", "first_tarih"), deleted="reports = 0")
+    keys = ("yil", "yer", "first_tarih")
+    return VersionedTable(spark, f"{output_dir}/runs", SCHEMA, keys, partition_by=("yil",), deleted="reports = 0")
 
 
 def bursts(spark: SparkSession, output_dir: str) -> DataFrame:
     """The stored runs that are long enough to be called a burst."""
-    return run_table(spark, output_dir).read().where(f"reports >= {MIN_REPORTS}")
+    runs = run_table(spark, output_dir).read().where(F.col("yil") == utc_year("first_tarih"))
+    return runs.where(f"reports >= {MIN_REPORTS}").drop("yil")
 
 
 def start_detecting(reports: DataFrame, output_dir: str, interval: str | None = None) -> list[StreamingQuery]:
@@ -37,7 +41,9 @@ def start_detecting(reports: DataFrame, output_dir: str, interval: str | None =
     table = run_table(reports.sparkSession, output_dir)
 
     def store(batch: DataFrame, version: int) -> None:
-        table.add(_changed_runs(_spans(batch), table.read()), version)
+        spans = materialize(_spans(batch))
+        changes = _filed(_changed_runs(spans, _runs_in_reach(table.read(), spans)))
+        table.add(changes.hint("rebalance", "yil").sortWithinPartitions("yil", "first_tarih"), version)
 
     labelled = reports.where("tarih IS NOT NULL AND yer <> ''").select("yer", "tarih", "buyukluk")
     return [start_storing(with_finite(labelled), "append", table, interval, store)]
@@ -61,11 +67,23 @@ def _spans(reports: DataFrame) -> DataFrame:
     ).drop("slot")
 
 
+def _runs_in_reach(stored: DataFrame, spans: DataFrame) -> DataFrame:
+    """The stored runs that the spans may touch, each once. A span lies within one year, as its slot does."""
+    dated = spans.withColumn("year", utc_year("first_tarih"))
+    since = F.timestamp_micros(F.min(F.unix_micros("first_tarih")) - MAX_PAUSE_MICROS).alias("since")
+    until = F.timestamp_micros(F.max(F.unix_micros("last_tarih")) + MAX_PAUSE_MICROS).alias("until")
+    years, *limits = dated.agg(F.collect_set("year"), F.unix_micros(since), F.unix_micros(until)).first()
+    earliest, latest = (F.timestamp_micros(F.lit(limit)) for limit in limits)
+    # The years choose the folders, and the times the row groups within their files.
+    nearby = F.col("yil").isin(years) & (F.col("last_tarih") >= earliest) & (F.col("first_tarih") <= latest)
+    news = dated.groupBy("year", F.expr("yer AS place")).agg(since, until)
+    in_reach = F.expr("yil = year AND yer = place AND last_tarih >= since AND first_tarih <= until")
+    return stored.where(nearby).join(news, in_reach, "left_semi").drop("yil").distinct()
+
+
 def _changed_runs(spans: DataFrame, stored: DataFrame) -> DataFrame:
     """The runs that gained reports, and a row without reports for each stored run that one of them swallowed."""
-    news = spans.groupBy(F.expr("yer AS place")).agg(F.expr("unix_micros(min(first_tarih)) AS since"))
-    in_reach = F.expr(f"yer = place AND unix_micros(last_tarih) >= since - {MAX_PAUSE_MICROS}")
-    touched = stored.join(news, in_reach, "left_semi").withColumn("stored_start", F.col("first_tarih"))
+    touched = stored.withColumn("stored", F.expr("struct(first_tarih, last_tarih, 0L AS reports)"))
     in_order = Window.partitionBy("yer").orderBy("first_tarih")
     quiet_since = F.max("last_tarih").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     runs = (
@@ -74,13 +92,23 @@ def _changed_runs(spans: DataFrame, stored: DataFrame) -> DataFrame:
         .withColumn("run", F.count_if(F.expr(f"pause > {MAX_PAUSE_MICROS}")).over(in_order))
         .groupBy("yer", "run")
         .agg(
-            F.expr("min(first_tarih) AS start"),
+            F.expr("min(first_tarih) AS first_tarih"),
             F.expr("max(last_tarih) AS last_tarih"),
-            F.expr("sum(reports) AS total"),
+            F.expr("sum(reports) AS reports"),
             F.expr("max(max_buyukluk) AS max_buyukluk"),
-            F.expr("collect_list(stored_start) AS stored_starts"),
-            F.expr("bool_or(stored_start IS NULL) AS changed"),
+            F.expr("collect_list(stored) AS parts"),
+            F.expr("bool_or(stored IS NULL) AS changed"),
         )
     )
-    keyed = runs.where("changed").selectExpr("*", "explode(array_union(array(start), stored_starts)) AS first_tarih")
-    return keyed.withColumn("reports", F.expr("if(first_tarih = start, total, 0)"))
+    swallowed = "filter(parts, part -> part.first_tarih <> first_tarih)"
+    rows = f"array_prepend({swallowed}, struct(first_tarih, last_tarih, reports))"
+    return runs.where("changed").selectExpr("yer", "max_buyukluk", f"inline({rows})")
+
+
+def _filed(runs: DataFrame) -> DataFrame:
+    """Repeat each run for every year that it or the pause on either side of it reaches into."""
+    first, last = (
+        utc_year(f"timestamp_micros(unix_micros({end}_tarih) {sign} {MAX_PAUSE_MICROS})")
+        for end, sign in (("first", "-"), ("last", "+"))
+    )
+    return runs.withColumn("yil", F.explode(F.sequence(first, last)))

@@ -18,7 +18,7 @@ from tremorgrid.operators.joins import salted_join, union_all
 from tremorgrid.operators.range_totals import RangeTotals
 from tremorgrid.plans.catalog import matching
 from tremorgrid.sources.versioned import VersionedTable
-from tremorgrid.streaming.runner import load_stream, run_to_end, start_storing
+from tremorgrid.streaming.runner import load_stream, run_to_end, start_storing_by_receipt
 
 WAIT_MICROS = HOUR_MICROS
 
@@ -51,8 +51,9 @@ def start_confirming(reports: DataFrame, output_dir: str, interval: str | None =
     """Store each national report's verdict once its hour is over. Batches come in order of receipt."""
     verdicts, waiting = verdict_table(reports.sparkSession, output_dir), waiting_table(reports.sparkSession, output_dir)
 
-    def store(batch: DataFrame, version: int) -> None:
-        pool = materialize(batch.unionByName(waiting.read().select(*batch.columns)))
+    def store(step: DataFrame, version: int) -> None:
+        news = step.withColumn("received", F.unix_micros("received_at")).drop("received_at")
+        pool = news.unionByName(waiting.read().select(*news.columns))
         now = pool.selectExpr("coalesce(max(received), 0)").first()[0]
         national, due = materialize(_with_verdicts(pool)), f"received < {now - WAIT_MICROS}"
         if not verdicts.has(version):
@@ -62,9 +63,9 @@ def start_confirming(reports: DataFrame, output_dir: str, interval: str | None =
 
     strong = F.expr("kaynak = 'AFAD'") & study.magnitude_between(study.MODERATE_MAGNITUDE, study.MAX_MAGNITUDE)
     used = reports.where(F.isnotnull("tarih") & study.in_region() & (strong | F.expr("kaynak = 'USGS'"))).selectExpr(
-        "record_id", "kaynak = 'AFAD' AS national", "tarih", "enlem", "boylam", "unix_micros(received_at) AS received"
+        "record_id", "kaynak = 'AFAD' AS national", "tarih", "enlem", "boylam", "received_at"
     )
-    return [start_storing(used, "append", waiting, interval, store)]
+    return [start_storing_by_receipt(used, "append", waiting, interval, store)]
 
 
 def stream_source_confirmation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

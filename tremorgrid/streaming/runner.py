@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import posixpath
 from collections.abc import Callable, Sequence
 
@@ -9,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tremorgrid.execution import materialize
 from tremorgrid.sources import schemas
 from tremorgrid.sources.files import escape_glob, first_existing
 from tremorgrid.sources.tables import table_path
@@ -16,6 +18,8 @@ from tremorgrid.sources.versioned import VersionedTable
 
 # A large backlog is worked off in steps of this many files, each of which survives a stop.
 FILES_PER_BATCH = 10_000
+# Where the order of receipt matters, the steps are ranges of that time with about this many rows.
+ROWS_PER_STEP = 500_000_000
 
 
 def load_stream(
@@ -59,13 +63,40 @@ def start_storing(
     def store_once(batch: DataFrame, number: int) -> None:
         if table.has(number):
             # The batch was stored just before a stop. It still has to run, for Spark to rebuild its state.
-            batch.write.format("noop").mode("append").save()
+            _run(batch)
         else:
             (store or table.add)(batch, number)
 
     return _start(stream.writeStream.outputMode(output_mode).foreachBatch(store_once), table.path, interval)
 
 
+def start_storing_by_receipt(
+    stream: DataFrame,
+    output_mode: str,
+    table: VersionedTable,
+    interval: str | None,
+    store: Callable[[DataFrame, int], None],
+) -> StreamingQuery:
+    """Have ``store`` take each batch in steps that follow ``received_at``, each as the table's next version.
+
+    A batch is first laid out by step in the table's folder. After a stop in the middle of a backlog, the steps that
+    were stored stay, and the others are taken from there.
+    """
+    schema = f"{stream.schema.toDDL()}, step bigint"
+    inbox = VersionedTable(stream.sparkSession, f"{table.path}/inbox", schema, partition_by=("step",))
+
+    def store_in_steps(batch: DataFrame, number: int) -> None:
+        if inbox.has(number):
+            _run(batch)
+        else:
+            inbox.replace(_with_step(materialize(batch), table.next_version()), number)
+        staged = inbox.read()
+        for step in range(table.next_version(), staged.selectExpr("coalesce(max(step) + 1, 0)").first()[0]):
+            store(staged.where(F.col("step") == step).drop("step"), step)
+
+    return _start(stream.writeStream.outputMode(output_mode).foreachBatch(store_in_steps), table.path, interval)
+
+
 def start_appending(stream: DataFrame, path: str, interval: str | None) -> StreamingQuery:
     """Append a stream to a Parquet table, of which Spark shows readers only the finished batches."""
     return _start(stream.writeStream.format("parquet").option("path", path), path, interval)
@@ -81,6 +112,19 @@ def run_to_end(queries: Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
+def _with_step(batch: DataFrame, first: int) -> DataFrame:
+    """Number ranges of ``received_at`` that hold about equally many rows."""
+    steps, receipt = math.ceil(batch.count() / ROWS_PER_STEP), F.unix_micros("received_at")
+    if steps <= 1:
+        return batch.withColumn("step", F.lit(first))
+    ends = batch.select(F.array_distinct(F.percentile_approx(receipt, [n / steps for n in range(1, steps)]))).first()[0]
+    return batch.withColumn("step", first + F.size(F.filter(F.lit(ends), lambda end: end < receipt)))
+
+
+def _run(batch: DataFrame) -> None:
+    batch.write.format("noop").mode("append").save()
+
+
 def _start(writer: DataStreamWriter, path: str, interval: str | None) -> StreamingQuery:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return writer.option("checkpointLocation", f"{path}/_stream").trigger(**trigger).start()

@@ -41,6 +41,11 @@ def magnitude_between(low: float = -NO_LIMIT, high: float = NO_LIMIT) -> Column:
     return F.expr(f"buyukluk >= {float(low)!r}D AND buyukluk <= {float(high)!r}D")
 
 
+def raises_alert() -> Column:
+    """A report of a believable major earthquake in the region, however late or undated it is."""
+    return magnitude_between(MAJOR_MAGNITUDE, MAX_MAGNITUDE) & in_region()
+
+
 def studied(quakes: DataFrame, min_magnitude: float = COMPLETE_MAGNITUDE) -> DataFrame:
     """The reports from the period and region that have a believable magnitude of at least ``min_magnitude``."""
     return quakes.where(in_period() & in_region() & magnitude_between(min_magnitude, MAX_MAGNITUDE))
