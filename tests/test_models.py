@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, quake, rows_of, run_sql, table, write_tables
+from tests.support import assert_same_rows, quake, rows_of, run_sql, square, table, utc, write_tables
 from tremorgrid.definitions import has_sql_definition, sql_definition
 from tremorgrid.operators.logistic import fit_logistic
 from tremorgrid.plans.actuarial.building_age import old_building_ratio_model, predict_old_share
@@ -23,6 +24,8 @@ from tremorgrid.registry import all_queries
 from tremorgrid.sources.tables import load
 
 log_gamma = np.vectorize(math.lgamma)
+PORTFOLIO = ("10D AS payment_mean", "2D AS claims_per_quake", "100 AS policies")
+EQUAL_DAMAGE = ("array(1D) AS damage_factors", "array(1D) AS damage_chances")
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
@@ -114,6 +117,22 @@ def test_no_coefficients_without_a_single_finite_optimum(spark, x, labels):
     assert fit_logistic(rows.coalesce(1), "label", ["one", "x"]) is None
 
 
+@pytest.mark.parametrize(
+    ("x", "labels"),
+    [
+        pytest.param([1, 2, 3, 4, 1e9], [0, 1, 0, 1, 1], id="a far outlier"),
+        pytest.param([-5, -1, 1e-5, -1e-5, 1, 5], [0, 0, 0, 1, 1, 1], id="all but separated"),
+        pytest.param([0] * 52 + [-1, -1] + [100] * 15, [0] * 50 + [1, 1, 1, 1] + [0] * 5 + [1] * 10, id="lopsided"),
+    ],
+)
+def test_a_finite_optimum_is_found_however_awkward(spark, x, labels):
+    terms = np.c_[np.ones(len(x)), x]
+    columns = {"one": np.ones(len(x)), "x": np.array(x, float), "label": np.array(labels, bool)}
+    rows = spark.createDataFrame(pa.table(columns))
+    chances = np.exp(-np.logaddexp(0, -terms @ fit_logistic(rows.coalesce(1), "label", ["one", "x"])))
+    assert terms.T @ (labels - chances) == pytest.approx([0, 0], abs=1e-7)
+
+
 def test_old_building_model_beats_the_mean(spark, sample_dir):
     areas = old_building_ratio_model(spark, sample_dir).toArrow().to_pandas()
     assert len(areas) == load(spark, sample_dir, "population").count()
@@ -169,8 +188,7 @@ def test_loss_distribution_agrees_with_drawing_many_years(spark):
     }
     schema = "severity_model string, quakes_mean double, quakes_variance double, payment_variance double"
     parameters = spark.createDataFrame([(law, *figures) for law, figures in laws.items()], schema)
-    portfolio = ("10D AS payment_mean", "2D AS claims_per_quake", "100 AS policies")
-    priced = annual_losses(parameters.selectExpr("*", *portfolio))
+    priced = annual_losses(parameters.selectExpr("*", *PORTFOLIO, *EQUAL_DAMAGE))
 
     for province in priced.collect():
         mean, variance, payment_variance = laws[province.severity_model]
@@ -190,6 +208,40 @@ def test_loss_distribution_agrees_with_drawing_many_years(spark):
         assert [province[name] for name in names] == pytest.approx(drawn, rel=0.02)
 
 
+def test_capital_for_very_many_events_is_that_of_the_normal_law(spark):
+    counts = spark.createDataFrame([(1e4,), (1e5,), (1e6,)], "quakes_mean double")
+    laws = ("quakes_mean AS quakes_variance", "'gamma' AS severity_model", "10D AS payment_variance")
+    for row in annual_losses(counts.selectExpr("*", *laws, *PORTFOLIO, *EQUAL_DAMAGE)).collect():
+        deviation, z = 20 * math.sqrt(1.1 * row.quakes_mean), NormalDist().inv_cdf(0.995)
+        assert row.capital == pytest.approx(z * deviation, rel=0.01)
+        assert row.tail_loss - row.expected_loss == pytest.approx(200 * NormalDist().pdf(z) * deviation, rel=0.01)
+
+
+def test_rare_heavy_damage_agrees_with_drawing_many_years(spark):
+    random, years, factors, chances = np.random.default_rng(16), 2_000_000, [0.1, 2, 37.5], [0.9, 0.08, 0.02]
+    losses = sum(2 * f * random.gamma(2 * random.poisson(3 * p, years), 5) for f, p in zip(factors, chances))
+    laws = ("3D AS quakes_mean", "3D AS quakes_variance", "'gamma' AS severity_model", "50D AS payment_variance")
+    mix = {"damage_factors": F.lit(np.array(factors)), "damage_chances": F.lit(np.array(chances))}
+    row = annual_losses(spark.range(1).selectExpr(*laws, *PORTFOLIO).withColumns(mix)).first()
+    drawn = [losses.std(), np.sort(losses)[-years // 200 :].mean(), *np.quantile(losses, [0.5, 0.9, 0.995])]
+    computed = [row.loss_sd, row.tail_loss, row.loss_1_in_2, row.loss_1_in_10, row.loss_1_in_200]
+    assert computed == pytest.approx(drawn, rel=0.02)
+
+
+def test_stronger_earthquakes_make_the_larger_loss(spark, tmp_path):
+    provinces = {"weak": (30, 5.0), "strong": (33, 7.0)}
+    shocks = [(west + 0.5, magnitude, year) for west, magnitude in provinces.values() for year in range(1990, 2010)]
+    data_dir = write_tables(
+        tmp_path,
+        provinces=[(name, [square(west, 38.5, 1)]) for name, (west, _) in provinces.items()],
+        insurance=[(n, name, 1000, 0.5, 100) for n, name in enumerate(provinces)],
+        quakes=[quake(n, boylam=x, buyukluk=m, tarih=utc(f"{year}-06-01")) for n, (x, m, year) in enumerate(shocks)],
+    )
+    strong, weak = aggregate_loss_model(spark, data_dir).orderBy("province_key").collect()
+    assert strong.quakes_mean == weak.quakes_mean and strong.loss_1_in_200 == pytest.approx(100 * weak.loss_1_in_200)
+    assert weak.loss_1_in_200 == pytest.approx(3 * 100, rel=0.01)
+
+
 def test_every_insured_province_is_priced_coherently(spark, data_dir):
     insured = f"SELECT province_key FROM ({sql_definition('province_risk_profile')}) WHERE beklenen_yillik_tazminat > 0"
     priced = aggregate_loss_model(spark, data_dir).collect()

@@ -11,42 +11,73 @@ from pyspark.sql import functions as F
 
 from tremorgrid.execution import self_contained
 
-_LATTICE_POINTS, _SIZE_NODES = 2**15, 4000
+# The lattice is fine enough to move a quantile, and to widen the sum's variance, by no more than this share.
+_ERROR = 1e-3
+# A sum of positive terms has a lower tail as thin as a normal law's, so none lies this many deviations below its mean.
+_DEVIATIONS_BELOW = 10
+# What lies beyond the lattice wraps around to its start, damped by e to the minus this.
+_DAMPING = 10
+_SIZE_NODES = 4000
 
 
 def compound_tail(
-    levels: Sequence[float], count_mean: str, count_variance: str, size_law: str, size_mean: str, size_variance: str
+    levels: Sequence[float],
+    count_mean: str,
+    count_variance: str,
+    size_law: str,
+    size_mean: str,
+    size_variance: str,
+    factors: str,
+    factor_chances: str,
 ) -> Column:
     """An array of the sum's quantiles at the rising ``levels``, followed by its mean beyond the last of them.
 
-    The count is Poisson, or negative binomial if its variance exceeds its mean. Sizes are 'gamma' or else lognormal.
+    The count is Poisson, or negative binomial if its variance exceeds its mean. Sizes are 'gamma' or else lognormal,
+    and each is multiplied by one of the ``factors``, whose mean is 1.
     """
 
     def tails(*laws: pd.Series) -> pd.Series:
         return pd.Series([_tail(np.array(levels), *row) for row in zip(*laws)], dtype=object)
 
     evaluate = F.pandas_udf(self_contained(tails), "array<double>")
-    return evaluate(count_mean, count_variance, size_law, size_mean, size_variance)
+    return evaluate(count_mean, count_variance, size_law, size_mean, size_variance, factors, factor_chances)
 
 
 def _tail(
-    levels: np.ndarray, count: float, count_variance: float, law: str, size: float, size_variance: float
+    levels: np.ndarray,
+    count: float,
+    count_variance: float,
+    law: str,
+    size: float,
+    size_variance: float,
+    factors: np.ndarray,
+    factor_chances: np.ndarray,
 ) -> np.ndarray:
     """One row's figures. Until the last line, sums are measured in mean sizes."""
     if count == 0:
         return np.zeros(len(levels) + 1)
-    variance, clustering = size_variance / size**2, count_variance / count - 1
-    span = count + 12 * np.sqrt(count * variance + count_variance) + 20 * (1 + clustering) * (1 + variance)
-    step = span / _LATTICE_POINTS
-
-    one = np.fft.rfft(_on_lattice(*_unit_sizes(law, variance), step))
-    total = (1 + clustering * (1 - one)) ** (-count / clustering) if clustering > 1e-9 else np.exp(count * (one - 1))
-    at_most = np.cumsum(np.fft.irfft(total).clip(0))
-
-    places = np.searchsorted(at_most, levels)
+    sizes, chances = _unit_sizes(law, size_variance / size**2)
+    sizes, chances = np.outer(sizes, factors).ravel(), np.outer(chances, factor_chances).ravel()
+    sizes /= sizes @ chances
+    deviation = np.sqrt(count * ((sizes - 1) ** 2 @ chances) + count_variance)
+
+    # The lattice lies around the mean. By Cantelli's inequality it reaches every level, whatever the laws.
+    step = min(_ERROR * max(deviation, 1), 2 * deviation * np.sqrt(_ERROR / count))
+    first = int(max(count - _DEVIATIONS_BELOW * deviation, 0) / step)
+    points = 1 << int((count + deviation / np.sqrt(1 - levels[-1])) / step - first).bit_length()
+    damping = np.exp(-_DAMPING * np.arange(points) / points)
+
+    one = np.fft.rfft(_on_lattice(sizes / step, chances, points) * damping)
+    clustering = count_variance / count - 1
+    log_total = -count / clustering * np.log(1 + clustering * (1 - one)) if clustering > 1e-6 else count * (one - 1)
+    shift = _DAMPING * first / points + 2j * np.pi * (np.arange(len(one)) * (first % points) % points) / points
+    at_most = np.cumsum(np.fft.irfft(np.exp(log_total + shift)) / damping)
+
+    places = np.searchsorted(np.maximum.accumulate(at_most), levels)
+    quantiles = step * (first + places)
     # Going by the exact mean also accounts for whatever lies beyond the lattice.
-    excess = max(count - step * np.sum(1 - at_most[: places[-1]]), 0)
-    return size * np.append(step * places, step * places[-1] + excess / (1 - levels[-1]))
+    excess = max(count - step * (first + np.sum(1 - at_most[: places[-1]])), 0)
+    return size * np.append(quantiles, quantiles[-1] + excess / (1 - levels[-1]))
 
 
 def _unit_sizes(law: str, variance: float) -> tuple[np.ndarray, np.ndarray]:
@@ -64,8 +95,11 @@ def _unit_sizes(law: str, variance: float) -> tuple[np.ndarray, np.ndarray]:
     return np.exp(logs), chances / chances.sum()
 
 
-def _on_lattice(sizes: np.ndarray, chances: np.ndarray, step: float) -> np.ndarray:
-    """Share each size's chance between its two neighbours on the lattice, which keeps the mean."""
-    over, below = np.modf(np.minimum(sizes / step, _LATTICE_POINTS / 2))
-    points = np.concatenate([below, below + 1]).astype(int)
-    return np.bincount(points, np.concatenate([chances * (1 - over), chances * over]), _LATTICE_POINTS)
+def _on_lattice(steps: np.ndarray, chances: np.ndarray, points: int) -> np.ndarray:
+    """Share each size's chance between its two neighbours on the lattice, which keeps the mean.
+
+    A size longer than the lattice takes any sum beyond it, so its chance belongs to no point.
+    """
+    over, below = np.modf(np.minimum(steps, points))
+    neighbours = np.concatenate([below, below + 1]).astype(int)
+    return np.bincount(neighbours, np.concatenate([chances * (1 - over), chances * over]), points)[:points]

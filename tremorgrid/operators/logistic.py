@@ -3,51 +3,74 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-_MAX_STEPS = 60
-# The relative size of a step that ends the fit, and of a curvature that counts as none.
-_CONVERGED, _FLAT = 1e-8, 1e-11
+# The relative sizes of a step that ends the fit, of a loss of likelihood that rounding explains, and of a curvature or
+# a margin that counts as none.
+_CONVERGED, _ROUNDING, _NONE = 1e-7, 1e-9, 1e-12
+
+
+class _Survey(NamedTuple):
+    """The likelihood at some coefficients, and what the step that led there did to the rows' log-odds."""
+
+    log_likelihood: float
+    gradient: np.ndarray
+    information: np.ndarray
+    # The smallest cosine between the step and a row's terms, signed by its label. If not negative, no row lost by it.
+    worst_margin: float
+    largest_move: float
 
 
 def fit_logistic(rows: DataFrame, label: str, terms: Sequence[str]) -> list[float] | None:
     """The maximum-likelihood coefficients of the double columns ``terms`` for a boolean ``label``.
 
-    Each Newton step is one aggregation over ``rows``. MLlib would report huge or arbitrary coefficients where the terms
-    are collinear or separate the labels. Here the likelihood is seen to be flat in some direction, and the result is
-    ``None``.
+    Each Newton step is one aggregation over ``rows``, and is halved while it lowers the likelihood. There is no
+    limit on the steps. The result is ``None`` only if there is no single finite optimum, where MLlib would report huge
+    or arbitrary coefficients: the likelihood is flat in some direction, or a step is found that no row loses by.
     """
     coefficients = np.zeros(len(terms))
-    scale = None
-    for _ in range(_MAX_STEPS):
-        gradient, information = _slope_and_curvature(rows, label, terms, coefficients)
-        scale = np.sqrt(np.diag(information)) if scale is None else scale
-        if not scale.all() or np.linalg.eigvalsh(information / np.outer(scale, scale))[0] < _FLAT:
+    here = _survey(rows, label, terms, coefficients, coefficients)
+    while True:
+        scale = np.sqrt(np.diag(here.information))
+        if not scale.all() or np.linalg.eigvalsh(curvature := here.information / np.outer(scale, scale))[0] < _NONE:
             return None
-        step = np.linalg.solve(information, gradient)
-        coefficients += step
-        if np.all(np.abs(step) <= _CONVERGED * (1 + np.abs(coefficients))):
+        step = np.linalg.solve(curvature, here.gradient / scale) / scale
+        lowest = here.log_likelihood * (1 + _ROUNDING)
+        while (there := _survey(rows, label, terms, coefficients + step, step)).log_likelihood < lowest:
+            step /= 2
+        coefficients, here = coefficients + step, there
+        if here.largest_move <= _CONVERGED:
             return coefficients.tolist()
-    return None
+        if here.worst_margin >= -_NONE:
+            return None
+
 
+def _survey(rows: DataFrame, label: str, terms: Sequence[str], coefficients: np.ndarray, step: np.ndarray) -> _Survey:
+    def towards_label(weights: np.ndarray) -> str:
+        return "side * (" + " + ".join(f"{value!r}D * {term}" for value, term in zip(weights.tolist(), terms)) + ")"
 
-def _slope_and_curvature(
-    rows: DataFrame, label: str, terms: Sequence[str], coefficients: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    log_odds = " + ".join(f"{value!r}D * {term}" for value, term in zip(coefficients.tolist(), terms))
     # Written like this, the residual of a row that is all but certain stays tiny instead of rounding to 0.
     scored = rows.selectExpr(
         *terms,
         f"if({label}, 1, -1) AS side",
-        f"1 / (1 + exp(side * ({log_odds}))) AS miss",
-        "miss * (1 - miss) AS weight",
+        f"{towards_label(coefficients)} AS margin",
+        f"{towards_label(step)} AS move",
+        "1 / (1 + exp(margin)) AS miss",
+        "miss / (1 + exp(-margin)) AS weight",
     )
     upper = np.triu_indices(len(terms))
-    products = [f"side * miss * {term}" for term in terms]
-    products += [f"weight * {terms[i]} * {terms[j]}" for i, j in zip(*upper)]
-    sums = np.array(scored.selectExpr(f"array({', '.join(f'coalesce(sum({p}), 0)' for p in products)})").first()[0])
+    figures = [
+        "sum(least(margin, 0) - log1p(exp(-abs(margin))))",
+        f"min(try_divide(move, sqrt({' + '.join(f'{term} * {term}' for term in terms)})))",
+        "max(abs(move) / (1 + abs(margin)))",
+        *[f"sum(side * miss * {term})" for term in terms],
+        *[f"sum(weight * {terms[i]} * {terms[j]})" for i, j in zip(*upper)],
+    ]
+    log_likelihood, worst, largest, *sums = (figure or 0.0 for figure in scored.selectExpr(*figures).first())
     information = np.zeros((len(terms), len(terms)))
     information[upper] = information[upper[::-1]] = sums[len(terms) :]
-    return sums[: len(terms)], information
+    worst_margin = worst / (np.linalg.norm(step) or 1)
+    return _Survey(log_likelihood, np.array(sums[: len(terms)]), information, worst_margin, largest)

@@ -1,12 +1,14 @@
 """The collective risk model: a year's insured loss is a random number of earthquakes, each at a random cost.
 
-An earthquake of magnitude 5 or more brings claims on a fixed share of a province's policies in old buildings. The mean
-payment of those claims is drawn, once per earthquake, from the law fitted to the province's payments.
+An earthquake of magnitude 5 or more brings claims on a share of a province's policies in old buildings that grows
+with its magnitude, and magnitudes are drawn from those on record in the province. The mean payment of those claims is
+drawn, once per earthquake, from the law fitted to the province's payments.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tremorgrid import study
 from tremorgrid.execution import concurrently, materialize
@@ -20,13 +22,37 @@ from tremorgrid.plans.exposure.names import with_province_key
 from tremorgrid.plans.exposure.profile import RiskInputs
 from tremorgrid.plans.exposure.scores import province_exposure
 
-# Assumptions that the tables cannot supply: the share of policies in old buildings that claim after one earthquake,
-# and the yearly return owed on the capital that covers a bad year.
-DAMAGE_RATE = 0.005
+# Assumptions that the tables cannot supply: the share of policies in old buildings that claim after an earthquake of
+# magnitude 5, the factor by which each further unit of magnitude widens the damaged area until all of them claim, and
+# the yearly return owed on the capital that covers a bad year.
+DAMAGE_RATE, DAMAGE_GROWTH = 0.001, 10.0
 COST_OF_CAPITAL = 0.06
 # Losses are reported at the levels exceeded once in so many years. Capital is held for the last.
 RETURN_PERIODS = (2, 10, 50, 100, 200)
 
+_DAMAGE_MIX = ("damage_factors", "damage_chances")
+
+
+def damage_mix(assigned: DataFrame, damage_rate: float = DAMAGE_RATE) -> DataFrame:
+    """Per ``province_key``, the share of exposed policies that claim after its mean earthquake, and how that varies.
+
+    ``damage_factors`` holds each magnitude's damage, to a tenth, as a multiple of ``mean_damage``, and
+    ``damage_chances`` how common that magnitude is.
+    """
+    magnitudes = assigned.groupBy("province_key", F.expr("rint(buyukluk * 10) / 10 AS magnitude")).count()
+    damage = f"least({damage_rate!r}D * pow({DAMAGE_GROWTH}D, magnitude - {study.MODERATE_MAGNITUDE}D), 1)"
+    provinces = magnitudes.withColumn("damage", F.expr(damage)).groupBy("province_key").agg(
+        F.expr("sum(count) AS quakes"),
+        F.expr("sum(damage * count) / sum(count) AS mean_damage"),
+        F.expr("sort_array(collect_list((damage, count))) AS mix"),
+    )
+    return provinces.selectExpr(
+        "province_key",
+        "mean_damage",
+        "transform(mix, size -> size.damage / mean_damage) AS damage_factors",
+        "transform(mix, size -> size.count / quakes) AS damage_chances",
+    )
+
 
 def loss_parameters(inputs: RiskInputs, damage_rate: float = DAMAGE_RATE) -> DataFrame:
     """Per insured province, the better-fitting laws of frequency and payment, each as its name, mean and variance.
@@ -44,14 +70,16 @@ def loss_parameters(inputs: RiskInputs, damage_rate: float = DAMAGE_RATE) -> Dat
         lambda: materialize(fit_payments(inputs.insurance, aliases)),
         lambda: materialize(province_insurance(inputs.insurance, aliases).join(shapes, "province_key", "left_semi")),
     )
-    counts = fit_yearly_counts(layer.assign(catalog), "province_key").withColumnRenamed("best_model", "count_law")
+    assigned = materialize(layer.assign(catalog).select("province_key", "tarih", "buyukluk"))
+    counts = fit_yearly_counts(assigned, "province_key").withColumnRenamed("best_model", "count_law")
     provinces = cover.where("ort_tazminat_tl > 0")
-    for figures in (counts, payments, exposure):
+    for figures in (counts, damage_mix(assigned, damage_rate), payments, exposure):
         provinces = provinces.join(figures, "province_key", "left")
     return provinces.selectExpr(
         "province_key",
         "polife_sayisi AS policies",
-        f"polife_sayisi * least(greatest(coalesce(eski_bina_orani, 1), 0), 1) * {damage_rate!r}D AS claims_per_quake",
+        "policies * least(greatest(coalesce(eski_bina_orani, 1), 0), 1) * coalesce(mean_damage, 0) AS claims_per_quake",
+        *[f"coalesce({name}, array(1D)) AS {name}" for name in _DAMAGE_MIX],
         "coalesce(count_law, 'poisson') AS frequency_model",
         "coalesce(annual_mean, 0) AS quakes_mean",
         "quakes_mean + if(frequency_model = 'poisson', 0, pow(annual_mean, 2) / nb_size) AS quakes_variance",
@@ -78,10 +106,12 @@ def annual_losses(parameters: DataFrame, cost_of_capital: float = COST_OF_CAPITA
     losses = [f"claims_per_quake * curve[{place}] AS loss_1_in_{years}" for place, years in enumerate(RETURN_PERIODS)]
     levels = [1 - 1 / years for years in RETURN_PERIODS]
     laws = ("quakes_mean", "quakes_variance", "severity_model", "payment_mean", "payment_variance")
-    return parameters.withColumn("curve", compound_tail(levels, *laws)).selectExpr(
-        *parameters.columns,
+    mean_square = "aggregate(zip_with(damage_factors, damage_chances, (f, p) -> f * f * p), 0D, (a, b) -> a + b)"
+    cost_variance = f"({mean_square} * (payment_variance + pow(payment_mean, 2)) - pow(payment_mean, 2))"
+    return parameters.withColumn("curve", compound_tail(levels, *laws, *_DAMAGE_MIX)).selectExpr(
+        *parameters.drop(*_DAMAGE_MIX).columns,
         "claims_per_quake * quakes_mean * payment_mean AS expected_loss",
-        "claims_per_quake * sqrt(quakes_mean * payment_variance + quakes_variance * pow(payment_mean, 2)) AS loss_sd",
+        f"claims_per_quake * sqrt(quakes_mean * {cost_variance} + quakes_variance * pow(payment_mean, 2)) AS loss_sd",
         *losses,
         "claims_per_quake * element_at(curve, -1) AS tail_loss",
         f"greatest(loss_1_in_{RETURN_PERIODS[-1]} - expected_loss, 0) AS capital",
