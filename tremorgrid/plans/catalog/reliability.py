@@ -2,55 +2,61 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tremorgrid import study
 from tremorgrid.functions.times import decade_of, utc_year
+from tremorgrid.plans.catalog.maintenance import current_reports
 from tremorgrid.sources.schemas import EVENT_KEY
 from tremorgrid.sources.tables import load
 
-# The commonest magnitude lies about two tenths below completeness (Woessner and Wiemer, 2005).
-CURVATURE_CORRECTION_TENTHS = 2
+# Fewer events than this say nothing about the law of their magnitudes.
+MIN_EVENTS = 50
+# A misfit passes if Kolmogorov's test at 5% allows it or if, however many events there are, it is too small to matter.
+KOLMOGOROV_LIMIT, HARMLESS_MISFIT = 1.36, 0.02
+
+_PERIOD = ("kaynak", "decade")
+_LOWEST_TENTHS, _HIGHEST_TENTHS = round(10 * study.COMPLETE_MAGNITUDE), round(10 * study.MAX_MAGNITUDE)
 
 
 def completeness(quakes: DataFrame) -> DataFrame:
-    """Per source and decade, the magnitude from which no earthquakes are missed, by the method of maximum curvature.
+    """Per source and decade, the lowest magnitude from 4.0 up above which events follow the Gutenberg-Richter law.
 
-    Smaller earthquakes are always more frequent, so where the counts stop rising the network has stopped detecting.
+    An event counts once, with its current magnitude. Where a network misses small earthquakes, the counts bend away
+    from the law that is fitted to them. ``b_value`` and ``misfit`` are those of all ``events`` from 4.0 up.
+    ``complete_from`` is null if no magnitude passes, and ``covers_study`` is null if there are too few events to tell.
     """
-    readings = quakes.where(study.in_period() & study.in_region() & study.magnitude_between(0, study.MAX_MAGNITUDE))
-    dated = readings.withColumn("yil", utc_year("tarih")).withColumn("decade", decade_of("yil"))
-    bins = dated.groupBy("kaynak", "decade", F.expr("int(rint(buyukluk * 10)) AS tenths")).count()
-    peaks = bins.groupBy("kaynak", "decade").agg(
-        F.expr("sum(count) AS reports"), F.expr("max((count, tenths)).tenths AS peak")
-    )
-    return peaks.selectExpr(
-        "kaynak",
-        "decade",
-        "reports",
-        "peak / 10 AS commonest_magnitude",
-        f"(peak + {CURVATURE_CORRECTION_TENTHS}) / 10 AS complete_from",
-        f"complete_from <= {study.COMPLETE_MAGNITUDE} AS covers_study",
-    )
+    passes = f"events >= {MIN_EVENTS} AND misfit <= greatest({KOLMOGOROV_LIMIT}D / sqrt(events), {HARMLESS_MISFIT}D)"
+    of_all = [F.min_by(name, "cut").alias(name) for name in ("events", "b_value", "misfit")]
+    periods = _fits_above_each_cut(quakes).groupBy(*_PERIOD)
+    judged = periods.agg(*of_all, F.expr(f"min(cut) FILTER (WHERE {passes}) / 10 AS complete_from"))
+    covers = F.col("complete_from").eqNullSafe(study.COMPLETE_MAGNITUDE)
+    return judged.withColumn("covers_study", F.when(F.col("events") >= MIN_EVENTS, covers))
 
 
 def revisions(quakes: DataFrame) -> DataFrame:
-    """Per source and year of first receipt, how the events' last believable magnitudes differ from their first."""
+    """Per source and year of first receipt, how the events' believable magnitudes moved away from their first.
+
+    An event is revised if any of its magnitudes differ, even if the last is the first again. It raised an alert if any
+    of its reports did. The alert was false if the event ended below magnitude 6, and late if it started below.
+    """
     readings = quakes.where(study.magnitude_between(0, study.MAX_MAGNITUDE))
     events = readings.groupBy(*EVENT_KEY).agg(
         utc_year("min(received_at)").alias("yil"),
         F.expr("min((received_at, record_id, buyukluk)).buyukluk AS initial"),
         F.expr("max((received_at, record_id, buyukluk)).buyukluk AS final"),
+        F.expr("min(buyukluk) AS lowest"),
+        F.expr("max(buyukluk) AS highest"),
+        F.bool_or(study.raises_alert()).alias("alerted"),
     )
-    major = study.MAJOR_MAGNITUDE
     return events.groupBy("kaynak", "yil").agg(
         F.expr("count(*) AS events"),
-        F.expr("count_if(final <> initial) AS revised"),
-        F.expr("avg(nullif(final - initial, 0)) AS mean_change"),
-        F.expr("max(abs(final - initial)) AS largest_change"),
-        F.expr(f"count_if(initial >= {major} AND final < {major}) AS false_alarms"),
-        F.expr(f"count_if(initial < {major} AND final >= {major}) AS late_alarms"),
+        F.expr("count_if(lowest < highest) AS revised"),
+        F.expr("avg(final - initial) FILTER (WHERE lowest < highest) AS mean_change"),
+        F.expr("max(greatest(highest - initial, initial - lowest)) AS largest_change"),
+        F.expr(f"count_if(alerted AND final < {study.MAJOR_MAGNITUDE}) AS false_alarms"),
+        F.expr(f"count_if(alerted AND initial < {study.MAJOR_MAGNITUDE}) AS late_alarms"),
     )
 
 
@@ -62,3 +68,25 @@ def magnitude_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 def magnitude_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how often and how far first magnitudes are revised, and how many alerts that made false or late."""
     return revisions(load(spark, data_dir, "quakes"))
+
+
+def _fits_above_each_cut(quakes: DataFrame) -> DataFrame:
+    """The law fitted to the ``events`` from each ``cut``, in tenths, and its largest error in a cumulative share."""
+    events = study.studied(current_reports(quakes, "tarih", "buyukluk", "enlem", "boylam"))
+    dated = events.withColumn("yil", utc_year("tarih")).withColumn("decade", decade_of("yil"))
+    counts = dated.groupBy(*_PERIOD, F.expr("int(rint(buyukluk * 10)) AS tenths")).count()
+    bins = (
+        counts.groupBy(*_PERIOD)
+        .agg(F.expr("map_from_entries(collect_list((tenths, count))) AS counts"), F.expr("max(tenths) AS top"))
+        .selectExpr("*", f"explode(sequence({_LOWEST_TENTHS}, top)) AS cut")
+        .selectExpr("*", f"explode(sequence(0, {_HIGHEST_TENTHS} - cut)) AS excess")
+        .selectExpr(*_PERIOD, "cut", "excess", "coalesce(counts[cut + excess], 0) AS count")
+    )
+    above = Window.partitionBy(*_PERIOD, "cut")
+    # In steps of a tenth the law is geometric, and this is the likeliest ratio of each step's count to the one before.
+    ratio = F.sum(F.expr("count * excess")).over(above) / F.sum(F.expr("count * (excess + 1)")).over(above)
+    totals = {"events": F.sum("count").over(above), "so_far": F.sum("count").over(above.orderBy("excess"))}
+    return bins.withColumns({**totals, "ratio": ratio}).groupBy(*_PERIOD, "cut", "events").agg(
+        F.expr("-10 * log10(max(ratio)) AS b_value"),
+        F.expr("max(abs(so_far / events - 1 + pow(ratio, excess + 1))) AS misfit"),
+    )
