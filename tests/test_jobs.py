@@ -16,9 +16,14 @@ from tests.support import assert_matches_definition, assert_same_rows, csv_recor
 from tremorgrid.cli import main
 from tremorgrid.plans import refresh
 from tremorgrid.plans.catalog.quality import catalog_validation
+from tremorgrid.plans.exposure.insurance import insurance_gap_score
+from tremorgrid.plans.exposure.names import province_name_crosswalk
+from tremorgrid.plans.exposure.profile import province_risk_profile
 from tremorgrid.plans.hazard.tallies import with_score
 from tremorgrid.plans.ingest.build import catalog_build
-from tremorgrid.sources.tables import load
+from tremorgrid.sources.schemas import QUAKES
+from tremorgrid.sources.sinks import is_stale
+from tremorgrid.sources.tables import load, read_table
 
 
 @pytest.fixture
@@ -59,6 +64,51 @@ def test_no_catalogue_is_written_without_records(spark, tmp_path):
     assert not (tmp_path / "out" / "catalog").exists()
 
 
+def test_tables_left_over_from_an_earlier_build_are_flagged(spark, awkward_dir, empty_dir, tmp_path, report):
+    def stale_after_build(afad_dir: str, usgs_dir: str) -> list[str]:
+        run("build-catalog", f"{afad_dir}/afad_responses.parquet", f"{usgs_dir}/usgs_responses.parquet", tmp_path)
+        return [name for name in ("afad", "usgs", "catalog") if is_stale(spark, f"{tmp_path}/{name}")]
+
+    assert stale_after_build(awkward_dir, empty_dir) == []
+    assert stale_after_build(empty_dir, empty_dir) == ["afad", "catalog"]
+    read_table(spark, f"{tmp_path}/catalog", QUAKES)
+    assert "catalog is stale" in report.text
+    assert stale_after_build(empty_dir, awkward_dir) == ["afad"]
+
+
+def test_no_geojson_province_is_lost_or_repeated(spark, tmp_path, report):
+    def feature(name: str | None, ring: list) -> dict:
+        return {"properties": {"NAME_1": name}, "geometry": {"type": "Polygon", "coordinates": [ring]}}
+
+    features = [feature("A", [*square(30, 37, 1)[:-1], [30]]), *[feature("B", square(32, 37, 1))] * 2]
+    features += [feature("B ", square(40, 37, 1)), feature(None, square(35, 37, 1)), feature("C", [])]
+    (tmp_path / "layer.geojson").write_text(json.dumps({"features": features}))
+    lines = ["buyukluk,derinlik_km,enlem,boylam", "7,5,37.5,30.5", "4,5,37.5,32.1", "5,5,37.5,40.5"]
+    (tmp_path / "quakes.csv").write_text("\n".join(lines))
+    run("score-hazard", tmp_path / "quakes.csv", tmp_path / "layer.geojson", tmp_path / "out")
+
+    scored = written(tmp_path / "out/seismic", "il_adi", "deprem_sayisi", "max_buyukluk")
+    assert sorted(scored) == [("A", "1", "7.0"), ("B", "2", "5.0")]
+    assert len(csv_records(tmp_path / "out/seismic_map")) == 2
+    unusable = spark.read.parquet(f"{tmp_path}/out/unusable_features").select("feature_no", "reason")
+    assert_same_rows(unusable, [(4, "no_name"), (5, "short_ring")])
+    assert "2 boundary features are unusable" in report.text
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "warning"),
+    [
+        (insurance_gap_score, "processed/repeated_areas", "50 areas are listed more than once"),
+        (province_risk_profile, "stray_keys", "50 keys have figures but no boundary"),
+        (province_name_crosswalk, "unmatched_spellings", "50 spellings match no boundary"),
+    ],
+)
+def test_all_findings_are_stored_and_counted(spark, tmp_path, report, job, table, warning):
+    insurance = [(n, f"nowhere {n}", 10, 0.5, 100) for n in range(50)] * 2
+    job(spark, write_tables(tmp_path / "in", insurance=insurance), f"{tmp_path}/out")
+    assert spark.read.parquet(f"{tmp_path}/out/{table}").count() == 50 and warning in report.text
+
+
 def test_hazard_job_falls_back_on_the_second_catalogue(spark, tmp_path, report):
     provinces = [(il, [square(west, 37, 1)]) for il, west in (("A", 30), ("B ", 32), ("C", 40))]
     data_dir = write_tables(tmp_path, provinces=provinces)
@@ -112,6 +162,8 @@ def test_insurance_job_warns_of_repeated_rows(spark, tmp_path, report):
     assert [tuple(map(float, row)) for row in scores] == [(8.5, 117_600_000), *[(4.5, 28_875_000_000)] * 2]
     assert csv_records(tmp_path / "raw/insurance") == csv_records(tmp_path / "processed/insurance")
     assert len(csv_records(tmp_path / "processed/insurance_charts")) == 6
+    lines = dict(written(tmp_path / "processed/insurance_lines", "benchmark", "line_ratio"))
+    assert (float(lines["published"]), float(lines["mean"])) == pytest.approx((0.38, 1.25 / 3))
     assert "listed more than once" in report.text and "lowest_il: Hakkari" in report.text
 
 

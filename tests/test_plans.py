@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from tremorgrid.plans.ingest import build
 from tremorgrid.registry import all_queries
 
 
@@ -25,3 +26,16 @@ def test_filters_and_columns_reach_the_scan(spark, small_dir, capsys, name, colu
     plan = capsys.readouterr().out
     assert set(re.findall(r"(\w+):", ",".join(re.findall(r"ReadSchema: struct<(.*)>", plan)))) == columns
     assert all(pushed in filters for filters in re.findall(r"PushedFilters: (.*)", plan)) and pushed in plan
+
+
+def test_each_table_of_the_catalogue_build_scans_only_its_own_part(spark, awkward_dir, capsys, monkeypatch):
+    frames = {}
+    for sink in ("write_csv", "write_table"):
+        monkeypatch.setattr(build, sink, lambda frame, path: frames.update({path.rpartition("/")[2]: frame}))
+    build.catalog_build(spark, awkward_dir)
+    parts = {"afad": {"kept", "afad"}, "usgs": {"kept", "usgs"}, "catalog": {"kept"}, "dropped": {"dropped"}}
+    for name, folders in (parts | {"unreadable": {"empty"}}).items():
+        frames[name].explain("formatted")
+        plan = capsys.readouterr().out
+        assert set(re.findall(r"= (\w+)", re.search(r"PartitionFilters: (.*)", plan)[1])) == folders
+        assert ("body:" in re.search(r"ReadSchema: (.*)", plan)[1]) == (name == "unreadable")

@@ -114,6 +114,19 @@ def test_a_csv_file_is_read_by_its_header(spark, tmp_path):
     assert rows_of(catalog) == [(utc("2020-01-24 17:55:14"), None, "Körfez")]
 
 
+def test_ordinary_csv_values_survive_and_unreadable_ones_are_counted(spark, tmp_path, caplog):
+    lines = ["2100000.0,2020-01-24T17:55:14.25", " 2.1e3 ,2020-01-24 17:55:14+03:00"]
+    lines += [f"{2**62 + 1},2020-01-24T17:55:14Z", "NaN, ", "2.5,2020-02-30 00:00:00", "many,"]
+    (tmp_path / "table.csv").write_text("\n".join(["n,tarih", *lines]))
+    assert rows_of(read_table(spark, f"{tmp_path}/table.csv", "n bigint, tarih timestamp")) == [
+        (2_100_000, utc("2020-01-24 17:55:14.25")),
+        (2100, utc("2020-01-24 14:55:14")),
+        (2**62 + 1, utc("2020-01-24 17:55:14")),
+        *[(None, None)] * 3,
+    ]
+    assert "2 values of n in" in caplog.text and "1 values of tarih in" in caplog.text
+
+
 def test_provinces_are_read_from_a_feature_collection(spark, tmp_path):
     features = [
         {"properties": {"NAME_1": "Ada", "ID": 1}, "geometry": {"type": "Polygon", "coordinates": [square(0, 0, 1)]}},

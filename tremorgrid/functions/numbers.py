@@ -32,6 +32,13 @@ def parse_number(text: str, pattern: str = DECIMAL_NUMBER) -> Column:
     return F.expr(f"nullif(nullif({number}, double('inf')), double('-inf'))")
 
 
+def parse_whole_number(text: str) -> Column:
+    """The bigint that the whole text spells, else null. Tools that hold counts as floats write '2100.0' or '2.1e3'."""
+    number = parse_number(text)
+    digits = F.expr(rf"try_cast(regexp_extract({text}, r'\A([+-]?\d+)(?:\.0*)?\z') AS bigint)")
+    return F.coalesce(digits, F.when(number == F.rint(number), number.try_cast("bigint")))
+
+
 def round_half_even(value: str, places: int = 2) -> Column:
     """Scale, round halves to even and scale back, as NumPy does.
 

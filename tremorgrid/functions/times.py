@@ -45,6 +45,14 @@ def parse_utc(text: str, allow_fraction: bool = False) -> Column:
     return F.expr(rf"if({text} RLIKE r'\A{pattern}\z', try_cast(concat(left({text}, 19), 'Z') AS timestamp), NULL)")
 
 
+def parse_zoned(text: str) -> Column:
+    """Like :func:`parse_utc`, but a fraction is kept, and 'Z' or an offset such as '+03:00' may follow."""
+    local = rf"\A{_DATE_AND_TIME}(\.\d+)?"
+    zoned = rf"CASE WHEN {text} RLIKE r'{local}\z' THEN concat({text}, 'Z') "
+    zoned += rf"WHEN {text} RLIKE r'{local}(Z|[+-]\d\d:\d\d)\z' THEN {text} END"
+    return F.expr(f"try_cast({zoned} AS timestamp)")
+
+
 def from_epoch_millis(millis: str) -> Column:
     """Epoch milliseconds as a timestamp, taken down to the whole second. Null outside the years 1 to 9999."""
     second = f"floor({millis} / 1000)"

@@ -10,16 +10,13 @@ from tremorgrid.plans.exploration.distributions import depth_bins, magnitude_bin
 from tremorgrid.plans.exploration.major import LISTED, major_quakes, map_points, strongest_first
 from tremorgrid.reporting import log, log_head
 from tremorgrid.sources import schemas
-from tremorgrid.sources.sinks import publish_csv, write_csv, write_table
-from tremorgrid.sources.tables import file_format, read_table, table_path
+from tremorgrid.sources.sinks import publish_csv, write_csv
+from tremorgrid.sources.tables import read_table, table_path
 
 
 def run_exploration(spark: SparkSession, catalog_path: str, output_dir: str) -> Published:
     """Describe a catalogue: log its statistics, publish its major earthquakes and write the four charts' tables."""
     quakes = read_table(spark, catalog_path, schemas.QUAKES)
-    if file_format(spark, catalog_path) != "parquet":
-        # Each part of the report reads a column or two, so text is worth parsing only once.
-        quakes = write_table(quakes, scratch_folder(spark, "columnar"))
 
     def publish_major_quakes() -> DataFrame:
         listed = publish_csv(major_quakes(quakes), strongest_first(quakes), f"{output_dir}/major_quakes")

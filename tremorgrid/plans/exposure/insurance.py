@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-import logging
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tremorgrid.execution import concurrently, scratch_folder
+from tremorgrid.execution import concurrently, materialize, scratch_folder
 from tremorgrid.functions.numbers import is_finite_sql, round_half_even, round_near_half_even, with_finite
 from tremorgrid.operators.ranking import top_rows
 from tremorgrid.plans import Published
-from tremorgrid.plans.exposure.names import sums_by_province
-from tremorgrid.reporting import log_figures, log_head
+from tremorgrid.plans.exposure.names import sums_by_province, with_province_key
+from tremorgrid.reporting import log_figures, set_aside
 from tremorgrid.sources import schemas
 from tremorgrid.sources.sinks import publish_csv, write_csv
 from tremorgrid.sources.tables import load, read_areas, table_path
@@ -23,6 +23,8 @@ EXPECTED_CLAIMS = "polife_sayisi * penetrasyon_oran * ort_tazminat_tl"
 # The risk is high below the first penetration or from the first gap score, and medium up to the second.
 LOW_PENETRATION, MODEST_PENETRATION = 0.25, 0.35
 WIDE_GAP, NOTABLE_GAP = 8.0, 7.0
+# The published share of insured dwellings in the whole country.
+NATIONAL_PENETRATION = 0.38
 
 
 def with_gap_scores(insurance: DataFrame) -> DataFrame:
@@ -70,16 +72,20 @@ def cover_summary(insurance: DataFrame) -> DataFrame:
 
 
 def repeated_areas(insurance: DataFrame) -> DataFrame:
-    """The areas that are listed more than once, the most often listed first."""
-    counts = insurance.groupBy("area_id").agg(F.expr("count(*) AS listed"))
-    return counts.where("listed > 1").orderBy(F.desc("listed"), "area_id")
+    """The areas that are listed more than once, and how often."""
+    return insurance.groupBy("area_id").agg(F.expr("count(*) AS listed")).where("listed > 1")
+
+
+def penetration_lines(insurance: DataFrame) -> DataFrame:
+    """``benchmark`` and ``line_ratio`` of the penetration chart's lines: the 'published' one and the list's 'mean'."""
+    lines = with_finite(insurance).selectExpr(f"{NATIONAL_PENETRATION}D AS published", "avg(penetrasyon_oran) AS mean")
+    return lines.unpivot([], lines.columns, "benchmark", "line_ratio")
 
 
 def province_insurance(insurance: DataFrame, aliases: DataFrame) -> DataFrame:
     """Cover, gap score and expected claims per province. Penetration is all policies over all dwellings."""
-    usable = insurance.where(f"polife_sayisi > 0 AND penetrasyon_oran > 0 AND {is_finite_sql('penetrasyon_oran')}")
     sums = sums_by_province(
-        usable.distinct(),
+        _with_known_dwellings(insurance),
         aliases,
         polife_sayisi="polife_sayisi",
         dwellings="polife_sayisi / penetrasyon_oran",
@@ -97,15 +103,42 @@ def province_insurance(insurance: DataFrame, aliases: DataFrame) -> DataFrame:
     )
 
 
+def policy_shortfall(insurance: DataFrame, aliases: DataFrame, lines: Mapping[str, float | None]) -> DataFrame:
+    """Per benchmark line and province, the areas below the line and the policies that they lack to reach it.
+
+    Areas above the line offset nothing. ``national_share`` is the province's part of all that is missing.
+    """
+    benchmarks = [
+        F.struct(F.lit(name).alias("benchmark"), F.lit(ratio).cast("double").alias("line_ratio"))
+        for name, ratio in lines.items()
+    ]
+    compared = with_province_key(_with_known_dwellings(insurance), aliases).select("*", F.inline(F.array(*benchmarks)))
+    falls_short = "line_ratio - penetrasyon_oran > 1e-9"
+    lacking = f"sum(polife_sayisi * (line_ratio / penetrasyon_oran - 1)) FILTER (WHERE {falls_short})"
+    keys = ["benchmark", "province_key", "line_ratio"]
+    provinces = compared.groupBy(*keys, "area_id").agg(F.expr(f"{lacking} AS lacking")).groupBy(*keys).agg(
+        F.expr("count(*) AS areas"),
+        F.expr("count(lacking) AS areas_below"),
+        F.expr("coalesce(sum(lacking), 0) AS missing_policies"),
+    )
+    national = F.sum("missing_policies").over(Window.partitionBy("benchmark"))
+    return provinces.withColumn("national_share", F.try_divide("missing_policies", national))
+
+
 def run_insurance_gap(spark: SparkSession, insurance_path: str, raw_dir: str, processed_dir: str) -> Published:
-    """Score the insurance list. Writes the CSV table ``insurance`` to both folders, and ``insurance_charts``."""
+    """Score the insurance list. Writes the CSV table ``insurance`` to both folders.
+
+    Beside the processed one go ``insurance_charts``, ``insurance_lines`` and the Parquet table ``repeated_areas``.
+    """
     insurance = read_areas(spark, insurance_path, schemas.INSURANCE)
     order = [F.desc("sigorta_acigi_skoru"), *insurance.columns]
+    repeated = repeated_areas(insurance), f"{processed_dir}/repeated_areas", F.desc("listed"), "area_id"
     scores, *_ = concurrently(
         spark,
         lambda: publish_csv(with_gap_scores(insurance), order, f"{raw_dir}/insurance", f"{processed_dir}/insurance"),
         lambda: write_csv(gap_charts(insurance), f"{processed_dir}/insurance_charts"),
-        lambda: log_head("Areas listed more than once (worst ten)", repeated_areas(insurance), 10, logging.WARNING),
+        lambda: write_csv(penetration_lines(insurance), f"{processed_dir}/insurance_lines"),
+        lambda: set_aside("areas are listed more than once", *repeated),
         lambda: log_figures("Insurance cover", cover_summary(insurance)),
     )
     return Published(scores, ("insurance",))
@@ -133,3 +166,18 @@ def province_insurance_score(spark: SparkSession, data_dir: str, output_dir: str
     scores = province_insurance(load(spark, data_dir, "insurance"), load(spark, data_dir, "province_aliases"))
     path = f"{output_dir or scratch_folder(spark, 'insurance')}/province_insurance"
     return publish_csv(scores, [F.desc("sigorta_acigi_skoru"), "province_key"], path)
+
+
+def penetration_shortfall(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Count the policies that each province lacks to reach the national and the mean penetration, and chart both."""
+    output_dir, insurance = output_dir or scratch_folder(spark, "insurance"), load(spark, data_dir, "insurance")
+    lines = materialize(penetration_lines(insurance))
+    write_csv(gap_charts(insurance), f"{output_dir}/insurance_charts")
+    write_csv(lines, f"{output_dir}/insurance_lines")
+    return policy_shortfall(insurance, load(spark, data_dir, "province_aliases"), dict(lines.collect()))
+
+
+def _with_known_dwellings(insurance: DataFrame) -> DataFrame:
+    """The distinct rows whose policies and penetration tell how many dwellings there are."""
+    usable = f"polife_sayisi > 0 AND penetrasyon_oran > 0 AND {is_finite_sql('penetrasyon_oran')}"
+    return insurance.where(usable).distinct()

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from tremorgrid.execution import scratch_folder
 from tremorgrid.functions.text import folded, trimmed
 from tremorgrid.operators.joins import Lookup, union_all
-from tremorgrid.reporting import log_head
+from tremorgrid.reporting import set_aside
 from tremorgrid.sources.sinks import write_table
 from tremorgrid.sources.tables import load
 
@@ -46,7 +45,8 @@ def province_name_crosswalk(spark: SparkSession, data_dir: str, output_dir: str
     """Store a lookup from every spelling of a province to its key, and warn of spellings without a boundary."""
     tables = {name: load(spark, data_dir, name) for name in TABLES_WITH_NAMES}
     crosswalk = name_crosswalk(tables, tables["provinces"], load(spark, data_dir, "province_aliases"))
-    stored = write_table(crosswalk, f"{output_dir or scratch_folder(spark, 'names')}/crosswalk")
-    unmatched = stored.where("il_adi IS NULL").orderBy(F.desc("row_count"))
-    log_head("Commonest spellings that match no boundary", unmatched, level=logging.WARNING)
+    output_dir = output_dir or scratch_folder(spark, "names")
+    stored = write_table(crosswalk, f"{output_dir}/crosswalk")
+    unmatched = stored.where("il_adi IS NULL").drop("il_adi")
+    set_aside("spellings match no boundary", unmatched, f"{output_dir}/unmatched_spellings", F.desc("row_count"))
     return stored

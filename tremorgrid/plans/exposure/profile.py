@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +15,7 @@ from tremorgrid.plans.exposure.names import with_province_key
 from tremorgrid.plans.exposure.scores import area_exposure, most_exposed_first, province_exposure
 from tremorgrid.plans.hazard.scores import province_scores
 from tremorgrid.plans.hazard.tallies import highest_score_first
-from tremorgrid.reporting import log_head
+from tremorgrid.reporting import set_aside
 from tremorgrid.sources.sinks import write_table
 from tremorgrid.sources.tables import load
 
@@ -82,9 +81,10 @@ def campaign_targets(inputs: RiskInputs, provinces: int = 10, min_gap: float = N
 def province_risk_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store one row per province with hazard, exposure and insurance gap, and warn of figures that fit no province."""
     figures = materialize(figures_by_key(RiskInputs.load(spark, data_dir)))
-    strays = figures.where("NOT has_boundary").orderBy(F.desc("nufus_2023"))
-    log_head("Largest keys with figures but no boundary", strays, level=logging.WARNING)
-    return write_table(risk_profile(figures), f"{output_dir or scratch_folder(spark, 'profile')}/risk_profile")
+    output_dir = output_dir or scratch_folder(spark, "profile")
+    strays = figures.where("NOT has_boundary").drop("has_boundary")
+    set_aside("keys have figures but no boundary", strays, f"{output_dir}/stray_keys", F.desc("nufus_2023"))
+    return write_table(risk_profile(figures), f"{output_dir}/risk_profile")
 
 
 def underinsured_hazard_areas(spark: SparkSession, data_dir: str) -> DataFrame:

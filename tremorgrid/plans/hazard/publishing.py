@@ -21,9 +21,10 @@ def run_seismic_score(
     """Score the provinces by the earthquakes in a catalogue, which is read from ``fallback_path`` if it is missing.
 
     Writes the CSV tables ``seismic``, highest score first, and ``seismic_map``, and logs how the reports were matched.
+    GeoJSON features that give no province go to ``unusable_features``.
     """
     quakes = read_table(spark, files.first_existing(spark, catalog_path, fallback_path), schemas.QUAKES)
-    provinces = read_provinces(spark, provinces_path)
+    provinces = read_provinces(spark, provinces_path, unusable_path=f"{output_dir}/unusable_features")
 
     def score() -> DataFrame:
         tallies = tally(assign_provinces(quakes, provinces), "il_adi")

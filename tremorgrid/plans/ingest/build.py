@@ -5,23 +5,25 @@ from __future__ import annotations
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tremorgrid import study
-from tremorgrid.execution import concurrently, materialize, scratch_folder
+from tremorgrid.execution import concurrently, scratch_folder, stored
 from tremorgrid.operators.joins import union_all
 from tremorgrid.plans import Published
 from tremorgrid.plans.catalog.quality import report_quality
 from tremorgrid.reporting import log
 from tremorgrid.sources import feeds, files
 from tremorgrid.sources.schemas import REPORT_COLUMNS
-from tremorgrid.sources.sinks import write_csv, write_table
+from tremorgrid.sources.sinks import mark_stale, write_csv, write_table
 from tremorgrid.sources.tables import read_responses, table_path
 
 # Requests to the national service name an upper magnitude; those to the worldwide service do not.
 AFAD_MAX_MAGNITUDE = 10.0
 
+_FEEDS = ("afad", "usgs")
+
 
 def drop_reason(
     start: date = study.FIRST_DAY, end: date = study.LAST_DAY, min_magnitude: float = study.COMPLETE_MAGNITUDE
@@ -51,25 +53,32 @@ def run_catalog_build(
 
     Writes the CSV tables ``afad``, ``usgs`` and, in time order, ``catalog``, each only if it has rows. What was left
     out goes with its reason to ``unreadable`` and ``dropped``. One service is enough if the other delivered nothing.
+    A table that is left over from an earlier run is marked as stale, and the jobs that read it warn of that.
     """
-    entries = materialize(_landed_entries(spark, afad_path, usgs_path))
-    judged = feeds.records(entries).withColumn("reason", drop_reason(start, end, min_magnitude))
-    kept = judged.where("reason IS NULL")
+    entries = _landed_entries(spark, afad_path, usgs_path).withColumn("reason", drop_reason(start, end, min_magnitude))
+    outcome = "CASE WHEN record_no IS NULL THEN 'empty' WHEN reason IS NULL THEN 'kept' ELSE 'dropped' END"
+    tally, kept_by_feed = Observation(), [F.expr(f"count_if(reason IS NULL AND feed = '{f}') AS {f}") for f in _FEEDS]
+    # The answers are parsed once. Each table below then reads only its own folders and columns.
+    entries = stored(entries.withColumn("outcome", F.expr(outcome)).observe(tally, *kept_by_feed), "outcome", "feed")
+    kept, dropped, empty = (entries.where(f"outcome = '{o}'").drop("outcome") for o in ("kept", "dropped", "empty"))
     catalog = kept.select(*REPORT_COLUMNS)
     actions = [
-        partial(write_table, feeds.unreadable(entries), f"{output_dir}/unreadable"),
-        partial(write_table, judged.where("reason IS NOT NULL"), f"{output_dir}/dropped"),
+        partial(write_table, feeds.unreadable(empty), f"{output_dir}/unreadable"),
+        partial(write_table, feeds.records(dropped), f"{output_dir}/dropped"),
     ]
 
-    counts = kept.selectExpr("count_if(feed = 'afad') AS afad", "count_if(feed = 'usgs') AS usgs").first().asDict()
+    counts = tally.get
     log.info("Records kept: %s", counts)
-    tables = {feed: kept.where(f"feed = '{feed}'").select(*REPORT_COLUMNS) for feed in counts if counts[feed]}
+    tables = {feed: kept.where(f"feed = '{feed}'").select(*REPORT_COLUMNS) for feed in _FEEDS if counts[feed]}
     if tables:
         # Sorting on to the record's place in its answer lets a flood of equal times span several tasks.
         tables["catalog"] = kept.orderBy("tarih", "feed", "response_id", "record_no").select(*REPORT_COLUMNS)
         actions.append(partial(report_quality, catalog))
     else:
         log.error("Neither service gave a usable record, so no catalogue is written.")
+    for name in (*_FEEDS, "catalog"):
+        if name not in tables and mark_stale(spark, f"{output_dir}/{name}"):
+            log.warning("%s/%s is left over from an earlier run and is now marked as stale.", output_dir, name)
     concurrently(spark, *actions, *[partial(write_csv, rows, f"{output_dir}/{name}") for name, rows in tables.items()])
     return Published(catalog, tuple(tables))
 

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremorgrid.execution import scratch_folder, spread
-from tremorgrid.operators.joins import Lookup
+from tremorgrid.execution import scratch_folder, spread, stored
+from tremorgrid.operators.joins import Lookup, union_all
+from tremorgrid.reporting import set_aside
 from tremorgrid.sources import schemas
-from tremorgrid.sources.csv_files import parse_csv_bodies, read_csv
+from tremorgrid.sources.csv_files import is_missing, parse_csv_bodies, read_csv, split_csv_bodies, with_values
 from tremorgrid.sources.sinks import write_csv, write_table
 from tremorgrid.sources.tables import load
 
@@ -21,6 +22,28 @@ def parse_exports(catalog_files: DataFrame) -> DataFrame:
     return parse_csv_bodies(chosen.select("file_id", "body"), schemas.REPORT)
 
 
+def judged_records(catalog_files: DataFrame) -> DataFrame:
+    """All records as the jobs would read them: ``tarih``, ``ragged``, and what is ``missing`` or ``unreadable``."""
+    judged = ("tarih", *schemas.NUMERIC_COLUMNS)
+    text = split_csv_bodies(spread(catalog_files.select("file_id", "body")), judged)
+    counted = text.withColumn("missing", sum(is_missing(name).cast("int") for name in judged))
+    return with_values(counted, schemas.REPORT).drop(*schemas.NUMERIC_COLUMNS)
+
+
+def file_audit(catalog_files: DataFrame, records: DataFrame) -> DataFrame:
+    """Each file with the faults among its :func:`judged_records` and the period that they cover, in whole seconds."""
+    bad_time = "int(array_contains(unreadable.column_name, 'tarih'))"
+    return union_all([catalog_files.select("file_id"), records]).groupBy("file_id").agg(
+        F.expr("count(ragged) AS records"),
+        F.expr("count_if(ragged) AS ragged"),
+        F.expr("coalesce(sum(missing), 0) AS missing_values"),
+        F.expr(f"coalesce(sum({bad_time}), 0) AS bad_times"),
+        F.expr(f"coalesce(sum(size(unreadable) - {bad_time}), 0) AS bad_numbers"),
+        F.expr("date_trunc('second', min(tarih)) AS first_tarih"),
+        F.expr("date_trunc('second', max(tarih)) AS last_tarih"),
+    )
+
+
 def export_catalog(quakes: DataFrame, path: str) -> DataFrame:
     """Write the catalogue as CSV files in time order, undated reports last, and return what they read back as."""
     rows = quakes.select("record_id", *schemas.REPORT_COLUMNS)
@@ -34,6 +57,15 @@ def catalog_csv_load(spark: SparkSession, data_dir: str, output_dir: str | None
     return write_table(records, f"{output_dir or scratch_folder(spark, 'csv-load')}/records")
 
 
+def catalog_file_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Tell each CSV export's period and faults, and store every time and number in it that cannot be read."""
+    catalog_files = load(spark, data_dir, "catalog_files")
+    records = stored(judged_records(catalog_files))
+    path = f"{output_dir or scratch_folder(spark, 'csv-audit')}/unreadable_values"
+    set_aside("values are unreadable", records.select("file_id", F.inline("unreadable")), path, "file_id")
+    return file_audit(catalog_files, records)
+
+
 def catalog_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the whole catalogue as time-ordered CSV and read it back, which shows that nothing is lost."""
     return export_catalog(load(spark, data_dir, "quakes"), f"{output_dir or scratch_folder(spark, 'export')}/catalog")

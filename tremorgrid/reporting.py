@@ -6,7 +6,9 @@ import logging
 from datetime import UTC, datetime
 
 import pandas as pd
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
+
+from tremorgrid.sources.sinks import write_table
 
 log = logging.getLogger("tremorgrid")
 
@@ -25,6 +27,16 @@ def log_head(title: str, frame: DataFrame, rows: int = 20, level: int = logging.
         log.log(level, "%s\n%s", title, pd.DataFrame(head, columns=frame.columns).to_string(index=False))
 
 
+def set_aside(what: str, findings: DataFrame, path: str, *worst_first: Column | str) -> int:
+    """Store all findings as a Parquet table, warn with their number and the worst of them, and return the number."""
+    stored = write_table(findings, path)
+    count = stored.count()
+    if count:
+        title = f"{count} {what}, all stored in {path}. They begin with:"
+        log_head(title, stored.orderBy(*worst_first), level=logging.WARNING)
+    return count
+
+
 def _shown(value: object) -> object:
     # Spark hands times over in the machine's own time zone.
     return f"{value.astimezone(UTC):%Y-%m-%d %H:%M:%S}" if isinstance(value, datetime) else value

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorgrid.functions.numbers import is_finite_sql
-from tremorgrid.functions.text import parse_whole_json
+from tremorgrid.functions.text import parse_whole_json, trimmed
 
 _PROBLEM = f"""CASE
     WHEN nullif(trim(geojson), '') IS NULL THEN 'missing'
@@ -26,6 +26,39 @@ def with_polygons(features: DataFrame) -> DataFrame:
     Adds ``parts``, its polygons as arrays of rings of ``x``, ``y`` vertices, and ``problem``, which says why there are
     none. Exactly one of the two is null.
     """
+    return _parsed(features).withColumn("parts", F.expr("if(problem IS NULL, parts, NULL)"))
+
+
+def province_features(collections: DataFrame, name_property: str) -> DataFrame:
+    """``feature_no``, ``il``, ``geojson``, ``rings`` and ``reason`` for the GeoJSON feature collections in ``value``.
+
+    Open rings and incomplete vertices are no fault, because the spatial joins close the one and skip the other.
+    ``reason`` is null unless a feature has no name or no ring of three vertices. An unreadable file counts as one.
+    """
+    schema = "struct<features: array<struct<properties: map<string, string>, geometry: string>>>"
+    listed = collections.select(F.posexplode_outer(parse_whole_json("value", schema)["features"]))
+    named = listed.withColumn("il", F.try_element_at("col.properties", F.lit(name_property)))
+    features = named.select(F.expr("pos AS feature_no"), trimmed("il").alias("il"), F.expr("col.geometry AS geojson"))
+    encloses = f"ring -> size(filter(ring, v -> {is_finite_sql('v.x')} AND {is_finite_sql('v.y')})) >= 3"
+    return _parsed(features).selectExpr(
+        *features.columns,
+        f"filter(flatten(array_compact(parts)), {encloses}) AS rings",
+        """CASE
+            WHEN feature_no IS NULL THEN 'no_features'
+            WHEN problem = 'not_a_polygon' OR (size(rings) > 0) IS NOT TRUE THEN problem
+            WHEN nullif(il, '') IS NULL THEN 'no_name'
+        END AS reason""",
+    )
+
+
+def provinces_of_features(features: DataFrame) -> DataFrame:
+    """``il`` and ``rings`` of the usable :func:`province_features`. Features of one name are parts of one province."""
+    # A feature that is merely repeated must count once, or its rings would cancel each other out.
+    distinct_parts = F.expr("flatten(sort_array(collect_set(rings))) AS rings")
+    return features.where("reason IS NULL").groupBy("il").agg(distinct_parts)
+
+
+def _parsed(features: DataFrame) -> DataFrame:
     as_multi = "if(geometry.type = 'Polygon', concat('[', geometry.coordinates, ']'), geometry.coordinates)"
     vertex = "position -> struct(get(position, 0) AS x, get(position, 1) AS y)"
     return (
@@ -33,16 +66,5 @@ def with_polygons(features: DataFrame) -> DataFrame:
         .withColumn("parts", parse_whole_json(as_multi, "array<array<array<array<double>>>>"))
         .withColumn("parts", F.expr(f"transform(parts, part -> transform(part, ring -> transform(ring, {vertex})))"))
         .withColumn("problem", F.explode(F.array(F.expr(_PROBLEM))))
-        .withColumn("parts", F.expr("if(problem IS NULL, parts, NULL)"))
         .drop("geometry")
     )
-
-
-def provinces_of_feature_collections(collections: DataFrame, name_property: str) -> DataFrame:
-    """The names and rings of the valid polygon features in the GeoJSON feature collections in ``value``."""
-    schema = "struct<features: array<struct<properties: map<string, string>, geometry: string>>>"
-    features = collections.select(F.inline(parse_whole_json("value", schema)["features"])).select(
-        F.try_element_at("properties", F.lit(name_property)).alias("il"), F.col("geometry").alias("geojson")
-    )
-    usable = with_polygons(features).where("problem IS NULL AND il IS NOT NULL")
-    return usable.selectExpr("il", "flatten(parts) AS rings")

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType, TimestampType
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType, TimestampType
 
-from tremorgrid.functions.numbers import parse_number
-from tremorgrid.functions.times import parse_utc
+from tremorgrid.functions.numbers import parse_number, parse_whole_number
+from tremorgrid.functions.times import parse_utc, parse_zoned
 
 DIALECT = {
     "header": True,
@@ -21,36 +23,68 @@ DIALECT = {
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"\G(?:\A\x{{FEFF}})?+(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
+_PARSERS = {DoubleType(): parse_number, LongType(): parse_whole_number, TimestampType(): parse_zoned}
+_STRICT_PARSERS = {DoubleType(): parse_number, TimestampType(): parse_utc}
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The columns of ``schema`` that the files' header names, in whatever order it names them.
 
-    An unreadable value becomes null and costs nothing else. Files whose headers disagree are refused rather than
-    misread; :func:`parse_csv_bodies` reads those.
+    Values are read by :func:`with_values`. Files whose headers disagree are refused rather than misread;
+    :func:`parse_csv_bodies` reads those.
     """
+    return with_values(read_csv_text(spark, path, schema), schema).drop("unreadable")
+
+
+def read_csv_text(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Like :func:`read_csv`, but every value is still text."""
     text = spark.read.options(**DIALECT, multiLine=True, enforceSchema=False).csv(path)
-    return text.select(*[_typed(field) for field in StructType.fromDDL(schema) if field.name in text.columns])
+    return text.select(*[name for name in StructType.fromDDL(schema).names if name in text.columns])
+
+
+def with_values(text: DataFrame, schema: str) -> DataFrame:
+    """Turn the text columns that ``schema`` gives as numbers or times into values, and add what was ``unreadable``.
+
+    Spaces around a value do not matter, a count may have a zero fraction, and a time a fraction and a zone. Whatever
+    else is neither readable nor :func:`is_missing` becomes null, and is listed with its ``column_name`` and ``value``.
+    """
+    values, findings = {}, [F.lit(None).cast("struct<column_name: string, value: string>")]
+    for field in StructType.fromDDL(schema):
+        if field.name in text.columns and field.dataType in _PARSERS:
+            value = values[field.name] = _PARSERS[field.dataType](f"trim({field.name})")
+            finding = F.struct(F.lit(field.name).alias("column_name"), F.col(field.name).alias("value"))
+            findings.append(F.when(value.isNull() & ~is_missing(field.name), finding))
+    return text.withColumns({**values, "unreadable": F.array_compact(F.array(*findings))})
+
+
+def is_missing(text: str) -> Column:
+    """Whether a field is absent, blank or 'nan' in any case, which all say that there is no value."""
+    return F.expr(f"coalesce(lower(trim({text})), '') IN ('', 'nan')")
 
 
 def parse_csv_bodies(csv_files: DataFrame, schema: str) -> DataFrame:
-    """One typed row per record of each whole CSV file in ``body``, read by that file's own header.
+    """The :func:`split_csv_bodies` with typed values. Only plain numbers and whole UTC seconds are read as such."""
+    fields = StructType.fromDDL(schema)
+    return split_csv_bodies(csv_files, fields.names).drop("ragged").withColumns({f.name: _strict(f) for f in fields})
+
+
+def split_csv_bodies(csv_files: DataFrame, names: Sequence[str]) -> DataFrame:
+    """One row of text per record of each whole CSV file in ``body``, read by that file's own header.
 
     The frame's other columns are repeated on each row. Empty lines are skipped, missing fields are null and surplus
-    fields are ignored.
+    fields are ignored. ``ragged`` marks a record that has either.
     """
     kept = [name for name in csv_files.columns if name != "body"]
-    fields = StructType.fromDDL(schema)
     # Exploding a one-element array keeps the optimizer from repeating the header's work for every record.
     headed = csv_files.withColumn("lines", F.regexp_extract_all("body", F.lit(_RECORD))).select(
         *kept, "lines", F.explode(F.array(_split_record("get(lines, 0)"))).alias("header")
     )
     records = headed.select(*kept, "header", F.posexplode_outer("lines").alias("line_no", "line")).where("line_no > 0")
-    by_name = records.withColumn("fields", _split_record("line")).selectExpr(
+    return records.withColumn("fields", _split_record("line")).selectExpr(
         *kept,
-        *[f"nullif(get(fields, int(array_position(header, '{name}')) - 1), '') AS {name}" for name in fields.names],
+        *[f"nullif(get(fields, int(array_position(header, '{name}')) - 1), '') AS {name}" for name in names],
+        "size(fields) <> size(header) AS ragged",
     )
-    return by_name.select(*kept, *[_typed(field) for field in fields])
 
 
 def _split_record(line: str) -> Column:
@@ -62,9 +96,6 @@ def _split_record(line: str) -> Column:
     )
 
 
-def _typed(field: StructField) -> Column:
-    if isinstance(field.dataType, DoubleType):
-        return parse_number(field.name).alias(field.name)
-    if isinstance(field.dataType, TimestampType):
-        return parse_utc(field.name).alias(field.name)
-    return F.col(field.name).try_cast(field.dataType).alias(field.name)
+def _strict(field: StructField) -> Column:
+    parse = _STRICT_PARSERS.get(field.dataType)
+    return parse(field.name) if parse else F.col(field.name).try_cast(field.dataType)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tremorgrid.execution import concurrently, materialize
@@ -13,6 +13,8 @@ from tremorgrid.functions.numbers import with_finite
 from tremorgrid.sources import files
 from tremorgrid.sources.csv_files import DIALECT
 
+_STALE = "_STALE"
+
 
 def write_table(frame: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table and return it as stored, so that later steps do not compute it again."""
@@ -38,6 +40,19 @@ def publish_csv(frame: DataFrame, order: Sequence[Column | str], *paths: str) ->
     return ordered
 
 
+def mark_stale(spark: SparkSession, path: str) -> bool:
+    """Mark the table at ``path`` as out of date until it is written again, and tell whether there is one."""
+    is_table = bool(files.matching(spark, path, "part-*")) and files.holds_only_a_table(spark, path)
+    if is_table:
+        files.touch(spark, f"{path}/{_STALE}")
+    return is_table
+
+
+def is_stale(spark: SparkSession, path: str) -> bool:
+    """Whether :func:`mark_stale` has marked this table."""
+    return bool(files.matching(spark, path, _STALE))
+
+
 def _replacing(frame: DataFrame, path: str) -> DataFrameWriter:
     if not files.holds_only_a_table(frame.sparkSession, path):
         raise FileExistsError(f"{path} holds something other than an earlier table, so it is left alone.")

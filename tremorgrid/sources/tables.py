@@ -7,9 +7,12 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tremorgrid.execution import materialize, scratch_folder, stored
+from tremorgrid.reporting import log, set_aside
 from tremorgrid.sources import files, schemas
-from tremorgrid.sources.boundaries import provinces_of_feature_collections
-from tremorgrid.sources.csv_files import read_csv
+from tremorgrid.sources.boundaries import province_features, provinces_of_features
+from tremorgrid.sources.csv_files import read_csv_text, with_values
+from tremorgrid.sources.sinks import is_stale
 
 _FORMAT_IN_NAME = re.compile(r"\.(?:geo)?(parquet|csv|json)(?:\.gz|\.bz2)?/?$", re.IGNORECASE)
 
@@ -25,12 +28,21 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A file or folder of Parquet, of CSV with a header, or of JSON arrays of records."""
+    """A file or folder of Parquet, of CSV with a header, or of JSON arrays of records.
+
+    Text is parsed once and kept as Parquet. The log warns of unreadable CSV values, and of a table marked as stale.
+    """
+    if is_stale(spark, path):
+        log.warning("%s is stale: the latest run of its job had no rows for it.", path)
     kind = file_format(spark, path)
     if kind == "csv":
-        return read_csv(spark, path, schema)
+        rows = stored(with_values(read_csv_text(spark, path, schema), schema))
+        columns = rows.select(F.inline("unreadable")).groupBy("column_name").agg(F.count("*"), F.min("value"))
+        for column, count, example in sorted(columns.collect()):
+            log.warning("%d values of %s in %s are unreadable, such as %r.", count, column, path, example)
+        return rows.drop("unreadable")
     if kind == "json":
-        return spark.read.schema(schema).options(multiLine=True, timeZone="UTC").json(path)
+        return stored(spark.read.schema(schema).options(multiLine=True, timeZone="UTC").json(path))
     return spark.read.schema(schema).parquet(path)
 
 
@@ -52,11 +64,20 @@ def read_responses(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_provinces(spark: SparkSession, path: str, name_property: str = "NAME_1") -> DataFrame:
-    """The province layer: a table of names and rings, or GeoJSON feature collections in EPSG:4326."""
+def read_provinces(
+    spark: SparkSession, path: str, name_property: str = "NAME_1", unusable_path: str | None = None
+) -> DataFrame:
+    """The province layer: a table of names and rings, or GeoJSON feature collections in EPSG:4326.
+
+    Features that give no province are stored at ``unusable_path``, or else in the shared folder, with a warning.
+    """
     if file_format(spark, path) != "json":
         return read_table(spark, path, schemas.PROVINCES)
-    return provinces_of_feature_collections(spark.read.text(path, wholetext=True), name_property)
+    features = materialize(province_features(spark.read.text(path, wholetext=True), name_property))
+    unusable = features.where("reason IS NOT NULL").drop("rings")
+    unusable_path = unusable_path or scratch_folder(spark, "features")
+    set_aside("boundary features are unusable", unusable, unusable_path, "feature_no")
+    return materialize(provinces_of_features(features))
 
 
 def file_format(spark: SparkSession, path: str) -> str:
