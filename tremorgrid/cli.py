@@ -10,6 +10,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
+from tremorgrid.plans.catalog.history import run_catalog_as_known
 from tremorgrid.plans.exploration.report import run_exploration
 from tremorgrid.plans.exposure.insurance import run_insurance_gap
 from tremorgrid.plans.exposure.scores import run_exposure_score
@@ -37,6 +38,7 @@ COMMANDS = {
     "explore": run_exploration,
     "score-exposure": run_exposure_score,
     "score-insurance": run_insurance_gap,
+    "catalog-as-known": run_catalog_as_known,
     "query": run_query,
 }
 _VALUE_PARSERS = {date: date.fromisoformat, float: float, int: int}
