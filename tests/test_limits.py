@@ -138,5 +138,5 @@ def test_false_and_late_alerts_follow_the_alert_rule(run):
         for n, (source, value) in enumerate(reports)
     ]
     found = run("magnitude_revisions", quakes).drop("yil", "events", "mean_change")
-    expected = [("up and down", 1, 0.4, 1, 1), ("up", 1, 0.1, 0, 1), ("down", 1, 0.1, 1, 0)]
+    expected = [("up and down", 1, 0.4, 1, 0), ("up", 1, 0.1, 0, 1), ("down", 1, 0.1, 1, 0)]
     assert_same_rows(found, [*expected, ("same", 0, 0.0, 0, 0), ("abroad", 1, 1.5, 0, 0)])

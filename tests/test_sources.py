@@ -16,7 +16,7 @@ from tests.support import assert_same_rows, csv_records, quake, rows_of, square,
 from tremorgrid.plans.ingest.csv_exchange import export_catalog
 from tremorgrid.plans.ingest.districts import district_layer_load
 from tremorgrid.plans.ingest.feeds import store_feed
-from tremorgrid.sources import feeds, schemas
+from tremorgrid.sources import csv_files, feeds, schemas
 from tremorgrid.sources.csv_files import parse_csv_bodies
 from tremorgrid.sources.tables import read_provinces, read_table
 
@@ -127,6 +127,17 @@ def test_ordinary_csv_values_survive_and_unreadable_ones_are_counted(spark, tmp_
     assert "2 values of n in" in caplog.text and "1 values of tarih in" in caplog.text
 
 
+@pytest.mark.parametrize(("place", "is_split"), [('a ""b"", c', True), ("a\n1,b", False)])
+def test_a_large_csv_file_is_split_unless_a_field_holds_a_line_break(spark, tmp_path, monkeypatch, place, is_split):
+    monkeypatch.setattr(csv_files, "MAX_UNSPLIT_BYTES", 1000)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 1000)
+    (tmp_path / "large.csv").write_text("n,yer\n" + "".join(f'{n},"{place}"\n' for n in range(300)))
+    rows = csv_files.read_csv(session, f"{tmp_path}/large.csv", "n bigint, yer string")
+    assert_same_rows(rows, [(n, place.replace('""', '"')) for n in range(300)])
+    assert (rows.selectExpr("spark_partition_id()").distinct().count() > 1) == is_split
+
+
 def test_provinces_are_read_from_a_feature_collection(spark, tmp_path):
     features = [
         {"properties": {"NAME_1": "Ada", "ID": 1}, "geometry": {"type": "Polygon", "coordinates": [square(0, 0, 1)]}},

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 _CONVERGED, _ROUNDING, _NONE = 1e-7, 1e-9, 1e-12
 
 
-class _Survey(NamedTuple):
+class _Evaluation(NamedTuple):
     """The likelihood at some coefficients, and what the step that led there did to the rows' log-odds."""
 
     log_likelihood: float
@@ -32,14 +32,14 @@ def fit_logistic(rows: DataFrame, label: str, terms: Sequence[str]) -> list[floa
     or arbitrary coefficients: the likelihood is flat in some direction, or a step is found that no row loses by.
     """
     coefficients = np.zeros(len(terms))
-    here = _survey(rows, label, terms, coefficients, coefficients)
+    here = _evaluate(rows, label, terms, coefficients, coefficients)
     while True:
         scale = np.sqrt(np.diag(here.information))
         if not scale.all() or np.linalg.eigvalsh(curvature := here.information / np.outer(scale, scale))[0] < _NONE:
             return None
         step = np.linalg.solve(curvature, here.gradient / scale) / scale
         lowest = here.log_likelihood * (1 + _ROUNDING)
-        while (there := _survey(rows, label, terms, coefficients + step, step)).log_likelihood < lowest:
+        while (there := _evaluate(rows, label, terms, coefficients + step, step)).log_likelihood < lowest:
             step /= 2
         coefficients, here = coefficients + step, there
         if here.largest_move <= _CONVERGED:
@@ -48,7 +48,9 @@ def fit_logistic(rows: DataFrame, label: str, terms: Sequence[str]) -> list[floa
             return None
 
 
-def _survey(rows: DataFrame, label: str, terms: Sequence[str], coefficients: np.ndarray, step: np.ndarray) -> _Survey:
+def _evaluate(
+    rows: DataFrame, label: str, terms: Sequence[str], coefficients: np.ndarray, step: np.ndarray
+) -> _Evaluation:
     def towards_label(weights: np.ndarray) -> str:
         return "side * (" + " + ".join(f"{value!r}D * {term}" for value, term in zip(weights.tolist(), terms)) + ")"
 
@@ -73,4 +75,4 @@ def _survey(rows: DataFrame, label: str, terms: Sequence[str], coefficients: np.
     information = np.zeros((len(terms), len(terms)))
     information[upper] = information[upper[::-1]] = sums[len(terms) :]
     worst_margin = worst / (np.linalg.norm(step) or 1)
-    return _Survey(log_likelihood, np.array(sums[: len(terms)]), information, worst_margin, largest)
+    return _Evaluation(log_likelihood, np.array(sums[: len(terms)]), information, worst_margin, largest)

@@ -12,6 +12,6 @@ WITH events AS (
 SELECT kaynak, yil, count(*) AS events, count(*) FILTER (furthest > 0) AS revised,
        avg(at_last - at_first) FILTER (furthest > 0) AS mean_change, max(furthest) AS largest_change,
        count(*) FILTER (alerted AND at_last < 6) AS false_alarms,
-       count(*) FILTER (alerted AND at_first < 6) AS late_alarms
+       count(*) FILTER (alerted AND at_last >= 6 AND at_first < 6) AS late_alarms
 FROM events
 GROUP BY kaynak, yil

@@ -39,7 +39,7 @@ def revisions(quakes: DataFrame) -> DataFrame:
     """Per source and year of first receipt, how the events' believable magnitudes moved away from their first.
 
     An event is revised if any of its magnitudes differ, even if the last is the first again. It raised an alert if any
-    of its reports did. The alert was false if the event ended below magnitude 6, and late if it started below.
+    of its reports did. The alert was false if the event ended below magnitude 6, else late if it started below.
     """
     readings = quakes.where(study.magnitude_between(0, study.MAX_MAGNITUDE))
     events = readings.groupBy(*EVENT_KEY).agg(
@@ -50,13 +50,14 @@ def revisions(quakes: DataFrame) -> DataFrame:
         F.expr("max(buyukluk) AS highest"),
         F.bool_or(study.raises_alert()).alias("alerted"),
     )
+    major = study.MAJOR_MAGNITUDE
     return events.groupBy("kaynak", "yil").agg(
         F.expr("count(*) AS events"),
         F.expr("count_if(lowest < highest) AS revised"),
         F.expr("avg(final - initial) FILTER (WHERE lowest < highest) AS mean_change"),
         F.expr("max(greatest(highest - initial, initial - lowest)) AS largest_change"),
-        F.expr(f"count_if(alerted AND final < {study.MAJOR_MAGNITUDE}) AS false_alarms"),
-        F.expr(f"count_if(alerted AND initial < {study.MAJOR_MAGNITUDE}) AS late_alarms"),
+        F.expr(f"count_if(alerted AND final < {major}) AS false_alarms"),
+        F.expr(f"count_if(alerted AND final >= {major} AND initial < {major}) AS late_alarms"),
     )
 
 

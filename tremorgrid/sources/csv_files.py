@@ -18,6 +18,7 @@ DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+MAX_UNSPLIT_BYTES = 256 << 20
 
 # Possessive quantifiers keep the regular expression engine from recursing, however long a field is.
 _QUOTED = r'"(?:[^"]++|"")*+"'
@@ -38,7 +39,7 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def read_csv_text(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Like :func:`read_csv`, but every value is still text."""
-    text = spark.read.options(**DIALECT, multiLine=True, enforceSchema=False).csv(path)
+    text = spark.read.options(**DIALECT, multiLine=not _should_split(spark, path), enforceSchema=False).csv(path)
     return text.select(*[name for name in StructType.fromDDL(schema).names if name in text.columns])
 
 
@@ -87,6 +88,15 @@ def split_csv_bodies(csv_files: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
+def _should_split(spark: SparkSession, path: str) -> bool:
+    """Whether a file is too large for one task, and no quoted field holds a line break at which a split could fall."""
+    lines = spark.read.text(path)
+    if lines.where(F.col("_metadata.file_size") > MAX_UNSPLIT_BYTES).isEmpty():
+        return False
+    closed = rf'(?:{_QUOTED}|(?!"))[^,]*+'
+    return lines.where(~F.col("value").rlike(rf"\A{closed}(?:,{closed})*+\z")).isEmpty()
+
+
 def _split_record(line: str) -> Column:
     unquoted = f"""if(field RLIKE r'\\A{_QUOTED}\\z', replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
     return F.expr(
