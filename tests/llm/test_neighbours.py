@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from tests.llm.support import with_clashing_columns
 from tests.support import assert_same_rows, rows_of
@@ -45,11 +46,12 @@ def test_recall_on_unclustered_vectors_of_which_a_third_are_one(cluster, tmp_pat
     assert recall(rows_of(nearest_neighbours(cluster, str(tmp_path))), vectors, range(0, 4500, 100)) >= 0.9
 
 
-def test_few_probes_are_enough_for_clustered_vectors(spark):
+@pytest.mark.parametrize(("sample_size", "branches"), [(1500, 0), (500, 8)])
+def test_few_probes_are_enough_for_clustered_vectors(spark, sample_size, branches):
     vectors = clustered(4000)
     given = embeddings(spark, enumerate(vectors))
-    index = build_index(given, sample_size=1500)
-    assert len(index.sizes) == 32 and index.sizes.sum() == 4000
+    index = build_index(given, sample_size)
+    assert len(index.sizes) == 32 and index.sizes.sum() == 4000 and len(index.router.branches) == branches
     assert recall(rows_of(search(index, given.where("vec_id % 20 = 0"), probes=4)), vectors, range(0, 4000, 20)) >= 0.9
 
 

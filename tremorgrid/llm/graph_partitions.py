@@ -6,6 +6,7 @@ extends the parts to every other vector.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -29,17 +30,44 @@ class Router(NamedTuple):
     weights: np.ndarray
     bias: np.ndarray
 
-    def logits(self, vectors: np.ndarray) -> np.ndarray:
-        """A row for each vector, in which a likelier partition has a larger number."""
-        return _standardized(vectors, self.centre, self.scale) @ self.weights + self.bias
+    def log_chances(self, vectors: np.ndarray) -> np.ndarray:
+        """A row for each vector with the log of each partition's probability."""
+        logits = _standardized(vectors, self.centre, self.scale) @ self.weights + self.bias
+        logits -= logits.max(axis=1, keepdims=True)
+        return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+
+
+class RouterTree(NamedTuple):
+    """A router and, if one sample cannot teach enough partitions, a second router within each of its partitions."""
+
+    root: Router
+    branches: Sequence[Router] = ()
+
+    @property
+    def partitions(self) -> int:
+        """The number of partitions at the bottom of the tree."""
+        return sum(len(branch.bias) for branch in self.branches or [self.root])
+
+    def likeliest(self, vectors: np.ndarray) -> np.ndarray:
+        """The partition that each vector reaches by always taking the likeliest turn."""
+        turns = self.root.log_chances(vectors).argmax(axis=1)
+        partitions = turns.astype(np.int32)
+        for turn, branch in enumerate(self.branches):
+            taken = turns == turn
+            partitions[taken] = turn * len(branch.bias) + branch.log_chances(vectors[taken]).argmax(axis=1)
+        return partitions
 
     def ranking(self, vectors: np.ndarray) -> np.ndarray:
         """A row for each vector with all partitions, the likeliest first."""
-        return np.argsort(-self.logits(vectors), axis=1, kind="stable")
+        chances = self.root.log_chances(vectors)
+        if self.branches:
+            below = [branch.log_chances(vectors) for branch in self.branches]
+            chances = np.hstack([chances[:, [turn]] + within for turn, within in enumerate(below)])
+        return np.argsort(-chances, axis=1, kind="stable").astype(np.int32)
 
 
 def learn_router(sample: np.ndarray, levels: int, seed: int = 0) -> Router:
-    """A router to ``2 ** levels`` partitions. It learns where a vector's neighbours lie, not only where it does itself."""
+    """A router to ``2 ** levels`` partitions. It learns the parts of a vector's neighbours as well as its own."""
     centre = np.median(sample, axis=0)
     deviations = np.abs(sample - centre)
     scale = float(np.median(deviations[deviations > 0])) if deviations.any() else 1.0
@@ -65,7 +93,7 @@ def balanced_parts(neighbours: np.ndarray, levels: int, seed: int = 0) -> np.nda
     """The part of each node, out of ``2 ** levels`` whose sizes differ by at most one.
 
     Every level halves all parts at once. Smoothing random values along a part's edges approaches its Fiedler vector,
-    whose median gives the first cut. Nodes then cross over to where most of their neighbours are, equally many each way.
+    whose median gives the first cut. Nodes then cross over to most of their neighbours, equally many each way.
     """
     count, random = len(neighbours), np.random.default_rng(seed)
     origins = np.repeat(np.arange(count), neighbours.shape[1])

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tremorgrid.execution import stored
 from tremorgrid.llm.blocks import matrix_of
-from tremorgrid.llm.graph_partitions import Router, learn_router
+from tremorgrid.llm.graph_partitions import Router, RouterTree, learn_router
 from tremorgrid.llm.sampling import uniform
 from tremorgrid.reporting import log
 
@@ -36,14 +36,15 @@ class VectorIndex(NamedTuple):
     """Stored rows of ``vec_id``, ``vector`` and ``partition``, the router, and the size of each partition."""
 
     rows: DataFrame
-    router: Router
+    router: RouterTree
     sizes: np.ndarray
 
 
 def build_index(embeddings: DataFrame, sample_size: int = SAMPLE_SIZE, seed: int = 0) -> VectorIndex:
-    """Index all rows of ``vec_id`` and ``embedding``, with a router that learns from at most ``sample_size`` of them.
+    """Index all rows of ``vec_id`` and ``embedding``, with routers that each learn from ``sample_size`` at most.
 
-    There are about half as many partitions as the square root of the rows, but no more than one for 32 sampled rows.
+    There are about half as many partitions as the square root of the rows. A router makes at most one for every 32 rows
+    of its sample, so for a large table each of its partitions is divided again by a router of its own.
 
     A row takes no part if its id is null, or if its vector is null, zero, holds a null or a number that is not finite,
     or differs in length from most others. A repeated id counts once, with the smallest of its vectors.
@@ -53,11 +54,12 @@ def build_index(embeddings: DataFrame, sample_size: int = SAMPLE_SIZE, seed: int
     dimensions, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
     vectors = vectors.where(F.size("vector") == dimensions)
     sample = matrix_of(_sample(vectors, count, sample_size)["vector"]) if count else np.zeros((1, dimensions))
-    levels = min(round(math.log2(count + 1) / 2) - 1, int(math.log2(len(sample) / _MIN_PART_SAMPLES)))
-    router = learn_router(sample, max(levels, 0), seed)
-
-    likeliest = F.arrow_udf(lambda batch: pa.array(router.logits(matrix_of(batch)).argmax(axis=1), pa.int32()), "int")
-    rows = stored(vectors.withColumn("partition", likeliest("vector")))
+    levels, most = int(math.log2(count / 2 + 1) / 2), max(int(math.log2(sample_size / _MIN_PART_SAMPLES)), 0)
+    router = RouterTree(learn_router(sample, min(levels, most), seed))
+    rows = _partitioned(vectors, router)
+    if levels > most:
+        router = router._replace(branches=_learn_branches(rows, router, min(levels - most, most), sample_size, seed))
+        rows = _partitioned(vectors, router)
     return VectorIndex(rows, router, _partition_sizes(rows, router))
 
 
@@ -69,9 +71,9 @@ def search(index: VectorIndex, queries: DataFrame, k: int = 10, probes: int | No
     indexed rows. Each visits at least ``probes`` partitions, by default as many as :func:`probes_for_recall` finds.
     """
     router, sizes = index.router, index.sizes
-    queries = stored(_usable(queries).where(F.size("vector") == len(router.centre)))
+    queries = stored(_usable(queries).where(F.size("vector") == len(router.root.centre)))
     probes = probes or probes_for_recall(index, queries, k)
-    route = F.arrow_udf(lambda batch: _routes(router.ranking(matrix_of(batch)), sizes, probes, k), "array<int>")
+    route = F.arrow_udf(lambda batch: _routes(router, sizes, probes, k, matrix_of(batch)), "array<int>")
     visits = stored(queries.withColumn("route", route("vector")))
     visits = visits.select("vec_id", "vector", F.explode("route").alias("partition"))
 
@@ -150,15 +152,43 @@ def _sample(vectors: DataFrame, count: int, size: int) -> pa.Table:
     return likely.orderBy(uniform("vec_id"), "vec_id").limit(size).toArrow().sort_by("vec_id")
 
 
-def _partition_sizes(rows: DataFrame, router: Router) -> np.ndarray:
+def _partition_sizes(rows: DataFrame, router: RouterTree) -> np.ndarray:
     counts = dict(rows.groupBy("partition").count().collect())
-    return np.array([counts.get(partition, 0) for partition in range(len(router.bias))])
+    return np.array([counts.get(partition, 0) for partition in range(router.partitions)])
+
+
+def _partitioned(vectors: DataFrame, router: RouterTree) -> DataFrame:
+    likeliest = F.arrow_udf(lambda batch: pa.array(router.likeliest(matrix_of(batch))), "int")
+    return stored(vectors.withColumn("partition", likeliest("vector")))
+
+
+def _learn_branches(rows: DataFrame, router: RouterTree, levels: int, sample_size: int, seed: int) -> list[Router]:
+    """A router for each partition, learned in a task from a bounded sample of its rows."""
+
+    def learn(group: pa.Table) -> pa.Table:
+        branch = learn_router(matrix_of(group.sort_by("draw")["vector"][:sample_size]), levels, seed)
+        arrays = {name: [np.ravel(values)] for name, values in branch._asdict().items()}
+        return pa.table({"partition": group["partition"][:1], **arrays})
+
+    drawn = rows.withColumn("draw", uniform("vec_id") * _count_for_partition(_partition_sizes(rows, router)))
+    schema = ", ".join(["partition int", *(f"{name} array<double>" for name in Router._fields)])
+    learned = drawn.where(F.col("draw") < sample_size).groupBy("partition").applyInArrow(learn, schema).toArrow()
+    # A partition without rows keeps a router that has learned nothing.
+    branches = [learn_router(router.root.centre[None], levels)] * router.partitions
+    for partition, *arrays in zip(*learned.columns):
+        centre, (scale,), weights, bias = (array.values.to_numpy() for array in arrays)
+        branches[partition.as_py()] = Router(centre, scale, weights.reshape(len(centre), -1), bias)
+    return branches
 
 
-def _routes(ranking: np.ndarray, sizes: np.ndarray, probes: int, k: int) -> pa.Array:
-    """The first ``probes`` partitions of each ranking, and more until they hold ``k`` rows besides the query's own."""
-    needed = np.maximum((np.cumsum(sizes[ranking], axis=1) <= k).sum(axis=1) + 1, probes)
-    return pa.array([row[:count] for row, count in zip(ranking.astype(np.int32), needed)], pa.list_(pa.int32()))
+def _routes(router: RouterTree, sizes: np.ndarray, probes: int, k: int, vectors: np.ndarray) -> pa.Array:
+    """Each vector's ``probes`` likeliest partitions, and more until they hold ``k`` rows besides its own."""
+    routes, step = [], max(_NUMBERS_AT_ONCE // len(sizes), 1)
+    for start in range(0, len(vectors), step):
+        ranking = router.ranking(vectors[start : start + step])
+        needed = np.maximum((np.cumsum(sizes[ranking], axis=1) <= k).sum(axis=1) + 1, probes)
+        routes += [row[:count].copy() for row, count in zip(ranking, needed)]
+    return pa.array(routes, pa.list_(pa.int32()))
 
 
 def _count_for_partition(counts: np.ndarray) -> Column:
