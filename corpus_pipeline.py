@@ -51,7 +51,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat rows until the domains learned from ``labels`` have their target weights. A repeat keeps its id."""
+    """Drop and repeat rows until the domains learned from ``labels`` have their weights. A repeat keeps its id."""
     docs = spread(docs.select(*COLUMNS))
     return resample(docs, quality_language_mixture(docs, read(spark, sf_dir, "labels")))
 

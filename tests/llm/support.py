@@ -22,7 +22,7 @@ SYLLABLES = {
 # Names that the operators use for their own columns.
 CLASHING = """doc row score start length offset rate copies fingerprint recipe chunks lines dropped kept keep_id found
     label turn base leader partition vector spans scan posteriors _salt _origin""".split()
-_COLUMNS = {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
+_COLUMNS = {"doc_id": pa.int64(), **dict.fromkeys(["text", "lang", "source"], pa.string()), "n_chars": pa.int64()}
 
 
 def prose(seed: int, words: int, lang: str = "en") -> str:

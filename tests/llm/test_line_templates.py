@@ -49,8 +49,9 @@ def test_variable_fields_are_generalised_and_prose_is_left_alone(spark, tmp_path
         f"Posted by {name} on the {topic} forum\n{body}\n10.0.0.{n}  sent {name}@example.org to http://{topic}.test\r"
         for n, (name, topic, body) in enumerate(zip(names, topics, bodies))
     ]
-    found = line_dedup(spark, data_folder(tmp_path, [*texts, "Posted by hand, a letter takes weeks"]))
-    expected = [(number, body, 2) for number, body in enumerate(bodies)] + [(5, "Posted by hand, a letter takes weeks", 0)]
+    same_leaf = "Posted by hand, a letter takes weeks"
+    found = line_dedup(spark, data_folder(tmp_path, [*texts, same_leaf]))
+    expected = [(number, body, 2) for number, body in enumerate(bodies)] + [(5, same_leaf, 0)]
     assert_same_rows(found.select("doc_id", "text", "n_dropped"), expected)
 
 
@@ -59,7 +60,8 @@ def test_a_crowded_leaf_equals_brute_force(cluster, keep_first):
     chance = random.Random(3)
 
     def line() -> str:
-        tokens = chance.choices(["a", "b", "c", "d", "e7", "f:g"], [9, 4, 2, 1, 1, 1], k=chance.choice([0, 1, 3, 6, 6, 11]))
+        length = chance.choice([0, 1, 3, 6, 6, 11])
+        tokens = chance.choices(["a", "b", "c", "d", "e7", "f:g"], [9, 4, 2, 1, 1, 1], k=length)
         return " ".join(["same", "leaf"] * chance.randint(0, 1) + tokens)
 
     texts = ["\n".join(line() for _ in range(5)) for _ in range(80)]

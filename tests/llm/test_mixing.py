@@ -30,7 +30,7 @@ def model(corpus):
 def test_rates_meet_the_targets_and_sampling_follows_them(corpus, model):
     mixture = fit_mixture(corpus, model, {"en": 1, "de": 6, "fr": 3, "absent": 5}, max_rate=3)
     rows = mixture.rates.collect()
-    posteriors, tokens, rates, copies = (np.array([r[c] for r in rows]) for c in ("posteriors", "n_tokens", "rate", "copies"))
+    tokens, posteriors, rates, copies = map(np.array, zip(*(row[1:] for row in rows)))
     assert tokens.sum() == sum(len((row[1] or "").split()) for row in PURE + MIXED + ODD)
     assert rates.min() >= 0 and rates.max() <= 3 and (np.abs(copies - rates) < 1).all()
     assert rates * tokens @ posteriors / tokens.sum() == pytest.approx([0.6, 0.1, 0.3], rel=2e-3)

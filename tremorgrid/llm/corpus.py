@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tremorgrid.operators.joins import salted
 
 FOLDS = 5
+DOCUMENT_KEY = "doc struct<doc_id: bigint, text_hash: bigint>"
 
 
 def doc_id() -> Column:

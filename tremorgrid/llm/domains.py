@@ -17,7 +17,7 @@ from tremorgrid.llm.learning import fit_softmax, softmax
 from tremorgrid.llm.ngrams import byte_ngrams
 from tremorgrid.llm.sampling import labelled_sample
 
-# Each takes 4 kB on the driver, however long its text is.
+# Each is collected as 4 kB of features, however long its text is.
 MAX_EXAMPLES = 4000
 UNLABELLED = "unlabelled"
 _BITS = 10
@@ -55,7 +55,7 @@ def learn_domains(documents: DataFrame, labels: DataFrame, max_examples: int = M
 
 
 def domain_posteriors(model: DomainModel) -> Column:
-    """An array with the probability of each of the model's domains, from the whole of ``text``. Null counts as empty."""
+    """An array with the probability of each domain, from the whole of ``text``. Null counts as empty."""
     return text_function(lambda texts: list(softmax(_profiles(texts) @ model.weights + model.bias)), "array<double>")
 
 

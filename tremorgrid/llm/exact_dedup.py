@@ -86,7 +86,7 @@ def _verified_recipes(chunked: DataFrame, digest: Callable[[Column], Column]) ->
     chunks = chunks.withColumn("digest", digest(F.col("chunk")))
     ambiguous = chunks.groupBy("digest").agg(F.collect_set("chunk").alias("contents")).where("size(contents) > 1")
     variants = ambiguous.select("digest", F.posexplode(F.array_sort("contents")).alias("variant", "chunk"))
-    variants = Lookup.of(variants.where("variant > 0"), entries_per_row="1 + octet_length(chunk) div 64")
+    variants = Lookup.of(variants.where("variant > 0"))
 
     recipes = chunked.select("doc", F.transform("chunks", lambda chunk: digest(chunk)).alias("recipe"))
     if not variants.entries:

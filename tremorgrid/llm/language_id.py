@@ -28,7 +28,7 @@ from tremorgrid.llm.ngrams import MAX_ORDER, byte_ngrams
 UNDETERMINED = "und"
 # Bounds the model, which takes half a megabyte for each language.
 MAX_LANGUAGES = 256
-MIN_SCORE = 0.65
+MIN_SCORE = 0.6
 PENALTY = 1.0
 _ORDERS = (2, 3, 4)
 _BITS = 17

@@ -343,8 +343,8 @@ _CC_VARIANTS = ["by", "by sa", "by nd", "by nc", "by nc sa", "by nc nd"]
 _CC_VERSIONS = ["1.0", "2.0", "2.5", "3.0", "4.0"]
 _TAGGED = """
 MIT MIT-0 ISC 0BSD BSD-2-Clause BSD-3-Clause BSD-4-Clause Apache-1.1 Apache-2.0 MPL-1.1 MPL-2.0 EPL-1.0 EPL-2.0 CDDL-1.0
-EUPL-1.2 GPL-2.0 GPL-2.0-or-later GPL-3.0 GPL-3.0-or-later LGPL-2.1 LGPL-2.1-or-later LGPL-3.0 LGPL-3.0-or-later AGPL-3.0
-AGPL-3.0-or-later Artistic-2.0 BSL-1.0 Zlib Unlicense CC0-1.0 MS-PL NCSA PostgreSQL X11
+EUPL-1.2 GPL-2.0 GPL-2.0-or-later GPL-3.0 GPL-3.0-or-later LGPL-2.1 LGPL-2.1-or-later LGPL-3.0 LGPL-3.0-or-later
+AGPL-3.0 AGPL-3.0-or-later Artistic-2.0 BSL-1.0 Zlib Unlicense CC0-1.0 MS-PL NCSA PostgreSQL X11
 """
 
 

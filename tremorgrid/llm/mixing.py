@@ -1,9 +1,9 @@
 """Mixing a corpus to target domain weights when documents belong to domains only with some probability.
 
-A document with ``n`` tokens, posteriors ``p`` and rate ``r`` is expected to add ``r * n * p`` tokens to the domains. One
+A document with ``n`` tokens, posteriors ``p`` and rate ``r`` adds ``r * n * p`` expected tokens to the domains. One
 rate for each domain cannot steer such totals, so every document has its own. They are fitted by projected-gradient
 least squares: a step sums the expected totals over the cluster, moves each rate against its own gradient of the squared
-distance to the targets, and clips it to the allowed range. Only one number for each domain ever reaches the driver.
+distance to the targets, and clips it to the allowed range. Nothing but those totals is ever collected.
 """
 
 from __future__ import annotations

@@ -39,7 +39,7 @@ def tokenizer_path(tokenizer_dir: str | None = None) -> str:
 
 
 def quality_language_mixture(documents: DataFrame, labels: DataFrame) -> Mixture:
-    """Mix to ``DOMAIN_WEIGHTS``. A labelled document's domain is its ``lang`` if its ``quality`` is 1, else low quality."""
+    """Mix to ``DOMAIN_WEIGHTS``. A labelled document's domain is its ``lang``, unless its ``quality`` is 0."""
     languages = documents.select("doc_id", "lang").distinct()
     labelled = labels.select("doc_id", "quality").join(languages.hint("merge"), "doc_id")
     domain = F.when(F.col("quality") == 1, F.col("lang")).when(F.col("quality") == 0, LOW_QUALITY)
@@ -129,4 +129,4 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's main language and selected set of languages, learned from the documents not held out."""
     documents = spread(read(spark, data_dir, "documents"))
     found = identify_languages(documents, learn_languages(documents.where(~held_out())))
-    return found.select("doc_id", held_out(), "lang_pred", "score", F.array_join("languages.lang", ",").alias("languages"))
+    return found.select("doc_id", held_out(), "lang_pred", "score", "languages")

@@ -15,7 +15,7 @@ MAX_LABELS = 256
 
 
 class LabelledSample(NamedTuple):
-    """Rows of ``doc_id``, ``label``, ``text`` and ``turn``, the order of drawing, and how common each label really is."""
+    """Rows of ``doc_id``, ``label``, ``text`` and ``turn``, the order of drawing, and how common each label is."""
 
     rows: DataFrame
     label_counts: dict
@@ -43,4 +43,5 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, column: str, max_ro
     queued = labels.withColumn("turn", uniform("doc_id") * count).where(F.col("turn") < 2 * max_rows + 100)
     chosen = F.broadcast(queued.orderBy("turn", "doc_id").limit(max_rows))
     texts = documents.select(doc_id(), whole_text()).join(chosen, "doc_id")
-    return LabelledSample(materialize(texts.groupBy("doc_id", "label", "turn").agg(F.max("text").alias("text"))), counts)
+    drawn = texts.groupBy("doc_id", "label", "turn").agg(F.max("text").alias("text"))
+    return LabelledSample(materialize(drawn), counts)

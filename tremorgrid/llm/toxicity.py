@@ -65,7 +65,7 @@ def learn_toxicity(
     """Train on the whole texts of a sample of the documents that ``labels`` marks as ``toxic`` or not, by ``doc_id``.
 
     The sample has at most ``max_examples`` rows and ``max_bytes`` of text, and draws evenly from both labels. Null
-    labels are ignored. Without examples of both kinds, every text gets the same score: the smoothed share of toxic ones.
+    labels are ignored. Without examples of both kinds, every text is scored with the smoothed share of toxic ones.
     """
     labels = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("toxic"))
     sample = labelled_sample(documents, labels, "toxic", max_examples)
@@ -90,7 +90,7 @@ def toxicity_of(model: SubwordModel) -> Column:
 
 
 def score_toxicity(documents: DataFrame, model: SubwordModel, threshold: float = THRESHOLD) -> DataFrame:
-    """For every input row: ``doc_id``, its :func:`toxicity_of` as ``score``, and ``predicted``, 1 from ``threshold`` up.
+    """For every input row: ``doc_id``, :func:`toxicity_of` as ``score``, and ``predicted``, 1 from ``threshold`` up.
 
     Rows are scored one by one, so null and repeated ids pass through.
     """
@@ -166,7 +166,8 @@ def _bags(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarr
         owners = np.repeat(np.arange(len(parts), dtype=np.uint32) << np.uint32(_BITS), lengths)
         entries = np.sort((owners | buckets)[buckets > 0])
         firsts = run_starts(entries)
-        yield numbers[entries[firsts] >> _BITS], entries[firsts] & (1 << _BITS) - 1, np.diff(firsts, append=len(entries))
+        holders, distinct = np.divmod(entries[firsts], 1 << _BITS)
+        yield numbers[holders], distinct, np.diff(firsts, append=len(entries))
 
 
 def _telling_subwords(texts: list[bytes], toxic: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
