@@ -17,11 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorgrid.execution import stored
-from tremorgrid.llm.corpus import document_key, keyed_rows, skew_join, whole_text
+from tremorgrid.llm.corpus import keyed_rows, skew_join
+from tremorgrid.llm.line_parsing import parsed_lines
 
-# A token with a digit, an e-mail address or a URL. The mask is a character that no token can hold.
-_VARIABLE_TOKEN = r"(?<!\S)[^\s\d@:]*+(?:[\d@]|:(?://|\S*?[\d@]))\S*+"
-_MASK = "\n"
+MIN_DOCUMENTS = 5
 _WILDCARD = 0
 
 
@@ -39,9 +38,6 @@ class TemplateTree(NamedTuple):
     min_constant_fields: int = 4
 
 
-MIN_DOCUMENTS = 5
-
-
 def template_line_report(
     documents: DataFrame,
     min_documents: int = MIN_DOCUMENTS,
@@ -75,7 +71,7 @@ def drop_template_lines(
 
 def recurring_lines(documents: DataFrame, min_documents: int, keep_first: bool, tree: TemplateTree) -> DataFrame:
     """``doc`` and ``line_no`` of every line that is to go."""
-    lines = stored(_parsed_lines(documents, tree))
+    lines = stored(parsed_lines(documents, tree.leading_tokens, tree.max_fields))
     # A template cannot have more documents than its leaf has lines, which settles nearly all prose.
     busy_leaves = lines.groupBy("leaf").count().where(F.col("count") >= min_documents).select("leaf")
     lines = stored(skew_join(lines, stored(busy_leaves), ["leaf"]).withColumn("shape", F.xxhash64("leaf", "fields")))
@@ -88,29 +84,6 @@ def recurring_lines(documents: DataFrame, min_documents: int, keep_first: bool,
     return (dropped.where("doc <> first_doc") if keep_first else dropped).select("doc", "line_no")
 
 
-def _parsed_lines(documents: DataFrame, tree: TemplateTree) -> DataFrame:
-    """``doc``, ``line_no``, the hash of the ``leaf`` and the hashes of the later ``fields`` of each line with tokens."""
-    lines = documents.select(document_key(), whole_text())
-    lines = lines.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = lines.withColumn("line", F.trim(F.regexp_replace("line", r"\s{2,}|[\t\x0B\f\r]", " ")))
-    lines = lines.withColumn("masked", F.regexp_replace("line", _VARIABLE_TOKEN, _MASK))
-    literal = F.when(F.col("masked").rlike(r"\S"), F.col("masked")).otherwise(F.col("line"))
-    # As a generator's output the tokens are computed once, wherever Spark moves the filter on them.
-    lines = lines.select("doc", "line_no", F.explode(F.array(F.split(literal, " "))).alias("tokens"))
-
-    depth = tree.leading_tokens
-    sized = lines.where("tokens[0] <> ''").withColumn("rest", F.expr(f"bigint(greatest(size(tokens) - {depth}, 0))"))
-    sized = sized.withColumn("parts", F.expr(f"greatest(least(rest, {tree.max_fields}), 1)"))
-    bounds = [f"int(rest * {number} div parts)" for number in range(tree.max_fields + 1)]
-    runs = ", ".join(f"xxhash64(slice(tokens, {depth + 1} + {a}, {b} - {a}))" for a, b in zip(bounds, bounds[1:]))
-    return sized.selectExpr(
-        "doc",
-        "line_no",
-        f"xxhash64(size(tokens), slice(tokens, 1, {depth})) AS leaf",
-        f"slice(array({runs}), 1, int(parts)) AS fields",
-    )
-
-
 def _templates(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
     """``shape`` and ``template`` for the distinct masked lines.
 
@@ -136,9 +109,9 @@ def _cleaned(documents: DataFrame, min_documents: int, keep_first: bool, tree: T
     """``doc``, the input ``row``, the cleaned ``text``, ``n_lines`` and the numbers of the ``dropped`` lines."""
     doomed = recurring_lines(documents, min_documents, keep_first, tree)
     doomed = stored(doomed.groupBy("doc").agg(F.sort_array(F.collect_set("line_no")).alias("dropped")))
-    rows = keyed_rows(documents).join(doomed.hint("merge"), "doc", "left").withColumn("lines", F.split("row.text", "\n"))
+    rows = keyed_rows(documents).join(doomed.hint("merge"), "doc", "left")
     kept = "transform(array_except(sequence(0, size(lines) - 1), dropped), number -> lines[number])"
-    return rows.selectExpr(
+    return rows.withColumn("lines", F.split("row.text", "\n")).selectExpr(
         "doc",
         "row",
         f"if(dropped IS NULL, row.text, concat_ws('\\n', {kept})) AS text",
