@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tremorgrid.execution import stored
 from tremorgrid.llm.blocks import text_blocks
 from tremorgrid.llm.corpus import doc_id, text_bytes
-from tremorgrid.llm.tokenizing import TOKEN_ID, Encoder
+from tremorgrid.llm.tokenizing import ID_BYTES, Encoder
 from tremorgrid.operators.ranking import number_rows
 
 MAX_LENGTH = 4096
@@ -52,7 +52,7 @@ def decompose(documents: DataFrame, tokenizer_path: str, end_id: int, max_length
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError("The longest sequence must be a power of two.")
     tokenizer = documents.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text("utf-8")})
-    cut = partial(_cut_documents, tokenizer, end_id.to_bytes(TOKEN_ID.itemsize, "little"), max_length)
+    cut = partial(_cut_documents, tokenizer, end_id.to_bytes(ID_BYTES, "little"), max_length)
     return documents.select(doc_id(), text_bytes()).mapInArrow(cut, from_arrow_schema(_PIECE))
 
 
@@ -92,15 +92,16 @@ def _cut_documents(
     # A worker keeps a broadcast value from task to task, and with it the words that the encoder remembers.
     if "encoder" not in tokenizer.value:
         tokenizer.value["encoder"] = Encoder(tokenizer.value["definition"])
-    encoder, width = tokenizer.value["encoder"], TOKEN_ID.itemsize
+    encoder = tokenizer.value["encoder"]
     for batch in batches:
         doc_ids = iter(batch["doc_id"].to_pylist())
         for texts in text_blocks(batch["text"]):
             pieces = []
             for encoded, document in zip(encoder.encode(texts), doc_ids):
                 ids, start = encoded + end, 0
-                tokens = len(ids) // width
+                tokens = len(ids) // ID_BYTES
                 for length in piece_lengths(tokens, max_length):
-                    pieces.append((document, start, length, tokens, ids[start * width : (start + length) * width]))
+                    token_ids = ids[start * ID_BYTES : (start + length) * ID_BYTES]
+                    pieces.append((document, start, length, tokens, token_ids))
                     start += length
             yield pa.record_batch(list(map(list, zip(*pieces))), schema=_PIECE)

@@ -3,25 +3,31 @@
 from __future__ import annotations
 
 import os
+import re
 from itertools import chain
 
-import numpy as np
 from tokenizers import Tokenizer
 
 from tremorgrid.llm.blocks import part_blocks
 
-TOKEN_ID = np.dtype("<u4")
-# About 90 MB in each Python worker.
+ID_BYTES = 4
+# About 130 MB in each Python worker.
 REMEMBERED_WORDS = 650_000
 _PROBE = " It's  a Tést,\tof\r\nspacing: 12.5 ́x\x0b(ok)!\x0c\n\nend "
 _DIVIDER = "~"
+_LETTERS = "".join(chr(code) for code in (*range(0x41, 0x7B), *range(0xC0, 0x100)) if chr(code).isalpha())
+_STOPS = ".,;:!?"
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{_STOPS}]*)")
 
 
 class Encoder:
     """Encodes texts exactly as the tokenizer does without adding special tokens, as little-endian 32-bit ids.
 
-    If the tokenizer drops white space, a text's ids are those of its words in turn. Each distinct word is then encoded
-    once and remembered, which is several times faster. Any other tokenizer is given whole texts.
+    Two shortcuts are taken if a probe shows that they give the same ids. Where the tokenizer drops white space, a
+    text's ids are those of its words in turn, so each distinct word is encoded once and remembered. And a new word of
+    Latin letters and closing punctuation goes straight to the tokenizer's model, past the slower steps before it.
+
+    Inside, a row of ids is a string with one code point for each, which is the quickest thing for Python to join.
     """
 
     def __init__(self, definition: str, remembered_words: int = REMEMBERED_WORDS) -> None:
@@ -30,40 +36,66 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._capacity = remembered_words
-        self._known: dict[bytes, bytes] = {}
+        self._model, self._capacity = self._tokenizer.model, remembered_words
+        self._known: dict[bytes, str] = {}
         probe = _PROBE.encode()
         whole, self._divider, *words = self._each([probe, _DIVIDER.encode(), *probe.split()])
-        self.by_words = whole == b"".join(words) and len(self._divider) == TOKEN_ID.itemsize
+        self.by_words = whole == "".join(words) and len(self._divider) == 1
+        self._spellings = self._character_spellings()
+        probes = [f"{letters}{stops}".encode() for letters in (_LETTERS, "Word") for stops in ("", _STOPS, *_STOPS)]
+        if list(map(self._plain, probes)) != self._each(probes):
+            self._spellings = {}
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each UTF-8 text."""
-        if not self.by_words:
-            return self._each(texts)
+        rows = self._word_by_word(texts) if self.by_words else self._each(texts)
+        return [ids.encode("utf-32-le", "surrogatepass") for ids in rows]
+
+    def _word_by_word(self, texts: list[bytes]) -> list[str]:
         encoded = [[] for _ in texts]
         for numbers, parts in part_blocks(texts):
             words = [part.split() for part in parts]
-            new = list(set(chain.from_iterable(words)).difference(self._known))
-            self._known.update(zip(new, self._each_word(new)))
+            new = {word: self._plain(word) for word in set(chain.from_iterable(words)).difference(self._known)}
+            others = [word for word, ids in new.items() if ids is None]
+            self._known |= new | dict(zip(others, self._each_word(others)))
             for number, part in zip(numbers.tolist(), words):
-                encoded[number].append(b"".join(map(self._known.__getitem__, part)))
+                encoded[number].append("".join(map(self._known.__getitem__, part)))
             # Common words come early, so it is the latest that make room.
             for _ in range(len(self._known) - self._capacity):
                 self._known.popitem()
-        return [b"".join(parts) for parts in encoded]
+        return ["".join(parts) for parts in encoded]
 
-    def _each(self, texts: list[bytes]) -> list[bytes]:
+    def _each(self, texts: list[bytes]) -> list[str]:
         strings = [text.decode(errors="replace") for text in texts]
         encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        return [np.array(encoding.ids, TOKEN_ID).tobytes() for encoding in encodings]
-
-    def _each_word(self, words: list[bytes]) -> list[bytes]:
-        """Encode the words in one call, with a divider after each. If a word mimics it, the list is halved."""
-        if len(words) < 2:
-            return self._each(words)
-        (ids,) = self._each([f" {_DIVIDER} ".encode().join([*words, b""])])
-        ends = np.flatnonzero(np.frombuffer(ids, TOKEN_ID) == np.frombuffer(self._divider, TOKEN_ID))
-        if len(ends) != len(words):
-            return self._each_word(words[: len(words) // 2]) + self._each_word(words[len(words) // 2 :])
-        bounds = np.stack([np.append(0, ends[:-1] + 1), ends]) * TOKEN_ID.itemsize
-        return [ids[start:end] for start, end in zip(*bounds.tolist())]
+        return ["".join(map(chr, encoding.ids)) for encoding in encodings]
+
+    def _each_word(self, words: list[bytes]) -> list[str]:
+        """Encode the words in one call, with dividers between them, unless one of them gives the divider's id too."""
+        divided = self._each([f" {_DIVIDER} ".encode().join(words)])[0].split(self._divider)
+        return divided if len(divided) == len(words) else self._each(words)
+
+    def _character_spellings(self) -> dict[int, str]:
+        """What the model is given for each character of a plain word. Nothing, if such a word may be an added token."""
+        normalizer, splitter, signs = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer, _LETTERS + _STOPS
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        if normalizer is None or splitter is None or any(set(token.content) <= set(signs) for token in added):
+            return {}
+        pieces = {ord(sign): splitter.pre_tokenize_str(normalizer.normalize_str(sign)) for sign in signs}
+        return {code: "".join(piece for piece, _ in found) for code, found in pieces.items()}
+
+    def _plain(self, word: bytes) -> str | None:
+        """The ids of a plain word, or nothing for any other."""
+        match = _PLAIN_WORD.fullmatch(word.decode(errors="replace")) if self._spellings else None
+        if match is None:
+            return None
+        letters, stops = match.groups()
+        return self._remembered(letters) + self._remembered(stops) if stops else self._modelled(letters)
+
+    def _remembered(self, piece: str) -> str:
+        if (ids := self._known.get(key := piece.encode())) is None:
+            ids = self._known[key] = self._modelled(piece)
+        return ids
+
+    def _modelled(self, piece: str) -> str:
+        return "".join([chr(token.id) for token in self._model.tokenize(piece.translate(self._spellings))])
