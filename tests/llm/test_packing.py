@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -45,6 +46,15 @@ def test_encoding_by_words_equals_the_tokenizer(tokenizer, forgetful_encoder, te
     assert forgetful_encoder.encode([text.encode() for text in texts]) == [ids_of(tokenizer, text) for text in texts]
 
 
+def test_texts_without_spaces_are_not_remembered(tokenizer):
+    encoder, texts = Encoder(tokenizer.to_str()), [prose(n, 300).replace(" ", "").encode() for n in range(300)]
+    tracemalloc.start()
+    encoder.encode(texts)
+    kept = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert kept < sum(map(len, texts)) / 10
+
+
 def test_a_tokenizer_that_keeps_spaces_is_given_whole_texts(tokenizer_dir):
     keeping = Tokenizer.from_file(f"{tokenizer_dir}/byte_bpe_50k.json")
     assert Encoder(keeping.to_str()).encode([b"two  words"]) == [ids_of(keeping, "two  words")]

@@ -59,7 +59,10 @@ def near_duplicate_classes(documents: DataFrame, shingle_words: int = SHINGLE_WO
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """Exactly one row, with all its columns, of each of the :func:`near_duplicate_classes`: that of the smallest id."""
+    """Exactly one row, with all its columns, of each of the :func:`near_duplicate_classes`: that of the smallest id.
+
+    A null id ranks last. Of rows with the same id and text, any one stays.
+    """
     leaders = _classes(documents, shingle_words, radius).where("doc = leader").select("doc")
     rows = keyed_rows(documents).dropDuplicates(["doc"])
     return rows.join(leaders.hint("merge"), "doc", "semi").select("row.*")

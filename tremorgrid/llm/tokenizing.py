@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterable
 from itertools import chain
 
 from tokenizers import Tokenizer
@@ -11,13 +12,13 @@ from tokenizers import Tokenizer
 from tremorgrid.llm.blocks import part_blocks
 
 ID_BYTES = 4
-# About 130 MB in each Python worker.
-REMEMBERED_WORDS = 650_000
+# About 130 MB in each Python worker, as long as only short words are remembered.
+REMEMBERED_WORDS, _SHORT_WORD = 650_000, 32
 _PROBE = " It's  a Tést,\tof\r\nspacing: 12.5 ́x\x0b(ok)!\x0c\n\nend "
 _DIVIDER = "~"
 _LETTERS = "".join(chr(code) for code in (*range(0x41, 0x7B), *range(0xC0, 0x100)) if chr(code).isalpha())
 _STOPS = ".,;:!?"
-_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{_STOPS}]*)")
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]{{1,{_SHORT_WORD}}})([{_STOPS}]{{0,{_SHORT_WORD}}})")
 
 
 class Encoder:
@@ -42,7 +43,7 @@ class Encoder:
         whole, self._divider, *words = self._each([probe, _DIVIDER.encode(), *probe.split()])
         self.by_words = whole == "".join(words) and len(self._divider) == 1
         self._spellings = self._character_spellings()
-        probes = [f"{letters}{stops}".encode() for letters in (_LETTERS, "Word") for stops in ("", _STOPS, *_STOPS)]
+        probes = [f"W{letter}rd{stops}".encode() for letter in _LETTERS for stops in ("", _STOPS, *_STOPS)]
         if list(map(self._plain, probes)) != self._each(probes):
             self._spellings = {}
 
@@ -60,11 +61,17 @@ class Encoder:
             self._known |= new | dict(zip(others, self._each_word(others)))
             for number, part in zip(numbers.tolist(), words):
                 encoded[number].append("".join(map(self._known.__getitem__, part)))
-            # Common words come early, so it is the latest that make room.
-            for _ in range(len(self._known) - self._capacity):
-                self._known.popitem()
+            self._make_room(new)
         return ["".join(parts) for parts in encoded]
 
+    def _make_room(self, new_words: Iterable[bytes]) -> None:
+        """Forget the long words, and then the latest, since common words come early."""
+        for word in new_words:
+            if len(word) > _SHORT_WORD:
+                del self._known[word]
+        for _ in range(len(self._known) - self._capacity):
+            self._known.popitem()
+
     def _each(self, texts: list[bytes]) -> list[str]:
         strings = [text.decode(errors="replace") for text in texts]
         encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
