@@ -52,7 +52,8 @@ class PartnerSearch:
         return self._search(seekers, candidates, any_will_do=True).select(*self.seeker)
 
     def _search(self, seekers: DataFrame, candidates: DataFrame, any_will_do: bool) -> DataFrame:
-        fits = F.expr(f"abs(other_time - own_time) <= {self.micros}") & within_km("own_at", "other_at", self.km)
+        soon, near = F.expr(f"abs(other_time - own_time) <= {self.micros}"), within_km("own_at", "other_at", self.km)
+        fits = soon & near
         cell, items = [*self.bucket, "_path"], candidates.selectExpr("*", "0L AS _parent", "0L AS _path")
         cells = Lookup.of(self._cells(items).where(f"_size > {FEW_CANDIDATES}"))
         sparse = cells.join(candidates, self.bucket, "left_anti") if cells.entries else candidates
@@ -69,7 +70,7 @@ class PartnerSearch:
             tried = materialize(_with_front_runner(visits, items, cell))
             best = materialize(self._best(tried.where(fits), best))
             hopeful = "_best IS NULL" + ("" if any_will_do else f" OR {_CHOICE} < _best")
-            visits = salted_join(tried.where(~fits), best, self.seeker, "left").where(hopeful)
+            visits = salted_join(tried.where(soon & ~near), best, self.seeker, "left").where(hopeful)
             visits = materialize(visits.selectExpr(*seekers.columns, "_path AS _parent"))
             opened = Lookup.of(visits.selectExpr(*self.bucket, "_parent AS _path").distinct())
             if not opened.entries:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tremorgrid import study
-from tremorgrid.execution import materialize, scratch_folder
+from tremorgrid.execution import materialize, scratch_folder, stored
 from tremorgrid.functions.numbers import with_finite
 from tremorgrid.functions.sphere import distance_km, unit_vector
 from tremorgrid.functions.times import SECOND_MICROS, utc_day
@@ -20,7 +20,7 @@ MIN_SILENT_DAYS = 3
 
 def matched_pairs(quakes: DataFrame) -> DataFrame:
     """The structs ``afad`` and ``usgs`` of every two current reports that are each other's closest counterpart."""
-    reports = materialize(_comparable(quakes).drop("event_code"))
+    reports = stored(_comparable(quakes).drop("event_code"))
     report = F.struct("record_id", "tarih", "buyukluk", unit_vector().alias("at"))
     wishes = reports.join(closest_counterparts(reports, among=reports), "record_id")
     # Two reports that name each other are the only way for a pair of ids to come up twice.
@@ -32,7 +32,7 @@ def matched_pairs(quakes: DataFrame) -> DataFrame:
 
 def prefer_national(quakes: DataFrame) -> DataFrame:
     """All current national reports, and the worldwide ones that no national report accounts for."""
-    reports = materialize(_comparable(quakes).where("buyukluk IS NOT NULL"))
+    reports = stored(_comparable(quakes).where("buyukluk IS NOT NULL"))
     confirmed = with_counterpart(reports, among=reports).withColumn("confirmed", F.lit(True))
     compared = reports.join(confirmed, "record_id", "left").fillna({"confirmed": False})
     return compared.where("kaynak = 'AFAD' OR NOT confirmed").select(
@@ -42,7 +42,7 @@ def prefer_national(quakes: DataFrame) -> DataFrame:
 
 def counted_once(quakes: DataFrame, min_magnitude: float, *columns: str) -> DataFrame:
     """The studied reports of :func:`prefer_national`, with further ``columns``. National ones need no confirming."""
-    reports = materialize(_comparable(quakes, *columns).where("buyukluk IS NOT NULL").drop("event_code"))
+    reports = stored(_comparable(quakes, *columns).where("buyukluk IS NOT NULL").drop("event_code"))
     wanted = study.studied(reports, min_magnitude)
     displaced = with_counterpart(wanted.where("kaynak = 'USGS'"), among=reports.where("kaynak = 'AFAD'"))
     return wanted.join(displaced, "record_id", "left_anti")

@@ -23,6 +23,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location) or bool(file_system.globStatus(location))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a folder is there."""
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).isDirectory()
+
+
 def first_existing(spark: SparkSession, *paths: str | None) -> str:
     """The first of the paths that is there; ``None`` stands for a fallback that was not given."""
     given = [path for path in paths if path]

@@ -42,7 +42,7 @@ def publish_csv(frame: DataFrame, order: Sequence[Column | str], *paths: str) ->
 
 def mark_stale(spark: SparkSession, path: str) -> bool:
     """Mark the table at ``path`` as out of date until it is written again, and tell whether there is one."""
-    is_table = bool(files.matching(spark, path, "part-*")) and files.holds_only_a_table(spark, path)
+    is_table = files.is_folder(spark, path) and files.holds_only_a_table(spark, path)
     if is_table:
         files.touch(spark, f"{path}/{_STALE}")
     return is_table
@@ -50,7 +50,7 @@ def mark_stale(spark: SparkSession, path: str) -> bool:
 
 def is_stale(spark: SparkSession, path: str) -> bool:
     """Whether :func:`mark_stale` has marked this table."""
-    return bool(files.matching(spark, path, _STALE))
+    return files.is_folder(spark, path) and files.exists(spark, f"{path}/{_STALE}")
 
 
 def _replacing(frame: DataFrame, path: str) -> DataFrameWriter:
