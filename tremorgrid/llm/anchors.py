@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tremorgrid.llm.blocks import bundles, lengths_of, run_starts, starts_of
+from tremorgrid.llm.corpus import DOCUMENT_KEY
 
 # No run of windows crosses a multiple of this, which bounds the length of everything that is cut from a text.
 PAGE_WINDOWS = 8192
@@ -26,8 +27,7 @@ def anchored_windows(texts: DataFrame, width: int, anchor_bytes: int) -> DataFra
     A run has its text's ``doc`` and ``base``, the offsets of its ``first`` and ``last`` window, the hash of its
     ``anchor``, and at how many ``places`` the anchor stands there, counting the text's copies.
     """
-    key = f"doc {texts.schema['doc'].dataType.simpleString()}, base bigint"
-    schema = f"{key}, first bigint, last bigint, anchor bigint, places bigint"
+    schema = f"{DOCUMENT_KEY}, base bigint, first bigint, last bigint, anchor bigint, places bigint"
     return texts.mapInArrow(partial(_anchor_texts, width, anchor_bytes), schema)
 
 

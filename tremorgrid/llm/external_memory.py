@@ -20,7 +20,7 @@ class Workspace(NamedTuple):
     """
 
     memory_bytes: int = 32 << 20
-    block: int = 1 << 16
+    block: int = 1 << 15
 
     def array(self, shape: int | tuple[int, ...], dtype: type, on_disk: bool = False) -> np.ndarray:
         """An array of zeros."""

@@ -28,7 +28,9 @@ from tremorgrid.llm.external_memory import SpillingQueue, Workspace
 _TIME_BITS = 31
 _LCP_BITS = 16
 MAX_SYMBOLS = (1 << _TIME_BITS) - 1
-MAX_LCP = (1 << _LCP_BITS) - 2
+MAX_LCP = (1 << _LCP_BITS - 1) - 1
+# Once no more than one in so many lcps of a block is in doubt, comparing the suffixes is quicker than another pass.
+_FEW_UNSURE = 128
 
 Suffixes = tuple[np.ndarray, np.ndarray]
 
@@ -229,45 +231,39 @@ class _Scan:
         """Complete the block's lcps in place, and return those of the suffixes that it induces.
 
         Two suffixes induced in a row with one key share that symbol, and then whatever their parents share: the
-        smallest lcp that the scan met between them. The first ``inside`` of them are in the block too, so their lcps
-        start at the limit and are lowered until none changes.
+        smallest lcp that the scan met between them. The first ``inside`` of them are in the block too.
         """
-        firsts = run_starts(induced_keys)
+        # Where the L and the S suffixes of a symbol meet, they share only a run of it, which is measured directly.
+        previous = _shifted(positions, positions[0] if self._last_position is None else self._last_position)
+        seams = keys != _shifted(keys, self._keys(previous[:1])[0])
+        lcps[seams] = self._level.common_prefixes(positions[seams], previous[seams], self._limit)
+
+        firsts, ceilings = run_starts(induced_keys), np.full(len(parents), self._limit)
         last_times = self._induced_at[induced_keys[firsts]]
-        met_since = np.where(last_times > 0, self._met_at.searchsorted(last_times, "right"), -1)
+        met_since = self._met_at.searchsorted(last_times, "right")
+        ceilings[firsts] = np.where(last_times > 0, np.minimum(met_since + 1, self._limit), 0)
         since = _shifted(parents + 1, 0)
         since[firsts] = 0
 
-        # Those induced inside the block are the last with their keys.
+        # Those induced inside the block are the last with their keys, and their lcps may depend on each other. Doubled,
+        # an lcp has a bit to spare that marks it as a mere lower bound, which each pass raises or confirms.
         own_keys = induced_keys[:inside]
         places = np.arange(inside) + keys.searchsorted(own_keys, "right") - own_keys.searchsorted(own_keys, "right")
-        lcps[places] = self._limit
-        # Where the L and the S suffixes of a symbol meet, they share only a run of it, which is measured directly.
-        previous = _shifted(positions, positions[0] if self._last_position is None else self._last_position)
-        seams = np.flatnonzero(keys != _shifted(keys, self._keys(previous[:1])[0]))
-        seam_lcps = self._level.common_prefixes(positions[seams], previous[seams], self._limit)
-        lcps[seams] = seam_lcps
-
-        def induced_lcps(count: int) -> np.ndarray:
-            shared = _range_minima(lcps, since[:count], parents[:count])
-            heads = firsts[: firsts.searchsorted(count)]
-            shared[heads] = np.minimum(shared[heads], met_since[: len(heads)])
-            return np.minimum(shared + 1, self._limit)
-
-        while inside:
-            before = lcps[places]
-            lcps[places] = induced_lcps(inside)
-            lcps[seams] = seam_lcps
-            if np.array_equal(before, lcps[places]):
-                break
-        result = induced_lcps(len(parents))
+        unsure, doubled = np.flatnonzero(~seams[places]), (2 * lcps).astype(np.uint16)
+        doubled[places[unsure]] = 3
+        while len(unsure) > len(keys) // _FEW_UNSURE:
+            bounds = np.minimum(_range_minima(doubled, since[unsure], parents[unsure]) + 2, 2 * ceilings[unsure])
+            doubled[places[unsure]] = bounds
+            unsure = unsure[bounds & 1 == 1]
+        lcps[places], rest = doubled[places] >> 1, places[unsure]
+        lcps[rest] = self._level.common_prefixes(positions[rest], previous[rest], self._limit)
 
         lasts = np.append(firsts[1:], len(parents))[: len(firsts)] - 1
         self._induced_at[induced_keys[lasts]] = self._time + parents[lasts]
         met = np.minimum.accumulate(lcps[::-1])[::-1].searchsorted(np.arange(self._limit + 1), "right")
         self._met_at[met > 0] = self._time + met[met > 0] - 1
         self._last_position = positions[-1]
-        return result
+        return np.minimum(_range_minima(lcps, since, parents) + 1, ceilings)
 
 
 def _descending_distinct(symbols: np.ndarray, alphabet: int, limit: int, workspace: Workspace) -> Iterator[Suffixes]:
@@ -282,15 +278,18 @@ def _descending_distinct(symbols: np.ndarray, alphabet: int, limit: int, workspa
 def _chain_order(keys: np.ndarray, parents: np.ndarray, popped: int) -> np.ndarray:
     """The order of a block's suffixes: by key, the first ``popped`` as they came, then the others as their parents.
 
-    Each round doubles how far up the chain of parents the ranks look.
+    Each pass sorts only those that are still tied, and doubles how far up the chain of parents their ranks look.
     """
-    sort_keys = keys << _TIME_BITS | np.minimum(np.arange(len(keys)), popped)
-    ranks = np.empty(len(keys), np.int64)
-    order = sort_keys.argsort(kind="stable")
-    while not (distinct := np.diff(sort_keys[order], prepend=-1) > 0).all():
-        ranks[order] = np.cumsum(distinct)
-        sort_keys, parents = ranks << _TIME_BITS | ranks[parents], parents[parents]
-        order = order[sort_keys[order].argsort(kind="stable")]
+    order, slots, ranks = np.arange(len(keys)), np.arange(len(keys)), np.empty(len(keys), np.int64)
+    sort_keys = keys << _TIME_BITS | np.minimum(order, popped)
+    while len(slots):
+        by_key = sort_keys.argsort(kind="stable")
+        order[slots] = items = order[slots[by_key]]
+        differs = np.diff(sort_keys[by_key], prepend=-1, append=-1) != 0
+        ranks[items] = np.maximum.accumulate(slots * differs[:-1])
+        tied = np.flatnonzero(~(differs[:-1] & differs[1:]))
+        slots, items = slots[tied], items[tied]
+        sort_keys, parents[items] = ranks[items] << _TIME_BITS | ranks[parents[items]], parents[parents[items]]
     return order
 
 

@@ -20,12 +20,12 @@ from typing import IO, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremorgrid.execution import stored, task_count
 from tremorgrid.llm.anchors import PAGE_WINDOWS, anchored_windows
-from tremorgrid.llm.corpus import document_key, skew_join, text_bytes, with_value
+from tremorgrid.llm.corpus import DOCUMENT_KEY, document_key, skew_join, text_bytes, with_value
 from tremorgrid.llm.external_memory import Workspace
 from tremorgrid.llm.induced_sorting import MAX_LCP, descending_suffixes
 
@@ -33,6 +33,7 @@ WIDTH = 400
 # In a shard's string 0 ends the shard, 1 ends a stretch, and the bytes follow from 2.
 _SEPARATOR, _FIRST_BYTE = 1, 2
 _TEXT = ["doc", "base"]
+_VERDICT = f"{DOCUMENT_KEY}, start bigint, found array<struct<start: bigint, end: bigint>>"
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
 
@@ -91,9 +92,10 @@ def _with_repeats(texts: DataFrame, width: int, anchor_lengths: list[int], shard
     if homeless:
         stretches = stored(stretches)
     shards = min(max(math.ceil(size / sharding.shard_bytes), task_count(texts.sparkSession)), sharding.max_shards)
-    schema = f"doc {texts.schema['doc'].dataType.simpleString()}, start long, found array<struct<start long, end long>>"
     housed = stretches.where("home IS NOT NULL").repartition(shards, "home")
-    verdicts = housed.mapInArrow(partial(_judge_shard, width, sharding.workspace), schema)
+    # A home in which every stretch has copies leaves nothing to find out.
+    undecided = housed.withColumn("fewest", F.min("copies").over(Window.partitionBy("home"))).where("fewest = 1")
+    verdicts = undecided.mapInArrow(partial(_judge_shard, width, sharding.workspace), _VERDICT)
     if homeless:
         refined = _with_repeats(stretches.where("home IS NULL").drop("home"), width, longer, sharding)
         verdicts = verdicts.union(refined.where("copies = 1").select(*_TEXT, "spans"))
