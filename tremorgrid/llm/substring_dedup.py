@@ -120,8 +120,9 @@ def _stretch_plans(texts: DataFrame, width: int, anchor_bytes: int, family: int,
     homes = stored(anchors.where("places > 1").select("anchor", home.alias("home")))
 
     def continues(run: Column, following: Column) -> Column:
-        same_page = following["first"] % PAGE_WINDOWS != 0
-        return (following["first"] == run["last"] + 1) & same_page & following.home.eqNullSafe(run.home)
+        # Runs without a home stay apart, so that all copies of the inside of a common passage are equal stretches.
+        same_home = F.coalesce(following.home == run.home, F.lit(False))
+        return same_home & (following["first"] == run["last"] + 1) & (following["first"] % PAGE_WINDOWS != 0)
 
     def stretch(first: Column, last: Column) -> Column:
         return _span(F.col("base") + first["first"], F.col("base") + last["last"] + width).withField("home", first.home)
