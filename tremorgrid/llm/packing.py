@@ -7,13 +7,14 @@ tokens are drawn. No sequence crosses documents, none is padded and no token is
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -21,7 +22,7 @@ from tremorgrid.execution import stored
 from tremorgrid.llm.blocks import text_blocks
 from tremorgrid.llm.corpus import doc_id, text_bytes
 from tremorgrid.llm.tokenizing import ID_BYTES, Encoder
-from tremorgrid.operators.ranking import number_rows
+from tremorgrid.operators.joins import Lookup
 
 MAX_LENGTH = 4096
 BATCH_TOKENS = 1 << 19
@@ -36,10 +37,9 @@ def pack_documents(
     end_id: int,
     max_length: int = MAX_LENGTH,
     batch_tokens: int = BATCH_TOKENS,
-    seed: int = 0,
 ) -> DataFrame:
     """The training sequences of a corpus, with their ids: :func:`bucket_pieces` of :func:`decompose`."""
-    return bucket_pieces(decompose(documents, tokenizer_path, end_id, max_length), batch_tokens, seed)
+    return bucket_pieces(decompose(documents, tokenizer_path, end_id, max_length), batch_tokens)
 
 
 def decompose(documents: DataFrame, tokenizer_path: str, end_id: int, max_length: int = MAX_LENGTH) -> DataFrame:
@@ -56,28 +56,40 @@ def decompose(documents: DataFrame, tokenizer_path: str, end_id: int, max_length
     return documents.select(doc_id(), text_bytes()).mapInArrow(cut, from_arrow_schema(_PIECE))
 
 
-def bucket_pieces(pieces: DataFrame, batch_tokens: int = BATCH_TOKENS, seed: int = 0) -> DataFrame:
+def bucket_pieces(pieces: DataFrame, batch_tokens: int = BATCH_TOKENS) -> DataFrame:
     """Make each piece a sequence: add ``sequence_id``, its ``offset`` there, which is 0, and ``batch``.
 
-    Sequences are numbered from 0 without gaps, bucket by bucket from the longest, and shuffled by ``seed`` within a
-    bucket. ``batch`` counts from 0 in each bucket, and all but a bucket's last batch hold ``batch_tokens`` tokens.
+    Sequences are numbered from 0 without gaps, bucket by bucket from the longest. ``batch`` counts from 0 in each
+    bucket. All but a bucket's last batch hold ``batch_tokens`` tokens, drawn from all over the corpus.
+
+    The pieces are stored once and never shuffled: each task numbers its own, and only its counts are shared. Which
+    piece gets which number therefore depends on how the input is partitioned.
     """
-    # Where a piece came from breaks ties, so that a flood of repeated rows can span several tasks.
-    pieces = stored(pieces.withColumn("_origin", F.spark_partition_id()))
-    order = [F.desc("length"), F.xxhash64(F.lit(seed), *pieces.drop("_origin").columns), "_origin"]
-    first_ids, total = [F.lit(0), F.lit(0)], 0
+    marks = {"_task": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    marked = stored(pieces.sortWithinPartitions("length").withColumns(marks))
+    parts = marked.groupBy("length", "_task").agg(F.count("*").alias("_size"), F.min("_serial").alias("first"))
+    shift = F.sum("_size").over(Window.partitionBy("length").orderBy("_task")) - F.expr("_size + first")
+    parts = Lookup.of(parts.withColumn("_shift", shift).drop("first"))
+
+    place, first_id, total = F.lit(None).cast("bigint"), F.lit(0), 0
     # One row for each power of two.
-    for length, count in sorted(pieces.groupBy("length").count().collect(), reverse=True):
-        first_ids += [F.lit(length), F.lit(total)]
-        total += count
-    sequences = number_rows(pieces, order, "sequence_id").withColumn("_first", F.create_map(first_ids)[F.col("length")])
-    placed = {"offset": F.lit(0).cast("bigint"), "batch": F.expr(f"(sequence_id - _first) * length div {batch_tokens}")}
-    return sequences.withColumns(placed).drop("_origin", "_first")
+    for length, size in sorted(parts.rows.groupBy("length").sum("_size").collect(), reverse=True):
+        place = F.when(F.col("length") == length, _scattered(F.expr("_serial + _shift"), size)).otherwise(place)
+        first_id = F.when(F.col("length") == length, total).otherwise(first_id)
+        total += size
+    placed = parts.join(marked, ["length", "_task"]).withColumns({"_place": place, "_first_id": first_id})
+    return placed.selectExpr(
+        *pieces.columns,
+        "_first_id + _place AS sequence_id",
+        "0L AS offset",
+        f"_place * length div {batch_tokens} AS batch",
+    )
 
 
 def write_buckets(sequences: DataFrame, path: str) -> None:
-    """Write packed sequences as a new Parquet table with one folder for each length."""
-    sequences.sortWithinPartitions("length", "sequence_id").write.partitionBy("length").parquet(path)
+    """Write packed sequences as a new Parquet table, with a folder for each length and every batch in one piece."""
+    batches = sequences.repartition("length", "batch").sortWithinPartitions("length", "sequence_id")
+    batches.write.partitionBy("length").parquet(path)
 
 
 def piece_lengths(tokens: int, max_length: int) -> list[int]:
@@ -86,6 +98,14 @@ def piece_lengths(tokens: int, max_length: int) -> list[int]:
     return [max_length] * whole + [1 << bit for bit in reversed(range(rest.bit_length())) if rest >> bit & 1]
 
 
+def _scattered(number: Column, size: int) -> Column:
+    """A permutation of the numbers below ``size`` that sends neighbours far apart, by strides of the golden ratio."""
+    stride = max(int(size * (math.sqrt(5) - 1) / 2), 1)
+    while math.gcd(stride, size) > 1:
+        stride += 1
+    return (number.cast("decimal(19, 0)") * stride % size).cast("bigint")
+
+
 def _cut_documents(
     tokenizer: Broadcast, end: bytes, max_length: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
