@@ -13,11 +13,11 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorgrid.execution import stored
-from tremorgrid.llm.corpus import keyed_rows, skew_join
+from tremorgrid.llm.corpus import keyed_rows, skew_join, with_value
 from tremorgrid.llm.line_parsing import parsed_lines
 
 MIN_DOCUMENTS = 5
@@ -110,11 +110,16 @@ def _cleaned(documents: DataFrame, min_documents: int, keep_first: bool, tree: T
     doomed = recurring_lines(documents, min_documents, keep_first, tree)
     doomed = stored(doomed.groupBy("doc").agg(F.sort_array(F.collect_set("line_no")).alias("dropped")))
     rows = keyed_rows(documents).join(doomed.hint("merge"), "doc", "left")
-    kept = "transform(array_except(sequence(0, size(lines) - 1), dropped), number -> lines[number])"
-    return rows.withColumn("lines", F.split("row.text", "\n")).selectExpr(
+
+    def without_dropped(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped")
+        return F.concat_ws("\n", F.transform(kept, lambda number: lines[number]))
+
+    text, all_lines = F.col("row.text"), F.split("row.text", "\n")
+    return rows.select(
         "doc",
         "row",
-        f"if(dropped IS NULL, row.text, concat_ws('\\n', {kept})) AS text",
-        "if(row.text <> '', size(lines), 0) AS n_lines",
-        "coalesce(dropped, array()) AS dropped",
+        F.when(F.isnull("dropped"), text).otherwise(with_value(all_lines, without_dropped)).alias("text"),
+        F.when(text != "", F.size(all_lines)).otherwise(0).alias("n_lines"),
+        F.coalesce("dropped", F.array()).alias("dropped"),
     )
