@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterable
 from itertools import chain
 
 from tokenizers import Tokenizer
@@ -12,13 +11,13 @@ from tokenizers import Tokenizer
 from tremorgrid.llm.blocks import part_blocks
 
 ID_BYTES = 4
-# About 130 MB in each Python worker, as long as only short words are remembered.
-REMEMBERED_WORDS, _SHORT_WORD = 650_000, 32
+# About 90 MB in each Python worker, as long as only short words are remembered.
+REMEMBERED_WORDS, _SHORT_WORD = 550_000, 32
 _PROBE = " It's  a Tést,\tof\r\nspacing: 12.5 ́x\x0b(ok)!\x0c\n\nend "
 _DIVIDER = "~"
 _LETTERS = "".join(chr(code) for code in (*range(0x41, 0x7B), *range(0xC0, 0x100)) if chr(code).isalpha())
 _STOPS = ".,;:!?"
-_PLAIN_WORD = re.compile(f"([{_LETTERS}]{{1,{_SHORT_WORD}}})([{_STOPS}]{{0,{_SHORT_WORD}}})")
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{_STOPS}]*)")
 
 
 class Encoder:
@@ -38,12 +37,13 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._model, self._capacity = self._tokenizer.model, remembered_words
-        self._known: dict[bytes, str] = {}
+        stops = [stop.encode() for stop in _STOPS]
+        self._known = dict(zip(stops, self._each(stops)))
         probe = _PROBE.encode()
         whole, self._divider, *words = self._each([probe, _DIVIDER.encode(), *probe.split()])
         self.by_words = whole == "".join(words) and len(self._divider) == 1
         self._spellings = self._character_spellings()
-        probes = [f"W{letter}rd{stops}".encode() for letter in _LETTERS for stops in ("", _STOPS, *_STOPS)]
+        probes = [f"W{letter}rd{end}".encode() for letter in _LETTERS for end in ("", _STOPS, *_STOPS)]
         if list(map(self._plain, probes)) != self._each(probes):
             self._spellings = {}
 
@@ -56,21 +56,20 @@ class Encoder:
         encoded = [[] for _ in texts]
         for numbers, parts in part_blocks(texts):
             words = [part.split() for part in parts]
-            new = {word: self._plain(word) for word in set(chain.from_iterable(words)).difference(self._known)}
-            others = [word for word, ids in new.items() if ids is None]
-            self._known |= new | dict(zip(others, self._each_word(others)))
+            ids_of = self._vocabulary(set(chain.from_iterable(words))).__getitem__
             for number, part in zip(numbers.tolist(), words):
-                encoded[number].append("".join(map(self._known.__getitem__, part)))
-            self._make_room(new)
+                encoded[number].append("".join(map(ids_of, part)))
         return ["".join(parts) for parts in encoded]
 
-    def _make_room(self, new_words: Iterable[bytes]) -> None:
-        """Forget the long words, and then the latest, since common words come early."""
-        for word in new_words:
-            if len(word) > _SHORT_WORD:
-                del self._known[word]
-        for _ in range(len(self._known) - self._capacity):
-            self._known.popitem()
+    def _vocabulary(self, words: set[bytes]) -> dict[bytes, str]:
+        """The ids of each word. Common words come early, so new ones are remembered only while there is room."""
+        known, plain = self._known.get, self._plain
+        vocabulary = {word: known(word) or plain(word) for word in words}
+        others = [word for word, ids in vocabulary.items() if ids is None]
+        vocabulary.update(zip(others, self._each_word(others)))
+        if len(self._known) < self._capacity:
+            self._known.update(entry for entry in vocabulary.items() if len(entry[0]) <= _SHORT_WORD)
+        return vocabulary
 
     def _each(self, texts: list[bytes]) -> list[str]:
         strings = [text.decode(errors="replace") for text in texts]
@@ -97,12 +96,10 @@ class Encoder:
         if match is None:
             return None
         letters, stops = match.groups()
-        return self._remembered(letters) + self._remembered(stops) if stops else self._modelled(letters)
-
-    def _remembered(self, piece: str) -> str:
-        if (ids := self._known.get(key := piece.encode())) is None:
-            ids = self._known[key] = self._modelled(piece)
-        return ids
+        if not stops:
+            return self._modelled(letters)
+        known, cut = self._known.get, -len(stops)
+        return (known(word[:cut]) or self._modelled(letters)) + (known(word[cut:]) or self._modelled(stops))
 
     def _modelled(self, piece: str) -> str:
         return "".join([chr(token.id) for token in self._model.tokenize(piece.translate(self._spellings))])
