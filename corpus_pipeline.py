@@ -13,8 +13,8 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremorgrid.execution import scratch_folder, spread
-from tremorgrid.llm.corpus import held_out
+from tremorgrid.execution import scratch_folder
+from tremorgrid.llm.corpus import dealt_out, held_out
 from tremorgrid.llm.language_id import keep_identified, learn_languages
 from tremorgrid.llm.line_templates import drop_template_lines
 from tremorgrid.llm.mixing import resample
@@ -32,7 +32,7 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     The languages are learned from ``lang`` in the documents that are not held out. Repeated rows share their fate.
     """
-    docs = spread(docs.select(*COLUMNS))
+    docs = dealt_out(docs.select(*COLUMNS))
     return keep_identified(docs, learn_languages(docs.where(~held_out())))
 
 
@@ -41,24 +41,24 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     The smallest id keeps its lines of each template, for otherwise a much copied text would be lost altogether.
     """
-    cleaned = drop_template_lines(spread(docs.select(*COLUMNS)), keep_first=True)
+    cleaned = drop_template_lines(dealt_out(docs.select(*COLUMNS)), keep_first=True)
     return cleaned.where(F.col("text").rlike(r"\S")).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that of the smallest id, of each group linked by SimHash. Texts without words are one group."""
-    return drop_near_duplicates(spread(docs.select(*COLUMNS)), shingle_words=3, radius=3)
+    return drop_near_duplicates(dealt_out(docs.select(*COLUMNS)), shingle_words=3, radius=3)
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop and repeat rows until the domains learned from ``labels`` have their weights. A repeat keeps its id."""
-    docs = spread(docs.select(*COLUMNS))
+    docs = dealt_out(docs.select(*COLUMNS))
     return resample(docs, quality_language_mixture(docs, read(spark, sf_dir, "labels")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every row, repeats included, into sequences of power-of-two length. A null text is just the end token."""
-    return pack_documents(spread(docs), tokenizer_path(), END_OF_DOCUMENT)
+    return pack_documents(dealt_out(docs), tokenizer_path(), END_OF_DOCUMENT)
 
 
 STAGES = [

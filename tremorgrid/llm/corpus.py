@@ -7,10 +7,24 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tremorgrid.execution import spread
 from tremorgrid.operators.joins import salted
 
 FOLDS = 5
 DOCUMENT_KEY = "doc struct<doc_id: bigint, text_hash: bigint>"
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
+
+
+def dealt_out(documents: DataFrame) -> DataFrame:
+    """A stored table, ready for the operators that read it in Python: on all cores, and in small Arrow batches.
+
+    Spark's batches of 64 MB cost each task over 100 MB outside the heap, and gain nothing with whole texts as rows. The
+    smaller size is set for the session, unless the session names one of its own.
+    """
+    settings = documents.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_BYTES)
+    return spread(documents)
 
 
 def doc_id() -> Column:

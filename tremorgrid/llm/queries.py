@@ -7,8 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremorgrid.execution import spread
-from tremorgrid.llm.corpus import held_out
+from tremorgrid.llm.corpus import dealt_out, held_out
 from tremorgrid.llm.domains import learn_domains
 from tremorgrid.llm.exact_dedup import exact_duplicates
 from tremorgrid.llm.language_id import identify_languages, learn_languages
@@ -48,7 +47,7 @@ def quality_language_mixture(documents: DataFrame, labels: DataFrame) -> Mixture
 
 def domain_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's words, domain posteriors, sampling rate and number of copies in the target mixture."""
-    mixture = quality_language_mixture(spread(read(spark, data_dir, "documents")), read(spark, data_dir, "labels"))
+    mixture = quality_language_mixture(dealt_out(read(spark, data_dir, "documents")), read(spark, data_dir, "labels"))
     names = F.array(*map(F.lit, mixture.wanted))
     return mixture.rates.select(
         "doc.doc_id",
@@ -62,7 +61,7 @@ def domain_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequence_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every piece of every document, with its sequence and batch and a checksum in place of its token ids."""
-    pieces = decompose(spread(read(spark, data_dir, "documents")), tokenizer_path(tokenizer_dir), END_OF_DOCUMENT)
+    pieces = decompose(dealt_out(read(spark, data_dir, "documents")), tokenizer_path(tokenizer_dir), END_OF_DOCUMENT)
     return bucket_pieces(pieces.selectExpr("doc_id", "start", "length", "crc32(token_ids) AS ids_crc32", "doc_tokens"))
 
 
@@ -72,7 +71,7 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     def labels_of(detections: str) -> str:
         return f"array_join(array_sort(array_distinct({detections}.label)), ',')"
 
-    scanned = scan_licenses(spread(read(spark, data_dir, "documents")))
+    scanned = scan_licenses(dealt_out(read(spark, data_dir, "documents")))
     return scanned.withColumn("base", F.filter("detections", lambda detection: detection.pinned)).selectExpr(
         "doc_id",
         "n_words",
@@ -87,7 +86,7 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in repeated strings of 400 bytes, and the digest of what remains."""
-    return remove_repeated_substrings(spread(read(spark, data_dir, "documents"))).selectExpr(
+    return remove_repeated_substrings(dealt_out(read(spark, data_dir, "documents"))).selectExpr(
         "doc_id",
         "n_bytes",
         "aggregate(spans, 0L, (total, span) -> total + span.end - span.start) AS n_removed",
@@ -98,7 +97,7 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, learned from the labels of the documents not held out."""
-    documents = spread(read(spark, data_dir, "documents"))
+    documents = dealt_out(read(spark, data_dir, "documents"))
     model = learn_toxicity(documents, read(spark, data_dir, "labels").where(~held_out()))
     return score_toxicity(documents, model).select("doc_id", held_out(), "score", "predicted")
 
@@ -110,7 +109,7 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint in hexadecimal, and the smallest id linked to it by steps of three bits."""
-    classes = near_duplicate_classes(spread(read(spark, data_dir, "documents")))
+    classes = near_duplicate_classes(dealt_out(read(spark, data_dir, "documents")))
     return classes.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
@@ -122,11 +121,11 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines whose template recurs in five or more documents, and which lines those were."""
-    return template_line_report(spread(read(spark, data_dir, "documents")))
+    return template_line_report(dealt_out(read(spark, data_dir, "documents")))
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's main language and selected set of languages, learned from the documents not held out."""
-    documents = spread(read(spark, data_dir, "documents"))
+    documents = dealt_out(read(spark, data_dir, "documents"))
     found = identify_languages(documents, learn_languages(documents.where(~held_out())))
     return found.select("doc_id", held_out(), "lang_pred", "score", "languages")

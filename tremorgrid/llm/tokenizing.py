@@ -11,8 +11,8 @@ from tokenizers import Tokenizer
 from tremorgrid.llm.blocks import part_blocks
 
 ID_BYTES = 4
-# About 90 MB in each Python worker, as long as only short words are remembered.
-REMEMBERED_WORDS, _SHORT_WORD = 550_000, 32
+# About 55 MB in each Python worker, as long as only short words are remembered.
+REMEMBERED_WORDS, _SHORT_WORD = 340_000, 32
 _PROBE = " It's  a Tést,\tof\r\nspacing: 12.5 ́x\x0b(ok)!\x0c\n\nend "
 _DIVIDER = "~"
 _LETTERS = "".join(chr(code) for code in (*range(0x41, 0x7B), *range(0xC0, 0x100)) if chr(code).isalpha())
