@@ -27,7 +27,7 @@ def tokenizer(tokenizer_dir):
 
 @pytest.fixture(scope="module")
 def forgetful_encoder(tokenizer):
-    return Encoder(tokenizer.to_str(), remembered_words=5)
+    return Encoder(tokenizer.to_str(), memory_bits=2)
 
 
 def ids_of(tokenizer, text: str | None) -> bytes:

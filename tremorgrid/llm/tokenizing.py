@@ -4,72 +4,88 @@ from __future__ import annotations
 
 import os
 import re
-from itertools import chain
+from collections.abc import Sequence
 
+import numpy as np
 from tokenizers import Tokenizer
 
-from tremorgrid.llm.blocks import part_blocks
+from tremorgrid.llm.blocks import lengths_of, part_blocks
+from tremorgrid.llm.word_memory import WordMemory
 
 ID_BYTES = 4
-# About 55 MB in each Python worker, as long as only short words are remembered.
-REMEMBERED_WORDS, _SHORT_WORD = 340_000, 32
+# A million slots, which take about 50 MB in each Python worker.
+MEMORY_BITS = 20
 _PROBE = " It's  a Tést,\tof\r\nspacing: 12.5 ́x\x0b(ok)!\x0c\n\nend "
 _DIVIDER = "~"
 _LETTERS = "".join(chr(code) for code in (*range(0x41, 0x7B), *range(0xC0, 0x100)) if chr(code).isalpha())
 _STOPS = ".,;:!?"
-_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{_STOPS}]*)")
+_PLAIN_WORD = re.compile(f"(?m)^(?:([{_LETTERS}]+)([{_STOPS}]*)$|.+)")
+_OTHER, _SPACE, _LETTER, _STOP = range(4)
+_BYTE_KINDS = bytes(
+    _SPACE if byte.isspace() else _LETTER if byte.isalpha() else _STOP if byte in _STOPS.encode() else _OTHER
+    for byte in (bytes([code]) for code in range(256))
+)
 
 
 class Encoder:
     """Encodes texts exactly as the tokenizer does without adding special tokens, as little-endian 32-bit ids.
 
     Two shortcuts are taken if a probe shows that they give the same ids. Where the tokenizer drops white space, a
-    text's ids are those of its words in turn, so each distinct word is encoded once and remembered. And a new word of
+    text's ids are those of its words in turn, so the ids of recent words are remembered. And a new word of
     Latin letters and closing punctuation goes straight to the tokenizer's model, past the slower steps before it.
 
     Inside, a row of ids is a string with one code point for each, which is the quickest thing for Python to join.
     """
 
-    def __init__(self, definition: str, remembered_words: int = REMEMBERED_WORDS) -> None:
+    def __init__(self, definition: str, memory_bits: int = MEMORY_BITS) -> None:
         # Spark already runs one task on each core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._model, self._capacity = self._tokenizer.model, remembered_words
-        stops = [stop.encode() for stop in _STOPS]
-        self._known = dict(zip(stops, self._each(stops)))
+        self._memory = WordMemory(memory_bits, max(self._tokenizer.get_vocab().values()))
         probe = _PROBE.encode()
         whole, self._divider, *words = self._each([probe, _DIVIDER.encode(), *probe.split()])
         self.by_words = whole == "".join(words) and len(self._divider) == 1
         self._spellings = self._character_spellings()
         probes = [f"W{letter}rd{end}".encode() for letter in _LETTERS for end in ("", _STOPS, *_STOPS)]
-        if list(map(self._plain, probes)) != self._each(probes):
+        if self._spellings and self._plain(probes) != self._each(probes):
             self._spellings = {}
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each UTF-8 text."""
-        rows = self._word_by_word(texts) if self.by_words else self._each(texts)
-        return [ids.encode("utf-32-le", "surrogatepass") for ids in rows]
-
-    def _word_by_word(self, texts: list[bytes]) -> list[str]:
+        if not self.by_words:
+            return list(map(_packed, self._each(texts)))
         encoded = [[] for _ in texts]
         for numbers, parts in part_blocks(texts):
-            words = [part.split() for part in parts]
-            ids_of = self._vocabulary(set(chain.from_iterable(words))).__getitem__
-            for number, part in zip(numbers.tolist(), words):
-                encoded[number].append("".join(map(ids_of, part)))
-        return ["".join(parts) for parts in encoded]
-
-    def _vocabulary(self, words: set[bytes]) -> dict[bytes, str]:
-        """The ids of each word. Common words come early, so new ones are remembered only while there is room."""
-        known, plain = self._known.get, self._plain
-        vocabulary = {word: known(word) or plain(word) for word in words}
-        others = [word for word, ids in vocabulary.items() if ids is None]
-        vocabulary.update(zip(others, self._each_word(others)))
-        if len(self._known) < self._capacity:
-            self._known.update(entry for entry in vocabulary.items() if len(entry[0]) <= _SHORT_WORD)
-        return vocabulary
+            data = b" ".join([b"", *parts, b""])
+            starts, ends = self._word_places(data)
+            ids, counts = self._memory.ids_of(data, starts, ends, self._new_words)
+            part_ends = np.append(0, np.cumsum(counts))[starts.searchsorted(np.cumsum(lengths_of(parts) + 1))]
+            for number, part in zip(numbers.tolist(), np.split(ids.astype("<u4"), part_ends)):
+                encoded[number].append(part.tobytes())
+        return [b"".join(parts) for parts in encoded]
+
+    def _word_places(self, data: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """Where the words start and end. If the probe allows it, a closing stop after a letter is a word by itself."""
+        kinds = np.frombuffer(data.translate(_BYTE_KINDS), np.uint8)
+        blank = kinds == _SPACE
+        starts, ends = blank[:-1] & ~blank[1:], ~blank[:-1] & blank[1:]
+        if self._spellings:
+            closing = (kinds[:-2] == _LETTER) & (kinds[1:-1] == _STOP) & blank[2:]
+            starts[:-1] |= closing
+            ends[:-1] |= closing
+        return np.flatnonzero(starts) + 1, np.flatnonzero(ends) + 1
+
+    def _new_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The words' ids end to end, and how many each has."""
+        ids = dict.fromkeys(words, "")
+        if ids and self._spellings:
+            ids = dict(zip(ids, self._plain(list(ids))))
+        others = [word for word, row in ids.items() if not row]
+        ids.update(zip(others, self._each_word(others)))
+        rows = list(map(ids.__getitem__, words))
+        return np.frombuffer(_packed("".join(rows)), "<u4"), lengths_of(rows)
 
     def _each(self, texts: list[bytes]) -> list[str]:
         strings = [text.decode(errors="replace") for text in texts]
@@ -90,16 +106,17 @@ class Encoder:
         pieces = {ord(sign): splitter.pre_tokenize_str(normalizer.normalize_str(sign)) for sign in signs}
         return {code: "".join(piece for piece, _ in found) for code, found in pieces.items()}
 
-    def _plain(self, word: bytes) -> str | None:
-        """The ids of a plain word, or nothing for any other."""
-        match = _PLAIN_WORD.fullmatch(word.decode(errors="replace")) if self._spellings else None
-        if match is None:
-            return None
-        letters, stops = match.groups()
-        if not stops:
-            return self._modelled(letters)
-        known, cut = self._known.get, -len(stops)
-        return (known(word[:cut]) or self._modelled(letters)) + (known(word[cut:]) or self._modelled(stops))
-
-    def _modelled(self, piece: str) -> str:
-        return "".join([chr(token.id) for token in self._model.tokenize(piece.translate(self._spellings))])
+    def _plain(self, words: list[bytes]) -> list[str]:
+        """The ids of each plain word, and none for any other."""
+        letters, stops = zip(*_PLAIN_WORD.findall(b"\n".join(words).decode(errors="replace")))
+        endings = list(set(stops))
+        ending_ids = dict(zip(endings, self._modelled(endings)))
+        return [stem + ending_ids[ending] for stem, ending in zip(self._modelled(letters), stops)]
+
+    def _modelled(self, pieces: Sequence[str]) -> list[str]:
+        spelt = "\n".join(pieces).translate(self._spellings).split("\n")
+        return ["".join([chr(token.id) for token in tokens]) for tokens in map(self._tokenizer.model.tokenize, spelt)]
+
+
+def _packed(ids: str) -> bytes:
+    return ids.encode("utf-32-le", "surrogatepass")
