@@ -115,8 +115,9 @@ def test_hazard_job_falls_back_on_the_second_catalogue(spark, tmp_path, report):
     lines = ["buyukluk,derinlik_km,enlem,boylam", "4,5,37.5,30.5", "5,5,37.5,32.5", "8,5,36,32", "6,5,,"]
     (tmp_path / "old.csv").write_text("\n".join(lines))
     paths = tmp_path / "gone.csv", f"{data_dir}/provinces.parquet", tmp_path / "out"
-    run("score-hazard", *paths, "--fallback-path", tmp_path / "old.csv")
+    run("score-hazard", *paths, "--fallback-path", tmp_path / "old.csv", "--index-dir", tmp_path / "index")
 
+    assert len(list(tmp_path.glob("index/*/*/*/_COMMITTED"))) == 2
     assert written(tmp_path / "out/seismic", "il_adi", "sismik_skor") == [("B", "10.0"), ("A", "4.0")]
     assert sorted(written(tmp_path / "out/seismic_map", "label", "sismik_skor", "label_x")) == [
         ("", "0.0", ""),

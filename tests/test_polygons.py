@@ -9,6 +9,8 @@ import pytest
 
 from tests.support import assert_matches_definition, assert_same_rows, defined, quake, square, table, write_tables
 from tremorgrid.operators import joins
+from tremorgrid.operators.borders import NearestBorders
+from tremorgrid.operators.containment import StripIndex
 from tremorgrid.operators.polygon_measures import with_measures
 from tremorgrid.plans.hazard.assignment import assign_provinces, province_layer, quake_province_assignment
 from tremorgrid.sources.tables import load
@@ -115,6 +117,33 @@ def test_points_are_assigned_in_compilable_code_without_a_shuffle(spark, ragged_
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
 
 
+def test_a_stored_index_is_read_instead_of_built(spark, ragged_dir, tmp_path, monkeypatch, capsys):
+    provinces = load(spark, ragged_dir, "provinces")
+    province_layer(provinces, str(tmp_path)).prepared()
+    monkeypatch.setattr(StripIndex, "build", lambda *_: pytest.fail("The strips were built again."))
+    monkeypatch.setattr(NearestBorders, "build", lambda *_: pytest.fail("The borders were built again."))
+    for folder in list(tmp_path.glob("*/*")):
+        (folder / "0-stopped-attempt/rows").mkdir(parents=True)
+
+    layer = province_layer(provinces.repartition(3), str(tmp_path))
+    assigned = layer.assign(load(spark, ragged_dir, "quakes"), with_distance=True)
+    expected = defined(ragged_dir, "quake_province_assignment")
+    assert_same_rows(assigned.select(*expected.column_names), expected)
+    assigned.collect()
+    assigned.explain()
+    assert not re.search(r"\bExchange", capsys.readouterr().out)
+    assigned.explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
+def test_a_moved_or_renamed_shape_never_meets_an_old_index(spark, tmp_path):
+    point = table(spark, "quakes", [quake(1, boylam=0.5, enlem=0.5)])
+    for name, west, holders in [("A", 0, ["A"]), ("A", 1, []), ("B", 0, ["B"]), ("A", 0, ["A"])]:
+        layer = province_layer(table(spark, "provinces", [(name, [square(west, 0, 1)])]), str(tmp_path))
+        assert layer.with_containing(point).first().containing == holders
+    assert len(list(tmp_path.glob("*/strips/*"))) == 3
+
+
 def test_measures_tell_lakes_from_islands(spark):
     shapes = [
         ("nested", [square(1, 1, 2)[::-1], square(0, 0, 4), square(1, 1, 1)]),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,8 +21,7 @@ _MAX_REACH_CELLS_ACROSS = 1024
 _STORED = [f"{name} AS _{name}" for name in ("label", "x1", "y1", *COURSE)]
 
 
-@dataclass(frozen=True)
-class NearestBorders:
+class NearestBorders(NamedTuple):
     """Per cell of a grid, the edges of a polygon layer that can be the nearest to a point in it."""
 
     grid: Grid
@@ -85,8 +84,7 @@ class NearestBorders:
         return winners.selectExpr(*points.columns, "border_label", *distance)
 
 
-@dataclass(frozen=True)
-class BordersInReach:
+class BordersInReach(NamedTuple):
     """Per cell of a grid and label within reach of it, the edges that can be that label's nearest to a point in it."""
 
     grid: Grid

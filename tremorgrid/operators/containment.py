@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,8 +17,7 @@ _COLUMNS, _MAX_STRIPS = 16, 100_000
 _MARGIN = 2 * TOLERANCE
 
 
-@dataclass(frozen=True)
-class StripIndex:
+class StripIndex(NamedTuple):
     """A polygon layer cut into thin horizontal strips, and each strip into stretches from west to east.
 
     No border passes through most of a strip, so most points find their answer ready in the row of their stretch.

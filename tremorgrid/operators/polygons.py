@@ -9,7 +9,8 @@ Geometry is planar, with ``boylam`` as x and ``enlem`` as y. A shape is the area
 
 from __future__ import annotations
 
-from functools import cached_property
+from collections.abc import Callable
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,9 +21,12 @@ from tremorgrid.functions.planar import COURSE_FROM_ENDS, TOLERANCE
 from tremorgrid.operators.borders import BordersInReach, NearestBorders
 from tremorgrid.operators.containment import StripIndex
 from tremorgrid.operators.grid import Box
+from tremorgrid.operators.index_store import GridIndex, read_or_build
 
 LOCATED = f"{is_finite_sql('boylam')} AND {is_finite_sql('enlem')}"
 _DISTANCE = f"if(border_distance > {TOLERANCE}, border_distance, 0D)"
+# Raise this when the index tables change their meaning, so that those of earlier releases are not read.
+_INDEX_FORMAT = 1
 
 
 def ring_edges(shapes: DataFrame) -> DataFrame:
@@ -44,9 +48,12 @@ class PolygonLayer:
     """Shapes prepared for spatial joins. Preparing runs a few small Spark jobs, so build a layer once and reuse it.
 
     ``shapes`` has ``rings``, a unique ``key`` and a ``label`` for the joins to report. Shapes may share a label.
+
+    Given an ``index_dir``, the prepared tables are kept there for later runs. They are filed under a checksum of all
+    edges, keys and labels, so a layer that has changed gets tables of its own.
     """
 
-    def __init__(self, shapes: DataFrame, key: str, label: str) -> None:
+    def __init__(self, shapes: DataFrame, key: str, label: str, index_dir: str | None = None) -> None:
         self._label = label
         self._spark = shapes.sparkSession
         self._edges = materialize(ring_edges(shapes.selectExpr(f"{key} AS shape", f"{label} AS label", "rings")))
@@ -55,6 +62,7 @@ class PolygonLayer:
         ).first()
         *sides, self._mean_rise, self._edge_count = (figure or 0.0 for figure in figures)
         self._box = Box(*sides)
+        self._index_dir = f"{index_dir}/v{_INDEX_FORMAT}-{_checksum(self._edges)}" if index_dir else None
 
     def prepared(self) -> PolygonLayer:
         """The layer with the tables that :meth:`assign` needs built now, instead of on first use."""
@@ -103,8 +111,19 @@ class PolygonLayer:
 
     @cached_property
     def _strips(self) -> StripIndex:
-        return StripIndex.build(self._edges, self._box, self._mean_rise)
+        build = partial(StripIndex.build, self._edges, self._box, self._mean_rise)
+        return StripIndex(*self._index("strips", build))
 
     @cached_property
     def _borders(self) -> NearestBorders:
-        return NearestBorders.build(self._edges, self._box, self._edge_count)
+        build = partial(NearestBorders.build, self._edges, self._box, self._edge_count)
+        return NearestBorders(*self._index("borders", build))
+
+    def _index(self, name: str, build: Callable[[], GridIndex]) -> GridIndex:
+        return read_or_build(self._spark, f"{self._index_dir}/{name}", build) if self._index_dir else build()
+
+
+def _checksum(edges: DataFrame) -> str:
+    """Sixteen hexadecimal digits that depend on every edge, but not on their order."""
+    total = edges.selectExpr("sum(CAST(xxhash64(shape, label, x1, y1, x2, y2) AS decimal(20, 0)))").first()[0]
+    return f"{int(total or 0) % 2**64:016x}"

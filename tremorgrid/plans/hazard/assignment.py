@@ -19,9 +19,9 @@ NO_DISTRICT = -1
 SHAKING_REACH = 0.5
 
 
-def province_layer(provinces: DataFrame) -> PolygonLayer:
+def province_layer(provinces: DataFrame, index_dir: str | None = None) -> PolygonLayer:
     """The provinces ready for spatial joins, labelled ``il_adi`` with their trimmed names."""
-    return PolygonLayer(provinces.withColumn("il_adi", trimmed("il")), key="il", label="il_adi")
+    return PolygonLayer(provinces.withColumn("il_adi", trimmed("il")), key="il", label="il_adi", index_dir=index_dir)
 
 
 def district_layer(shapes: DataFrame) -> PolygonLayer:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tremorgrid.execution import concurrently, materialize, scratch_folder
 from tremorgrid.plans import Published
-from tremorgrid.plans.hazard.assignment import assign_provinces
+from tremorgrid.plans.hazard.assignment import province_layer
 from tremorgrid.plans.hazard.maps import measure_provinces, risk_map
 from tremorgrid.plans.hazard.tallies import STATISTICS, highest_score_first, tally, with_score
 from tremorgrid.reporting import log, log_figures, log_head
@@ -16,18 +16,24 @@ from tremorgrid.sources.tables import read_provinces, read_table, table_path
 
 
 def run_seismic_score(
-    spark: SparkSession, catalog_path: str, provinces_path: str, output_dir: str, fallback_path: str | None = None
+    spark: SparkSession,
+    catalog_path: str,
+    provinces_path: str,
+    output_dir: str,
+    fallback_path: str | None = None,
+    index_dir: str | None = None,
 ) -> Published:
     """Score the provinces by the earthquakes in a catalogue, which is read from ``fallback_path`` if it is missing.
 
     Writes the CSV tables ``seismic``, highest score first, and ``seismic_map``, and logs how the reports were matched.
-    GeoJSON features that give no province go to ``unusable_features``.
+    GeoJSON features that give no province go to ``unusable_features``. Runs that are given the same ``index_dir`` index
+    the borders only when these have changed.
     """
     quakes = read_table(spark, files.first_existing(spark, catalog_path, fallback_path), schemas.QUAKES)
     provinces = read_provinces(spark, provinces_path, unusable_path=f"{output_dir}/unusable_features")
 
     def score() -> DataFrame:
-        tallies = tally(assign_provinces(quakes, provinces), "il_adi")
+        tallies = tally(province_layer(provinces, index_dir).assign(quakes), "il_adi")
         return materialize(with_score(tallies).orderBy(*highest_score_first()))
 
     scored, measured = concurrently(spark, score, lambda: measure_provinces(provinces))
