@@ -74,5 +74,14 @@ def test_exactly_one_row_of_each_class_stays(spark):
     assert_same_rows(kept.select("doc_id", "text"), [(4, text), (7, None), (None, "alone"), (6, "other")])
 
 
+def test_texts_are_neither_sorted_nor_broadcast_if_no_row_repeats(spark, capsys):
+    text = prose(5, 80)
+    kept = drop_near_duplicates(documents(spark, [text, text, "other"]))
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 2]
+    kept.explain()
+    plan = capsys.readouterr().out
+    assert "Sort" not in plan and "Broadcast" not in plan
+
+
 def test_no_documents(spark):
     assert near_duplicate_classes(documents(spark, [])).isEmpty()

@@ -70,3 +70,12 @@ def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
     """
     sides = salted(left, right, keys)
     return sides._replace(right=sides.right.hint("merge")).join(how, None)
+
+
+def join_to_texts(texts: DataFrame, findings: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows that carry whole texts to a table that has at most one short row for each of them.
+
+    The texts stream past a hash table of their partition's findings, which are a small fraction of their size. A merge
+    join would sort, and so buffer and spill, every text.
+    """
+    return texts.join(findings.hint("shuffle_hash"), list(keys), how)

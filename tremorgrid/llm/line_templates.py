@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorgrid.execution import stored
-from tremorgrid.llm.corpus import keyed_rows, skew_join, with_value
+from tremorgrid.llm.corpus import join_to_texts, keyed_rows, skew_join, with_value
 from tremorgrid.llm.line_parsing import parsed_lines
 
 MIN_DOCUMENTS = 5
@@ -109,7 +109,7 @@ def _cleaned(documents: DataFrame, min_documents: int, keep_first: bool, tree: T
     """``doc``, the input ``row``, the cleaned ``text``, ``n_lines`` and the numbers of the ``dropped`` lines."""
     doomed = recurring_lines(documents, min_documents, keep_first, tree)
     doomed = stored(doomed.groupBy("doc").agg(F.sort_array(F.collect_set("line_no")).alias("dropped")))
-    rows = keyed_rows(documents).join(doomed.hint("merge"), "doc", "left")
+    rows = join_to_texts(keyed_rows(documents), doomed, ["doc"], "left")
 
     def without_dropped(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped")

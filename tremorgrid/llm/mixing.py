@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tremorgrid.execution import stored
 from tremorgrid.llm.blocks import matrix_of
-from tremorgrid.llm.corpus import document_key, keyed_rows, whole_text
+from tremorgrid.llm.corpus import document_key, join_to_texts, keyed_rows, whole_text
 from tremorgrid.llm.domains import DomainModel, domain_posteriors
 from tremorgrid.llm.sampling import uniform
 from tremorgrid.reporting import log
@@ -86,7 +86,7 @@ def fit_mixture(
 def resample(documents: DataFrame, mixture: Mixture) -> DataFrame:
     """Each row of the documents that the mixture was fitted on, unchanged, as often as its ``copies`` say."""
     copies = stored(mixture.rates.groupBy("doc").agg(F.max("copies").cast("int").alias("copies")))
-    rows = keyed_rows(documents).join(copies.hint("merge"), "doc")
+    rows = join_to_texts(keyed_rows(documents), copies, ["doc"])
     return rows.select(F.explode(F.array_repeat("row", F.col("copies"))).alias("row")).select("row.*")
 
 

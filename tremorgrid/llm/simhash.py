@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tremorgrid.execution import materialize, self_contained
 from tremorgrid.llm.blocks import parts_of, text_function
-from tremorgrid.llm.corpus import document_key, keyed_rows, skew_join
+from tremorgrid.llm.corpus import document_key, join_to_texts, keyed_rows, skew_join
 from tremorgrid.operators.components import connected_components, local_components
 from tremorgrid.operators.joins import Lookup
 
@@ -54,7 +54,10 @@ def near_duplicate_classes(documents: DataFrame, shingle_words: int = SHINGLE_WO
     links. Texts without words link like any other. Repeated rows get the same answer. A row without an id takes part,
     and ``component_id`` is null only if its whole class has none.
     """
-    classes = _classes(documents, shingle_words, radius)
+    prints = _fingerprinted(documents, shingle_words)
+    members = _classes(prints, radius)
+    led = skew_join(members.drop("leader"), _leaders(members), ["component"]).drop("component")
+    classes = skew_join(prints, led, ["fingerprint"])
     return classes.select("doc.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))
 
 
@@ -63,9 +66,12 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORD
 
     A null id ranks last. Of rows with the same id and text, any one stays.
     """
-    leaders = _classes(documents, shingle_words, radius).where("doc = leader").select("doc")
-    rows = keyed_rows(documents).dropDuplicates(["doc"])
-    return rows.join(leaders.hint("merge"), "doc", "semi").select("row.*")
+    prints, rows = _fingerprinted(documents, shingle_words), keyed_rows(documents)
+    leaders = _leaders(_classes(prints, radius)).select(F.col("leader").alias("doc"))
+    # Merging repeated rows sorts the texts, which a table without any is spared.
+    if not prints.groupBy("doc").count().where("count > 1").isEmpty():
+        rows = rows.dropDuplicates(["doc"])
+    return join_to_texts(rows, leaders, ["doc"], "semi").select("row.*")
 
 
 def fingerprint_links(
@@ -117,20 +123,25 @@ def agreement_masks(radius: int, shards: int) -> list[int]:
     return [int(np.bitwise_or.reduce(np.concatenate(chosen))) for chosen in combinations(groups, agreeing)]
 
 
-def _classes(documents: DataFrame, shingle_words: int, radius: int) -> DataFrame:
-    """``doc``, ``fingerprint`` and ``leader``, the key of the first document of its class."""
+def _fingerprinted(documents: DataFrame, shingle_words: int) -> DataFrame:
+    return materialize(documents.select(document_key(), simhash(shingle_words).alias("fingerprint")))
 
-    def first_of(key: str) -> Column:
-        return F.expr(f"min_by({key}, struct({key}.doc_id IS NULL, {key})) AS leader")
 
-    prints = materialize(documents.select(document_key(), simhash(shingle_words).alias("fingerprint")))
-    distinct = materialize(prints.groupBy("fingerprint").agg(first_of("doc")))
+def _classes(prints: DataFrame, radius: int) -> DataFrame:
+    """Each distinct ``fingerprint`` with its ``component``, and as ``leader`` the key of its own first document."""
+    distinct = materialize(prints.groupBy("fingerprint").agg(_first_of("doc")))
     linked = connected_components(fingerprint_links(distinct, radius)).withColumnRenamed("node", "fingerprint")
     labelled = distinct.join(linked.hint("merge"), "fingerprint", "left")
-    labelled = materialize(labelled.withColumn("component", F.coalesce("component", "fingerprint")))
-    leaders = materialize(labelled.groupBy("component").agg(first_of("leader")))
-    led = skew_join(labelled.drop("leader"), leaders, ["component"]).drop("component")
-    return skew_join(prints, led, ["fingerprint"])
+    return materialize(labelled.withColumn("component", F.coalesce("component", "fingerprint")))
+
+
+def _leaders(members: DataFrame) -> DataFrame:
+    """Each ``component`` with its ``leader``, the key of the first document of the whole class."""
+    return materialize(members.groupBy("component").agg(_first_of("leader")))
+
+
+def _first_of(key: str) -> Column:
+    return F.expr(f"min_by({key}, struct({key}.doc_id IS NULL, {key})) AS leader")
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
