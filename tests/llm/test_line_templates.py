@@ -11,12 +11,13 @@ import pytest
 
 from tests.llm.support import data_folder, documents, prose
 from tests.support import assert_same_rows
+from tremorgrid.llm import line_parsing
 from tremorgrid.llm.line_templates import drop_template_lines, template_line_report
 from tremorgrid.llm.queries import line_dedup
 
 
 def brute_force(texts: list[str], min_documents: int, keep_first: bool) -> list[tuple]:
-    """Each text's dropped lines, for lines short enough that every token is a field."""
+    """Each text's dropped lines."""
 
     def parsed(line: str) -> tuple:
         masked = tuple(None if re.search(r"[\d@]|://", token) else token for token in line.split())
@@ -69,6 +70,42 @@ def test_a_crowded_leaf_equals_brute_force(cluster, keep_first):
     assert_same_rows(found, brute_force(texts, 3, keep_first))
 
 
+def variants(seed: int, length: int, variable: int, count: int) -> list[str]:
+    """Lines of ``length`` tokens that all differ in the same ``variable`` scattered places after the second."""
+    words, places = prose(seed, length).split(), set(random.Random(seed).sample(range(2, length), variable))
+    return [" ".join(word + "x" * n * (place in places) for place, word in enumerate(words)) for n in range(count)]
+
+
+def long_line_texts() -> list[str]:
+    chance, lines = random.Random(5), []
+    for length in range(20, 101):
+        lines += variants(length, length, chance.randint(1, length // 2), chance.randint(1, 6))
+        lines += variants(length, length, chance.randint(1, length // 2), chance.randint(0, 2))
+    chance.shuffle(lines)
+    return ["\n".join(lines[start::60]) for start in range(60)]
+
+
+@pytest.mark.parametrize("keep_first", [False, True])
+def test_long_lines_with_scattered_variable_words_equal_brute_force(cluster, keep_first):
+    texts = long_line_texts()
+    found = template_line_report(documents(cluster, texts), 3, keep_first).select("doc_id", "dropped_lines")
+    assert_same_rows(found, brute_force(texts, 3, keep_first))
+
+
+def test_a_line_of_any_length_goes_from_six_constant_tokens_in_ten(spark):
+    cases = [(20, 8), (25, 11), (100, 40), (105, 43), (5000, 2000), (5005, 2003)]
+    texts = ["\n".join(lines) for lines in zip(*(variants(1, length, variable, 5) for length, variable in cases))]
+    found = template_line_report(documents(spark, texts)).select("doc_id", "dropped_lines")
+    assert_same_rows(found, [(number, [0, 2, 4]) for number in range(5)])
+
+
+def test_rare_leaves_that_pass_a_crowded_sieve_change_nothing(spark, monkeypatch):
+    monkeypatch.setattr(line_parsing, "_SIEVE_WORDS", 1)
+    texts = long_line_texts()
+    found = template_line_report(documents(spark, texts)).select("doc_id", "dropped_lines")
+    assert_same_rows(found, brute_force(texts, 5, False))
+
+
 def test_odd_rows_keep_their_columns(spark):
     long = prose(1, 50_000)
     rows = [(1, None), (2, ""), (3, "repeated row"), (3, "repeated row"), (None, "menu\nx"), (4, "menu"), (4, " \n")]

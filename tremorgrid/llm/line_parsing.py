@@ -5,14 +5,14 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tremorgrid.llm.blocks import lengths_of, parts_of, starts_of, text_blocks
+from tremorgrid.llm.blocks import lengths_of, starts_of, text_blocks
 from tremorgrid.llm.corpus import DOCUMENT_KEY, document_key, text_bytes
 
 _SPACE, _PLAIN, _VARIABLE = range(3)
@@ -20,64 +20,109 @@ _BYTE_KINDS = bytes(
     _SPACE if byte in b" \t\n\v\f\r" else _VARIABLE if byte in b"0123456789@" else _PLAIN for byte in range(256)
 )
 _URL = re.compile(b"://")
+# 8 MB, which lets through about 1.5% of the unwanted leaves for each million wanted.
+_SIEVE_WORDS = 1 << 20
 
 
-def parsed_lines(documents: DataFrame, leading_tokens: int, max_fields: int) -> DataFrame:
-    """``doc``, ``line_no``, ``leaf`` and ``fields`` for every line that has a token.
+def line_leaves(documents: DataFrame, leading_tokens: int) -> DataFrame:
+    """The ``leaf`` of every line that has a token: a hash of its token count and its leading tokens.
 
-    Tokens that hold a digit, an ``@`` or ``://`` all count as one and the same, unless the line has no others. ``leaf``
-    is a hash of the token count and the leading tokens. ``fields`` has a hash for each later token or, if these are
-    over ``max_fields``, for each of that many equal runs of them. A line without later tokens has one empty field.
+    Tokens that hold a digit, an ``@`` or ``://`` all count as one and the same, unless the line has no others.
+    """
+    return documents.select(text_bytes()).mapInArrow(partial(_leaves, leading_tokens), "leaf bigint")
+
+
+def parsed_lines(documents: DataFrame, leading_tokens: int, leaves: DataFrame) -> DataFrame:
+    """``doc``, ``line_no``, ``leaf`` and ``fields`` for every line of these :func:`line_leaves`.
+
+    ``fields`` has a hash for each token after the leading ones. A line without such tokens has one empty field.
+
+    The leaves reach the tasks as a bit sieve of fixed size, so that no text is shuffled. It never misses a leaf, but
+    may let others through, each with all its lines.
     """
     schema = f"{DOCUMENT_KEY}, line_no int, leaf bigint, fields array<bigint>"
     texts = documents.select(document_key(), text_bytes())
-    return texts.mapInArrow(partial(_parse, leading_tokens, max_fields), schema)
+    return texts.mapInArrow(partial(_parse, leading_tokens, _sieve(leaves)), schema)
+
+
+def _sieve(leaves: DataFrame) -> np.ndarray:
+    """Words with a bit set for each leaf. Its lowest six bits choose the bit, and the others the word."""
+    word = F.expr(f"shiftrightunsigned(leaf, 6) % {_SIEVE_WORDS}").alias("word")
+    words = leaves.groupBy(word).agg(F.expr("bit_or(shiftleft(1L, int(leaf & 63)))").alias("bits")).toArrow()
+    sieve = np.zeros(_SIEVE_WORDS, np.int64)
+    sieve[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return sieve
+
+
+def _passing(sieve: np.ndarray, leaves: np.ndarray) -> np.ndarray:
+    words = sieve[(leaves.view(np.uint64) >> np.uint64(6)) % np.uint64(len(sieve))]
+    return np.flatnonzero(words >> (leaves & 63) & 1)
+
+
+def _leaves(leading_tokens: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        if leaves := [_Lines(texts).leaves(leading_tokens) for texts in text_blocks(batch["text"])]:
+            yield pa.record_batch({"leaf": np.concatenate(leaves)})
 
 
-def _parse(leading_tokens: int, max_fields: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _parse(leading_tokens: int, sieve: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         first_row = 0
         for texts in text_blocks(batch["text"]):
-            data, text_starts = b"\n".join([b"", *texts]), starts_of(lengths_of(texts) + 1)
-            breaks = np.flatnonzero(np.frombuffer(data, np.uint8) == ord("\n"))
-            token_starts, tokens, variable = _tokens(data)
-            counts = np.diff(token_starts.searchsorted(breaks), append=len(tokens))
-            lines = np.flatnonzero(counts)
-            rows = text_starts.searchsorted(breaks[lines], "right") - 1
-            numbers = (lines - breaks.searchsorted(text_starts)[rows]).astype(np.int32)
-            leaves, fields = _leaves_and_fields(tokens, variable, counts[lines], leading_tokens, max_fields)
-            owners, first_row = batch["doc"].take(first_row + rows), first_row + len(texts)
-            yield pa.record_batch({"doc": owners, "line_no": numbers, "leaf": leaves, "fields": fields})
+            lines = _Lines(texts)
+            leaves = lines.leaves(leading_tokens)
+            chosen = _passing(sieve, leaves)
+            numbers, fields = lines.numbers[chosen], lines.fields(chosen, leading_tokens)
+            owners, first_row = batch["doc"].take(first_row + lines.rows[chosen]), first_row + len(texts)
+            yield pa.record_batch({"doc": owners, "line_no": numbers, "leaf": leaves[chosen], "fields": fields})
+
+
+class _Lines:
+    """The lines that have a token in a block of texts. Tokens are located at once, but hashed only when asked for."""
+
+    def __init__(self, texts: list[bytes]):
+        self.data, text_starts = b"\n".join([b"", *texts, b""]), starts_of(lengths_of(texts) + 1)
+        breaks = np.flatnonzero(np.frombuffer(self.data, np.uint8) == ord("\n"))
+        self.token_starts, self.token_ends, variable = _tokens(self.data)
+        firsts = self.token_starts.searchsorted(breaks)
+        counts = np.diff(firsts)
+        lines = np.flatnonzero(counts)
+        self.firsts, self.counts = firsts[lines], counts[lines]
+        self.rows = text_starts.searchsorted(breaks[lines], "right") - 1
+        self.numbers = (lines - breaks.searchsorted(text_starts)[self.rows]).astype(np.int32)
+        self.masked = variable & ~np.repeat(np.logical_and.reduceat(variable, self.firsts), self.counts)
+
+    def leaves(self, leading_tokens: int) -> np.ndarray:
+        """The leaf of each line."""
+        leaves = _mixed(self.counts.astype(np.uint64))
+        for position in range(leading_tokens):
+            reached = self.counts > position
+            leaves[reached] = _mixed(leaves[reached] + self._hashes(self.firsts[reached] + position))
+        return leaves.view(np.int64)
+
+    def fields(self, chosen: np.ndarray, leading_tokens: int) -> pa.Array:
+        """The fields of each chosen line."""
+        later = self.counts[chosen] - leading_tokens
+        sizes = np.maximum(later, 1)
+        tokens = np.arange(sizes.sum()) + np.repeat(self.firsts[chosen] + leading_tokens - starts_of(sizes), sizes)
+        fields, filled = np.zeros(len(tokens), np.uint64), np.repeat(later > 0, sizes)
+        fields[filled] = self._hashes(tokens[filled])
+        return pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), fields.view(np.int64))
+
+    def _hashes(self, tokens: np.ndarray) -> np.ndarray:
+        words = map(self.data.__getitem__, map(slice, self.token_starts[tokens].data, self.token_ends[tokens].data))
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(tokens))
+        return np.where(self.masked[tokens], np.uint64(1), hashes)
 
 
 def _tokens(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Where each token starts, its hash, and whether it is variable. The data begins with white space."""
+    """Where each token starts and ends, and whether it is variable. The data begins and ends with white space."""
     kinds = np.frombuffer(data.translate(_BYTE_KINDS), np.uint8)
-    starts = np.flatnonzero((kinds[1:] != _SPACE) & (kinds[:-1] == _SPACE)) + 1
-    tokens = chain.from_iterable(map(bytes.split, parts_of(data)))
+    starts, ends = (np.flatnonzero(np.diff(kinds == _SPACE)) + 1).reshape(-1, 2).T.copy()
     variable = np.zeros(len(starts), bool)
     for signs in (np.flatnonzero(kinds == _VARIABLE), [found.start() for found in _URL.finditer(data)]):
         variable[starts.searchsorted(signs, "right") - 1] = True
-    return starts, np.fromiter(map(xxhash.xxh3_64_intdigest, tokens), np.uint64, len(starts)), variable
-
-
-def _leaves_and_fields(
-    tokens: np.ndarray, variable: np.ndarray, counts: np.ndarray, leading_tokens: int, max_fields: int
-) -> tuple[np.ndarray, pa.Array]:
-    starts = starts_of(counts)
-    masked = np.where(variable & ~np.repeat(np.logical_and.reduceat(variable, starts), counts), np.uint64(1), tokens)
-    # With each token's position mixed in, the sum over any run of tokens is a hash of that run.
-    positions = np.arange(len(tokens)) - np.repeat(starts, counts)
-    sums = np.append(np.uint64(0), np.cumsum(_mixed(masked + positions.astype(np.uint64))))
-
-    later = np.maximum(counts - leading_tokens, 0)
-    first_later = starts + counts - later
-    leaves = _mixed(sums[first_later] - sums[starts] + counts.astype(np.uint64))
-    sizes, numbers = np.clip(later, 1, max_fields)[:, None], np.arange(max_fields + 1)
-    bounds = first_later[:, None] + later[:, None] * np.minimum(numbers, sizes) // sizes
-    fields = np.diff(sums[bounds], axis=1)[numbers[:-1] < sizes]
-    offsets = np.append(0, np.cumsum(sizes)).astype(np.int32)
-    return leaves.view(np.int64), pa.ListArray.from_arrays(offsets, fields.view(np.int64))
+    return starts, ends, variable
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:

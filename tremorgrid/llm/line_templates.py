@@ -18,22 +18,20 @@ from pyspark.sql import functions as F
 
 from tremorgrid.execution import stored
 from tremorgrid.llm.corpus import join_to_texts, keyed_rows, skew_join, with_value
-from tremorgrid.llm.line_parsing import parsed_lines
+from tremorgrid.llm.line_parsing import line_leaves, parsed_lines
 
 MIN_DOCUMENTS = 5
-_WILDCARD = 0
 
 
 class TemplateTree(NamedTuple):
     """How lines are generalised.
 
     A leaf is a token count and ``leading_tokens`` tokens, each of which is a field. Every later token is a field too,
-    but a long line's are grouped into ``max_fields`` equal runs. A template keeps at least the share ``similarity`` of
-    a line's fields, and no fewer than ``min_constant_fields``, because short sentences resemble each other by chance.
+    however long the line is. A template keeps at least the share ``similarity`` of a line's fields, and no fewer than
+    ``min_constant_fields``, because short sentences resemble each other by chance.
     """
 
     leading_tokens: int = 2
-    max_fields: int = 12
     similarity: float = 0.6
     min_constant_fields: int = 4
 
@@ -71,10 +69,11 @@ def drop_template_lines(
 
 def recurring_lines(documents: DataFrame, min_documents: int, keep_first: bool, tree: TemplateTree) -> DataFrame:
     """``doc`` and ``line_no`` of every line that is to go."""
-    lines = stored(parsed_lines(documents, tree.leading_tokens, tree.max_fields))
+    leaves = line_leaves(documents, tree.leading_tokens)
     # A template cannot have more documents than its leaf has lines, which settles nearly all prose.
-    busy_leaves = lines.groupBy("leaf").count().where(F.col("count") >= min_documents).select("leaf")
-    lines = stored(skew_join(lines, stored(busy_leaves), ["leaf"]).withColumn("shape", F.xxhash64("leaf", "fields")))
+    busy_leaves = leaves.groupBy("leaf").count().where(F.col("count") >= min_documents).select("leaf")
+    lines = parsed_lines(documents, tree.leading_tokens, busy_leaves)
+    lines = stored(lines.withColumn("shape", F.xxhash64("leaf", "fields")))
     templates = stored(_templates(stored(lines.select("shape", "leaf", "fields").distinct()), tree))
     uses = stored(skew_join(lines.select("doc", "line_no", "shape"), templates, ["shape"]).drop("shape"))
 
@@ -91,18 +90,17 @@ def _templates(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
     best supported fields as the tree demands, and those that tie with them. One that resembles no other keeps all.
     """
     fields = shapes.select("shape", "leaf", F.posexplode("fields").alias("position", "value"))
-    fields = fields.select("shape", "position", F.xxhash64("leaf", "position", "value").alias("field"))
+    fields = fields.select("shape", F.xxhash64("leaf", "position", "value").alias("field"))
     supports = stored(fields.groupBy("field").agg(F.count("*").alias("support")).where("support > 1"))
     supported = skew_join(fields, supports, ["field"], "left").fillna({"support": 1})
-    lines = supported.groupBy("shape").agg(
-        F.array_sort(F.collect_list(F.struct("position", "field", "support"))).alias("fields")
-    )
+    lines = supported.groupBy("shape").agg(F.collect_list(F.struct("field", "support")).alias("fields"))
     depth = tree.leading_tokens
     constant = f"greatest(ceil({tree.similarity} * (size(fields) + {depth})), {tree.min_constant_fields}) - {depth}"
     last_kept = f"int(least(greatest({constant}, 1), size(fields)))"
-    lines = lines.withColumn("enough", F.expr(f"element_at(sort_array(fields.support, false), {last_kept})"))
-    pattern = f"transform(fields, f -> if(f.support >= enough, f.field, {_WILDCARD}))"
-    return lines.selectExpr("shape", f"xxhash64({pattern}) AS template")
+    enough = F.expr(f"element_at(sort_array(fields.support, false), {last_kept})")
+    kept = with_value(enough, lambda least: F.filter("fields", lambda field: field.support >= least))
+    # A field's hash covers its leaf and position, so the kept fields alone tell where the wildcards are.
+    return lines.select("shape", F.xxhash64(F.sort_array(kept["field"])).alias("template"))
 
 
 def _cleaned(documents: DataFrame, min_documents: int, keep_first: bool, tree: TemplateTree) -> DataFrame:
