@@ -7,9 +7,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tests.llm.support import documents, prose
+from tests.llm.support import documents, labels_table, prose
 from tremorgrid.llm.domains import UNLABELLED, learn_domains
 from tremorgrid.llm.mixing import fit_mixture, resample, target_totals
+from tremorgrid.llm.queries import quality_language_mixture
 
 LANGUAGES = ["en"] * 6 + ["de"] * 3 + ["fr"]
 PURE = [(number, prose(number, 20 + number % 60, lang), lang) for number, lang in enumerate(LANGUAGES * 60)]
@@ -50,6 +51,16 @@ def test_targets_out_of_reach_are_approached_with_a_warning(corpus, model, caplo
     assert mixture.expected["fr"] == pytest.approx(2 * mixture.found["fr"], rel=0.05) and "instead of" in caplog.text
 
 
+@pytest.mark.parametrize("common", [100, 2000])
+def test_a_rare_domain_is_repeated_as_often_as_its_target_needs(spark, caplog, common):
+    rows = [(number, prose(number, 80, lang), lang) for number, lang in enumerate(["de"] * 4 + ["en"] * common)]
+    given, labels = documents(spark, rows), labels_table([(number, 1, 0) for number, *_ in rows])
+    mixture = quality_language_mixture(given, spark.createDataFrame(labels))
+    assert mixture.expected == pytest.approx(mixture.wanted, rel=1e-3) and "instead of" not in caplog.text
+    sampled = Counter(row.lang for row in resample(given, mixture).collect())
+    assert sampled["de"] / len(rows) == pytest.approx(1 / 3, abs=0.04)
+
+
 def test_a_domain_without_a_weight_keeps_its_share():
     assert target_totals(np.array([70.0, 10, 20]), np.array([1, 3, np.nan])).tolist() == [20, 60, 20]
 

@@ -24,7 +24,6 @@ from tremorgrid.llm.domains import DomainModel, domain_posteriors
 from tremorgrid.llm.sampling import uniform
 from tremorgrid.reporting import log
 
-MAX_RATE = 4.0
 TOLERANCE = 1e-3
 MAX_STEPS = 200
 
@@ -52,15 +51,16 @@ def fit_mixture(
     model: DomainModel,
     weights: Mapping[str, float],
     size: float = 1.0,
-    max_rate: float = MAX_RATE,
+    max_rate: float = np.inf,
     tokens: Column | None = None,
     seed: int = 0,
 ) -> Mixture:
-    """Rates from 0 to ``max_rate`` that give the domains these ``weights`` in ``size`` times the corpus's tokens.
+    """Nonnegative rates that give the domains these ``weights`` in ``size`` times the corpus's tokens.
 
     A domain without a weight keeps the share that it has, and the weight of a domain that the model lacks is ignored.
-    If ``max_rate`` puts the targets out of reach, the fit comes as close as it can and logs a warning. ``tokens``
-    counts a document's tokens, by default with :func:`word_count`.
+    Rates rise as high as the targets need, unless a ``max_rate`` is given. If that bound or the overlap of the domains
+    puts the targets out of reach, the fit comes as close as it can and logs a warning. ``tokens`` counts a document's
+    tokens, by default with :func:`word_count`.
 
     A null or empty text has no tokens and no influence, but gets a rate like any other. Repeated rows each count, and
     rows with the same text get the same rate. Null ids pass through.
@@ -87,7 +87,8 @@ def resample(documents: DataFrame, mixture: Mixture) -> DataFrame:
     """Each row of the documents that the mixture was fitted on, unchanged, as often as its ``copies`` say."""
     copies = stored(mixture.rates.groupBy("doc").agg(F.max("copies").cast("int").alias("copies")))
     rows = join_to_texts(keyed_rows(documents), copies, ["doc"])
-    return rows.select(F.explode(F.array_repeat("row", F.col("copies"))).alias("row")).select("row.*")
+    # Only a placeholder is repeated in the array, whose size thus does not depend on the text's.
+    return rows.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")
 
 
 def target_totals(found: np.ndarray, weights: np.ndarray) -> np.ndarray:
