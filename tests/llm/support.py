@@ -21,7 +21,8 @@ SYLLABLES = {
 }
 # Names that the operators use for their own columns.
 CLASHING = """doc row score start length offset rate copies fingerprint recipe chunks lines dropped kept keep_id found
-    label turn base leader partition vector spans scan posteriors _salt _origin""".split()
+    label turn base leader partition vector spans scan posteriors _salt _origin runs conv part place size rule token
+    address verdict host _page _bits""".split()
 _COLUMNS = {"doc_id": pa.int64(), **dict.fromkeys(["text", "lang", "source"], pa.string()), "n_chars": pa.int64()}
 
 
@@ -43,7 +44,7 @@ def documents(spark, rows: list) -> DataFrame:
 
 
 def with_clashing_columns(frame: DataFrame) -> DataFrame:
-    return frame.withColumns(dict.fromkeys(CLASHING, F.lit("extra")))
+    return frame.withColumns({name: F.lit("extra") for name in CLASHING if name not in frame.columns})
 
 
 def data_folder(folder, rows: list, **tables: pa.Table) -> str:
@@ -57,9 +58,10 @@ def labels_table(rows: list[tuple]) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
 
 
-def defined(name: str, rows: list) -> pa.Table:
+def defined(name: str, rows: list, **tables: pa.Table) -> pa.Table:
     with duckdb.connect() as connection:
-        connection.register("documents", documents_table(rows))
+        for view, table in {"documents": documents_table(rows), **tables}.items():
+            connection.register(view, table)
         return connection.sql(sql_definition(name)).to_arrow_table()
 
 

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorgrid.execution import spread
+from tremorgrid.llm.sieve import Sieve
 from tremorgrid.operators.joins import salted
 
 FOLDS = 5
+# An entry is a short row or array element, so a task's hash table of findings stays around 64 MB.
+FINDINGS_PER_TASK = 1 << 20
 DOCUMENT_KEY = "doc struct<doc_id: bigint, text_hash: bigint>"
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
 
@@ -63,6 +67,11 @@ def with_value(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def computed_once(value: Column) -> Column:
+    """The value, through a generator, so that the optimizer does not copy it into every later use of its fields."""
+    return F.explode_outer(F.array(value))
+
+
 def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join two tables that both grow with the corpus: never broadcast, and with the left side's hot keys salted.
 
@@ -79,3 +88,20 @@ def join_to_texts(texts: DataFrame, findings: DataFrame, keys: Sequence[str], ho
     join would sort, and so buffer and spill, every text.
     """
     return texts.join(findings.hint("shuffle_hash"), list(keys), how)
+
+
+def with_findings(texts: DataFrame, findings: DataFrame, key: str, entries_per_row: str = "1") -> DataFrame:
+    """A left join of rows that carry whole texts to a stored table that has at most one short row for each ``key``.
+
+    A sieve passes the texts without findings straight on, at the price of reading them twice. The others stream past a
+    hash table of their partition's findings, since a merge join would sort, and so buffer and spill, every text. Such
+    a table cannot spill, so the partitions grow with the findings, in which ``entries_per_row`` counts arrays.
+    """
+    count, entries = findings.selectExpr("count(*)", f"coalesce(sum({entries_per_row}), 0)").first()
+    affected, spared = texts, texts.limit(0)
+    if Sieve.is_worthwhile(count):
+        affected, spared = Sieve.of(findings, key, count).split(texts, key)
+    partitions = math.ceil(entries / FINDINGS_PER_TASK)
+    if partitions > int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        affected, findings = affected.repartition(partitions, key), findings.repartition(partitions, key)
+    return affected.join(findings.hint("shuffle_hash"), key, "left").unionByName(spared, allowMissingColumns=True)
