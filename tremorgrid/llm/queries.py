@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,16 +20,25 @@ from tremorgrid.llm.packing import bucket_pieces, decompose
 from tremorgrid.llm.simhash import near_duplicate_classes
 from tremorgrid.llm.substring_dedup import remove_repeated_substrings
 from tremorgrid.llm.toxicity import learn_toxicity, score_toxicity
+from tremorgrid.llm.url_filter import judge_urls
+from tremorgrid.llm.url_rules import pattern_rules, site_rules, standard_patterns
 from tremorgrid.sources.tables import table_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 LOW_QUALITY = "low_quality"
 DOMAIN_WEIGHTS = {"en": 0.40, "de": 0.20, "fr": 0.20, "es": 0.15, LOW_QUALITY: 0.05}
+# The hosts and paths that are blocked or allowed whatever the standard patterns say.
+SITES = [
+    ("net", "/", "block"),
+    ("example.net", "/en/", "allow"),
+    ("example.com", "/de/", "block"),
+    ("org", "/fr/", "allow"),
+]
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``documents``, ``labels`` or ``embeddings`` of a data folder."""
+    """The table ``documents``, ``labels``, ``embeddings``, ``pages`` or ``conversations`` of a data folder."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
@@ -129,3 +139,22 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = dealt_out(read(spark, data_dir, "documents"))
     found = identify_languages(documents, learn_languages(documents.where(~held_out())))
     return found.select("doc_id", held_out(), "lang_pred", "score", "languages")
+
+
+def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's verdict: by the ``rule`` of its site if it has one, else by a standard ``pattern``, else allowed."""
+
+    def table(rows: list[tuple], *names: str) -> DataFrame:
+        return spark.createDataFrame(pa.table(list(zip(*rows)), names))
+
+    sites = site_rules(table(SITES, "host", "path", "verdict"))
+    patterns = pattern_rules(table(standard_patterns(), "pattern", "verdict", "category"))
+    return judge_urls(read(spark, data_dir, "pages"), sites.unionByName(patterns)).selectExpr(
+        "page_id",
+        "host",
+        "path",
+        "if(category = 'site', rule, NULL) AS rule",
+        "verdict",
+        "if(category = 'site', NULL, rule) AS pattern",
+        "category",
+    )
