@@ -41,6 +41,16 @@ def cluster(spark):
     return session
 
 
+@pytest.fixture(scope="session")
+def small_splits(spark):
+    """A session that cuts files into splits of a few lines, and hands them to Python in batches of even fewer."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 500)
+    session.conf.set("spark.sql.files.maxPartitionNum", 8)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    return session
+
+
 @pytest.fixture
 def deep_trees(monkeypatch):
     """Count cells and queues as crowded at sizes that a test can afford, so that searches take their deeper paths."""

@@ -127,15 +127,16 @@ def test_ordinary_csv_values_survive_and_unreadable_ones_are_counted(spark, tmp_
     assert "2 values of n in" in caplog.text and "1 values of tarih in" in caplog.text
 
 
-@pytest.mark.parametrize(("place", "is_split"), [('a ""b"", c', True), ("a\n1,b", False)])
-def test_a_large_csv_file_is_split_unless_a_field_holds_a_line_break(spark, tmp_path, monkeypatch, place, is_split):
+@pytest.mark.parametrize("place", ['a ""b"", c', "a\n1,b"])
+def test_a_large_csv_file_is_split_even_if_a_field_holds_a_line_break(spark, tmp_path, monkeypatch, place):
     monkeypatch.setattr(csv_files, "MAX_UNSPLIT_BYTES", 1000)
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 1000)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     (tmp_path / "large.csv").write_text("n,yer\n" + "".join(f'{n},"{place}"\n' for n in range(300)))
     rows = csv_files.read_csv(session, f"{tmp_path}/large.csv", "n bigint, yer string")
     assert_same_rows(rows, [(n, place.replace('""', '"')) for n in range(300)])
-    assert (rows.selectExpr("spark_partition_id()").distinct().count() > 1) == is_split
+    assert rows.selectExpr("spark_partition_id()").distinct().count() > 1
 
 
 def test_provinces_are_read_from_a_feature_collection(spark, tmp_path):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,8 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType, Tim
 
 from tremorgrid.functions.numbers import parse_number, parse_whole_number
 from tremorgrid.functions.times import parse_utc, parse_zoned
+from tremorgrid.operators.joins import Lookup
+from tremorgrid.sources.csv_splits import QUOTED, ends_inside_quotes, numbered_records
 
 DIALECT = {
     "header": True,
@@ -20,9 +22,7 @@ DIALECT = {
 }
 MAX_UNSPLIT_BYTES = 256 << 20
 
-# Possessive quantifiers keep the regular expression engine from recursing, however long a field is.
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
+_FIELD = rf"(?:{QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"\G(?:\A\x{{FEFF}})?+(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
 _PARSERS = {DoubleType(): parse_number, LongType(): parse_whole_number, TimestampType(): parse_zoned}
 _STRICT_PARSERS = {DoubleType(): parse_number, TimestampType(): parse_utc}
@@ -31,38 +31,59 @@ _STRICT_PARSERS = {DoubleType(): parse_number, TimestampType(): parse_utc}
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The columns of ``schema`` that the files' header names, in whatever order it names them.
 
-    Values are read by :func:`with_values`. Files whose headers disagree are refused rather than misread;
-    :func:`parse_csv_bodies` reads those.
+    Values are read by :func:`with_values`. Files whose headers disagree may be refused, but are never misread;
+    :func:`read_csv_records` and :func:`parse_csv_bodies` always read those.
     """
     return with_values(read_csv_text(spark, path, schema), schema).drop("unreadable")
 
 
 def read_csv_text(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Like :func:`read_csv`, but every value is still text."""
-    text = spark.read.options(**DIALECT, multiLine=not _should_split(spark, path), enforceSchema=False).csv(path)
-    return text.select(*[name for name in StructType.fromDDL(schema).names if name in text.columns])
+    """Like :func:`read_csv`, but every value is still text. No file over ``MAX_UNSPLIT_BYTES`` is left to one task."""
+    names, lines = StructType.fromDDL(schema).names, spark.read.text(path)
+    all_small = lines.where(F.col("_metadata.file_size") > MAX_UNSPLIT_BYTES).isEmpty()
+    if all_small or lines.where(ends_inside_quotes(F.col("value"))).isEmpty():
+        text = spark.read.options(**DIALECT, multiLine=all_small, enforceSchema=False).csv(path)
+    else:
+        text = read_csv_records(spark, path, names)
+    return text.select(*[name for name in names if name in text.columns])
 
 
-def with_values(text: DataFrame, schema: str) -> DataFrame:
+def read_csv_records(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
+    """``file``, ``record_no`` from 1, the fields as text, and ``ragged`` for each record of files of any size.
+
+    Each file is read by its own header and by many tasks, line breaks in its fields or not. Of the ``names``, those
+    that no header has are left out. Missing and surplus fields are treated as in :func:`split_csv_bodies`.
+    """
+    first_records, records = numbered_records(spark, path)
+    places = [f"int(array_position(header, '{name}')) - 1 AS {name}" for name in names]
+    headed = first_records.withColumn("header", _split_record("record"))
+    headers = Lookup.of(headed.selectExpr("file", "size(header) AS width", *places))
+    is_named = headers.rows.selectExpr(*[f"bool_or({name} >= 0) AS {name}" for name in names]).first()
+    split = headers.join(records, ["file"]).withColumn("fields", F.explode_outer(F.array(_split_record("record"))))
+    fields = [f"nullif(get(fields, {name}), '') AS {name}" for name in names if is_named[name]]
+    return split.selectExpr("file", "record_no", *fields, "size(fields) <> width AS ragged")
+
+
+def is_missing(text: str) -> Column:
+    """Whether a field is absent, blank or 'nan' in any case, which all say that there is no value."""
+    return F.expr(f"coalesce(lower(trim({text})), '') IN ('', 'nan')")
+
+
+def with_values(text: DataFrame, schema: str, missing: Callable[[str], Column] = is_missing) -> DataFrame:
     """Turn the text columns that ``schema`` gives as numbers or times into values, and add what was ``unreadable``.
 
     Spaces around a value do not matter, a count may have a zero fraction, and a time a fraction and a zone. Whatever
-    else is neither readable nor :func:`is_missing` becomes null, and is listed with its ``column_name`` and ``value``.
+    else is neither readable nor ``missing`` becomes null, and is listed with its ``column_name`` and ``value``.
     """
     values, findings = {}, [F.lit(None).cast("struct<column_name: string, value: string>")]
     for field in StructType.fromDDL(schema):
         if field.name in text.columns and field.dataType in _PARSERS:
             value = values[field.name] = _PARSERS[field.dataType](f"trim({field.name})")
             finding = F.struct(F.lit(field.name).alias("column_name"), F.col(field.name).alias("value"))
-            findings.append(F.when(value.isNull() & ~is_missing(field.name), finding))
+            findings.append(F.when(value.isNull() & ~missing(field.name), finding))
     return text.withColumns({**values, "unreadable": F.array_compact(F.array(*findings))})
 
 
-def is_missing(text: str) -> Column:
-    """Whether a field is absent, blank or 'nan' in any case, which all say that there is no value."""
-    return F.expr(f"coalesce(lower(trim({text})), '') IN ('', 'nan')")
-
-
 def parse_csv_bodies(csv_files: DataFrame, schema: str) -> DataFrame:
     """The :func:`split_csv_bodies` with typed values. Only plain numbers and whole UTC seconds are read as such."""
     fields = StructType.fromDDL(schema)
@@ -88,17 +109,8 @@ def split_csv_bodies(csv_files: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
-def _should_split(spark: SparkSession, path: str) -> bool:
-    """Whether a file is too large for one task, and no quoted field holds a line break at which a split could fall."""
-    lines = spark.read.text(path)
-    if lines.where(F.col("_metadata.file_size") > MAX_UNSPLIT_BYTES).isEmpty():
-        return False
-    closed = rf'(?:{_QUOTED}|(?!"))[^,]*+'
-    return lines.where(~F.col("value").rlike(rf"\A{closed}(?:,{closed})*+\z")).isEmpty()
-
-
 def _split_record(line: str) -> Column:
-    unquoted = f"""if(field RLIKE r'\\A{_QUOTED}\\z', replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
+    unquoted = f"""if(field RLIKE r'\\A{QUOTED}\\z', replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
     return F.expr(
         f"""if(contains({line}, '"'),
             transform(regexp_extract_all(concat(',', {line}), r',({_FIELD})'), field -> {unquoted}),
