@@ -15,7 +15,6 @@ ACCENTED = "çğıöşüÇĞİÖŞÜ"
 UNACCENTED = "cgiosuCGIOSU"
 
 _WHITE_SPACE_LITERAL = "'" + "".join(f"\\u{ord(character):04x}" for character in WHITE_SPACE) + "'"
-_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
 def trimmed_sql(text: str) -> str:
@@ -33,11 +32,13 @@ def folded(name: str) -> Column:
     return F.lower(F.translate(trimmed(name), ACCENTED, UNACCENTED))
 
 
-def parse_whole_json(text: str, schema: str) -> Column:
+def parse_whole_json(text: str, schema: str, allow_nan: bool = False) -> Column:
     """The text read as ``schema`` if it is exactly one complete JSON value of that shape, else null.
 
     On its own, ``from_json`` ignores whatever follows the first value and takes a lone object for an array.
-    Reading the text as the first of two array elements rules out both.
+    Reading the text as the first of two array elements rules out both. ``allow_nan`` admits the bare NaN and Infinity
+    that Python writes.
     """
-    pair = f"from_json(concat('[', {text}, ',null]'), 'array<{schema}>', {_STRICT_JSON})"
+    options = f"map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', '{allow_nan}')"
+    pair = f"from_json(concat('[', {text}, ',null]'), 'array<{schema}>', {options})"
     return F.expr(f"transform(array({pair}), pair -> if(size(pair) = 2 AND get(pair, 1) IS NULL, pair[0], NULL))[0]")

@@ -16,7 +16,7 @@ from tremorgrid.sources.tables import read_table, table_path
 
 def run_exploration(spark: SparkSession, catalog_path: str, output_dir: str) -> Published:
     """Describe a catalogue: log its statistics, publish its major earthquakes and write the four charts' tables."""
-    quakes = read_table(spark, catalog_path, schemas.QUAKES)
+    quakes = read_table(spark, catalog_path, schemas.QUAKES, f"{output_dir}/quarantine/catalog")
 
     def publish_major_quakes() -> DataFrame:
         listed = publish_csv(major_quakes(quakes), strongest_first(quakes), f"{output_dir}/major_quakes")

@@ -13,7 +13,6 @@ from tremorgrid.operators.ranking import top_rows
 from tremorgrid.plans import Published
 from tremorgrid.plans.exposure.names import sums_by_province, with_province_key
 from tremorgrid.reporting import log_figures, set_aside
-from tremorgrid.sources import schemas
 from tremorgrid.sources.sinks import publish_csv, write_csv
 from tremorgrid.sources.tables import load, read_areas, table_path
 
@@ -129,8 +128,9 @@ def run_insurance_gap(spark: SparkSession, insurance_path: str, raw_dir: str, pr
     """Score the insurance list. Writes the CSV table ``insurance`` to both folders.
 
     Beside the processed one go ``insurance_charts``, ``insurance_lines`` and the Parquet table ``repeated_areas``.
+    Unreadable JSON goes to ``quarantine`` in the raw folder. If that leaves the list no record, nothing is replaced.
     """
-    insurance = read_areas(spark, insurance_path, schemas.INSURANCE)
+    insurance = read_areas(spark, insurance_path, "insurance", f"{raw_dir}/quarantine")
     order = [F.desc("sigorta_acigi_skoru"), *insurance.columns]
     repeated = repeated_areas(insurance), f"{processed_dir}/repeated_areas", F.desc("listed"), "area_id"
     scores, *_ = concurrently(

@@ -13,7 +13,6 @@ from tremorgrid.operators.ranking import top_rows
 from tremorgrid.plans import Published
 from tremorgrid.plans.exposure.names import sums_by_province
 from tremorgrid.reporting import log_head
-from tremorgrid.sources import schemas
 from tremorgrid.sources.sinks import publish_csv, write_csv
 from tremorgrid.sources.tables import load, read_areas, table_path
 
@@ -63,9 +62,12 @@ def exposure_chart(scores: DataFrame, bars: int = 20, highlighted: Sequence[str]
 def run_exposure_score(
     spark: SparkSession, population_path: str, building_stock_path: str, raw_dir: str, processed_dir: str
 ) -> Published:
-    """Score the areas' exposure. Writes the CSV table ``exposure`` to both folders, and ``exposure_chart``."""
-    population = read_areas(spark, population_path, schemas.POPULATION)
-    building_stock = read_areas(spark, building_stock_path, schemas.BUILDING_STOCK)
+    """Score the areas' exposure. Writes the CSV table ``exposure`` to both folders, and ``exposure_chart``.
+
+    Unreadable JSON goes to ``quarantine`` in the raw folder. If that leaves an input no record, nothing is replaced.
+    """
+    population = read_areas(spark, population_path, "population", f"{raw_dir}/quarantine")
+    building_stock = read_areas(spark, building_stock_path, "building_stock", f"{raw_dir}/quarantine")
     paths = f"{raw_dir}/exposure", f"{processed_dir}/exposure"
     scores = publish_csv(area_exposure(population, building_stock), most_exposed_first(), *paths)
     concurrently(

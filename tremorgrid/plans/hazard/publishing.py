@@ -29,7 +29,8 @@ def run_seismic_score(
     GeoJSON features that give no province go to ``unusable_features``. Runs that are given the same ``index_dir`` index
     the borders only when these have changed.
     """
-    quakes = read_table(spark, files.first_existing(spark, catalog_path, fallback_path), schemas.QUAKES)
+    catalog_path = files.first_existing(spark, catalog_path, fallback_path)
+    quakes = read_table(spark, catalog_path, schemas.QUAKES, f"{output_dir}/quarantine/catalog")
     provinces = read_provinces(spark, provinces_path, unusable_path=f"{output_dir}/unusable_features")
 
     def score() -> DataFrame:

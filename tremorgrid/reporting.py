@@ -7,11 +7,14 @@ from datetime import UTC, datetime
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
 
 from tremorgrid.sources.sinks import write_table
 
 log = logging.getLogger("tremorgrid")
 
+_SHOWN_CHARACTERS = 200
+
 
 def log_figures(title: str, figures: DataFrame) -> Row:
     """Log a one-row result as a list of named figures, and return the row."""
@@ -33,7 +36,8 @@ def set_aside(what: str, findings: DataFrame, path: str, *worst_first: Column |
     count = stored.count()
     if count:
         title = f"{count} {what}, all stored in {path}. They begin with:"
-        log_head(title, stored.orderBy(*worst_first), level=logging.WARNING)
+        texts = {name: F.left(name, F.lit(_SHOWN_CHARACTERS)) for name, kind in stored.dtypes if kind == "string"}
+        log_head(title, stored.withColumns(texts).orderBy(*worst_first), level=logging.WARNING)
     return count
 
 

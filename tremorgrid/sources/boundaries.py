@@ -29,18 +29,18 @@ def with_polygons(features: DataFrame) -> DataFrame:
     return _parsed(features).withColumn("parts", F.expr("if(problem IS NULL, parts, NULL)"))
 
 
-def province_features(collections: DataFrame, name_property: str) -> DataFrame:
-    """``feature_no``, ``il``, ``geojson``, ``rings`` and ``reason`` for the GeoJSON feature collections in ``value``.
+def province_features(listed: DataFrame, name_property: str) -> DataFrame:
+    """``file``, ``feature_no``, ``il``, ``rings`` and ``reason`` for the features listed by :mod:`feature_files`.
 
     Open rings and incomplete vertices are no fault, because the spatial joins close the one and skip the other.
-    ``reason`` is null unless a feature has no name or no ring of three vertices. An unreadable file counts as one.
+    ``reason`` is null unless a feature is unreadable, or has no name or no ring of three vertices. Then ``geojson``
+    keeps its text. An unreadable file counts as one feature.
     """
-    schema = "struct<features: array<struct<properties: map<string, string>, geometry: string>>>"
-    listed = collections.select(F.posexplode_outer(parse_whole_json("value", schema)["features"]))
-    named = listed.withColumn("il", F.try_element_at("col.properties", F.lit(name_property)))
-    features = named.select(F.expr("pos AS feature_no"), trimmed("il").alias("il"), F.expr("col.geometry AS geojson"))
+    named = listed.withColumn("il", F.try_element_at("feature.properties", F.lit(name_property)))
+    geojson = F.expr("coalesce(feature.geometry, body) AS geojson")
     encloses = f"ring -> size(filter(ring, v -> {is_finite_sql('v.x')} AND {is_finite_sql('v.y')})) >= 3"
-    return _parsed(features).selectExpr(
+    features = named.select("file", "feature_no", trimmed("il").alias("il"), geojson)
+    judged = _parsed(features).selectExpr(
         *features.columns,
         f"filter(flatten(array_compact(parts)), {encloses}) AS rings",
         """CASE
@@ -49,6 +49,7 @@ def province_features(collections: DataFrame, name_property: str) -> DataFrame:
             WHEN nullif(il, '') IS NULL THEN 'no_name'
         END AS reason""",
     )
+    return judged.withColumn("geojson", F.expr("nvl2(reason, geojson, NULL)"))
 
 
 def provinces_of_features(features: DataFrame) -> DataFrame:

@@ -7,14 +7,29 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremorgrid.execution import materialize, scratch_folder, stored
+from tremorgrid.execution import materialize, scratch_folder, spread, stored
 from tremorgrid.reporting import log, set_aside
-from tremorgrid.sources import files, schemas
+from tremorgrid.sources import files, json_records, schemas
 from tremorgrid.sources.boundaries import province_features, provinces_of_features
 from tremorgrid.sources.csv_files import read_csv_text, with_values
+from tremorgrid.sources.feature_files import collection_features, sequence_features
+from tremorgrid.sources.json_records import Keying
 from tremorgrid.sources.sinks import is_stale
+from tremorgrid.sources.text_files import numbered_lines, whole_files
 
-_FORMAT_IN_NAME = re.compile(r"\.(?:geo)?(parquet|csv|json)(?:\.gz|\.bz2)?/?$", re.IGNORECASE)
+# An area table may be keyed by area or by province, and the population may be nothing but a figure for each key.
+AREA_KEYINGS = {
+    "population": Keying("area_id", "il", "nufus_2023"),
+    "building_stock": Keying("area_id", "il"),
+    "insurance": Keying("area_id", "il"),
+}
+
+_ENDINGS = r"(?P<parquet>(?:geo)?parquet)|(?P<csv>csv)|(?P<json>(?:geo)?json)|(?P<json_lines>jsonl|ndjson|geojson[ls])"
+_FORMAT_IN_NAME = re.compile(rf"\.(?:{_ENDINGS})(?:\.gz|\.bz2)?/?$", re.IGNORECASE)
+
+
+class UnreadableInput(ValueError):
+    """An input gave no record at all. Jobs read their inputs first, so their published tables are still as they were."""
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -27,28 +42,50 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A file or folder of Parquet, of CSV with a header, or of JSON arrays of records.
+def read_table(
+    spark: SparkSession, path: str, schema: str, quarantine_path: str | None = None, keying: Keying = Keying()
+) -> DataFrame:
+    """A file or folder of Parquet, of CSV with a header, or of JSON in a layout of :mod:`json_records`.
 
-    Text is parsed once and kept as Parquet. The log warns of unreadable CSV values, and of a table marked as stale.
+    Text is parsed once and kept as Parquet. The log warns of unreadable values, and of a table marked as stale.
+    Unreadable JSON is stored at ``quarantine_path``, or else in the shared folder, and JSON without any record raises
+    :class:`UnreadableInput`.
     """
     if is_stale(spark, path):
         log.warning("%s is stale: the latest run of its job had no rows for it.", path)
     kind = file_format(spark, path)
+    if kind == "parquet":
+        return spark.read.schema(schema).parquet(path)
     if kind == "csv":
         rows = stored(with_values(read_csv_text(spark, path, schema), schema))
-        columns = rows.select(F.inline("unreadable")).groupBy("column_name").agg(F.count("*"), F.min("value"))
-        for column, count, example in sorted(columns.collect()):
-            log.warning("%d values of %s in %s are unreadable, such as %r.", count, column, path, example)
-        return rows.drop("unreadable")
-    if kind == "json":
-        return stored(spark.read.schema(schema).options(multiLine=True, timeZone="UTC").json(path))
-    return spark.read.schema(schema).parquet(path)
-
-
-def read_areas(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """One of the area tables. A table of whole provinces may leave out ``area_id``, which is then made from ``il``."""
-    areas = read_table(spark, path, schema)
+    else:
+        parsed = stored(json_records.parse_records(read_documents(spark, path), schema, keying))
+        quarantine_path = quarantine_path or scratch_folder(spark, "quarantine")
+        set_aside(f"parts of {path} are unreadable", json_records.rejects(parsed), quarantine_path, "file", "record_no")
+        rows = json_records.records(parsed).drop("origin", "record_no")
+        if rows.isEmpty():
+            raise UnreadableInput(f"{path} has no readable record.")
+    columns = rows.select(F.inline("unreadable")).groupBy("column_name").agg(F.count("*"), F.min("value"))
+    for column, count, example in sorted(columns.collect()):
+        log.warning("%d values of %s in %s are unreadable, such as %r.", count, column, path, example)
+    return rows.drop("unreadable")
+
+
+def read_documents(spark: SparkSession, path: str) -> DataFrame:
+    """JSON texts as ``body``, with columns that tell them apart: files, lines of JSON Lines, or a Parquet table."""
+    kind = file_format(spark, path)
+    if kind == "parquet":
+        return spread(spark.read.parquet(path))
+    return numbered_lines(spark, path, r"body RLIKE r'\S'") if kind == "json_lines" else whole_files(spark, path)
+
+
+def read_areas(spark: SparkSession, path: str, name: str, quarantine_dir: str) -> DataFrame:
+    """The area table of that name, by :func:`read_table` and :func:`with_area_id`."""
+    return with_area_id(read_table(spark, path, schemas.TABLES[name], f"{quarantine_dir}/{name}", AREA_KEYINGS[name]))
+
+
+def with_area_id(areas: DataFrame) -> DataFrame:
+    """A table of whole provinces may leave out ``area_id``, which is then made from ``il``."""
     given = F.col("area_id") if "area_id" in areas.columns else F.lit(None)
     return areas.select(F.coalesce(given, F.xxhash64("il")).alias("area_id"), *areas.drop("area_id").columns)
 
@@ -67,20 +104,25 @@ def read_responses(spark: SparkSession, path: str) -> DataFrame:
 def read_provinces(
     spark: SparkSession, path: str, name_property: str = "NAME_1", unusable_path: str | None = None
 ) -> DataFrame:
-    """The province layer: a table of names and rings, or GeoJSON feature collections in EPSG:4326.
+    """The province layer: a table of names and rings, or GeoJSON in EPSG:4326, as collections or one feature a line.
 
-    Features that give no province are stored at ``unusable_path``, or else in the shared folder, with a warning.
+    Features that give no province are stored at ``unusable_path``, or else in the shared folder, with a warning. If
+    none gives one, :class:`UnreadableInput` is raised.
     """
-    if file_format(spark, path) != "json":
+    list_features = {"json": collection_features, "json_lines": sequence_features}.get(file_format(spark, path))
+    if list_features is None:
         return read_table(spark, path, schemas.PROVINCES)
-    features = materialize(province_features(spark.read.text(path, wholetext=True), name_property))
+    features = materialize(province_features(list_features(spark, path), name_property))
     unusable = features.where("reason IS NOT NULL").drop("rings")
     unusable_path = unusable_path or scratch_folder(spark, "features")
-    set_aside("boundary features are unusable", unusable, unusable_path, "feature_no")
-    return materialize(provinces_of_features(features))
+    set_aside("boundary features are unusable", unusable, unusable_path, "file", "feature_no")
+    provinces = materialize(provinces_of_features(features))
+    if provinces.isEmpty():
+        raise UnreadableInput(f"{path} has no usable feature.")
+    return provinces
 
 
 def file_format(spark: SparkSession, path: str) -> str:
-    """'parquet', 'csv' or 'json', going by the ending of the path or else of a file in it."""
+    """'parquet', 'csv', 'json' or 'json_lines', going by the ending of the path or else of a file in it."""
     named = _FORMAT_IN_NAME.search(path) or _FORMAT_IN_NAME.search(files.first_file_name(spark, path) or "")
-    return named[1].lower() if named else "parquet"
+    return named.lastgroup if named else "parquet"
