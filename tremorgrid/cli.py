@@ -15,7 +15,10 @@ from tremorgrid.plans.exploration.report import run_exploration
 from tremorgrid.plans.exposure.insurance import run_insurance_gap
 from tremorgrid.plans.exposure.scores import run_exposure_score
 from tremorgrid.plans.hazard.publishing import run_seismic_score
+from tremorgrid.plans.ingest.area_records import run_area_load
 from tremorgrid.plans.ingest.build import run_catalog_build
+from tremorgrid.plans.ingest.dumps import run_dump_load
+from tremorgrid.plans.ingest.layers import run_layer_load
 from tremorgrid.registry import all_queries
 from tremorgrid.reporting import log
 from tremorgrid.session import build_session
@@ -34,6 +37,9 @@ def run_query(spark: SparkSession, name: str, data_dir: str, output_dir: str | N
 
 COMMANDS = {
     "build-catalog": run_catalog_build,
+    "load-areas": run_area_load,
+    "load-dump": run_dump_load,
+    "load-layer": run_layer_load,
     "score-hazard": run_seismic_score,
     "explore": run_exploration,
     "score-exposure": run_exposure_score,
