@@ -11,9 +11,12 @@ from tremorgrid.execution import task_count
 from tremorgrid.functions.planar import COURSE, ENDS, TOLERANCE, squared_distance_sql
 from tremorgrid.operators.grid import CELL, Box, Grid
 from tremorgrid.operators.joins import Lookup, equi_join
+from tremorgrid.operators.routing import routed_to_cells
 
-# The search starts from so many tiles across the layer, and splits them until there is a cell for every few edges.
-_TILES_ACROSS, _SPLIT, _EDGES_PER_CELL = 6, 4, 8
+# Edges are routed to so many cells across the layer, and these are split until there is a cell for every few edges.
+_CELLS_ACROSS, _SPLIT, _EDGES_PER_CELL = 24, 4, 8
+# The grid reaches so many of those first cells beyond the layer, which keeps the list for points off the grid short.
+_MARGIN_CELLS = 4
 # A layer is dealt out to more tasks if each would get this many edges.
 _EDGES_PER_TILE = 2000
 _MAX_REACH_CELLS_ACROSS = 1024
@@ -115,23 +118,30 @@ class BordersInReach(NamedTuple):
         return measured.where(f"border_distance <= {self.reach + TOLERANCE!r}D")
 
 
+def starting_grid(box: Box) -> Grid:
+    """The square cells over and around a layer, from which the search for its nearest edges starts."""
+    side = box.span / _CELLS_ACROSS
+    return Grid.over(box.grown(_MARGIN_CELLS * side), side, side)
+
+
 def _narrowed_down(edges: DataFrame, box: Box, edge_count: int) -> tuple[Grid, DataFrame]:
     """The finest grid with each cell's contenders. Of two shapes' common edge, only the smaller label can win."""
-    tile = box.span / _TILES_ACROSS
-    grid = Grid.over(box.grown(0.75 * tile), tile, tile)
-    borders = edges.groupBy(*ENDS, *COURSE).agg(F.expr("min(label) AS label"))
-    listed, tiles = _contenders(_dealt_out(grid.cover_all(borders), grid), grid, "tile"), grid.cells
+    grid, wanted_tiles = starting_grid(box), min(task_count(edges.sparkSession), edge_count / _EDGES_PER_TILE)
+    tile_side = _SPLIT if grid.cells / _SPLIT**2 >= wanted_tiles else 1
+    routed = _dealt_out(routed_to_cells(edges, grid), grid, tile_side)
+    borders = routed.groupBy("tile", *CELL, *ENDS, *COURSE).agg(F.expr("min(label) AS label"))
+    listed, tiles = _contenders(borders, grid, "tile"), grid.cells / tile_side**2
     while grid.cells * _EDGES_PER_CELL < edge_count:
         grid, listed = grid.refine(listed, _SPLIT)
         listed = _contenders(listed, grid, "tile")
-        if tiles < min(task_count(edges.sparkSession), edge_count / _EDGES_PER_TILE):
+        if tiles < wanted_tiles:
             listed, tiles = _dealt_out(listed, grid), grid.cells
     return grid, listed
 
 
-def _dealt_out(listed: DataFrame, grid: Grid) -> DataFrame:
-    """Make each cell a ``tile`` and share the tiles among the tasks, which can then refine them without a shuffle."""
-    tiled = listed.withColumn("tile", F.expr(f"cell_y * {grid.columns} + cell_x"))
+def _dealt_out(listed: DataFrame, grid: Grid, side: int = 1) -> DataFrame:
+    """Share tiles of so many cells a side among the tasks, which can then refine each ``tile`` without a shuffle."""
+    tiled = listed.withColumn("tile", F.expr(f"cell_y div {side} * {grid.columns} + cell_x div {side}"))
     return tiled.repartition(task_count(listed.sparkSession), "tile")
 
 

@@ -114,10 +114,6 @@ class Grid:
         rows = f"explode(sequence({self.row_sql(south)}, {self.row_sql(north)})) AS cell_y"
         return frame.selectExpr("*", columns).selectExpr("*", rows)
 
-    def cover_all(self, frame: DataFrame) -> DataFrame:
-        """Repeat each row for every cell, as the start of a search that narrows down from a few coarse tiles."""
-        return self.cover(frame, "double('-inf')", "double('-inf')", "double('inf')", "double('inf')")
-
     def refine(self, frame: DataFrame, parts: int) -> tuple[Grid, DataFrame]:
         """Cut each cell into ``parts`` by ``parts`` and repeat the rows of a cell for each of its children.
 
