@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pytest
 
 from tests.support import (
     assert_matches_definition,
@@ -96,3 +97,15 @@ def test_history_over_repeated_loads_and_as_known_at_a_moment(spark, tmp_path):
     assert_same_rows(history.read().select("version_no", "record_id", "valid_from", "valid_to"), versions)
     known = run_catalog_as_known(spark, history.path, "2020-01-03", str(tmp_path))
     assert_same_rows(known.select("record_id", "buyukluk"), [(3, None)])
+
+
+@pytest.mark.parametrize("order", ["ABAC", "CBA"])
+def test_history_is_the_same_for_loads_in_any_order_and_any_repeats(spark, tmp_path, order):
+    # B withdraws the version that A opened on day 2, and C makes a version of what A merely repeated on day 4.
+    loads = {"A": [(1, 1, 5.0), (6, 2, 6.0), (8, 4, 5.0)], "B": [(7, 2, 5.0)], "C": [(9, 3, 7.0)]}
+    history = history_table(spark, f"{tmp_path}/history")
+    for name in order:
+        rows = [quake(n, event_code="e", received_at=utc(f"2020-01-0{day}"), buyukluk=m) for n, day, m in loads[name]]
+        merge_into_history(history, table(spark, "quakes", rows))
+    expected = [(1, 1, utc("2020-01-03")), (2, 9, utc("2020-01-04")), (3, 8, None)]
+    assert_same_rows(history.read().select("version_no", "record_id", "valid_to"), expected)

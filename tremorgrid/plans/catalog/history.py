@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import UTC, datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,29 +21,47 @@ SECOND_LOAD_FROM = datetime(2023, 7, 1, tzinfo=UTC)
 SCHEMA = """kaynak string, event_code string, version_no int, record_id bigint, tarih timestamp, buyukluk double,
     derinlik_km double, enlem double, boylam double, yer string, valid_from timestamp, valid_to timestamp"""
 
-_VERSION_KEY = (*EVENT_KEY, "version_no")
+_INSTANT = (*EVENT_KEY, "valid_from")
 _VALUES = ("tarih", *NUMERIC_COLUMNS, "yer")
 
 
-def history_table(spark: SparkSession, path: str) -> VersionedTable:
-    """The store with one row for each version of a source event."""
-    return VersionedTable(spark, path, SCHEMA, keys=_VERSION_KEY, deleted="valid_from IS NULL")
+class History(NamedTuple):
+    """A store of the report that counts at each instant of each event, whether or not it opened a version.
+
+    One that opened none has no ``version_no``. It is kept so that it still beats the reports that it beat when they
+    are loaded again, and so that it can open a version after all when a late load puts other values before it.
+    """
+
+    reports: VersionedTable
+
+    @property
+    def path(self) -> str:
+        """The store's folder."""
+        return self.reports.path
+
+    def read(self) -> DataFrame:
+        """One row for each version of a source event."""
+        return self.reports.read().where("version_no IS NOT NULL")
 
 
-def merge_into_history(table: VersionedTable, reports: DataFrame) -> None:
-    """Work out anew the versions of the events that a load touches, and store those that differ.
+def history_table(spark: SparkSession, path: str) -> History:
+    """The history that is stored at ``path``, which need not exist yet."""
+    return History(VersionedTable(spark, path, SCHEMA, keys=_INSTANT))
 
-    Loads have to come in order of receipt, because a report that opened no version is not kept. Any may be repeated.
+
+def merge_into_history(history: History, reports: DataFrame) -> None:
+    """Work out anew the versions of the events that a load touches, and store the rows that differ.
+
+    Loads may come in any order and any may be repeated: the history is that of loading all their reports at once.
     """
+    table = history.reports
     news = with_finite(reports).selectExpr(*EVENT_KEY, "record_id", *_VALUES, "received_at AS valid_from")
     if not table.has(0):
-        table.add(_versions(news))
+        table.add(_with_versions(news))
         return
     before = stored(Lookup.of(news.select(*EVENT_KEY).distinct()).join(table.read(), EVENT_KEY, "left_semi"))
-    after = stored(_versions(news.unionByName(before.select(*news.columns))).select(*before.columns))
-    # A version is withdrawn when a report received at the same instant takes the place of the one that opened it.
-    withdrawn = before.select(*_VERSION_KEY).join(after, list(_VERSION_KEY), "left_anti")
-    table.add(union_all([after.exceptAll(before), withdrawn]))
+    after = _with_versions(news.unionByName(before.select(*news.columns)))
+    table.add(after.select(*before.columns).exceptAll(before))
 
 
 def known_at(history: DataFrame, moment: datetime) -> DataFrame:
@@ -66,12 +85,17 @@ def catalog_version_history(spark: SparkSession, data_dir: str, output_dir: str
     return table.read()
 
 
-def _versions(reports: DataFrame) -> DataFrame:
-    """The reports that differ from the one before. Sorting across the cluster lets an event have any number of them."""
-    order, compared = [*EVENT_KEY, "valid_from"], [*EVENT_KEY, *_VALUES]
-    counted = number_rows(last_per_key(reports, order, ["record_id"]), order, "place", previous=compared)
-    opening = counted.where(~F.col("previous").eqNullSafe(F.struct(*compared))).drop("previous", "place")
-    versions = stored(number_rows(stored(opening), order, "earlier", within=EVENT_KEY))
+def _with_versions(reports: DataFrame) -> DataFrame:
+    """The last report of each instant, with ``version_no`` and ``valid_to`` if it differs from the one before.
+
+    Sorting across the cluster lets an event have any number of reports.
+    """
+    compared = [*EVENT_KEY, *_VALUES]
+    counted = number_rows(last_per_key(reports, _INSTANT, ["record_id"]), _INSTANT, "place", previous=compared)
+    counted = counted.withColumn("repeats", F.col("previous").eqNullSafe(F.struct(*compared)))
+    counted = stored(counted.drop("previous", "place"))
+    versions = stored(number_rows(counted.where("NOT repeats"), _INSTANT, "earlier", within=EVENT_KEY))
     successors = versions.selectExpr(*EVENT_KEY, "earlier - 1 AS earlier", "valid_from AS valid_to")
     ended = versions.join(successors, [*EVENT_KEY, "earlier"], "left")
-    return ended.withColumn("version_no", F.expr("int(earlier + 1)")).drop("earlier")
+    numbered = ended.withColumn("version_no", F.expr("int(earlier + 1)")).drop("earlier")
+    return union_all([numbered, counted.where("repeats")]).drop("repeats")
