@@ -30,8 +30,9 @@ GRADES = (6, 7, 8)
 # Intensities that differ by no more than this are equal.
 TOLERANCE = 1e-9
 USUAL_DEPTH_KM, LEAST_DEPTH_KM = 10.0, 1.0
-# Intensity is the first term at 1 km from the focus, and falls by the second with each tenfold distance.
-SOURCE_INTENSITY, ATTENUATION = "1.5D * buyukluk + 3", 3.5
+# Intensity is given at 1 km from the focus, and falls by the attenuation with each tenfold distance.
+BASE_INTENSITY, PER_MAGNITUDE, ATTENUATION = 3.0, 1.5, 3.5
+SOURCE_INTENSITY = f"{PER_MAGNITUDE}D * buyukluk + {BASE_INTENSITY}D"
 
 _POSITION = ("boylam", "enlem")
 _TILES = Grid.over(study.REGION, 0.25, 0.2)
