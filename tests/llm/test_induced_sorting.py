@@ -6,14 +6,16 @@ import os
 import tracemalloc
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import prose
+from tremorgrid.llm import induced_sorting
 from tremorgrid.llm.external_memory import SpillingQueue, Workspace
 from tremorgrid.llm.induced_sorting import descending_suffixes
 
-RUNS = st.lists(st.tuples(st.integers(1, 4), st.integers(1, 6)), max_size=20)
+RUNS = st.lists(st.tuples(st.integers(1, 4), st.integers(1, 6) | st.sampled_from([20, 21, 60])), max_size=20)
 WORKSPACES = st.builds(Workspace, st.sampled_from([200, 1 << 20]), st.sampled_from([2, 7, 1000]))
 
 
@@ -27,6 +29,19 @@ def test_order_and_prefixes_equal_a_plain_sort(runs, copies, limit, workspace):
     assert (positions.tolist(), lcps.tolist()) == (order, [0, *shared])
 
 
+@pytest.mark.parametrize("ending", [b"!", b"z"])
+def test_long_runs_are_induced_many_suffixes_at_a_time(monkeypatch, ending):
+    passes, find = [], induced_sorting._Scan._predecessors
+    monkeypatch.setattr(induced_sorting._Scan, "_predecessors", lambda *given: passes.append(1) or find(*given))
+    text = b"".join(b"a" * (3000 + number % 7) + ending for number in range(20)) + b"\0"
+    found = descending_suffixes(np.frombuffer(text, np.uint8), 256, 50, Workspace(block=1 << 10))
+    positions, lcps = map(np.concatenate, zip(*found))
+    starts = [text[start : start + 50] for start in positions]
+    assert sorted(positions) == list(range(len(text))) and starts == sorted(starts, reverse=True)
+    assert lcps[1:].tolist() == [len(os.path.commonprefix(pair)) for pair in zip(starts, starts[1:])]
+    assert len(passes) < 1500
+
+
 def test_a_shard_many_times_the_memory_is_sorted_within_it():
     text = (prose(1, 40_000) * 2).encode() + b"\0"
     tracemalloc.start()

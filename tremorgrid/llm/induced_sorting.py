@@ -18,10 +18,11 @@ with the suffix before it in a scan, counted no further than a given limit.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 
 import numpy as np
 
-from tremorgrid.llm.blocks import run_starts
+from tremorgrid.llm.blocks import run_starts, starts_of
 from tremorgrid.llm.external_memory import SpillingQueue, Workspace
 
 # A tuple is a priority of (code, time of induction) and a payload of (position, lcp).
@@ -31,6 +32,10 @@ MAX_SYMBOLS = (1 << _TIME_BITS) - 1
 MAX_LCP = (1 << _LCP_BITS - 1) - 1
 # Once no more than one in so many lcps of a block is in doubt, comparing the suffixes is quicker than another pass.
 _FEW_UNSURE = 128
+# A block may grow to so many times its size by what it induces.
+_GROWTH = 8
+# After so many passes, what is left is taken to lie in runs of one symbol, which are then crossed in one go.
+_LONG_CHAIN = 16
 
 Suffixes = tuple[np.ndarray, np.ndarray]
 
@@ -102,6 +107,21 @@ class _Level:
             stride = max(min(2 * stride, self.workspace.block // (16 * len(active) + 1)), 1)
         return np.minimum(lengths, limits)
 
+    def run_around(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How many symbols of its own kind stand right before each position, and how many from there on."""
+        run = self._run_edges.searchsorted(positions.astype(np.int32), "right")
+        return positions - self._run_edges[run - 1], self._run_edges[run] - positions
+
+    @cached_property
+    def _run_edges(self) -> np.ndarray:
+        edges, count = self.workspace.array(len(self.codes) + 1, np.int32), 1
+        for step in self.workspace.steps(len(self.codes) - 1):
+            found = run_starts(self.codes[step.start : step.stop + 1])[1:] + step.start
+            edges[count : count + len(found)] = found
+            count += len(found)
+        edges[count] = len(self.codes)
+        return edges[: count + 1]
+
     def _named_stretches(self) -> tuple[np.ndarray, int]:
         """The rank of each stretch from a seed to the next among the distinct stretches, and their number.
 
@@ -146,11 +166,10 @@ class _Scan:
         """Scan from suffixes given in the opposite order. Ascending, only the L suffixes and the last are returned."""
         self._enqueue_reversed(sources)
         while self._queue:
-            keys, positions, lcps, horizon = self._next_block()
+            keys, positions, lcps, inside = self._next_block()
             parents, induced_keys = self._predecessors(positions)
             order = np.sort(induced_keys << _TIME_BITS | parents)
             parents, induced_keys = order & MAX_SYMBOLS, order >> _TIME_BITS
-            inside = induced_keys.searchsorted(horizon)
             induced_lcps = self._settle_lcps(keys, positions, lcps, parents, induced_keys, inside) if self._limit else 0
             tuples = np.stack([order + self._time, positions[parents] - 1 << _LCP_BITS | induced_lcps])
             self._queue.push(tuples[:, inside:])
@@ -184,39 +203,49 @@ class _Scan:
         push(waiting, 0)
 
     def _next_block(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
-        """The keys, positions and queued lcps of the next suffixes, and the key below which none is left out.
+        """The keys, positions and queued lcps of the next suffixes, and how many of them these induce themselves.
 
         Suffixes that a popped block induces with keys inside its own range belong to that block. If they are too many
-        to hold, half of the block goes back.
+        to hold, half of the block goes back, and in the end its first key goes on alone, as far into its runs as fits.
         """
-        tuples = self._queue.pop()
-        while True:
+        tuples, chains = self._queue.pop(), None
+        while chains is None:
             keys, positions = tuples[0] >> _TIME_BITS, tuples[1] >> _LCP_BITS
-            horizon = keys[-1] if self._queue else self._level.code_count
-            if (chains := self._chains(keys, positions, horizon)) is not None:
-                break
-            tuples, returned = np.array_split(tuples, 2, axis=1)
-            self._queue.push(returned)
+            chains = self._chains(keys, positions, keys[-1] if self._queue else self._level.code_count)
+            if chains is None:
+                first_key = keys.searchsorted(keys[0], "right")
+                tuples, returned = np.split(tuples, [max(len(keys) // 2, first_key)], axis=1)
+                self._queue.push(returned)
+                if tuples.shape[1] == first_key:
+                    popped = keys[:first_key], positions[:first_key], np.arange(first_key)
+                    depth = _GROWTH * self._level.workspace.block // first_key * (keys[0] & 1 == 0)
+                    chains = [popped, _along_runs(*popped, np.minimum(self._level.run_around(popped[1])[0], depth))]
         lcps = tuples[1] & (1 << _LCP_BITS) - 1
         if len(chains) == 1:
-            return keys, positions, lcps, horizon
+            return keys, positions, lcps, 0
         keys, positions, parents = map(np.concatenate, zip(*chains))
         order = _chain_order(keys, parents, len(lcps))
-        return keys[order], positions[order], lcps.take(order, mode="clip"), horizon
+        return keys[order], positions[order], lcps.take(order, mode="clip"), len(keys) - len(lcps)
 
     def _chains(self, keys: np.ndarray, positions: np.ndarray, horizon: int) -> list[tuple] | None:
         """The block, then what it induces below the horizon, then what that induces: keys, positions and parents."""
-        waves, start, total = [(keys, positions, np.arange(len(keys)))], 0, len(keys)
+        numbers, total = np.arange(len(keys)), len(keys)
+        waves = [(keys, positions, numbers)]
         while keys[0] < horizon:
             parents, wave_keys = self._predecessors(positions)
             parents, wave_keys = parents[wave_keys < horizon], wave_keys[wave_keys < horizon]
             if not len(parents):
                 break
             positions = positions[parents] - 1
-            waves.append((wave_keys, positions, start + parents))
-            start, total = total, total + len(parents)
-            if total > 8 * self._level.workspace.block and len(keys) > 1:
+            waves.append((wave_keys, positions, numbers[parents]))
+            numbers, total = total + np.arange(len(parents)), total + len(parents)
+            lengths = self._level.run_around(positions)[0] if len(waves) > _LONG_CHAIN else np.zeros(0, np.int64)
+            if total + lengths.sum() > _GROWTH * self._level.workspace.block:
                 return None
+            if lengths.any():
+                waves.append(_along_runs(wave_keys, positions, numbers, lengths))
+                numbers = np.where(lengths > 0, total + np.cumsum(lengths) - 1, numbers)
+                positions, total = positions - lengths, total + lengths.sum()
         return waves
 
     def _settle_lcps(
@@ -251,12 +280,17 @@ class _Scan:
         places = np.arange(inside) + keys.searchsorted(own_keys, "right") - own_keys.searchsorted(own_keys, "right")
         unsure, doubled = np.flatnonzero(~seams[places]), (2 * lcps).astype(np.uint16)
         doubled[places[unsure]] = 3
-        while len(unsure) > len(keys) // _FEW_UNSURE:
+        in_runs = False
+        while len(unsure) > len(keys) // _FEW_UNSURE and not in_runs:
             bounds = np.minimum(_range_minima(doubled, since[unsure], parents[unsure]) + 2, 2 * ceilings[unsure])
             doubled[places[unsure]] = bounds
             unsure = unsure[bounds & 1 == 1]
+            in_runs = _LONG_CHAIN * (len(bounds) - len(unsure)) < len(unsure)
         lcps[places], rest = doubled[places] >> 1, places[unsure]
-        lcps[rest] = self._level.common_prefixes(positions[rest], previous[rest], self._limit)
+        ours, theirs, skipped = positions[rest], previous[rest], 0
+        if in_runs:
+            skipped = self._level.run_around(np.stack([ours, theirs]))[1].min(axis=0, initial=self._limit)
+        lcps[rest] = skipped + self._level.common_prefixes(ours + skipped, theirs + skipped, self._limit - skipped)
 
         lasts = np.append(firsts[1:], len(parents))[: len(firsts)] - 1
         self._induced_at[induced_keys[lasts]] = self._time + parents[lasts]
@@ -275,6 +309,14 @@ def _descending_distinct(symbols: np.ndarray, alphabet: int, limit: int, workspa
         yield positions[step].astype(np.int64), np.zeros(step.stop - step.start, np.int64)
 
 
+def _along_runs(keys: np.ndarray, positions: np.ndarray, numbers: np.ndarray, lengths: np.ndarray) -> tuple:
+    """Keys, positions and parents of so many suffixes before each of these, which have a block's last ``numbers``."""
+    own = np.arange(lengths.sum())
+    distances = own - np.repeat(starts_of(lengths), lengths) + 1
+    parents = np.where(distances == 1, np.repeat(numbers, lengths), numbers[-1] + own)
+    return np.repeat(keys, lengths), np.repeat(positions, lengths) - distances, parents
+
+
 def _chain_order(keys: np.ndarray, parents: np.ndarray, popped: int) -> np.ndarray:
     """The order of a block's suffixes: by key, the first ``popped`` as they came, then the others as their parents.
 
