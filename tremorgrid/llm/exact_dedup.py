@@ -1,9 +1,9 @@
 """Exact duplicates by content-defined chunk recipes, in built-in Spark functions only.
 
 A text is cut where its own content says so, and each chunk gets an identifier: its 64-bit digest, plus a variant
-number if different chunks share that digest. The chunks cross the network once, without their repeats, to be compared
-byte by byte. From then on a document is only its recipe, the ordered list of its identifiers, which is some hundred
-times shorter than its text. Two texts are equal exactly if their recipes are.
+number if different chunks share that digest. Chunks whose digest repeats cross the network, each task's copies as one,
+to be compared byte by byte. From then on a document is only its recipe, the ordered list of its identifiers, which is
+some hundred times shorter than its text. Two texts are equal exactly if their recipes are.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tremorgrid.execution import materialize
 from tremorgrid.llm.corpus import doc_id, skew_join, whole_text, with_value
+from tremorgrid.llm.sieve import Sieve
 from tremorgrid.operators.joins import Lookup
 
 MEAN_CHUNK_BYTES = 1024
@@ -37,7 +38,7 @@ def exact_duplicates(
         F.struct("doc_id", F.sha2("text", 256).alias("text_sha256")).alias("doc"),
         content_chunks(F.col("text"), mean_chunk_bytes).alias("chunks"),
     )
-    recipes = materialize(_verified_recipes(chunked, digest).select("doc.*", "recipe"))
+    recipes = _verified_recipes(chunked, digest).select("doc.*", "recipe")
     groups = recipes.groupBy("recipe").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     judged = skew_join(recipes, materialize(groups.where("group_size > 1")), ["recipe"], "left")
     return judged.selectExpr(
@@ -81,16 +82,19 @@ def content_chunks(text: Column, mean_bytes: int = MEAN_CHUNK_BYTES) -> Column:
 
 def _verified_recipes(chunked: DataFrame, digest: Callable[[Column], Column]) -> DataFrame:
     """``doc`` and ``recipe``: the chunks' digests in order and, if any digest is ambiguous, their variant numbers."""
+    recipes = materialize(chunked.select("doc", F.transform("chunks", lambda chunk: digest(chunk)).alias("recipe")))
+    digests = recipes.select(F.explode("recipe").alias("digest"))
+    repeated = materialize(digests.groupBy("digest").count().where("count > 1"))
     # The outer form keeps Spark from inferring a filter that would cut every text a second time.
     chunks = chunked.select("doc", F.posexplode_outer("chunks").alias("position", "chunk"))
     chunks = chunks.withColumn("digest", digest(F.col("chunk")))
+    chunks, _ = Sieve.of(repeated, "digest", repeated.count()).split(chunks, "digest")
     ambiguous = chunks.groupBy("digest").agg(F.collect_set("chunk").alias("contents")).where("size(contents) > 1")
     variants = ambiguous.select("digest", F.posexplode(F.array_sort("contents")).alias("variant", "chunk"))
     variants = Lookup.of(variants.where("variant > 0"))
-
-    recipes = chunked.select("doc", F.transform("chunks", lambda chunk: digest(chunk)).alias("recipe"))
     if not variants.entries:
         return recipes
     used = variants.join(chunks, ["digest", "chunk"]).groupBy("doc")
     used = used.agg(F.array_sort(F.collect_set(F.struct("position", "variant"))).alias("variants"))
-    return recipes.join(used.hint("merge"), "doc", "left").select("doc", F.struct("recipe", "variants").alias("recipe"))
+    told_apart = recipes.join(used.hint("merge"), "doc", "left")
+    return materialize(told_apart.select("doc", F.struct("recipe", "variants").alias("recipe")))
