@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tremorgrid.execution import stored, task_count
 from tremorgrid.llm.anchors import PAGE_WINDOWS, anchored_windows
-from tremorgrid.llm.corpus import DOCUMENT_KEY, document_key, skew_join, text_bytes, with_value
+from tremorgrid.llm.corpus import DOCUMENT_KEY, document_key, skew_join, text_bytes, with_findings, with_value
 from tremorgrid.llm.external_memory import Workspace
 from tremorgrid.llm.induced_sorting import MAX_LCP, descending_suffixes
 
@@ -40,8 +40,9 @@ _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 class Sharding(NamedTuple):
     """How the work is divided. No setting changes the result.
 
-    Anchors of up to ``family`` pages share homes, and those of more than ``crowd`` pages are refined. A shard takes
-    about ``shard_bytes``, and outgrows that, and a task's memory, only when there would be more than ``max_shards``.
+    Anchors of up to ``family`` pages share homes. The others are refined if they have more than ``crowd`` pages, or
+    more than a shuffle partition's share of all that may repeat. A shard takes about ``shard_bytes``, and outgrows
+    that, and a task's memory, only when there would be more than ``max_shards``.
     """
 
     family: int = 256
@@ -84,7 +85,7 @@ def repeated_windows(symbols: np.ndarray, width: int, workspace: Workspace) -> n
 def _with_repeats(texts: DataFrame, width: int, anchor_lengths: list[int], sharding: Sharding) -> DataFrame:
     """Add the repeated ``spans`` to texts that start at offset ``base`` of a ``doc`` and have so many ``copies``."""
     anchor_bytes, *longer = anchor_lengths
-    plans = stored(_stretch_plans(texts, width, anchor_bytes, sharding.family, sharding.crowd if longer else math.inf))
+    plans = stored(_stretch_plans(texts, width, anchor_bytes, sharding.family, sharding.crowd if longer else None))
     planned = plans.select(*_TEXT, F.inline("stretches"))
     size, homeless = planned.selectExpr("coalesce(sum(end - start), 0)", "count_if(home IS NULL)").first()
 
@@ -104,11 +105,17 @@ def _with_repeats(texts: DataFrame, width: int, anchor_lengths: list[int], shard
     judged = planned.join(verdicts.hint("merge"), ["doc", "start"], "left")
     found = F.expr("sort_array(flatten(collect_list(coalesce(found, array(struct(start, end))))))")
     spans = _merged(found, lambda a, b: b.start <= a.end, lambda a, b: _span(a.start, b.end))
-    repeats = judged.groupBy(*_TEXT).agg(spans.alias("spans"))
-    return texts.join(repeats.hint("merge"), _TEXT, "left").withColumn("spans", F.coalesce("spans", F.array()))
+    repeats = stored(judged.groupBy(*_TEXT).agg(spans.alias("spans")).where("size(spans) > 0"))
+    return _with_lists(texts, repeats, "spans").withColumn("spans", F.coalesce("spans", F.array()))
 
 
-def _stretch_plans(texts: DataFrame, width: int, anchor_bytes: int, family: int, crowd: float) -> DataFrame:
+def _with_lists(texts: DataFrame, lists: DataFrame, name: str) -> DataFrame:
+    """Add the stored array of that name to the texts that have one. The other texts are not shuffled."""
+    key = F.struct(*_TEXT).alias("key")
+    return with_findings(texts.select("*", key), lists.select(key, name), "key", f"1 + size({name})").drop("key")
+
+
+def _stretch_plans(texts: DataFrame, width: int, anchor_bytes: int, family: int, crowd: int | None) -> DataFrame:
     """For each text with windows that may be repeated, its ``stretches``: ``start``, ``end`` and ``home`` or null."""
     runs = stored(anchored_windows(texts, width, anchor_bytes))
     anchors = runs.groupBy("anchor").agg(
@@ -116,8 +123,12 @@ def _stretch_plans(texts: DataFrame, width: int, anchor_bytes: int, family: int,
         F.count("*").alias("pages"),
         F.expr(f"min(xxhash64(doc, base, first div {PAGE_WINDOWS})) AS chosen_page"),
     )
-    home = F.when(F.col("pages") <= crowd, F.expr(f"if(pages <= {family}, chosen_page, anchor)"))
-    homes = stored(anchors.where("places > 1").select("anchor", home.alias("home")))
+    anchors, home = stored(anchors.where("places > 1")), F.expr(f"if(pages <= {family}, chosen_page, anchor)")
+    if crowd:
+        pages = anchors.selectExpr("coalesce(sum(pages), 0)").first()[0]
+        fair_share = max(pages // int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), family)
+        home = F.when(F.col("pages") <= min(crowd, fair_share), home)
+    homes = anchors.select("anchor", home.alias("home"))
 
     def continues(run: Column, following: Column) -> Column:
         # Runs without a home stay apart, so that all copies of the inside of a common passage are equal stretches.
@@ -139,7 +150,8 @@ def _distinct_stretches(texts: DataFrame, plans: DataFrame) -> DataFrame:
         base = F.col("base")
         return F.transform("stretches", lambda it: it.withField("text", _between(text, it.start - base, it.end - base)))
 
-    pieces = texts.join(plans.hint("merge"), _TEXT).select("doc", "copies", F.inline(with_value(F.col("text"), cut)))
+    planned = _with_lists(texts, plans, "stretches").where("stretches IS NOT NULL")
+    pieces = planned.select("doc", "copies", F.inline(with_value(F.col("text"), cut)))
     merged = pieces.groupBy("home", "text").agg(F.expr("sum(copies) AS copies"), F.expr("min((doc, start)) AS place"))
     return merged.selectExpr("home", "place.doc", "place.start AS base", "text", "copies")
 
