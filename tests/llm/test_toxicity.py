@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import re
+from collections import Counter
+
+import numpy as np
 import pytest
 
 from tests.llm.support import data_folder, documents, is_held_out, labels_table, prose, with_clashing_columns
 from tremorgrid.llm.queries import toxicity
 from tremorgrid.llm.sampling import labelled_sample
-from tremorgrid.llm.toxicity import learn_toxicity, score_toxicity
+from tremorgrid.llm.toxicity import learn_toxicity, loss_gradients, score_toxicity, subword_bags
 
 INSULTS = ["dimwit", "nincompoop", "buffoon", "numskull"]
 TOXIC = [number % 4 == 0 for number in range(400)]
@@ -25,6 +29,48 @@ def model(spark):
     return learn_toxicity(documents(spark, [*TEXTS, None, (0, TEXTS[0])]), labels(spark, LABELS + odd))
 
 
+def plain_bag(text: str) -> Counter:
+    """The buckets of every word's n-grams of three to five characters, boundaries included, and of the word itself."""
+
+    def hashed(gram: str) -> int:
+        value = 1
+        for character in gram:
+            value = (value + ord(character)) * 0x9E3779B1 % 2**32
+        return value
+
+    hashes = []
+    for word in (f"\0{word}\0" for word in re.findall(r"[a-z0-9@$*\x80-\U0010ffff]+", text.lower())):
+        grams = {size: [hashed(word[i : i + size]) for i in range(len(word) - size + 1)] for size in (3, 4, 5)}
+        hashes += [*grams[3], *grams[4], *grams[5], sum(value**2 for value in grams[3]) * 0x9E3779B1 % 2**32]
+    return Counter(value >> 12 for value in hashes if value >> 12)
+
+
+def test_every_subword_that_occurs_is_trained_and_scores_are_those_of_averaged_vectors(spark, model):
+    assert set(model.buckets) == set(plain_bag(" ".join(TEXTS))) and model.embeddings.any(axis=1).all()
+    texts, vectors = [*TEXTS[:8], "A d1mw*t, ÉAU!", "x"], dict(zip(model.buckets, model.embeddings))
+    for text, row in zip(texts, score_toxicity(documents(spark, texts), model).collect()):
+        subwords = [vectors.get(bucket, np.zeros(len(model.weights))) for bucket in plain_bag(text).elements()]
+        clean, toxic = np.mean(subwords, axis=0, dtype=float) @ model.weights + model.bias
+        assert row.score == pytest.approx(1 / (1 + np.exp(clean - toxic)), rel=1e-3)
+
+
+def test_gradients_equal_finite_differences():
+    random, texts, toxic = np.random.default_rng(0), ["a bad word", "", "a good word, a word"], np.array([1, 0, 0])
+    bags = [block._replace(columns=block.columns % 7) for block in subword_bags([text.encode() for text in texts])]
+    counts = np.array([np.bincount([b % 7 for b in plain_bag(text).elements()], minlength=7) for text in texts])
+    parameters = embeddings, weights, bias = [random.normal(size=shape) for shape in [(3, 7), (3, 2), 2]]
+
+    def loss() -> float:
+        logits = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1) @ embeddings.T @ weights + bias
+        return np.mean(np.logaddexp(*logits.T) - logits[range(3), toxic])
+
+    for values, gradient in zip(parameters, loss_gradients(bags, toxic, *parameters)):
+        for place in np.ndindex(values.shape):
+            before = loss()
+            values[place] += 1e-7
+            assert (loss() - before) / 1e-7 == pytest.approx(gradient[place], abs=1e-5)
+
+
 def test_held_out_documents_are_right_and_teach_nothing(spark, tmp_path):
     misleading = labels_table([(number, 1, toxic ^ is_held_out(number)) for number, _, toxic in LABELS])
     found = toxicity(spark, data_folder(tmp_path, TEXTS, labels=misleading)).orderBy("doc_id").collect()
@@ -57,6 +103,13 @@ def test_without_both_labels_every_text_gets_the_prior(spark, rows, score):
     given = documents(spark, ["one", "two"])
     found = score_toxicity(given, learn_toxicity(given, labels(spark, rows))).collect()
     assert [row.score for row in found] == pytest.approx([score] * 2)
+    assert [row.predicted for row in found] == [score == 0.5] * 2
+
+
+def test_a_long_text_without_white_space_is_read_to_its_end(spark, model):
+    long = prose(1, 120_000).replace(" ", ",")
+    found = score_toxicity(documents(spark, [long, long + ",buffoon" * 12_000]), model).collect()
+    assert [row.predicted for row in found] == [0, 1]
 
 
 def test_no_documents(spark, model):

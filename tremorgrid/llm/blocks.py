@@ -19,6 +19,7 @@ from tremorgrid.llm.corpus import text_bytes
 BLOCK_BYTES = 1 << 17
 BLOCK_TEXTS = 512
 _SPACE = re.compile(rb"\s")
+_WHOLE_CHARACTERS = re.compile(rb"(?s).{1,%d}[\x80-\xbf]{0,3}|\A" % (2 * BLOCK_BYTES))
 
 
 def text_function(function: Callable[[list[bytes]], Iterable], result_type: str) -> Column:
@@ -48,8 +49,12 @@ def parts_of(text: bytes) -> Iterator[bytes]:
 
 
 def part_blocks(texts: Iterable[bytes]) -> Iterator[tuple[np.ndarray, list[bytes]]]:
-    """Blocks of the :func:`parts_of` the texts, each with the numbers of the texts that its parts come from."""
-    numbered = ((number, part) for number, text in enumerate(texts) for part in parts_of(text))
+    """Blocks of the :func:`parts_of` the texts, each with the numbers of the texts that its parts come from.
+
+    A part that goes on for another block without white space is cut between characters, so no block is ever larger.
+    """
+    parts = ((number, part) for number, text in enumerate(texts) for part in parts_of(text))
+    numbered = ((number, piece) for number, part in parts for piece in _WHOLE_CHARACTERS.findall(part))
     for bundle in bundles(numbered, lambda item: len(item[1])):
         yield np.array([number for number, _ in bundle]), [part for _, part in bundle]
 

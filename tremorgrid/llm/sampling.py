@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -10,12 +9,11 @@ from pyspark.sql import functions as F
 
 from tremorgrid.execution import materialize
 from tremorgrid.llm.corpus import doc_id, whole_text
-
-MAX_LABELS = 256
+from tremorgrid.operators.joins import Lookup
 
 
 class LabelledSample(NamedTuple):
-    """Rows of ``doc_id``, ``label``, ``text`` and ``turn``, the order of drawing, and how common each label is."""
+    """Rows of ``doc_id``, ``label``, ``text`` and ``turn``, the order of drawing, and how common their labels are."""
 
     rows: DataFrame
     label_counts: dict
@@ -30,18 +28,16 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, column: str, max_ro
     """At most ``max_rows`` whole documents, drawn evenly from the values of the labels' ``column`` while they last.
 
     Null ids and null labels are left out, as are labels of no document. An id with several labels or texts is drawn
-    once, with the largest of each.
+    once, with the largest of each. There may be any number of labels.
     """
     labels = labels.select(doc_id(), F.col(column).alias("label")).dropna()
     labels = labels.groupBy("doc_id").agg(F.max("label").alias("label"))
     labels = materialize(labels.join(documents.select(doc_id()).distinct().hint("merge"), "doc_id"))
-    counts = dict(labels.groupBy("label").count().orderBy("label").limit(MAX_LABELS + 1).collect())
-    if len(counts) > MAX_LABELS:
-        raise ValueError(f"{column} has more than {MAX_LABELS} values.")
-    count = F.create_map(*map(F.lit, chain(*counts.items())))[F.col("label")] if counts else F.lit(0)
+    counted = Lookup.of(labels.groupBy("label").count()).join(labels, ["label"])
     # A label's n-th document has a turn of about n, so the filter spares the sort all but a few rows of each label.
-    queued = labels.withColumn("turn", uniform("doc_id") * count).where(F.col("turn") < 2 * max_rows + 100)
-    chosen = F.broadcast(queued.orderBy("turn", "doc_id").limit(max_rows))
-    texts = documents.select(doc_id(), whole_text()).join(chosen, "doc_id")
+    queued = counted.withColumn("turn", uniform("doc_id") * F.col("count")).where(F.col("turn") < 2 * max_rows + 100)
+    chosen = materialize(queued.orderBy("turn", "doc_id").limit(max_rows))
+    counts = dict(chosen.select("label", "count").collect())
+    texts = documents.select(doc_id(), whole_text()).join(F.broadcast(chosen), "doc_id")
     drawn = texts.groupBy("doc_id", "label", "turn").agg(F.max("text").alias("text"))
     return LabelledSample(materialize(drawn), counts)

@@ -7,8 +7,8 @@ that training never saw keeps most n-grams of the word it imitates, and so most
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial
+from itertools import cycle, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tremorgrid.llm.blocks import lengths_of, part_blocks, run_starts, starts_of, text_function
 from tremorgrid.llm.corpus import doc_id, text_bytes
-from tremorgrid.llm.learning import Adam, softmax
+from tremorgrid.llm.learning import Adam
 from tremorgrid.llm.sampling import labelled_sample
 
 MAX_EXAMPLES = 6000
@@ -25,7 +25,8 @@ MAX_EXAMPLE_BYTES = 32 << 20
 THRESHOLD = 0.5
 _SHORTEST, _LONGEST = 3, 5
 _BITS = 20
-_STRENGTH_POWER = 0.75
+# A subword is as likely to be telling as not at this much evidence, in nats.
+_STRENGTH_POWER, _EVEN_EVIDENCE = 0.75, 6.0
 _MULTIPLIER = np.uint32(0x9E3779B1)
 # ASCII separators become 0. Digits and the signs that stand in for letters stay part of a word.
 _WORD_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() or byte in b"@$*" else 0 for byte in range(256))
@@ -34,13 +35,13 @@ _WORD_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() or byte in b"@$*"
 class Training(NamedTuple):
     """The size of the model and the course of its training.
 
-    Only the ``vocabulary`` subwords that best tell the labels apart get vectors of their own. The others have the zero
-    vector, so they still dilute the average but cannot be used to learn the examples by heart.
+    Every subword that occurs gets a vector. The weight decay is the stronger the less a subword's presence depends on
+    the label, which keeps the many rare ones from learning the examples by heart. A step takes ``batch_bytes`` of text.
     """
 
-    vocabulary: int = 4096
-    dimensions: int = 16
+    dimensions: int = 8
     steps: int = 80
+    batch_bytes: int = 2 << 20
     rate: float = 0.1
     weight_decay: float = 1e-5
     seed: int = 0
@@ -92,37 +93,76 @@ def toxicity_of(model: SubwordModel) -> Column:
 def score_toxicity(documents: DataFrame, model: SubwordModel, threshold: float = THRESHOLD) -> DataFrame:
     """For every input row: ``doc_id``, :func:`toxicity_of` as ``score``, and ``predicted``, 1 from ``threshold`` up.
 
-    Rows are scored one by one, so null and repeated ids pass through.
+    Rows are scored one by one, so null and repeated ids pass through. A text has to fit in a task's memory.
     """
     scored = documents.select(doc_id(), toxicity_of(model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
+class Bags(NamedTuple):
+    """A sparse matrix: each of some texts' subwords, as its ``columns``, with its ``shares`` of that text's average.
+
+    The entries come in stretches of so many ``sizes``, each of which belongs to one of the ``rows``.
+    """
+
+    rows: np.ndarray
+    sizes: np.ndarray
+    columns: np.ndarray
+    shares: np.ndarray
+
+
 def train_subword_model(texts: list[bytes], toxic: np.ndarray, training: Training = Training()) -> SubwordModel:
-    """Fit embeddings and softmax jointly, by full-batch gradient descent on the cross-entropy."""
-    bias = np.log(np.bincount(toxic, minlength=2) + 1.0)
-    buckets, strengths = _telling_subwords(texts, toxic, training.vocabulary)
+    """Fit the vectors of all subwords that occur and the softmax jointly, by gradient descent on the cross-entropy."""
     random = np.random.default_rng(training.seed)
-    embeddings = np.zeros((len(buckets), training.dimensions))
-    weights = random.normal(0, training.dimensions**-0.5, (training.dimensions, 2))
-    if not len(buckets):
-        return SubwordModel(buckets, embeddings, weights, bias)
-
-    rows, columns, shares = _bag_matrix(texts, buckets)
-    # Vectors are learned in units of their subword's strength, so that the weight decay holds back the doubtful ones.
-    units = strengths / np.sqrt(np.sum((shares * strengths[columns]) ** 2) / len(texts))
-    values, targets = shares * units[columns], np.eye(2)[toxic]
+    # Dealing the examples out label by label gives every batch the same mix.
+    dealt, count = np.argsort(toxic + random.random(len(texts)) / 2), sum(map(len, texts)) // training.batch_bytes + 1
+    batches = [dealt[first::count] for first in range(min(count, len(texts)))]
+    batches = [(subword_bags([texts[number] for number in batch]), toxic[batch]) for batch in batches]
+    buckets, units = _rescale(batches)
+    embeddings = np.zeros((training.dimensions, len(buckets)), np.float32)
+    weights = random.normal(0, training.dimensions**-0.5, (training.dimensions, 2)).astype(np.float32)
+    bias = np.log(np.bincount(toxic, minlength=2) + 1.0)
     optimiser = Adam([embeddings, weights, bias], training.rate)
-    for _ in range(training.steps):
-        logits = [np.bincount(rows, values * column[columns], len(texts)) for column in (embeddings @ weights).T]
-        errors = (softmax(np.transpose(logits) + bias) - targets) / len(texts)
-        blame = np.outer(np.bincount(columns, values * errors[:, 1][rows], len(buckets)), [-1, 1])
-        optimiser.step(
-            blame @ weights.T + training.weight_decay * embeddings,
-            embeddings.T @ blame + training.weight_decay * weights,
-            errors.sum(axis=0),
-        )
-    return SubwordModel(buckets, embeddings * units[:, None], weights, bias)
+    for bags, labels in islice(cycle(batches), training.steps if 0 < toxic.sum() < len(toxic) else 0):
+        to_embeddings, to_weights, to_bias = loss_gradients(bags, labels, embeddings, weights, bias)
+        to_embeddings += training.weight_decay * embeddings
+        optimiser.step(to_embeddings, to_weights + training.weight_decay * weights, to_bias)
+    return SubwordModel(buckets, (embeddings * units).T, weights, bias)
+
+
+def loss_gradients(
+    bags: list[Bags], toxic: np.ndarray, embeddings: np.ndarray, weights: np.ndarray, bias: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The gradients of the mean cross-entropy, for ``embeddings`` that have a column for each subword.
+
+    With two classes only the difference of the logits matters, so one number for each subword is averaged.
+    """
+    direction = weights[:, 1] - weights[:, 0]
+    log_odds, margins = direction @ embeddings, np.full(len(toxic), bias[1] - bias[0])
+    for rows, sizes, columns, shares in bags:
+        np.add.at(margins, rows, np.add.reduceat(shares * log_odds.take(columns), starts_of(sizes)))
+    errors, blame = ((_logistic(margins) - toxic) / len(toxic)).astype(log_odds.dtype), np.zeros_like(log_odds)
+    for rows, sizes, columns, shares in bags:
+        np.add.at(blame, columns, shares * np.repeat(errors[rows], sizes))
+    senses = np.array([-1, 1], log_odds.dtype)
+    return np.outer(direction, blame), np.outer(embeddings @ blame, senses), errors.sum() * senses
+
+
+def subword_bags(texts: list[bytes]) -> list[Bags]:
+    """The texts' bags, block by block, with buckets as their columns."""
+    blocks, totals = [], np.zeros(len(texts), np.float32)
+    for numbers, parts in part_blocks(texts):
+        buckets, lengths = _subwords(parts)
+        owners = np.repeat(np.arange(len(parts), dtype=np.uint32) << np.uint32(_BITS), lengths)
+        entries = np.sort((owners | buckets)[buckets > 0])
+        firsts = run_starts(entries)
+        holders, columns = np.divmod(entries[firsts].view(np.int32), 1 << _BITS)
+        starts, counts = run_starts(holders), np.diff(firsts, append=len(entries)).astype(np.float32)
+        blocks.append(Bags(numbers[holders[starts]], np.diff(starts, append=len(counts)), columns, counts))
+        np.add.at(totals, blocks[-1].rows, np.add.reduceat(counts, starts))
+    for block in blocks:
+        block.shares[:] /= np.repeat(totals[block.rows], block.sizes)
+    return blocks
 
 
 def _subwords(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -156,42 +196,32 @@ def _scores(log_odds: np.ndarray, bias: float, texts: list[bytes]) -> np.ndarray
         starts = starts_of(lengths)
         np.add.at(sums, numbers, np.add.reduceat(sum(map(log_odds.take, buckets)), starts, dtype=np.float64))
         np.add.at(counts, numbers, np.add.reduceat((buckets > 0).sum(axis=0, dtype=np.uint8), starts, dtype=np.int64))
-    return np.exp(-np.logaddexp(0, -(sums / np.maximum(counts, 1) + bias)))
+    return _logistic(sums / np.maximum(counts, 1) + bias)
 
 
-def _bags(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Blocks of the number of a text, a bucket, and how often a part of that text has the bucket."""
-    for numbers, parts in part_blocks(texts):
-        buckets, lengths = _subwords(parts)
-        owners = np.repeat(np.arange(len(parts), dtype=np.uint32) << np.uint32(_BITS), lengths)
-        entries = np.sort((owners | buckets)[buckets > 0])
-        firsts = run_starts(entries)
-        holders, distinct = np.divmod(entries[firsts], 1 << _BITS)
-        yield numbers[holders], distinct, np.diff(firsts, append=len(entries))
-
-
-def _telling_subwords(texts: list[bytes], toxic: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets whose presence depends most on the label, by a likelihood-ratio test, and their strengths."""
-    seen = np.zeros((2, 1 << _BITS))
-    for numbers, buckets, _ in _bags(texts):
-        np.add.at(seen.ravel(), toxic[numbers] << _BITS | buckets, 1)
-    if not seen.any(axis=1).all():
-        return np.zeros(0, np.int64), np.zeros(0)
-    by_chance = np.outer(seen.sum(axis=1) / seen.sum(), seen.sum(axis=0))
+def _logistic(log_odds: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -log_odds))
+
+
+def _rescale(batches: list[tuple[list[Bags], np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets that occur and the units in which their vectors are learned. The bags are changed to use both.
+
+    A unit grows with the likelihood ratio for the subword's presence depending on the label, and is never zero.
+    """
+    seen, squares = np.zeros((2, 1 << _BITS), np.int32), np.zeros(1 << _BITS, np.float32)
+    for bags, toxic in batches:
+        for rows, sizes, columns, shares in bags:
+            np.add.at(seen.ravel(), np.repeat(toxic[rows] << _BITS, sizes) | columns, np.int32(1))
+            np.add.at(squares, columns, shares**2 / (len(toxic) * len(batches)))
+    buckets = np.flatnonzero(seen.any(axis=0))
+    seen = seen[:, buckets].astype(np.float64)
+    by_chance = np.outer(seen.sum(axis=1) / max(seen.sum(), 1), seen.sum(axis=0))
     evidence = np.sum(seen * np.log(np.divide(seen, by_chance, out=np.ones_like(seen), where=seen > 0)), axis=0)
-    best = np.argsort(-evidence, kind="stable")[:vocabulary]
-    best = np.sort(best[evidence[best] > 1e-9])
-    return best, evidence[best] ** _STRENGTH_POWER
-
-
-def _bag_matrix(texts: list[bytes], vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Rows, columns and values of the sparse matrix of each vocabulary bucket's share of all subwords of each text."""
-    column_of = np.full(1 << _BITS, -1)
-    column_of[vocabulary] = np.arange(len(vocabulary))
-    totals, entries = np.zeros(len(texts)), []
-    for numbers, buckets, counts in _bags(texts):
-        np.add.at(totals, numbers, counts.astype(np.float64))
-        known = column_of[buckets] >= 0
-        entries.append(np.array([numbers[known], column_of[buckets[known]], counts[known]], np.int32))
-    rows, columns, counts = np.hstack(entries)
-    return rows.astype(np.intp), columns.astype(np.intp), counts / totals[rows]
+    strengths = (1 + evidence) ** _STRENGTH_POWER * _logistic(evidence - _EVEN_EVIDENCE)
+    units = (strengths / np.sqrt(strengths**2 @ squares[buckets])).astype(np.float32)
+    column_of = np.zeros(1 << _BITS, np.int32)
+    column_of[buckets] = np.arange(len(buckets))
+    for _, _, columns, shares in (block for bags, _ in batches for block in bags):
+        columns[:] = column_of[columns]
+        shares *= units[columns]
+    return buckets, units
