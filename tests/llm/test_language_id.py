@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 import numpy as np
 import pytest
 
 from tests.llm.support import SYLLABLES, data_folder, documents, is_held_out, prose
 from tests.support import assert_same_rows, rows_of
-from tremorgrid.llm.language_id import identify_languages, keep_identified, learn_languages, mixture_proportions
+from tremorgrid.llm.language_id import (
+    identify_languages,
+    keep_identified,
+    learn_languages,
+    mixture_proportions,
+    select_mixtures,
+)
 from tremorgrid.llm.queries import language_id
 
 EXAMPLES = [(number, prose(number, 60, lang), lang) for number, lang in enumerate(list(SYLLABLES) * 25)]
@@ -40,10 +48,52 @@ def test_a_high_penalty_leaves_one_language(spark, model):
     assert [len(identify_languages(mixed, model, penalty).first().languages) for penalty in (1, 1000)] == [2, 1]
 
 
-def test_each_step_raises_the_likelihood():
-    likelihoods, sizes = np.random.default_rng(0).random((3, 50)) ** 4, np.array([1, 9, 40])
-    values = [mixture_proportions(likelihoods, sizes, np.ones((3, 3), bool), steps)[1] for steps in range(8)]
-    assert (np.diff(values, axis=0) >= -1e-12).all()
+def plain_fit(likelihoods: np.ndarray) -> tuple[float, np.ndarray]:
+    proportions = np.full(len(likelihoods), 1 / len(likelihoods))
+    for _ in range(2000):
+        proportions *= (likelihoods / (proportions @ likelihoods)).mean(axis=1)
+    return np.log(proportions @ likelihoods).sum(), proportions
+
+
+def test_further_steps_raise_the_likelihood_to_within_the_tolerance_even_for_similar_languages():
+    likelihoods, sizes = 1 + 0.4 * np.random.default_rng(0).random((3, 50)), np.array([1, 9, 40])
+    best = [plain_fit(spans)[0] for spans in np.split(likelihoods, [1, 10], axis=1)]
+    tolerances = 10.0 ** -np.arange(7)
+    values = [mixture_proportions(likelihoods, sizes, np.ones((3, 3), bool), limit)[1] for limit in tolerances]
+    assert (np.diff(values, axis=0) >= -1e-12).all() and (values + np.outer(tolerances, sizes) >= best).all()
+
+
+def test_the_selected_set_is_the_best_of_all_sets():
+    random = np.random.default_rng(1)
+    spoken = [random.choice(4, 60, p=random.dirichlet([0.3] * 4)) for _ in range(12)]
+    texts = [random.normal(size=(4, 60)) + 3 * np.eye(4)[:, languages] for languages in spoken]
+    found = select_mixtures(np.hstack(texts), np.full(12, 60), np.full(12, 4.0))
+    for log_likelihoods, proportions in zip(texts, found.T):
+        sets = [list(chosen) for size in range(1, 5) for chosen in combinations(range(4), size)]
+        best = max(sets, key=lambda chosen: plain_fit(np.exp(log_likelihoods[chosen]))[0] - 4 * len(chosen))
+        assert np.flatnonzero(proportions).tolist() == best
+        assert proportions[best] == pytest.approx(plain_fit(np.exp(log_likelihoods[best]))[1], abs=1e-3)
+    assert len(set((found > 0).sum(axis=0))) >= 3
+
+
+def test_a_dirty_language_column_is_learned_whole_or_cut_with_a_warning(spark, caplog):
+    given = documents(spark, [*EXAMPLES, *[(200 + n, f"stray {'qxv' * n}", f"junk {n}") for n in range(300)]])
+    dirty = learn_languages(given)
+    assert len(dirty.languages) == 304 and dirty.log_ratios.nbytes <= 64 << 20 and not caplog.text
+    found = identify_languages(documents(spark, EXAMPLES), dirty).select("doc_id", "lang_pred")
+    assert_same_rows(found, [(number, lang) for number, _, lang in EXAMPLES])
+    assert learn_languages(given, max_languages=4).languages == sorted(SYLLABLES) and "too rare" in caplog.text
+
+
+def test_a_tie_goes_to_the_first_name(spark):
+    twins = documents(spark, [(0, prose(0, 50), "second"), (1, prose(0, 50), "first")])
+    found = identify_languages(twins, learn_languages(twins)).first()
+    assert (found.lang_pred, found.score, dict(found.languages)) == ("first", pytest.approx(0.5), {"first": 1.0})
+
+
+def test_a_long_text_without_white_space_is_read_to_its_end(spark, model):
+    text = f"{prose(1, 50_000, 'de')} {prose(1, 150_000, 'fr')}".replace(" ", ",")
+    assert list(dict(identify_languages(documents(spark, [text]), model).first().languages)) == ["fr", "de"]
 
 
 def test_odd_rows(spark, model):

@@ -9,7 +9,6 @@ noise and unknown scripts.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Collection, Iterator
 from functools import partial
 from typing import NamedTuple
@@ -21,20 +20,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorgrid.llm.blocks import lengths_of, part_blocks, run_starts, text_function
-from tremorgrid.llm.corpus import doc_id, text_bytes, whole_text
+from tremorgrid.llm.corpus import computed_once, doc_id, text_bytes, whole_text
 from tremorgrid.llm.learning import softmax
 from tremorgrid.llm.ngrams import MAX_ORDER, byte_ngrams
+from tremorgrid.reporting import log
 
 UNDETERMINED = "und"
-# Bounds the model, which takes half a megabyte for each language.
-MAX_LANGUAGES = 256
+# More than have a written corpus. Only a ``lang`` column full of rubbish has more values.
+MAX_LANGUAGES = 4096
 MIN_SCORE = 0.6
 PENALTY = 1.0
+# A fit ends once no proportions can raise the log-likelihood by more than this for each span.
+TOLERANCE = 1e-4
 _ORDERS = (2, 3, 4)
-_BITS = 17
+# Each language has so many n-gram buckets, or fewer if the model would otherwise exceed 64 MB.
+_BITS, _MODEL_BITS = 17, 24
 _SPAN_BYTES = 32
 _SMOOTHING = 0.1
-_EM_STEPS = 10
 _TINY = 1e-30
 # ASCII characters other than letters say nothing about the language, and all become the byte 0.
 _LETTER_BYTES = bytes(byte if byte > 127 or chr(byte).isalpha() else 0 for byte in range(256))
@@ -49,21 +51,28 @@ class LanguageModel(NamedTuple):
 
 
 def learn_languages(examples: DataFrame, max_languages: int = MAX_LANGUAGES) -> LanguageModel:
-    """Count the n-grams of all whole texts by ``lang``. Rows with a null ``lang`` or without letters teach nothing."""
+    """Count the n-grams of all whole texts by ``lang``. Rows with a null ``lang`` or without letters teach nothing.
+
+    Beyond 128 languages, each gets fewer hash buckets, so the model stays within 64 MB. If ``lang`` has more than
+    ``max_languages`` values, the commonest are taken to be the languages, and a warning says so.
+    """
     examples = examples.select(F.col("lang").cast("string").alias("lang"), text_bytes()).where("lang IS NOT NULL")
-    if examples.select("lang").distinct().count() > max_languages:
-        raise ValueError(f"The examples have more than {max_languages} languages.")
-    counted = examples.mapInArrow(_count_ngrams, "lang string, bucket bigint, count bigint")
-    totals = counted.groupBy("lang", "bucket").agg(F.sum("count").alias("count")).toArrow()
-    languages = sorted(totals["lang"].unique().to_pylist())
-    counts = np.zeros((len(languages), 1 << _BITS), np.float32)
-    rows = pc.index_in(totals["lang"], pa.array(languages, pa.string())).to_numpy()
-    counts[rows, totals["bucket"].to_numpy()] = totals["count"].to_numpy()
-    # Smoothing by a fixed share of noise makes an unseen n-gram cost every language the same.
-    log_ratios = np.log((1 - _SMOOTHING) * counts / counts.mean(axis=1, keepdims=True) + _SMOOTHING)
-    log_ratios[:, 0] = 0
-    # Every byte lies in that many n-grams, whose evidence is far from independent.
-    return LanguageModel(languages, log_ratios / sum(_ORDERS))
+    commonest = examples.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages + 1).collect()
+    if len(commonest) > max_languages:
+        log.warning("lang has over %d values, and those from %r on are too rare.", max_languages, commonest.pop().lang)
+    names = sorted(row.lang for row in commonest)
+    bits = min(_BITS, _MODEL_BITS - (len(names) - 1).bit_length())
+    counted = examples.mapInArrow(partial(_count_ngrams, names, bits), "language int, bucket int, count bigint")
+    totals = counted.groupBy("language", "bucket").agg(F.sum("count").cast("float").alias("count"))
+    listed = totals.groupBy("language").agg(F.collect_list(F.struct("bucket", "count")).alias("seen"))
+    learned = listed.select("language", "seen.bucket", "seen.count").toArrow().sort_by("language")
+    log_ratios = np.zeros((len(learned), 1 << bits), np.float32)
+    for row, buckets, counts in zip(log_ratios, learned["bucket"], learned["count"]):
+        row[buckets.values] = counts.values
+        # Smoothing by a fixed share of noise makes an unseen n-gram cost every language the same. Every byte lies in
+        # as many n-grams as the orders add up to, and their evidence is far from independent.
+        row[1:] = np.log((1 - _SMOOTHING) * row[1:] / row.mean() + _SMOOTHING) / sum(_ORDERS)
+    return LanguageModel([names[number] for number in learned["language"].to_pylist()], log_ratios)
 
 
 def language_of(model: LanguageModel, penalty: float = PENALTY) -> Column:
@@ -73,13 +82,16 @@ def language_of(model: LanguageModel, penalty: float = PENALTY) -> Column:
     log-likelihood by ``penalty`` times the log of the text's length. ``lang_pred`` is the first language, and ``score``
     its proportion times the probability that its spans are in no other language. Ties go to the first name. A text
     that is null or has no letter is ``und`` with score 0, and so is every text if the model knows no language.
+
+    A text is read in blocks, but its spans' likelihoods take about one byte for each of its bytes and each language.
     """
     return text_function(partial(_identify, model, penalty), _RESULT)
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel, penalty: float = PENALTY) -> DataFrame:
     """``doc_id`` and the fields of :func:`language_of` for every input row. Null and repeated ids pass through."""
-    return documents.select(doc_id(), language_of(model, penalty).alias("found")).select("doc_id", "found.*")
+    found = documents.select(doc_id(), computed_once(language_of(model, penalty)).alias("found"))
+    return found.select("doc_id", "found.*")
 
 
 def keep_identified(
@@ -97,24 +109,30 @@ def keep_identified(
 
 
 def mixture_proportions(
-    likelihoods: np.ndarray, sizes: np.ndarray, allowed: np.ndarray, steps: int = _EM_STEPS
+    likelihoods: np.ndarray, sizes: np.ndarray, allowed: np.ndarray, tolerance: float = TOLERANCE
 ) -> tuple[np.ndarray, np.ndarray]:
     """Fit many mixtures at once by expectation-maximisation: their proportions and log-likelihoods.
 
     ``likelihoods`` has a row per component and a column per span, and each document takes the next ``sizes`` columns.
     ``allowed`` marks, in a column per document, the components that it may use.
+
+    A step multiplies each proportion by a factor, and the log of the largest factor bounds what any proportions could
+    still gain for each span. Every document takes steps until that is within the ``tolerance``, however many.
     """
-    starts = np.cumsum(sizes) - sizes
-    proportions = (allowed / allowed.sum(axis=0)).astype(likelihoods.dtype)
-    for step in range(steps + 1):
-        joint = np.repeat(proportions, sizes, axis=1) * likelihoods
-        evidence = joint.sum(axis=0)
-        if step < steps:
-            joint /= evidence
-            proportions = np.add.reduceat(joint, starts, axis=1) / sizes
-            # Proportions that die out would end as denormal numbers, which are very slow.
-            proportions[proportions < _TINY] = 0
-    return proportions, np.add.reduceat(np.log(evidence), starts)
+    proportions, values = allowed / allowed.sum(axis=0), np.zeros(len(sizes))
+    unsettled = np.arange(len(sizes))
+    while len(unsettled):
+        starts, current = np.cumsum(sizes) - sizes, proportions[:, unsettled]
+        evidence = np.einsum("ij,ij->j", np.repeat(current, sizes, axis=1), likelihoods)
+        factors = np.add.reduceat(likelihoods / evidence, starts, axis=1) / sizes * allowed
+        going = factors.max(axis=0) > np.exp(tolerance)
+        # A proportion must be able to come back, and would otherwise end as a denormal number, which is very slow.
+        proportions[:, unsettled] = np.where(going, np.maximum(current * factors, _TINY) * allowed, current)
+        if not going.all():
+            values[unsettled] = np.add.reduceat(np.log(evidence), starts)
+            likelihoods = likelihoods.compress(np.repeat(going, sizes), axis=1)
+            unsettled, sizes, allowed = unsettled[going], sizes[going], allowed[:, going]
+    return proportions, values
 
 
 def select_mixtures(log_likelihoods: np.ndarray, sizes: np.ndarray, costs: np.ndarray) -> np.ndarray:
@@ -123,10 +141,10 @@ def select_mixtures(log_likelihoods: np.ndarray, sizes: np.ndarray, costs: np.nd
     everything = np.ones((len(likelihoods), len(sizes)), bool)
     unrestricted, ceiling = mixture_proportions(likelihoods, sizes, everything)
     ranks = np.argsort(np.argsort(-unrestricted, axis=0, kind="stable"), axis=0)
-    chosen, best = mixture_proportions(likelihoods, sizes, ranks == 0, steps=0)
+    chosen, best = mixture_proportions(likelihoods, sizes, ranks == 0)
     for extra in range(1, len(likelihoods)):
         # No set explains a document better than all components do, so most documents need no further fit.
-        hopeful = ceiling - extra * costs > best
+        hopeful = ceiling + TOLERANCE * sizes - extra * costs > best
         if not hopeful.any():
             break
         spans = likelihoods[:, np.repeat(hopeful, sizes)]
@@ -161,11 +179,11 @@ def _identify(model: LanguageModel, penalty: float, texts: list[bytes]) -> list[
 
 def _span_likelihoods(model: LanguageModel, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The text that each span with letters belongs to, and its log-likelihoods: a row per language, then noise."""
-    owners, columns = [], []
+    owners, columns, bits = [], [], model.log_ratios.shape[1].bit_length() - 1
     for numbers, parts in part_blocks(texts):
         padded = [_normalized(part) for part in parts]
         data = b"".join(padded)
-        buckets = [byte_ngrams(data, order, _BITS) for order in _ORDERS]
+        buckets = [byte_ngrams(data, order, bits) for order in _ORDERS]
         spans = np.zeros((len(model.languages) + 1, len(data) // _SPAN_BYTES), np.float32)
         for row, log_ratios in zip(spans, model.log_ratios):
             row[:] = np.einsum("ij->i", sum(map(log_ratios.take, buckets)).reshape(-1, _SPAN_BYTES))
@@ -185,15 +203,17 @@ def _has_letter(text: bytes) -> bool:
     return any(map(str.isalpha, text.decode(errors="replace")))
 
 
-def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = defaultdict(lambda: np.zeros(1 << _BITS, np.int64))
+def _count_ngrams(names: list[str], bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = {}
     for batch in batches:
-        for language in batch["lang"].unique():
-            texts = (text.as_py() for text in batch["text"].filter(pc.equal(batch["lang"], language)))
+        numbers = pc.index_in(batch["lang"], pa.array(names, pa.string()))
+        for number in numbers.unique().drop_null().to_pylist():
+            seen = counts.setdefault(number, np.zeros(1 << bits, np.int64))
+            texts = (text.as_py() for text in batch["text"].filter(pc.equal(numbers, number)))
             for _, parts in part_blocks(filter(_has_letter, texts)):
                 data = b"".join(map(_normalized, parts))
                 for order in _ORDERS:
-                    np.add.at(counts[language.as_py()], byte_ngrams(data, order, _BITS), 1)
-    for language, seen in counts.items():
-        buckets = np.flatnonzero(seen[1:]) + 1
-        yield pa.record_batch({"lang": pa.repeat(language, len(buckets)), "bucket": buckets, "count": seen[buckets]})
+                    np.add.at(seen, byte_ngrams(data, order, bits), 1)
+    for number, seen in counts.items():
+        buckets = np.flatnonzero(seen[1:]).astype(np.int32) + 1
+        yield pa.record_batch({"language": np.full_like(buckets, number), "bucket": buckets, "count": seen[buckets]})
