@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -20,8 +20,14 @@ _BYTE_KINDS = bytes(
     _SPACE if byte in b" \t\n\v\f\r" else _VARIABLE if byte in b"0123456789@" else _PLAIN for byte in range(256)
 )
 _URL = re.compile(b"://")
-# 8 MB, which lets through about 1.5% of the unwanted leaves for each million wanted.
+# 8 MB, which lets through about 1.5% of the unwanted keys for each million wanted.
 _SIEVE_WORDS = 1 << 20
+# A line's fields are dealt out in turn to *strands*: one from its eighth field on, and another for every ten more.
+STRANDS = "int((size(fields) + 2) div 10)"
+STRAND_KEYS = f"""transform(sequence(0, {STRANDS} - 1), strand -> aggregate(
+    sequence(strand, size(fields) - 1, {STRANDS}),
+    shiftleft(bigint(size(fields)), 20) + strand,
+    (key, position) -> key + shiftright(fields[position], 8)))"""
 
 
 def line_leaves(documents: DataFrame, leading_tokens: int) -> DataFrame:
@@ -40,23 +46,40 @@ def parsed_lines(documents: DataFrame, leading_tokens: int, leaves: DataFrame) -
     The leaves reach the tasks as a bit sieve of fixed size, so that no text is shuffled. It never misses a leaf, but
     may let others through, each with all its lines.
     """
+    return _chosen_lines(documents, leading_tokens, partial(_by_leaf, _sieve(leaves)))
+
+
+def lines_with_strands(documents: DataFrame, leading_tokens: int, strands: DataFrame) -> DataFrame:
+    """Like :func:`parsed_lines`, for the lines of any leaf that have one of these ``STRAND_KEYS``, and a few others."""
+    return _chosen_lines(documents, leading_tokens, partial(_by_strand, _sieve(strands)))
+
+
+def _chosen_lines(documents: DataFrame, leading_tokens: int, choose: Callable) -> DataFrame:
     schema = f"{DOCUMENT_KEY}, line_no int, leaf bigint, fields array<bigint>"
-    texts = documents.select(document_key(), text_bytes())
-    return texts.mapInArrow(partial(_parse, leading_tokens, _sieve(leaves)), schema)
+    return documents.select(document_key(), text_bytes()).mapInArrow(partial(_parse, leading_tokens, choose), schema)
 
 
-def _sieve(leaves: DataFrame) -> np.ndarray:
-    """Words with a bit set for each leaf. Its lowest six bits choose the bit, and the others the word."""
-    word = F.expr(f"shiftrightunsigned(leaf, 6) % {_SIEVE_WORDS}").alias("word")
-    words = leaves.groupBy(word).agg(F.expr("bit_or(shiftleft(1L, int(leaf & 63)))").alias("bits")).toArrow()
+def _sieve(keys: DataFrame) -> np.ndarray:
+    """Words with a bit set for each key. Its lowest six bits choose the bit, and the others the word."""
+    words = keys.toDF("key").groupBy(F.expr(f"shiftrightunsigned(key, 6) % {_SIEVE_WORDS} AS word"))
+    words = words.agg(F.expr("bit_or(shiftleft(1L, int(key & 63))) AS bits")).toArrow()
     sieve = np.zeros(_SIEVE_WORDS, np.int64)
     sieve[words["word"].to_numpy()] = words["bits"].to_numpy()
     return sieve
 
 
-def _passing(sieve: np.ndarray, leaves: np.ndarray) -> np.ndarray:
-    words = sieve[(leaves.view(np.uint64) >> np.uint64(6)) % np.uint64(len(sieve))]
-    return np.flatnonzero(words >> (leaves & 63) & 1)
+def _passing(sieve: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    words = sieve[(keys.view(np.uint64) >> np.uint64(6)) % np.uint64(len(sieve))]
+    return np.flatnonzero(words >> (keys & 63) & 1)
+
+
+def _by_leaf(sieve: np.ndarray, lines: _Lines, leading_tokens: int) -> np.ndarray:
+    return _passing(sieve, lines.leaves(leading_tokens))
+
+
+def _by_strand(sieve: np.ndarray, lines: _Lines, leading_tokens: int) -> np.ndarray:
+    owners, keys = lines.strands(leading_tokens)
+    return np.unique(owners[_passing(sieve, keys)])
 
 
 def _leaves(leading_tokens: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,13 +88,12 @@ def _leaves(leading_tokens: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
             yield pa.record_batch({"leaf": np.concatenate(leaves)})
 
 
-def _parse(leading_tokens: int, sieve: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _parse(leading_tokens: int, choose: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         first_row = 0
         for texts in text_blocks(batch["text"]):
             lines = _Lines(texts)
-            leaves = lines.leaves(leading_tokens)
-            chosen = _passing(sieve, leaves)
+            leaves, chosen = lines.leaves(leading_tokens), choose(lines, leading_tokens)
             numbers, fields = lines.numbers[chosen], lines.fields(chosen, leading_tokens)
             owners, first_row = batch["doc"].take(first_row + lines.rows[chosen]), first_row + len(texts)
             yield pa.record_batch({"doc": owners, "line_no": numbers, "leaf": leaves[chosen], "fields": fields})
@@ -109,6 +131,16 @@ class _Lines:
         fields[filled] = self._hashes(tokens[filled])
         return pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), fields.view(np.int64))
 
+    def strands(self, leading_tokens: int) -> tuple[np.ndarray, np.ndarray]:
+        """For all strands of all lines: the line, and the key that ``STRAND_KEYS`` gives in Spark."""
+        long = np.flatnonzero(self.counts - leading_tokens >= 8)
+        sizes = self.counts[long] - leading_tokens
+        counts, positions = (sizes + 2) // 10, np.arange(sizes.sum()) - np.repeat(starts_of(sizes), sizes)
+        keys = np.repeat((sizes << 20) - starts_of(counts), counts) + np.arange(counts.sum())
+        strands = np.repeat(starts_of(counts), sizes) + positions % np.repeat(counts, sizes)
+        np.add.at(keys, strands, self.fields(long, leading_tokens).values.to_numpy() >> 8)
+        return np.repeat(long, counts), keys
+
     def _hashes(self, tokens: np.ndarray) -> np.ndarray:
         words = map(self.data.__getitem__, map(slice, self.token_starts[tokens].data, self.token_ends[tokens].data))
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(tokens))

@@ -4,6 +4,8 @@ Lines are parsed like log messages. Tokens that hold a digit or an address are m
 each line to a leaf by its token count and its leading tokens. Within a leaf, a line's template keeps the fields that
 most other lines share with it and makes the rest wildcards: "Posted by ann on the travel forum" and "Posted by bob on
 the garden forum" both become "Posted by * on the * forum". Lines whose template recurs across documents are dropped.
+A line that is left over then joins the most similar of its leaf's recurring templates, if any is similar enough.
+Last comes the branch on which the leading tokens are wildcards too, where a line must nearly equal a recurring one.
 
 The tree is never held anywhere. A leaf is a grouping key and its templates come from counts, so the result does not
 depend on the order of the lines, and a crowded leaf spreads over the cluster like any other.
@@ -17,8 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorgrid.execution import stored
-from tremorgrid.llm.corpus import join_to_texts, keyed_rows, skew_join, with_value
-from tremorgrid.llm.line_parsing import line_leaves, parsed_lines
+from tremorgrid.llm.corpus import keyed_rows, skew_join, with_findings, with_value
+from tremorgrid.llm.line_parsing import STRAND_KEYS, STRANDS, line_leaves, lines_with_strands, parsed_lines
 
 MIN_DOCUMENTS = 5
 
@@ -44,9 +46,16 @@ def template_line_report(
 ) -> DataFrame:
     """For every input row: ``doc_id``, the cleaned ``text``, ``n_lines``, ``n_dropped`` and ``dropped_lines`` (from 0).
 
-    A line goes if its template occurs in at least ``min_documents`` documents. With ``keep_first``, the document with
-    the smallest id keeps its lines of that template, null ranking first. Lines end at line feeds and are compared
-    whole, without regard to spacing. Blank lines stay, and a line of nothing but masked tokens matches only itself.
+    A template or a line *recurs* if it occurs in at least ``min_documents`` documents. A line goes:
+
+    * if its template recurs;
+    * if it has as many fields as a template needs in common with a recurring template or line of its leaf;
+    * if, whatever its leading tokens are, its other fields differ from those of a recurring line in fewer places than
+      it has whole tens of tokens. So no line stays that is nine tenths equal to a recurring one.
+
+    With ``keep_first``, the first two rules spare the document with the smallest id among those that made the template
+    recur, null ranking first. Lines end at line feeds and are compared whole, without regard to spacing. Blank lines
+    stay, and a line of nothing but masked tokens is compared unmasked.
 
     A null text stays null and, like an empty one, has no lines. Rows with the same id and text count as one document
     and get the same answer.
@@ -72,42 +81,110 @@ def recurring_lines(documents: DataFrame, min_documents: int, keep_first: bool,
     leaves = line_leaves(documents, tree.leading_tokens)
     # A template cannot have more documents than its leaf has lines, which settles nearly all prose.
     busy_leaves = leaves.groupBy("leaf").count().where(F.col("count") >= min_documents).select("leaf")
-    lines = parsed_lines(documents, tree.leading_tokens, busy_leaves)
-    lines = stored(lines.withColumn("shape", F.xxhash64("leaf", "fields")))
-    templates = stored(_templates(stored(lines.select("shape", "leaf", "fields").distinct()), tree))
-    uses = stored(skew_join(lines.select("doc", "line_no", "shape"), templates, ["shape"]).drop("shape"))
+    lines = _with_shapes(parsed_lines(documents, tree.leading_tokens, busy_leaves))
+    distinct = stored(lines.select("shape", "leaf", "fields").distinct())
+    shapes = stored(_templates(distinct, tree))
+    uses = stored(skew_join(lines.select("doc", "line_no", "shape"), shapes.select("shape", "template"), ["shape"]))
+
+    def recurring(key: str) -> DataFrame:
+        spread = uses.select(key, "doc").distinct().groupBy(key).agg(F.expr("count(*) AS documents"), F.min("doc"))
+        return spread.where(F.col("documents") >= min_documents).drop("documents").toDF(key, f"first_of_{key}")
+
+    shapes = skew_join(shapes, recurring("template"), ["template"], "left")
+    shapes = stored(shapes.join(recurring("shape").hint("merge"), "shape", "left"))
+    doomed = shapes.where("first_of_template IS NOT NULL").select("shape", "first_of_template")
+    doomed = stored(doomed.union(_adopted(shapes)))
+    dropped = skew_join(uses, doomed, ["shape"])
+    dropped = (dropped.where("doc <> first_of_template") if keep_first else dropped).select("doc", "line_no")
+    common = distinct.join(shapes.where("first_of_shape IS NOT NULL").hint("merge"), "shape", "semi")
+    return dropped.union(_strays(documents, tree, common, doomed))
 
-    holders = uses.select("template", "doc").distinct()
-    spread = holders.groupBy("template").agg(F.count("*").alias("documents"), F.min("doc").alias("first_doc"))
-    dropped = skew_join(uses, stored(spread.where(F.col("documents") >= min_documents)), ["template"])
-    return (dropped.where("doc <> first_doc") if keep_first else dropped).select("doc", "line_no")
+
+def _with_shapes(lines: DataFrame) -> DataFrame:
+    """The lines, stored, each with a ``shape`` that is the same for lines that are equal once masked."""
+    return stored(lines.withColumn("shape", F.xxhash64("leaf", "fields")))
 
 
 def _templates(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
     """``shape`` and ``template`` for the distinct masked lines.
 
     A field's support is the number of lines in the leaf that have the same value there. A line keeps as many of its
-    best supported fields as the tree demands, and those that tie with them. One that resembles no other keeps all.
+    best supported fields as are ``needed``, and those that tie with them. One that resembles no other keeps all.
+    ``shared`` lists its fields that others have too, rarest first, and the first ``wildcards`` of these are not kept.
     """
     fields = shapes.select("shape", "leaf", F.posexplode("fields").alias("position", "value"))
     fields = fields.select("shape", F.xxhash64("leaf", "position", "value").alias("field"))
     supports = stored(fields.groupBy("field").agg(F.count("*").alias("support")).where("support > 1"))
     supported = skew_join(fields, supports, ["field"], "left").fillna({"support": 1})
-    lines = supported.groupBy("shape").agg(F.collect_list(F.struct("field", "support")).alias("fields"))
+    lines = supported.groupBy("shape").agg(F.sort_array(F.collect_list(F.struct("support", "field"))).alias("fields"))
     depth = tree.leading_tokens
     constant = f"greatest(ceil({tree.similarity} * (size(fields) + {depth})), {tree.min_constant_fields}) - {depth}"
-    last_kept = f"int(least(greatest({constant}, 1), size(fields)))"
-    enough = F.expr(f"element_at(sort_array(fields.support, false), {last_kept})")
+    lines = lines.withColumn("needed", F.expr(f"int(least(greatest({constant}, 1), size(fields)))"))
+    enough = F.expr("element_at(fields, -needed).support")
     kept = with_value(enough, lambda least: F.filter("fields", lambda field: field.support >= least))
     # A field's hash covers its leaf and position, so the kept fields alone tell where the wildcards are.
-    return lines.select("shape", F.xxhash64(F.sort_array(kept["field"])).alias("template"))
+    return lines.withColumn("kept", kept).selectExpr(
+        "shape",
+        "xxhash64(kept.field) AS template",
+        "needed",
+        "filter(fields, field -> field.support > 1).field AS shared",
+        "greatest(size(shared) - size(kept), 0) AS wildcards",
+    )
+
+
+def _adopted(shapes: DataFrame) -> DataFrame:
+    """``shape`` and ``first_of_template`` for the lines that do not recur, but join a template that does.
+
+    Two lines with enough fields in common share one of each's rarest few, so only those are joined on. A recurring line
+    is offered only by its wildcards, because whatever shares none of them is found by the line's template.
+    """
+    shapes = shapes.where("size(shared) >= needed")
+    rarest = "slice({0}, 1, size({0}) - needed + 1)".format
+    recurring = shapes.where("first_of_template IS NOT NULL")
+    templates = recurring.selectExpr("*", "slice(shared, wildcards + 1, size(shared)) AS theirs")
+    templates = templates.selectExpr("first_of_template", "theirs", f"{rarest('theirs')} AS offered").distinct()
+    whole_lines = recurring.where("first_of_shape IS NOT NULL AND wildcards > 0")
+    models = templates.union(whole_lines.selectExpr("first_of_template", "shared", "slice(shared, 1, wildcards)"))
+    models = stored(models.withColumn("model", F.xxhash64("first_of_template", "theirs")))
+
+    leftovers = shapes.where("first_of_template IS NULL").select("shape", "needed", "shared")
+    probes = leftovers.selectExpr("shape", f"explode({rarest('shared')}) AS field")
+    met = skew_join(probes, models.selectExpr("model", "explode(offered) AS field"), ["field"])
+    pairs = skew_join(stored(met.select("shape", "model").distinct()), models.drop("offered"), ["model"])
+    compared = pairs.join(leftovers.hint("merge"), "shape")
+    similar = compared.withColumn("common", F.size(F.array_intersect("shared", "theirs"))).where("common >= needed")
+    best = "min((-common AS unlikeness, first_of_template)).first_of_template AS first_of_template"
+    return similar.groupBy("shape").agg(F.expr(best))
+
+
+def _strays(documents: DataFrame, tree: TemplateTree, common: DataFrame, doomed: DataFrame) -> DataFrame:
+    """``doc`` and ``line_no`` of the lines, in any leaf and not yet doomed, whose fields nearly equal a common line's.
+
+    They may differ in fewer places than they have strands, so one strand is intact, and that is joined on.
+    """
+
+    def tails(lines: DataFrame) -> DataFrame:
+        return lines.where(f"{STRANDS} > 0").selectExpr("xxhash64(fields) AS tail", "fields").distinct()
+
+    def strands(lines: DataFrame) -> DataFrame:
+        return lines.selectExpr("tail", f"explode_outer({STRAND_KEYS}) AS strand")
+
+    models = stored(tails(common))
+    lines = _with_shapes(lines_with_strands(documents, tree.leading_tokens, strands(models).select("strand")))
+    lines = stored(skew_join(lines, doomed, ["shape"], "left_anti").withColumn("tail", F.xxhash64("fields")))
+    met = skew_join(strands(tails(lines)), strands(models).toDF("model", "strand"), ["strand"])
+    pairs = met.select("tail", "model").distinct().join(models.toDF("model", "theirs").hint("merge"), "model")
+    differences = "size(filter(zip_with(fields, theirs, (a, b) -> a <> b), differs -> differs))"
+    is_near = f"size(fields) = size(theirs) AND {differences} < {STRANDS}"
+    near = pairs.join(tails(lines).hint("merge"), "tail").where(is_near)
+    return skew_join(lines, near.select("tail").distinct(), ["tail"], "left_semi").select("doc", "line_no")
 
 
 def _cleaned(documents: DataFrame, min_documents: int, keep_first: bool, tree: TemplateTree) -> DataFrame:
     """``doc``, the input ``row``, the cleaned ``text``, ``n_lines`` and the numbers of the ``dropped`` lines."""
     doomed = recurring_lines(documents, min_documents, keep_first, tree)
     doomed = stored(doomed.groupBy("doc").agg(F.sort_array(F.collect_set("line_no")).alias("dropped")))
-    rows = join_to_texts(keyed_rows(documents), doomed, ["doc"], "left")
+    rows = with_findings(keyed_rows(documents), doomed, "doc", "1 + size(dropped) div 16")
 
     def without_dropped(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped")
