@@ -41,7 +41,8 @@ def test_around_and_far_from_a_sharp_edged_source(spark, rate):
     random = np.random.default_rng(1)
     rates = rate * (np.abs(CELLS - [262, 352]) <= 2).all(axis=1)
     corners = [(25, 35), (45, 43), (25, 43), (45, 35)]
-    places = np.vstack([corners, random.uniform([25.8, 35], [26.7, 35.7], (400, 2)), random.uniform([25, 35], [45, 43], (99, 2))])
+    near, far = random.uniform([25.8, 35], [26.7, 35.7], (400, 2)), random.uniform([25, 35], [45, 43], (99, 2))
+    places = np.vstack([corners, near, far])
     density = spark.createDataFrame(pa.table([*CELLS.T.copy(), rates * 1.0], ["cell_x", "cell_y", "smoothed_rate"]))
     population = table(spark, "population", [(n, "A", 1, y, x) for n, (x, y) in enumerate(places)])
     assert_within_bound(rows_of(expected_shaking(population, density)), places, rates)

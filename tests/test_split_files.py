@@ -1,4 +1,7 @@
-"""Large CSV and GeoJSON files give the same rows however they are split. All are made up, and some damaged on purpose."""
+"""Large CSV and GeoJSON files give the same rows however they are split.
+
+All files in here are made up, and some are damaged on purpose.
+"""
 
 from __future__ import annotations
 

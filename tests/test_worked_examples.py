@@ -1,4 +1,4 @@
-"""Queries on a few rows whose results were worked out by hand. The service answers are made up, and some are damaged."""
+"""Queries on a few rows, with results worked out by hand. The service answers are made up, and some are damaged."""
 
 from __future__ import annotations
 
@@ -147,14 +147,16 @@ def test_landed_answers_and_their_field_names(spark, tmp_path):
 
 
 def test_provinces_weigh_their_areas_by_buildings_and_by_policies(spark, tmp_path):
+    people = {"Aş": 60, "AS ": 40, "B": 50, "C": 10}
     insurance = [(1, "Aş", 10, 0.1, 100)] * 2 + [(2, "AS", 30, 0.3, 200), (3, "B", 5, 0.5, None), (4, "C", 5, 0.0, 1)]
     data_dir = write_tables(
         tmp_path,
-        population=[(n, il, people, None, None) for n, (il, people) in enumerate({"Aş": 60, "AS ": 40, "B": 50, "C": 10}.items())],
+        population=[(n, il, count, None, None) for n, (il, count) in enumerate(people.items())],
         building_stock=[(0, "aş", 10, 0.2, 0.5), (1, "As", 30, 0.6, None), (2, "B", 20, 0.1, 0.9)],
         insurance=insurance,
     )
     exposure = [("as", 100, 40.0, 0.5, 0.5, False, 10.0, 5.0, 8.0), ("b", 50, 20.0, 0.1, 0.9, False, 5.0, 1.0, 3.4)]
-    assert_same_rows(province_exposure_score(spark, data_dir), [*exposure, ("c", 10, 30.0, 0.3, 0.7, True, 1.0, 3.0, 1.8)])
+    exposure.append(("c", 10, 30.0, 0.3, 0.7, True, 1.0, 3.0, 1.8))
+    assert_same_rows(province_exposure_score(spark, data_dir), exposure)
     cover = [("as", 40, 0.2, 175.0, 8.0, 1400.0), ("b", 5, 0.5, None, 5.0, None)]
     assert_same_rows(province_insurance_score(spark, data_dir), cover)

@@ -49,8 +49,8 @@ class ShakingLaw(NamedTuple):
     def chance_above(self, strength: np.ndarray) -> np.ndarray:
         """The chance that an earthquake exceeds an intensity at 1 km: a cut-off exponential blurred by the scatter."""
         (weakest, strongest), decay = self.strengths(), self.b_value * math.log(10) / self.per_magnitude
-        low, high, shift = (strength - weakest) / self.scatter, (strength - strongest) / self.scatter, decay * self.scatter
-        cut_off = math.exp(-decay * (strongest - weakest))
+        low, high = (strength - weakest) / self.scatter, (strength - strongest) / self.scatter
+        shift, cut_off = decay * self.scatter, math.exp(-decay * (strongest - weakest))
         between = np.exp(shift**2 / 2 - shift * low) * (_normal_tail(high - shift) - _normal_tail(low - shift))
         return (_normal_tail(low) - cut_off * _normal_tail(high) + between) / (1 - cut_off)
 

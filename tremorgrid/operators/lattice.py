@@ -30,9 +30,11 @@ class Lattice(NamedTuple):
         east, north = (math.floor(edge * self.per_degree) for edge in self.box[2:])
         scale, reach = f"{self.per_degree}D", f"{km / KM_PER_DEGREE!r}D"
         here, there = "radians(enlem)", f"radians(y / {scale})"
-        across = f"({chord_squared_of_km_sql(km)} / 4 - pow(sin(({there} - {here}) / 2), 2)) / (cos({here}) * cos({there}))"
+        rows = f"sequence(floor((enlem - {reach}) * {scale}), ceil((enlem + {reach}) * {scale}))"
+        spare = f"{chord_squared_of_km_sql(km)} / 4 - pow(sin(({there} - {here}) / 2), 2)"
+        across = f"({spare}) / (cos({here}) * cos({there}))"
         runs = (
-            points.selectExpr("*", f"explode(sequence(floor((enlem - {reach}) * {scale}), ceil((enlem + {reach}) * {scale}))) AS y")
+            points.selectExpr("*", f"explode({rows}) AS y")
             .where(f"y BETWEEN {south} AND {north}")
             .selectExpr("*", f"explode(array({across})) AS across")
             .where("across >= 0")

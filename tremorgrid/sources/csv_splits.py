@@ -92,7 +92,8 @@ def _follow(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array, pa.Array]]) ->
                 continues = np.append(is_inside, goes_on[:-1])
                 begun = records + np.cumsum(~continues & ~blank)
                 carried[start] = goes_on[-1], begun[-1]
-                courses.append(pa.StructArray.from_arrays([continues, goes_on, begun], ["continues", "goes_on", "begun"]))
+                course = pa.record_batch({"continues": continues, "goes_on": goes_on, "begun": begun})
+                courses.append(course.to_struct_array())
             parts.append(pa.StructArray.from_arrays(courses, list(carried)))
         yield pa.concat_arrays(parts)
 

@@ -101,7 +101,7 @@ def _entries(documents: DataFrame, names: list[str], keying: Keying) -> DataFram
     END"""
     judged = _once(read, "fault", F.expr(fault)).withColumn("body", F.expr("nvl2(fault, body, NULL)"))
     return (
-        judged.selectExpr("origin", "fault", "body", "posexplode_outer(nvl2(fault, NULL, entries)) AS (record_no, entry)")
+        judged.selectExpr("*", "posexplode_outer(nvl2(fault, NULL, entries)) AS (record_no, entry)")
         .where("fault IS NOT NULL OR record_no IS NOT NULL")
         .withColumn("reason", F.expr("coalesce(fault, if(entry.fields IS NULL, 'not_a_record', NULL))"))
         .withColumn("body", F.expr("if(reason = 'not_a_record', entry.value, body)"))
@@ -119,7 +119,7 @@ def _listed_entries(names: list[str]) -> Column:
     """``key`` and ``value`` of each entry of ``text``, or null unless that is exactly one complete list or object."""
 
     def unkeyed(values: Column) -> Column:
-        return F.transform(values, lambda value: F.struct(F.lit(None).cast("string").alias("key"), value.alias("value")))
+        return F.transform(values, lambda value: F.struct(F.expr("string(NULL) AS key"), value.alias("value")))
 
     def keyed(members: Column) -> Column:
         is_one_record = F.arrays_overlap(F.map_keys(members), F.lit(names))

@@ -29,7 +29,7 @@ _FORMAT_IN_NAME = re.compile(rf"\.(?:{_ENDINGS})(?:\.gz|\.bz2)?/?$", re.IGNORECA
 
 
 class UnreadableInput(ValueError):
-    """An input gave no record at all. Jobs read their inputs first, so their published tables are still as they were."""
+    """An input gave no record at all. Jobs read their inputs first, so their published tables are as they were."""
 
 
 def table_path(data_dir: str, name: str) -> str:
