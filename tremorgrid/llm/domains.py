@@ -37,8 +37,8 @@ class DomainModel(NamedTuple):
 def learn_domains(documents: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> DomainModel:
     """Fit on at most ``max_examples`` of the documents that ``labels`` gives a ``domain``, by ``doc_id``.
 
-    Any column can serve as the domain, such as a trusted source name. Without a usable label there is one domain,
-    ``unlabelled``.
+    Any column can serve as the domain, such as a trusted source name. The domains are its values in the sample, and
+    the cost of mixing grows with the square of their number. Without a usable label there is one, ``unlabelled``.
     """
     labels = labels.select("doc_id", F.col("domain").cast("string").alias("domain"))
     sample = labelled_sample(documents, labels, "domain", max_examples)
@@ -62,8 +62,8 @@ def domain_posteriors(model: DomainModel) -> Column:
 def _profiles(texts: list[bytes]) -> np.ndarray:
     counts = np.zeros(len(texts) << _BITS)
     for numbers, parts in part_blocks(texts):
-        # The zero byte after each part keeps a bigram from reaching into the next text.
-        buckets = byte_ngrams(b"\0".join([*parts, b""]), 2, _BITS)
+        # The zero byte before each part keeps a bigram from reaching into the next text.
+        buckets = byte_ngrams(b"\0".join([b"", *parts]), 2, _BITS)
         counts += np.bincount(buckets + np.repeat(numbers << _BITS, lengths_of(parts) + 1), minlength=len(counts))
     counts = counts.reshape(len(texts), -1)
     return np.sqrt(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)

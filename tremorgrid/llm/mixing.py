@@ -19,23 +19,29 @@ from pyspark.sql import functions as F
 
 from tremorgrid.execution import stored
 from tremorgrid.llm.blocks import matrix_of
-from tremorgrid.llm.corpus import document_key, join_to_texts, keyed_rows, whole_text
+from tremorgrid.llm.corpus import document_key, whole_text
 from tremorgrid.llm.domains import DomainModel, domain_posteriors
 from tremorgrid.llm.sampling import uniform
 from tremorgrid.reporting import log
 
 TOLERANCE = 1e-3
-MAX_STEPS = 200
+# The fit has come to rest if no projected step shortens the squared distance by this share.
+_LEAST_GAIN = 1e-6
+# One pass tries a step for each of these dampings and lengths.
+_DAMPINGS, _LENGTHS = 10.0 ** -np.arange(1, 8), (1, 3, 9)
+_STEPS_BETWEEN_STORES = 32
 
 
 class Mixture(NamedTuple):
     """Fitted rates, and the tokens of each domain: as found, as wanted, and as expected under the rates.
 
     ``rates`` has one row for each input row: ``doc``, ``n_tokens``, ``posteriors``, ``rate`` and ``copies``, which is
-    the rate rounded up or down at random so that it is right on average.
+    the rate rounded up or down at random so that it is right on average. The column ``copies`` gives that number from
+    a document's ``doc_id`` and ``text`` alone.
     """
 
     rates: DataFrame
+    copies: Column
     found: dict[str, float]
     wanted: dict[str, float]
     expected: dict[str, float]
@@ -59,11 +65,11 @@ def fit_mixture(
 
     A domain without a weight keeps the share that it has, and the weight of a domain that the model lacks is ignored.
     Rates rise as high as the targets need, unless a ``max_rate`` is given. If that bound or the overlap of the domains
-    puts the targets out of reach, the fit comes as close as it can and logs a warning. ``tokens`` counts a document's
-    tokens, by default with :func:`word_count`.
+    puts the targets out of reach, the fit comes as close as it can and logs a warning. It takes as many steps as
+    that needs. ``tokens`` counts a document's tokens, by default with :func:`word_count`.
 
     A null or empty text has no tokens and no influence, but gets a rate like any other. Repeated rows each count, and
-    rows with the same text get the same rate. Null ids pass through.
+    rows with the same text get the same rate. Null ids pass through. A text has to fit in a task's memory.
     """
     if size < 0 or max_rate <= 0 or any(not 0 <= weight < np.inf for weight in weights.values()):
         raise ValueError("The size and the weights must not be negative, and the largest rate must be positive.")
@@ -71,24 +77,28 @@ def fit_mixture(
     scored = documents.select(document_key(), count.alias("n_tokens"), domain_posteriors(model).alias("posteriors"))
     scored, domains = stored(scored), len(model.domains)
 
-    overlaps = _summed(scored, _overlaps, domains**2).reshape(domains, domains)
+    overlaps = _summed(scored, _overlaps, domains, domains)
     found = overlaps.sum(axis=1)
     wanted = size * target_totals(found, np.array([weights.get(name, np.nan) for name in model.domains], float))
     descent = _Descent(min(size, max_rate), max_rate, [])
     expected = _descend(scored, descent, overlaps, wanted)
 
-    rate = F.arrow_udf(lambda posteriors: pa.array(descent.rates(matrix_of(posteriors))[0]), "double")
-    rates = scored.withColumn("rate", rate("posteriors"))
-    rates = rates.withColumn("copies", F.floor(F.col("rate") + uniform("doc", F.lit(seed))))
-    return Mixture(rates, *(dict(zip(model.domains, totals.tolist())) for totals in (found, wanted, expected)))
+    def copies(rate: Column, doc: Column) -> Column:
+        return F.floor(rate + uniform(doc, F.lit(seed)))
+
+    rates = scored.withColumn("rate", descent.rate(F.col("posteriors")))
+    return Mixture(
+        rates.withColumn("copies", copies(F.col("rate"), F.col("doc"))),
+        copies(descent.rate(domain_posteriors(model)), document_key()),
+        *(dict(zip(model.domains, totals.tolist())) for totals in (found, wanted, expected)),
+    )
 
 
 def resample(documents: DataFrame, mixture: Mixture) -> DataFrame:
-    """Each row of the documents that the mixture was fitted on, unchanged, as often as its ``copies`` say."""
-    copies = stored(mixture.rates.groupBy("doc").agg(F.max("copies").cast("int").alias("copies")))
-    rows = join_to_texts(keyed_rows(documents), copies, ["doc"])
+    """Each row, unchanged, as often as its ``copies`` say. Texts are classified anew, so none has to be shuffled."""
     # Only a placeholder is repeated in the array, whose size thus does not depend on the text's.
-    return rows.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")
+    placeholders = F.explode(F.array_repeat(F.lit(0), mixture.copies.cast("int")))
+    return documents.select(F.struct("*").alias("row"), placeholders).select("row.*")
 
 
 def target_totals(found: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -101,44 +111,66 @@ def target_totals(found: np.ndarray, weights: np.ndarray) -> np.ndarray:
 class _Descent(NamedTuple):
     """The course of a fit. A document's gradient is its posteriors times one vector for each step.
 
-    Any task can thus replay its documents' rates from these vectors. No rate is stored between steps, the lineage
-    never grows, and a lost executor costs only its part of the current step.
+    Any task can thus replay its documents' rates from these vectors. The lineage never grows, and a lost executor
+    costs only its part of the current step.
     """
 
     start: float
     max_rate: float
-    gradients: list[np.ndarray]
+    steps: list[np.ndarray]
+
+    def replay(self, posteriors: np.ndarray, rates: np.ndarray | None = None) -> np.ndarray:
+        """The rates after all steps, from the given ones or else from the start."""
+        rates = np.full(len(posteriors), float(self.start)) if rates is None else rates
+        for step in self.steps:
+            rates = np.clip(rates - posteriors @ step, 0, self.max_rate)
+        return rates
 
-    def rates(self, posteriors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The rates after all steps, and the point ahead of them where Nesterov's method takes the next gradient."""
-        rates = ahead = np.full(len(posteriors), float(self.start))
-        for step, gradient in enumerate(self.gradients):
-            moved = np.clip(ahead - posteriors @ gradient, 0, self.max_rate)
-            rates, ahead = moved, moved + step / (step + 3) * (moved - rates)
-        return rates, ahead
+    def rate(self, posteriors: Column) -> Column:
+        """:meth:`replay` as a column."""
+        return F.arrow_udf(lambda lists: pa.array(self.replay(matrix_of(lists))), "double")(posteriors)
 
-    def totals(self, tokens: np.ndarray, posteriors: np.ndarray) -> np.ndarray:
-        """The expected tokens of each domain under both of :meth:`rates`."""
-        return (np.stack(self.rates(posteriors)) * tokens) @ posteriors
+    def outcomes(self, trials: list[np.ndarray], tokens: np.ndarray, posteriors: np.ndarray, *rates) -> np.ndarray:
+        """For each step on trial: the overlaps of the documents that it does not clip, then the expected totals."""
+        current, outcomes = self.replay(posteriors, *rates), []
+        for step in trials:
+            moved = current - posteriors @ step
+            clipped = np.clip(moved, 0, self.max_rate)
+            outcomes += [_overlaps(tokens * (moved == clipped), posteriors), (clipped * tokens) @ posteriors]
+        return np.vstack(outcomes)
 
 
 def _descend(scored: DataFrame, descent: _Descent, overlaps: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Add steps until every total is within the tolerance or the distance stops changing, and return the totals.
+    """Add steps until the totals are within the tolerance or the projected gradient has vanished, and return them.
 
-    Distances are weighted by the inverse of the domains' overlaps, and rates by their tokens. In that measure a step
-    of length one is safe, and the first already lands on the targets if no rate is clipped.
+    Distances are weighted by the inverse of the domains' overlaps, and rates by their tokens. In that measure a plain
+    step of length one gains at least the squared norm of the projected gradient. It gains little more once most rates
+    are clipped, so each pass also tries longer steps, scaled by the overlaps of the documents that can still move, and
+    takes whichever ends nearest.
     """
-    precision = np.linalg.pinv(overlaps, rcond=1e-10, hermitian=True)
-    expected = ahead = descent.start * overlaps.sum(axis=1)
-    slack, last_distance = TOLERANCE * np.maximum(wanted, 0.01 * wanted.sum()), np.inf
+
+    def inverse(matrix: np.ndarray) -> np.ndarray:
+        return np.linalg.pinv(matrix, rcond=1e-13, hermitian=True)
+
+    def distance(totals: np.ndarray) -> float:
+        return (totals - wanted) @ precision @ (totals - wanted)
+
+    precision, movable, expected = inverse(overlaps), overlaps, descent.start * overlaps.sum(axis=1)
+    slack, stored_steps = TOLERANCE * np.maximum(wanted, 0.01 * wanted.sum()), 0
     while (np.abs(expected - wanted) > slack).any():
-        distance = (expected - wanted) @ precision @ (expected - wanted)
-        if abs(distance - last_distance) <= TOLERANCE**2 * distance or len(descent.gradients) == MAX_STEPS:
+        directions = [inverse(movable + damping * overlaps) @ (expected - wanted) for damping in _DAMPINGS]
+        trials = [precision @ (expected - wanted), *(length * step for step in directions for length in _LENGTHS)]
+        if len(descent.steps) == stored_steps + _STEPS_BETWEEN_STORES:
+            scored = stored(scored.withColumn("rate", descent.rate(F.col("posteriors"))))
+            stored_steps = len(descent.steps)
+        statistic = partial(descent._replace(steps=descent.steps[stored_steps:]).outcomes, trials)
+        outcomes = _summed(scored, statistic, len(trials), len(wanted) + 1, len(wanted))
+        best = np.argmin([distance(outcome[-1]) for outcome in outcomes])
+        if distance(outcomes[best, -1]) >= (1 - _LEAST_GAIN) * distance(expected):
             log.warning("The mixture expects %s tokens instead of %s.", expected.round(), wanted.round())
             break
-        descent.gradients.append(precision @ (ahead - wanted))
-        expected, ahead = _summed(scored, descent.totals, 2 * len(wanted)).reshape(2, -1)
-        last_distance = distance
+        descent.steps.append(trials[best])
+        movable, expected = outcomes[best, :-1], outcomes[best, -1]
     return expected
 
 
@@ -146,14 +178,16 @@ def _overlaps(tokens: np.ndarray, posteriors: np.ndarray) -> np.ndarray:
     return (posteriors.T * tokens) @ posteriors
 
 
-def _summed(scored: DataFrame, statistic, length: int) -> np.ndarray:
-    """The sum over all batches of ``statistic(tokens, posteriors)``, flattened."""
-    partials = scored.select("n_tokens", "posteriors").mapInArrow(partial(_sum_task, statistic), "sums array<double>")
-    sums = partials.select(F.posexplode("sums")).groupBy("pos").sum("col").collect()
-    return np.array([value for _, value in sorted(sums)] or np.zeros(length))
+def _summed(scored: DataFrame, statistic, *shape: int) -> np.ndarray:
+    """The sum over all batches of ``statistic(tokens, posteriors)``, which also gets the rates if any are stored."""
+    partials = scored.drop("doc").mapInArrow(partial(_sum_task, statistic), "sums array<double>")
+    sums = partials.select(F.posexplode("sums")).groupBy("pos").sum("col").toArrow().sort_by("pos")
+    return sums[1].to_numpy().reshape(shape) if len(sums) else np.zeros(shape)
 
 
 def _sum_task(statistic, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    sums = [statistic(batch["n_tokens"].to_numpy(), matrix_of(batch["posteriors"])).ravel() for batch in batches]
-    if sums:
-        yield pa.record_batch({"sums": [np.sum(sums, axis=0)]})
+    total = 0
+    for tokens, posteriors, *rates in (batch.columns for batch in batches):
+        total += statistic(tokens.to_numpy(), matrix_of(posteriors), *(column.to_numpy() for column in rates))
+    if np.ndim(total):
+        yield pa.record_batch({"sums": [total.ravel()]})
