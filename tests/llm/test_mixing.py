@@ -7,10 +7,11 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tests.llm.support import documents, labels_table, prose
+from tests.llm.support import data_folder, documents, labels_table, prose
+from tremorgrid.llm import mixing
 from tremorgrid.llm.domains import UNLABELLED, learn_domains
 from tremorgrid.llm.mixing import fit_mixture, resample, target_totals
-from tremorgrid.llm.queries import quality_language_mixture
+from tremorgrid.llm.queries import domain_mixing, mixed_documents, quality_language_mixture
 
 LANGUAGES = ["en"] * 6 + ["de"] * 3 + ["fr"]
 PURE = [(number, prose(number, 20 + number % 60, lang), lang) for number, lang in enumerate(LANGUAGES * 60)]
@@ -61,11 +62,65 @@ def test_a_rare_domain_is_repeated_as_often_as_its_target_needs(spark, caplog, c
     assert sampled["de"] / len(rows) == pytest.approx(1 / 3, abs=0.04)
 
 
+def nonnegative_least_squares(matrix: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """The active-set method of Lawson and Hanson, which is exact."""
+    solution = np.zeros(matrix.shape[1])
+    while (gains := matrix.T @ (target - matrix @ solution)).max() > 1e-7:
+        free = (solution > 0) | (np.arange(len(gains)) == gains.argmax())
+        while True:
+            trial = np.zeros_like(solution)
+            trial[free] = np.linalg.lstsq(matrix[:, free], target)[0]
+            if trial.min() >= 0:
+                break
+            solution += np.min(solution[trial < 0] / (solution - trial)[trial < 0]) * (trial - solution)
+            free = solution > 1e-12
+        solution = trial
+    return solution
+
+
+@pytest.mark.parametrize("is_reachable", [True, False])
+def test_extreme_targets_end_where_an_exact_solver_does(corpus, model, caplog, monkeypatch, is_reachable):
+    monkeypatch.setattr(mixing, "_STEPS_BETWEEN_STORES", 4)
+    unsure = model._replace(weights=model.weights / 8, bias=model.bias / 8)
+    tokens, posteriors = map(np.array, zip(*(row[1:3] for row in fit_mixture(corpus, unsure, {}).rates.collect())))
+    # Only the dozen documents that lean most towards French can make up the reachable target.
+    leaning = np.argsort(posteriors[:, 2])[-12:]
+    weights = tokens[leaning] @ posteriors[leaning] if is_reachable else [5, 0, 5]
+    mixture = fit_mixture(corpus, unsure, dict(zip(model.domains, weights)))
+
+    contributions, wanted = posteriors.T * tokens, np.array(list(mixture.wanted.values()))
+    whitening = np.linalg.inv(np.linalg.cholesky(contributions @ posteriors))
+    best = contributions @ nonnegative_least_squares(whitening @ contributions, whitening @ wanted)
+    rates = np.array([row.rate for row in mixture.rates.collect()])
+    assert contributions @ rates == pytest.approx(best, rel=2e-3) and ("instead of" in caplog.text) != is_reachable
+
+
+def test_the_queries_pool_languages_without_a_weight_and_agree_on_the_copies(spark, tmp_path):
+    rows = PURE[:100] + [(100 + number, prose(number, 30, "es"), f"odd {number}") for number in range(300)]
+    data_dir = data_folder(tmp_path, rows, labels=labels_table([(number, 1, 0) for number, *_ in rows]))
+    found = domain_mixing(spark, data_dir).orderBy("doc_id").collect()
+    assert [row.domain for row in found] == LANGUAGES * 10 + ["other"] * 300
+    sampled = Counter(row.doc_id for row in mixed_documents(spark, data_dir).collect())
+    assert sampled == Counter({row.doc_id: row.copies for row in found})
+
+
+def test_equally_likely_domains_go_to_the_first_name(spark, tmp_path):
+    rows = [(0, "same", "fr"), (1, "same", "de")]
+    found = domain_mixing(spark, data_folder(tmp_path, rows, labels=labels_table([(0, 1, 0), (1, 1, 0)]))).collect()
+    assert [(row.domain, dict(row.posteriors)) for row in found] == [("de", {"de": 0.5, "fr": 0.5})] * 2
+
+
+def test_three_hundred_domains(spark):
+    given = documents(spark, [(number, prose(number, 20), None, f"site {number}") for number in range(300)])
+    sites = learn_domains(given, given.selectExpr("doc_id", "source AS domain"))
+    assert len(sites.domains) == 300 and resample(given, fit_mixture(given, sites, {})).count() == 300
+
+
 def test_a_domain_without_a_weight_keeps_its_share():
     assert target_totals(np.array([70.0, 10, 20]), np.array([1, 3, np.nan])).tolist() == [20, 60, 20]
 
 
-@pytest.mark.parametrize("texts", [[], [None, prose(1, 60_000)]])
+@pytest.mark.parametrize("texts", [[], [None, prose(1, 60_000), "é" * 400_000]])
 def test_without_labels_everything_stays_once(spark, texts):
     given = documents(spark, texts)
     model = learn_domains(given, given.selectExpr("doc_id", "source AS domain"))

@@ -40,10 +40,10 @@ def test_production_width_equals_brute_force(cluster, tmp_path):
         *[prose(5, 400).replace("the", "THE", edits) for edits in range(4)],
     ]
     rows = [*enumerate(texts), *[(50, prose(6, 100))] * 2, (None, prose(7, 100)), (None, prose(7, 90)), (50, "other")]
-    expected = [
-        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in brute_force(rows, 400)
-    ]
+    expected = []
+    for doc_id, size, spans, kept in brute_force(rows, 400):
+        removed, digest, text = size - len(kept), hashlib.sha256(kept).hexdigest(), kept.decode(errors="replace")
+        expected.append((doc_id, size, removed, len(spans), digest, removed / max(size, 1), spans, text))
     assert_same_rows(substring_dedup(cluster, data_folder(tmp_path, rows)), expected)
 
 

@@ -13,8 +13,8 @@ from tremorgrid.llm.domains import learn_domains
 from tremorgrid.llm.exact_dedup import exact_duplicates
 from tremorgrid.llm.language_id import identify_languages, learn_languages
 from tremorgrid.llm.license_scan import scan_licenses
-from tremorgrid.llm.line_templates import template_line_report
-from tremorgrid.llm.mixing import Mixture, fit_mixture
+from tremorgrid.llm.line_templates import drop_template_lines, template_line_report
+from tremorgrid.llm.mixing import Mixture, fit_mixture, resample
 from tremorgrid.llm.neighbours import build_index, search
 from tremorgrid.llm.packing import bucket_pieces, decompose
 from tremorgrid.llm.simhash import near_duplicate_classes
@@ -26,7 +26,7 @@ from tremorgrid.sources.tables import table_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
-LOW_QUALITY = "low_quality"
+LOW_QUALITY, OTHER_LANGUAGES = "low_quality", "other"
 DOMAIN_WEIGHTS = {"en": 0.40, "de": 0.20, "fr": 0.20, "es": 0.15, LOW_QUALITY: 0.05}
 # The hosts and paths that are blocked or allowed whatever the standard patterns say.
 SITES = [
@@ -48,15 +48,22 @@ def tokenizer_path(tokenizer_dir: str | None = None) -> str:
 
 
 def quality_language_mixture(documents: DataFrame, labels: DataFrame) -> Mixture:
-    """Mix to ``DOMAIN_WEIGHTS``. A labelled document's domain is its ``lang``, unless its ``quality`` is 0."""
-    languages = documents.select("doc_id", "lang").distinct()
+    """Mix to ``DOMAIN_WEIGHTS``. A labelled document's domain is its ``lang``, unless its ``quality`` is 0.
+
+    All languages without a weight are one domain, which keeps the share that it has.
+    """
+    pooled = F.when(~F.col("lang").isin(*DOMAIN_WEIGHTS), OTHER_LANGUAGES).otherwise(F.col("lang"))
+    languages = documents.select("doc_id", pooled.alias("lang")).distinct()
     labelled = labels.select("doc_id", "quality").join(languages.hint("merge"), "doc_id")
     domain = F.when(F.col("quality") == 1, F.col("lang")).when(F.col("quality") == 0, LOW_QUALITY)
     return fit_mixture(documents, learn_domains(documents, labelled.withColumn("domain", domain)), DOMAIN_WEIGHTS)
 
 
 def domain_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's words, domain posteriors, sampling rate and number of copies in the target mixture."""
+    """Each document's words, domain posteriors, sampling rate and number of copies in the target mixture.
+
+    Its ``domain`` is the likeliest, and of equally likely ones the first by name.
+    """
     mixture = quality_language_mixture(dealt_out(read(spark, data_dir, "documents")), read(spark, data_dir, "labels"))
     names = F.array(*map(F.lit, mixture.wanted))
     return mixture.rates.select(
@@ -69,6 +76,12 @@ def domain_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents themselves, dropped and repeated so that their domains have the target shares of the tokens."""
+    documents = dealt_out(read(spark, data_dir, "documents"))
+    return resample(documents, quality_language_mixture(documents, read(spark, data_dir, "labels")))
+
+
 def sequence_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every piece of every document, with its sequence and batch and a checksum in place of its token ids."""
     pieces = decompose(dealt_out(read(spark, data_dir, "documents")), tokenizer_path(tokenizer_dir), END_OF_DOCUMENT)
@@ -95,13 +108,19 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeated strings of 400 bytes, and the digest of what remains."""
+    """Each document without its repeated strings of 400 bytes: how much went and where, and the text that remains.
+
+    The digest is of the remaining bytes. In ``kept_text``, what is left of a character that was cut becomes U+FFFD.
+    """
     return remove_repeated_substrings(dealt_out(read(spark, data_dir, "documents"))).selectExpr(
         "doc_id",
         "n_bytes",
         "aggregate(spans, 0L, (total, span) -> total + span.end - span.start) AS n_removed",
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
+        "n_removed / greatest(n_bytes, 1) AS removed_share",
+        "spans AS removed_spans",
+        "make_valid_utf8(string(kept)) AS kept_text",
     )
 
 
@@ -134,6 +153,12 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return template_line_report(dealt_out(read(spark, data_dir, "documents")))
 
 
+def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents themselves, with their texts cleaned as by :func:`line_dedup` and ``n_chars`` counted anew."""
+    cleaned = drop_template_lines(dealt_out(read(spark, data_dir, "documents")))
+    return cleaned.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's main language and selected set of languages, learned from the documents not held out."""
     documents = dealt_out(read(spark, data_dir, "documents"))
