@@ -40,6 +40,7 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """Drop the lines of recurring templates and count ``n_chars`` anew. Documents left null or blank go.
 
     The smallest id keeps its lines of each template, for otherwise a much copied text would be lost altogether.
+    Repeated rows count as one document and share their fate.
     """
     cleaned = drop_template_lines(dealt_out(docs.select(*COLUMNS)), keep_first=True)
     return cleaned.where(F.col("text").rlike(r"\S")).withColumn("n_chars", F.length("text").cast("bigint"))
@@ -51,7 +52,10 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat rows until the domains learned from ``labels`` have their weights. A repeat keeps its id."""
+    """Drop and repeat rows until the domains learned from ``labels`` have their weights. A repeat keeps its id.
+
+    A null or empty text has no tokens, and is sampled like any other. Repeated rows each count and share their fate.
+    """
     docs = dealt_out(docs.select(*COLUMNS))
     return resample(docs, quality_language_mixture(docs, read(spark, sf_dir, "labels")))
 
