@@ -6,6 +6,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.support import data_folder, documents, labels_table, prose
+from tests.support import assert_same_rows
 
 FOOTER = "Copyright 2020 by the made-up press"
 CLEAN = [(n, prose(n, 80, lang), lang, "web", 0) for n, lang in enumerate((["en"] * 7 + ["de", "fr", "es"]) * 12)]
@@ -45,9 +46,19 @@ def test_stages_act_in_turn_and_a_stopped_run_resumes(spark, tokenizer_dir, tmp_
     assert sorted(str(piece.doc_id) for piece in pieces if piece.start == 0) == sorted(str(row.doc_id) for row in mixed)
 
 
-@pytest.mark.parametrize("rows", [[], [(None, None), (1, "a b"), (1, "a b"), (2, ""), (3, prose(3, 40_000))]])
-@pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
-def test_stages_take_empty_and_odd_tables(spark, tokenizer_dir, tmp_path, stage, rows):
-    result = stage(spark, documents(spark, rows), data_folder(tmp_path, [], labels=labels_table([]))).toArrow()
-    assert (3 in result["doc_id"].to_pylist()) == bool(rows)
-    assert stage is corpus_pipeline.pack_sequences or tuple(result.column_names) == corpus_pipeline.COLUMNS
+ODD = [(None, None), (1, "a b"), (1, "a b"), (2, ""), (3, prose(3, 40_000))]
+# Which of those rows each stage passes on, when there are no languages or domains to learn.
+SURVIVORS = {"language_id": [1, 2, 4], "line_dedup": [1, 2, 4], "simhash_dedup": [1, 3, 4]}
+
+
+@pytest.mark.parametrize("rows", [[], ODD])
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_stages_take_empty_and_odd_tables(spark, tokenizer_dir, tmp_path, name, stage, rows):
+    result = stage(spark, documents(spark, rows), data_folder(tmp_path, [], labels=labels_table([])))
+    expected = [row for number, row in enumerate(rows) if number in SURVIVORS.get(name, range(len(rows)))]
+    if stage is corpus_pipeline.pack_sequences:
+        packed = result.where("start = 0").selectExpr("doc_id", "doc_tokens > 1")
+        assert_same_rows(packed, [(number, bool(text)) for number, text in expected])
+    else:
+        assert tuple(result.columns) == corpus_pipeline.COLUMNS
+        assert_same_rows(result.select("doc_id", "text"), expected)

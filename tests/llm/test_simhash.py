@@ -80,7 +80,9 @@ def test_texts_are_neither_sorted_nor_broadcast_if_no_row_repeats(spark, capsys)
     assert sorted(row.doc_id for row in kept.collect()) == [0, 2]
     kept.explain()
     plan = capsys.readouterr().out
-    assert "Sort" not in plan and "Broadcast" not in plan
+    assert "Sort" not in plan and "ShuffledHashJoin" in plan
+    # The one thing that is broadcast is the sieve, whose size is bounded.
+    assert all("[_page#" in line for line in plan.splitlines() if "Broadcast" in line and "Join" in line)
 
 
 def test_no_documents(spark):

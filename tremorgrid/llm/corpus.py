@@ -81,15 +81,6 @@ def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
     return sides._replace(right=sides.right.hint("merge")).join(how, None)
 
 
-def join_to_texts(texts: DataFrame, findings: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows that carry whole texts to a table that has at most one short row for each of them.
-
-    The texts stream past a hash table of their partition's findings, which are a small fraction of their size. A merge
-    join would sort, and so buffer and spill, every text.
-    """
-    return texts.join(findings.hint("shuffle_hash"), list(keys), how)
-
-
 def with_findings(texts: DataFrame, findings: DataFrame, key: str, entries_per_row: str = "1") -> DataFrame:
     """A left join of rows that carry whole texts to a stored table that has at most one short row for each ``key``.
 
@@ -103,5 +94,5 @@ def with_findings(texts: DataFrame, findings: DataFrame, key: str, entries_per_r
         affected, spared = Sieve.of(findings, key, count).split(texts, key)
     partitions = math.ceil(entries / FINDINGS_PER_TASK)
     if partitions > int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")):
-        affected, findings = affected.repartition(partitions, key), findings.repartition(partitions, key)
+        findings = findings.repartition(partitions, key)
     return affected.join(findings.hint("shuffle_hash"), key, "left").unionByName(spared, allowMissingColumns=True)

@@ -22,9 +22,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tremorgrid.execution import materialize, self_contained
+from tremorgrid.execution import materialize, self_contained, stored
 from tremorgrid.llm.blocks import parts_of, text_function
-from tremorgrid.llm.corpus import document_key, join_to_texts, keyed_rows, skew_join
+from tremorgrid.llm.corpus import document_key, keyed_rows, skew_join, with_findings
 from tremorgrid.operators.components import connected_components, local_components
 from tremorgrid.operators.joins import Lookup
 
@@ -66,12 +66,17 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORD
 
     A null id ranks last. Of rows with the same id and text, any one stays.
     """
-    prints, rows = _fingerprinted(documents, shingle_words), keyed_rows(documents)
-    leaders = _leaders(_classes(prints, radius)).select(F.col("leader").alias("doc"))
-    # Merging repeated rows sorts the texts, which a table without any is spared.
-    if not prints.groupBy("doc").count().where("count > 1").isEmpty():
-        rows = rows.dropDuplicates(["doc"])
-    return join_to_texts(rows, leaders, ["doc"], "semi").select("row.*")
+    prints = _fingerprinted(documents, shingle_words)
+    leaders = _leaders(_classes(prints, radius)).selectExpr("leader AS doc", "true AS leads")
+    fates = prints.select("doc").unionByName(leaders, allowMissingColumns=True).groupBy("doc")
+    fates = fates.agg(F.expr("count(leads) > 0 AS stays"), F.expr("count_if(leads IS NULL) > 1 AS is_repeated"))
+    findings = stored(fates.where("is_repeated OR NOT stays").select("doc", "stays"))
+    rows = with_findings(keyed_rows(documents), findings, "doc")
+    kept = rows.where("stays IS NULL")
+    # Merging repeated rows takes another look at the texts, which a table without any is spared.
+    if not findings.where("stays").isEmpty():
+        kept = kept.union(rows.where("stays").dropDuplicates(["doc"]))
+    return kept.select("row.*")
 
 
 def fingerprint_links(
