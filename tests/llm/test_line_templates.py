@@ -13,7 +13,19 @@ from tests.llm.support import data_folder, documents, prose
 from tests.support import assert_same_rows
 from tremorgrid.llm import line_parsing
 from tremorgrid.llm.line_templates import drop_template_lines, template_line_report
-from tremorgrid.llm.queries import line_dedup
+from tremorgrid.llm.queries import documents_without_boilerplate, line_dedup
+
+
+def common(a: tuple, b: tuple) -> int:
+    return sum(ours == theirs for ours, theirs in zip(a, b))
+
+
+def are_similar(a: tuple, b: tuple) -> bool:
+    return len(a) == len(b) and a[:2] == b[:2] and 10 * common(a, b) >= max(6 * len(a), 40)
+
+
+def end_alike(a: tuple, b: tuple) -> bool:
+    return len(a) == len(b) and len(a[2:]) - common(a[2:], b[2:]) < len(a) // 10
 
 
 def brute_force(texts: list[str], min_documents: int, keep_first: bool) -> list[tuple]:
@@ -32,13 +44,23 @@ def brute_force(texts: list[str], min_documents: int, keep_first: bool) -> list[
         enough = sorted(counts, reverse=True)[: max(math.ceil(len(tokens) * 6 / 10), 4)][-1]
         return tuple(token if count >= enough else ... for token, count in zip(tokens, counts))
 
-    holders = defaultdict(set)
+    holders, copies = defaultdict(set), defaultdict(set)
     for doc, _, tokens in lines:
         if tokens:
             holders[template(tokens)].add(doc)
+            copies[tokens].add(doc)
+    recurring = {kept: min(docs) for kept, docs in holders.items() if len(docs) >= min_documents}
+    models = recurring | {line: recurring[template(line)] for line in copies if len(copies[line]) >= min_documents}
+
+    def first_holder(tokens: tuple) -> int | None:
+        similar = [(-common(tokens, model), first) for model, first in models.items() if are_similar(tokens, model)]
+        return recurring.get(template(tokens), min(similar, default=(0, None))[1])
+
     dropped = [[] for _ in texts]
     for doc, no, tokens in lines:
-        if tokens and len(docs := holders[template(tokens)]) >= min_documents and not (keep_first and doc == min(docs)):
+        if tokens and (first := first_holder(tokens)) is not None:
+            dropped[doc] += [no] * (not keep_first or doc != first)
+        elif any(end_alike(tokens, line) for line in copies if len(copies[line]) >= min_documents):
             dropped[doc].append(no)
     return list(enumerate(dropped))
 
@@ -54,6 +76,8 @@ def test_variable_fields_are_generalised_and_prose_is_left_alone(spark, tmp_path
     found = line_dedup(spark, data_folder(tmp_path, [*texts, same_leaf]))
     expected = [(number, body, 2) for number, body in enumerate(bodies)] + [(5, same_leaf, 0)]
     assert_same_rows(found.select("doc_id", "text", "n_dropped"), expected)
+    cleaned = documents_without_boilerplate(spark, str(tmp_path))
+    assert_same_rows(cleaned, [(number, text, None, None, len(text)) for number, text, _ in expected])
 
 
 @pytest.mark.parametrize("keep_first", [False, True])
@@ -92,6 +116,22 @@ def test_long_lines_with_scattered_variable_words_equal_brute_force(cluster, kee
     assert_same_rows(found, brute_force(texts, 3, keep_first))
 
 
+def test_whatever_is_similar_to_a_common_line_goes_however_many_variants_there_are(spark):
+    chance, originals = random.Random(6), [tuple(prose(length, length).split()) for length in (10, 11, 30, 200)]
+
+    def changed(tokens: tuple, places: list[int]) -> tuple:
+        return tuple(token + chance.choice("xyz") * (place in places) for place, token in enumerate(tokens))
+
+    lines = originals * 100 + [changed(originals[0], [place]) for place in range(2, 7)]
+    lines += [changed(originals[1], [place]) for place in range(11)]
+    lines += [changed(line, chance.sample(range(2, len(line)), n)) for line in originals[2:] for n in range(1, 20)]
+    lines += [(f"{'w' * n}w", *changed(originals[3], chance.sample(range(2, 200), n))[1:]) for n in range(15, 25)]
+    lines += [(*originals[0][:2], *prose(seed, 8).split()) for seed in range(900, 950)]
+    found = template_line_report(documents(spark, [" ".join(tokens) for tokens in lines])).select("doc_id", "n_dropped")
+    goes = [any(are_similar(line, o) or 10 * common(line, o) >= 9 * len(line) for o in originals) for line in lines]
+    assert_same_rows(found, list(enumerate(map(int, goes))))
+
+
 def test_a_line_of_any_length_goes_from_six_constant_tokens_in_ten(spark):
     cases = [(20, 8), (25, 11), (100, 40), (105, 43), (5000, 2000), (5005, 2003)]
     texts = ["\n".join(lines) for lines in zip(*(variants(1, length, variable, 5) for length, variable in cases))]

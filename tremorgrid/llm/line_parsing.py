@@ -49,9 +49,10 @@ def parsed_lines(documents: DataFrame, leading_tokens: int, leaves: DataFrame) -
     return _chosen_lines(documents, leading_tokens, partial(_by_leaf, _sieve(leaves)))
 
 
-def lines_with_strands(documents: DataFrame, leading_tokens: int, strands: DataFrame) -> DataFrame:
-    """Like :func:`parsed_lines`, for the lines of any leaf that have one of these ``STRAND_KEYS``, and a few others."""
-    return _chosen_lines(documents, leading_tokens, partial(_by_strand, _sieve(strands)))
+def lines_with_strands(documents: DataFrame, leading_tokens: int, lines: DataFrame) -> DataFrame:
+    """Like :func:`parsed_lines`, for the lines of any leaf that share a strand with one of these, and a few others."""
+    sieve = _sieve(lines.selectExpr(f"explode({STRAND_KEYS})"))
+    return _chosen_lines(documents, leading_tokens, partial(_by_strand, sieve))
 
 
 def _chosen_lines(documents: DataFrame, leading_tokens: int, choose: Callable) -> DataFrame:

@@ -15,12 +15,13 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tremorgrid.execution import stored
+from tremorgrid.execution import concurrently, stored
 from tremorgrid.llm.corpus import keyed_rows, skew_join, with_findings, with_value
 from tremorgrid.llm.line_parsing import STRAND_KEYS, STRANDS, line_leaves, lines_with_strands, parsed_lines
+from tremorgrid.operators.joins import union_all
 
 MIN_DOCUMENTS = 5
 
@@ -77,27 +78,40 @@ def drop_template_lines(
 
 
 def recurring_lines(documents: DataFrame, min_documents: int, keep_first: bool, tree: TemplateTree) -> DataFrame:
-    """``doc`` and ``line_no`` of every line that is to go."""
+    """``doc`` and ``line_no`` of every line that is to go, some of them twice."""
     leaves = line_leaves(documents, tree.leading_tokens)
     # A template cannot have more documents than its leaf has lines, which settles nearly all prose.
     busy_leaves = leaves.groupBy("leaf").count().where(F.col("count") >= min_documents).select("leaf")
     lines = _with_shapes(parsed_lines(documents, tree.leading_tokens, busy_leaves))
-    distinct = stored(lines.select("shape", "leaf", "fields").distinct())
-    shapes = stored(_templates(distinct, tree))
-    uses = stored(skew_join(lines.select("doc", "line_no", "shape"), shapes.select("shape", "template"), ["shape"]))
+    distinct = stored(_with_holders(lines, "shape", min_documents, "leaf", "fields"))
+    common = distinct.where(f"size(holders) = {min_documents} AND {STRANDS} > 0")
+    shapes, strays = concurrently(
+        documents.sparkSession,
+        lambda: _judged(stored(_templates(distinct, tree)), min_documents),
+        lambda: _with_shapes(lines_with_strands(documents, tree.leading_tokens, common)),
+    )
+    recurring = shapes.where("first_doc IS NOT NULL")
+    leftovers, models = map(union_all, zip(_within_leaves(shapes), _across_leaves(strays, recurring, common)))
+    own = recurring.selectExpr("shape", "0 AS rule", "0 AS common", "first_doc")
+    doomed = own.union(_similar(leftovers, models)).groupBy("shape")
+    doomed = doomed.agg(F.expr("min((rule, -common AS unlikeness, first_doc)).first_doc AS first_doc"))
+    dropped = skew_join(lines.union(strays).select("doc", "line_no", "shape"), doomed, ["shape"])
+    return (dropped.where("doc IS DISTINCT FROM first_doc") if keep_first else dropped).select("doc", "line_no")
+
+
+def _with_holders(rows: DataFrame, key: str, most: int, *carried: str) -> DataFrame:
+    """Each key with ``holders``, the first so many documents that have it. No task passes on more than these."""
+    firsts = rows.withColumn("place", F.dense_rank().over(Window.partitionBy(key).orderBy("doc")))
+    groups = firsts.where(F.col("place") <= most).groupBy(key)
+    return groups.agg(F.collect_set("doc").alias("holders"), *[F.first(name).alias(name) for name in carried])
 
-    def recurring(key: str) -> DataFrame:
-        spread = uses.select(key, "doc").distinct().groupBy(key).agg(F.expr("count(*) AS documents"), F.min("doc"))
-        return spread.where(F.col("documents") >= min_documents).drop("documents").toDF(key, f"first_of_{key}")
 
-    shapes = skew_join(shapes, recurring("template"), ["template"], "left")
-    shapes = stored(shapes.join(recurring("shape").hint("merge"), "shape", "left"))
-    doomed = shapes.where("first_of_template IS NOT NULL").select("shape", "first_of_template")
-    doomed = stored(doomed.union(_adopted(shapes)))
-    dropped = skew_join(uses, doomed, ["shape"])
-    dropped = (dropped.where("doc <> first_of_template") if keep_first else dropped).select("doc", "line_no")
-    common = distinct.join(shapes.where("first_of_shape IS NOT NULL").hint("merge"), "shape", "semi")
-    return dropped.union(_strays(documents, tree, common, doomed))
+def _judged(shapes: DataFrame, min_documents: int) -> DataFrame:
+    """Add whether a line by itself ``recurs``, and the ``first_doc`` of its template if that does."""
+    recurs = F.size("holders") == min_documents
+    templates = _with_holders(shapes.select("template", F.explode("holders").alias("doc")), "template", min_documents)
+    firsts = templates.where(recurs).select("template", F.array_min("holders").alias("first_doc"))
+    return stored(skew_join(shapes.withColumn("recurs", recurs).drop("holders"), firsts, ["template"], "left"))
 
 
 def _with_shapes(lines: DataFrame) -> DataFrame:
@@ -106,17 +120,20 @@ def _with_shapes(lines: DataFrame) -> DataFrame:
 
 
 def _templates(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
-    """``shape`` and ``template`` for the distinct masked lines.
+    """``shape``, ``holders`` and ``template`` for the distinct masked lines.
 
     A field's support is the number of lines in the leaf that have the same value there. A line keeps as many of its
     best supported fields as are ``needed``, and those that tie with them. One that resembles no other keeps all.
     ``shared`` lists its fields that others have too, rarest first, and the first ``wildcards`` of these are not kept.
     """
-    fields = shapes.select("shape", "leaf", F.posexplode("fields").alias("position", "value"))
-    fields = fields.select("shape", F.xxhash64("leaf", "position", "value").alias("field"))
+    fields = shapes.select("*", F.posexplode("fields").alias("position", "value")).selectExpr(
+        "shape", "xxhash64(leaf, position, value) AS field", "if(position = 0, holders, NULL) AS holders"
+    )
     supports = stored(fields.groupBy("field").agg(F.count("*").alias("support")).where("support > 1"))
     supported = skew_join(fields, supports, ["field"], "left").fillna({"support": 1})
-    lines = supported.groupBy("shape").agg(F.sort_array(F.collect_list(F.struct("support", "field"))).alias("fields"))
+    lines = supported.groupBy("shape").agg(
+        F.expr("sort_array(collect_list((support, field))) AS fields"), F.expr("first(holders, true) AS holders")
+    )
     depth = tree.leading_tokens
     constant = f"greatest(ceil({tree.similarity} * (size(fields) + {depth})), {tree.min_constant_fields}) - {depth}"
     lines = lines.withColumn("needed", F.expr(f"int(least(greatest({constant}, 1), size(fields)))"))
@@ -125,6 +142,7 @@ def _templates(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
     # A field's hash covers its leaf and position, so the kept fields alone tell where the wildcards are.
     return lines.withColumn("kept", kept).selectExpr(
         "shape",
+        "holders",
         "xxhash64(kept.field) AS template",
         "needed",
         "filter(fields, field -> field.support > 1).field AS shared",
@@ -132,52 +150,46 @@ def _templates(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
     )
 
 
-def _adopted(shapes: DataFrame) -> DataFrame:
-    """``shape`` and ``first_of_template`` for the lines that do not recur, but join a template that does.
+def _within_leaves(shapes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """For :func:`_similar`: the lines whose template does not recur, and the recurring templates and lines.
 
-    Two lines with enough fields in common share one of each's rarest few, so only those are joined on. A recurring line
-    is offered only by its wildcards, because whatever shares none of them is found by the line's template.
+    Two lines with enough fields in common share one of each's rarest few, so only those are keys. A recurring line has
+    just its wildcards as keys, because whatever shares none of them is found by the line's template.
     """
     shapes = shapes.where("size(shared) >= needed")
-    rarest = "slice({0}, 1, size({0}) - needed + 1)".format
-    recurring = shapes.where("first_of_template IS NOT NULL")
-    templates = recurring.selectExpr("*", "slice(shared, wildcards + 1, size(shared)) AS theirs")
-    templates = templates.selectExpr("first_of_template", "theirs", f"{rarest('theirs')} AS offered").distinct()
-    whole_lines = recurring.where("first_of_shape IS NOT NULL AND wildcards > 0")
-    models = templates.union(whole_lines.selectExpr("first_of_template", "shared", "slice(shared, 1, wildcards)"))
-    models = stored(models.withColumn("model", F.xxhash64("first_of_template", "theirs")))
-
-    leftovers = shapes.where("first_of_template IS NULL").select("shape", "needed", "shared")
-    probes = leftovers.selectExpr("shape", f"explode({rarest('shared')}) AS field")
-    met = skew_join(probes, models.selectExpr("model", "explode(offered) AS field"), ["field"])
-    pairs = skew_join(stored(met.select("shape", "model").distinct()), models.drop("offered"), ["model"])
-    compared = pairs.join(leftovers.hint("merge"), "shape")
-    similar = compared.withColumn("common", F.size(F.array_intersect("shared", "theirs"))).where("common >= needed")
-    best = "min((-common AS unlikeness, first_of_template)).first_of_template AS first_of_template"
-    return similar.groupBy("shape").agg(F.expr(best))
-
-
-def _strays(documents: DataFrame, tree: TemplateTree, common: DataFrame, doomed: DataFrame) -> DataFrame:
-    """``doc`` and ``line_no`` of the lines, in any leaf and not yet doomed, whose fields nearly equal a common line's.
-
-    They may differ in fewer places than they have strands, so one strand is intact, and that is joined on.
-    """
+    rarest = "slice(items, 1, size(items) - needed + 1) AS keys"
+    recurring = shapes.where("first_doc IS NOT NULL")
+    templates = recurring.selectExpr("first_doc", "slice(shared, wildcards + 1, size(shared)) AS items", rarest)
+    lines = recurring.where("recurs AND wildcards > 0").selectExpr("first_doc", "shared", "slice(shared, 1, wildcards)")
+    leftovers = shapes.where("first_doc IS NULL").selectExpr("shape", "1 AS rule", "needed", "shared AS items", rarest)
+    return leftovers, templates.union(lines)
+
+
+def _across_leaves(strays: DataFrame, recurring: DataFrame, common: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """For :func:`_similar`: the lines of any leaf that may nearly equal a common one, and the common ones.
 
-    def tails(lines: DataFrame) -> DataFrame:
-        return lines.where(f"{STRANDS} > 0").selectExpr("xxhash64(fields) AS tail", "fields").distinct()
-
-    def strands(lines: DataFrame) -> DataFrame:
-        return lines.selectExpr("tail", f"explode_outer({STRAND_KEYS}) AS strand")
-
-    models = stored(tails(common))
-    lines = _with_shapes(lines_with_strands(documents, tree.leading_tokens, strands(models).select("strand")))
-    lines = stored(skew_join(lines, doomed, ["shape"], "left_anti").withColumn("tail", F.xxhash64("fields")))
-    met = skew_join(strands(tails(lines)), strands(models).toDF("model", "strand"), ["strand"])
-    pairs = met.select("tail", "model").distinct().join(models.toDF("model", "theirs").hint("merge"), "model")
-    differences = "size(filter(zip_with(fields, theirs, (a, b) -> a <> b), differs -> differs))"
-    is_near = f"size(fields) = size(theirs) AND {differences} < {STRANDS}"
-    near = pairs.join(tails(lines).hint("merge"), "tail").where(is_near)
-    return skew_join(lines, near.select("tail").distinct(), ["tail"], "left_semi").select("doc", "line_no")
+    Their fields may differ in fewer places than they have strands, so one strand is intact, and these are the keys.
+    """
+    items = "transform(fields, (value, position) -> xxhash64(size(fields), position, value)) AS items"
+    keys, needed = f"{STRAND_KEYS} AS keys", f"size(fields) - {STRANDS} + 1 AS needed"
+    distinct = strays.select("shape", "fields").dropDuplicates(["shape"])
+    leftovers = distinct.join(recurring.select("shape").hint("merge"), "shape", "left_anti")
+    return leftovers.selectExpr("shape", "2 AS rule", needed, items, keys), common.selectExpr(items, keys)
+
+
+def _similar(leftovers: DataFrame, models: DataFrame) -> DataFrame:
+    """Each leftover with every model that shares one of its ``keys`` and has the ``needed`` of its ``items``."""
+    leftovers, models = concurrently(
+        models.sparkSession,
+        lambda: stored(leftovers),
+        lambda: stored(models.distinct().withColumn("model", F.xxhash64("first_doc", "items"))),
+    )
+    probes = leftovers.selectExpr("shape", "rule", "explode(keys) AS key")
+    met = skew_join(probes, models.selectExpr("model", "explode(keys) AS key"), ["key"]).drop("key")
+    pairs = skew_join(stored(met.distinct()), models.selectExpr("model", "first_doc", "items AS theirs"), ["model"])
+    compared = pairs.join(leftovers.hint("merge"), ["shape", "rule"])
+    similar = compared.withColumn("common", F.size(F.array_intersect("items", "theirs"))).where("common >= needed")
+    return similar.select("shape", "rule", "common", "first_doc")
 
 
 def _cleaned(documents: DataFrame, min_documents: int, keep_first: bool, tree: TemplateTree) -> DataFrame:
