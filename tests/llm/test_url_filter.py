@@ -86,7 +86,8 @@ def test_random_rules_equal_trying_all_of_them(cluster, monkeypatch, broadcast_e
         return "".join(chance.choices([*words, *signs], k=length))
 
     addresses = [text("..", 4).lower() + "/" + text("//.-?=\\(+", chance.randint(0, 9)) for _ in range(400)]
-    anchored = (chance.choice(["", "", "|", "||"]) + text("//.?\\(**^^", 5) + chance.choice(["", "|"]) for _ in range(500))
+    leads = chance.choices(["", "", "|", "||"], k=500)
+    anchored = (lead + text("//.?\\(**^^", 5) + chance.choice(["", "|"]) for lead in leads)
     verdicts = {pattern: chance.choice(["allow", "block"]) for pattern in anchored if pattern.count("*") < 3}
     expected = []
     for number, address in enumerate(addresses):

@@ -138,10 +138,10 @@ def _chosen_moves(parts: DataFrame, fan_in: int) -> DataFrame:
 def _repaired(parts: DataFrame, whole: bool) -> DataFrame:
     """Apply each part's ``move``."""
     outcome = "array<struct<place: int, role: string>>"
-    edited = parts.withColumn("edited", _python_column(edited_messages, outcome, "pattern", "move.audit", "move.source"))
+    edited = _python_column(edited_messages, outcome, "pattern", "move.audit", "move.source")
     message = """struct(get(rows, e.place).turn AS turn,
         coalesce(e.role, get(rows, e.place).role) AS role, coalesce(get(rows, e.place).text, '') AS text)"""
-    return edited.selectExpr(
+    return parts.withColumn("edited", edited).selectExpr(
         "conv.conv_id",
         "part",
         f"{whole} AS whole",

@@ -22,7 +22,7 @@ _HOST_PATH_QUERY = r"(?s)://([^/?#]*+)([^?#]*+)([^#]*+)"
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
-    """For every input row: ``page_id``, ``host``, ``path``, the deciding ``rule``, its ``category`` and the ``verdict``.
+    """For every input row: ``page_id``, ``host``, ``path``, the deciding ``rule``, its ``category`` and ``verdict``.
 
     The host follows the first ``://`` up to a ``/``, ``?`` or ``#`` and has A-Z in lower case, and the path runs from
     there up to a ``?`` or ``#``. Both are empty if the ``url`` is null or has no ``://``. Of the :mod:`url_rules` that
