@@ -143,8 +143,14 @@ class _Lines:
         return np.repeat(long, counts), keys
 
     def _hashes(self, tokens: np.ndarray) -> np.ndarray:
-        words = map(self.data.__getitem__, map(slice, self.token_starts[tokens].data, self.token_ends[tokens].data))
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(tokens))
+        """A token of up to sixteen bytes is known by its length and its first and last eight, all tokens at once."""
+        starts, ends = self.token_starts[tokens], self.token_ends[tokens]
+        lengths, eights = ends - starts, np.ndarray(len(self.data), "<u8", self.data + bytes(8), strides=1)
+        first = eights[starts] << (8 * np.maximum(8 - lengths, 0)).view(np.uint64)
+        last = eights[np.maximum(ends - 8, starts)] * (lengths > 8)
+        hashes = _mixed(_mixed(first) + lengths.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + last)
+        longer = map(self.data.__getitem__, map(slice, starts[lengths > 16].data, ends[lengths > 16].data))
+        hashes[lengths > 16] = np.fromiter(map(xxhash.xxh3_64_intdigest, longer), np.uint64)
         return np.where(self.masked[tokens], np.uint64(1), hashes)
 
 
