@@ -126,27 +126,25 @@ def _templates(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
     best supported fields as are ``needed``, and those that tie with them. One that resembles no other keeps all.
     ``shared`` lists its fields that others have too, rarest first, and the first ``wildcards`` of these are not kept.
     """
-    fields = shapes.select("*", F.posexplode("fields").alias("position", "value")).selectExpr(
-        "shape", "xxhash64(leaf, position, value) AS field", "if(position = 0, holders, NULL) AS holders"
-    )
+    fields = shapes.select("shape", "leaf", F.posexplode("fields").alias("position", "value"))
+    fields = fields.select("shape", F.xxhash64("leaf", "position", "value").alias("field"))
     supports = stored(fields.groupBy("field").agg(F.count("*").alias("support")).where("support > 1"))
-    supported = skew_join(fields, supports, ["field"], "left").fillna({"support": 1})
-    lines = supported.groupBy("shape").agg(
-        F.expr("sort_array(collect_list((support, field))) AS fields"), F.expr("first(holders, true) AS holders")
-    )
+    # Most fields stand in one line only, and those are not gathered.
+    supported = skew_join(fields, supports, ["field"]).groupBy("shape")
+    supported = supported.agg(F.expr("sort_array(collect_list((support, field))) AS fields"))
     depth = tree.leading_tokens
     constant = f"greatest(ceil({tree.similarity} * (size(fields) + {depth})), {tree.min_constant_fields}) - {depth}"
-    lines = lines.withColumn("needed", F.expr(f"int(least(greatest({constant}, 1), size(fields)))"))
-    enough = F.expr("element_at(fields, -needed).support")
+    lines = shapes.selectExpr("shape", "holders", f"int(least(greatest({constant}, 1), size(fields))) AS needed")
+    enough = F.expr("try_element_at(fields, -needed).support")
     kept = with_value(enough, lambda least: F.filter("fields", lambda field: field.support >= least))
     # A field's hash covers its leaf and position, so the kept fields alone tell where the wildcards are.
-    return lines.withColumn("kept", kept).selectExpr(
+    return lines.join(supported.hint("merge"), "shape", "left").withColumn("kept", kept).selectExpr(
         "shape",
         "holders",
-        "xxhash64(kept.field) AS template",
+        "if(size(fields) >= needed, xxhash64(kept.field), shape) AS template",
         "needed",
-        "filter(fields, field -> field.support > 1).field AS shared",
-        "greatest(size(shared) - size(kept), 0) AS wildcards",
+        "fields.field AS shared",
+        "size(fields) - size(kept) AS wildcards",
     )
 
 
