@@ -61,12 +61,13 @@ def test_parts_are_equal_and_cut_few_edges():
     assert set(np.bincount(parts)) == {125, 126} and np.mean(parts[neighbours] != parts[:, None]) < 0.1
 
 
-def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
+def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark, caplog):
     unusable = [None, [], [0, 0], [1, None], [1, np.nan], [np.inf, 1], [1, 1, 1]]
     usable = [(0, [1, 0]), (5, [1, 2]), (3, [1, -2]), (3, [1, -2]), (9, [2.0**100, 0]), (None, [1, 0])]
     given = embeddings(spark, [*usable, *zip(range(100, 800, 100), unusable)])
     found = search(build_index(given), given.where("vec_id % 100 = 0"))
     assert_same_rows(found, [(0, 1, 3, 2.0), (0, 2, 5, 2.0), (0, 3, 9, 2.0**100)])
+    assert "Left out 1 vectors whose length is not 2." in caplog.messages
 
 
 def test_no_vectors(spark):

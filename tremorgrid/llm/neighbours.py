@@ -47,11 +47,14 @@ def build_index(embeddings: DataFrame, sample_size: int = SAMPLE_SIZE, seed: int
     of its sample, so for a large table each of its partitions is divided again by a router of its own.
 
     A row takes no part if its id is null, or if its vector is null, zero, holds a null or a number that is not finite,
-    or differs in length from most others. A repeated id counts once, with the smallest of its vectors.
+    or differs in length from most others. The last are counted in a warning, as they hint at a second embedding model.
+    A repeated id counts once, with the smallest of its vectors.
     """
     vectors = stored(_usable(embeddings))
     lengths = vectors.groupBy(F.size("vector").alias("length")).count()
     dimensions, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
+    if left_out := vectors.count() - count:
+        log.warning("Left out %d vectors whose length is not %d.", left_out, dimensions)
     vectors = vectors.where(F.size("vector") == dimensions)
     sample = matrix_of(_sample(vectors, count, sample_size)["vector"]) if count else np.zeros((1, dimensions))
     levels, most = int(math.log2(count / 2 + 1) / 2), max(int(math.log2(sample_size / _MIN_PART_SAMPLES)), 0)
