@@ -132,6 +132,28 @@ def test_whatever_is_similar_to_a_common_line_goes_however_many_variants_there_a
     assert_same_rows(found, list(enumerate(map(int, goes))))
 
 
+def test_lines_that_lead_differently_equal_brute_force_in_rare_and_in_busy_leaves(spark):
+    chance, lines = random.Random(8), []
+    for length in (9, 10, 19, 20, 29, 30, 47):
+        words = prose(length, length).split()
+        lines += [" ".join([*words[:4], f"no.{number}", *words[5:]]) for number in range(5)]
+        lines += [f"busy leaf {prose(1000 * length + number, length - 2)}" for number in range(5)]
+        for changes in range(length // 10 + 1):
+            for lead in ("busy leaf", f"rare {'x' * changes}leaf"):
+                # Each change falls in another ten of the tokens, which leaves as few stretches intact as can be.
+                places = {10 * ten + chance.randrange(5, 10) for ten in chance.sample(range(length // 10), changes)}
+                tokens = [word + "q" * (place in places) for place, word in enumerate(words)]
+                lines.append(" ".join([lead, *tokens[2:4], "12345", *tokens[5:]]))
+    expected = brute_force(lines, 5, False)
+    assert {"busy", "rare"} < {lines[number].split()[0] for number, dropped in expected if dropped}
+    assert_same_rows(template_line_report(documents(spark, lines)).select("doc_id", "dropped_lines"), expected)
+
+
+def test_lines_are_counted_by_their_line_feeds(spark):
+    found = template_line_report(documents(spark, [None, "", "\n", "één", "a\r\nb\n", "ç\n\nş"]))
+    assert_same_rows(found.select("doc_id", "n_lines"), list(enumerate([0, 0, 2, 1, 3, 3])))
+
+
 def test_a_line_of_any_length_goes_from_six_constant_tokens_in_ten(spark):
     cases = [(20, 8), (25, 11), (100, 40), (105, 43), (5000, 2000), (5005, 2003)]
     texts = ["\n".join(lines) for lines in zip(*(variants(1, length, variable, 5) for length, variable in cases))]

@@ -22,12 +22,6 @@ _BYTE_KINDS = bytes(
 _URL = re.compile(b"://")
 # 8 MB, which lets through about 1.5% of the unwanted keys for each million wanted.
 _SIEVE_WORDS = 1 << 20
-# A line's fields are dealt out in turn to *strands*: one from its eighth field on, and another for every ten more.
-STRANDS = "int((size(fields) + 2) div 10)"
-STRAND_KEYS = f"""transform(sequence(0, {STRANDS} - 1), strand -> aggregate(
-    sequence(strand, size(fields) - 1, {STRANDS}),
-    shiftleft(bigint(size(fields)), 20) + strand,
-    (key, position) -> key + shiftright(fields[position], 8)))"""
 
 
 def line_leaves(documents: DataFrame, leading_tokens: int) -> DataFrame:
@@ -38,29 +32,28 @@ def line_leaves(documents: DataFrame, leading_tokens: int) -> DataFrame:
     return documents.select(text_bytes()).mapInArrow(partial(_leaves, leading_tokens), "leaf bigint")
 
 
-def parsed_lines(documents: DataFrame, leading_tokens: int, leaves: DataFrame) -> DataFrame:
-    """``doc``, ``line_no``, ``leaf`` and ``fields`` for every line of these :func:`line_leaves`.
+def parsed_lines(documents: DataFrame, leading_tokens: int, leaves: np.ndarray) -> DataFrame:
+    """``doc``, ``line_no``, ``leaf`` and ``fields`` for every line that passes a :func:`key_sieve` of leaves.
 
     ``fields`` has a hash for each token after the leading ones. A line without such tokens has one empty field.
 
-    The leaves reach the tasks as a bit sieve of fixed size, so that no text is shuffled. It never misses a leaf, but
-    may let others through, each with all its lines.
+    The sieve has a fixed size and goes to the tasks, so that no text is shuffled. It never misses a leaf, but may let
+    others through, each with all its lines.
     """
-    return _chosen_lines(documents, leading_tokens, partial(_by_leaf, _sieve(leaves)))
+    return _chosen_lines(documents, leading_tokens, partial(_by_leaf, leaves))
 
 
-def lines_with_strands(documents: DataFrame, leading_tokens: int, lines: DataFrame) -> DataFrame:
-    """Like :func:`parsed_lines`, for the lines of any leaf that share a strand with one of these, and a few others."""
-    sieve = _sieve(lines.selectExpr(f"explode({STRAND_KEYS})"))
-    return _chosen_lines(documents, leading_tokens, partial(_by_strand, sieve))
+def stray_lines(documents: DataFrame, leading_tokens: int, leaves: np.ndarray, models: DataFrame) -> DataFrame:
+    """Of the lines that :func:`parsed_lines` leaves out, those that may nearly equal the ``fields`` of a model.
 
-
-def _chosen_lines(documents: DataFrame, leading_tokens: int, choose: Callable) -> DataFrame:
-    schema = f"{DOCUMENT_KEY}, line_no int, leaf bigint, fields array<bigint>"
-    return documents.select(document_key(), text_bytes()).mapInArrow(partial(_parse, leading_tokens, choose), schema)
+    A *window* is eight fields in a row, from every tenth on. A line that differs from a model of its length in fewer
+    places than it has windows shares one of them, and a byte for each token is enough to rule that out for prose.
+    """
+    windows = key_sieve(models.select("fields").mapInArrow(_model_windows, "window bigint"))
+    return _chosen_lines(documents, leading_tokens, partial(_by_window, leaves, windows, leading_tokens))
 
 
-def _sieve(keys: DataFrame) -> np.ndarray:
+def key_sieve(keys: DataFrame) -> np.ndarray:
     """Words with a bit set for each key. Its lowest six bits choose the bit, and the others the word."""
     words = keys.toDF("key").groupBy(F.expr(f"shiftrightunsigned(key, 6) % {_SIEVE_WORDS} AS word"))
     words = words.agg(F.expr("bit_or(shiftleft(1L, int(key & 63))) AS bits")).toArrow()
@@ -69,18 +62,40 @@ def _sieve(keys: DataFrame) -> np.ndarray:
     return sieve
 
 
+def _chosen_lines(documents: DataFrame, leading_tokens: int, choose: Callable) -> DataFrame:
+    schema = f"{DOCUMENT_KEY}, line_no int, leaf bigint, fields array<bigint>"
+    return documents.select(document_key(), text_bytes()).mapInArrow(partial(_parse, leading_tokens, choose), schema)
+
+
 def _passing(sieve: np.ndarray, keys: np.ndarray) -> np.ndarray:
     words = sieve[(keys.view(np.uint64) >> np.uint64(6)) % np.uint64(len(sieve))]
-    return np.flatnonzero(words >> (keys & 63) & 1)
+    return (words >> (keys & 63) & 1).astype(bool)
+
+
+def _by_leaf(sieve: np.ndarray, lines: _Lines, leaves: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(_passing(sieve, leaves))
+
 
+def _by_window(parsed: np.ndarray, sieve: np.ndarray, skipped: int, lines: _Lines, leaves: np.ndarray) -> np.ndarray:
+    others = np.flatnonzero(~_passing(parsed, leaves) & (lines.counts > skipped))
+    owners, keys = _windows(lines.marks(), lines.firsts[others] + skipped, lines.counts[others] - skipped)
+    return others[np.unique(owners[_passing(sieve, keys)])]
 
-def _by_leaf(sieve: np.ndarray, lines: _Lines, leading_tokens: int) -> np.ndarray:
-    return _passing(sieve, lines.leaves(leading_tokens))
+
+def _model_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sizes = batch["fields"].value_lengths().to_numpy().astype(np.int64)
+        marks = batch["fields"].flatten().to_numpy().astype(np.uint8)
+        yield pa.record_batch({"window": _windows(marks, starts_of(sizes), sizes)[1]})
 
 
-def _by_strand(sieve: np.ndarray, lines: _Lines, leading_tokens: int) -> np.ndarray:
-    owners, keys = lines.strands(leading_tokens)
-    return np.unique(owners[_passing(sieve, keys)])
+def _windows(marks: np.ndarray, firsts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For lines with ``sizes`` fields whose marks begin at ``firsts``: the line and the key of every window."""
+    counts = (sizes + 2) // 10
+    owners = np.repeat(np.arange(len(sizes)), counts)
+    numbers = np.arange(len(owners)) - starts_of(counts)[owners]
+    contents, places = _eights(marks.tobytes())[firsts[owners] + 10 * numbers], (sizes[owners] << 32) + numbers
+    return owners, _mixed(_mixed(contents) + places.view(np.uint64)).view(np.int64)
 
 
 def _leaves(leading_tokens: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,7 +109,8 @@ def _parse(leading_tokens: int, choose: Callable, batches: Iterator[pa.RecordBat
         first_row = 0
         for texts in text_blocks(batch["text"]):
             lines = _Lines(texts)
-            leaves, chosen = lines.leaves(leading_tokens), choose(lines, leading_tokens)
+            leaves = lines.leaves(leading_tokens)
+            chosen = choose(lines, leaves)
             numbers, fields = lines.numbers[chosen], lines.fields(chosen, leading_tokens)
             owners, first_row = batch["doc"].take(first_row + lines.rows[chosen]), first_row + len(texts)
             yield pa.record_batch({"doc": owners, "line_no": numbers, "leaf": leaves[chosen], "fields": fields})
@@ -132,26 +148,22 @@ class _Lines:
         fields[filled] = self._hashes(tokens[filled])
         return pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), fields.view(np.int64))
 
-    def strands(self, leading_tokens: int) -> tuple[np.ndarray, np.ndarray]:
-        """For all strands of all lines: the line, and the key that ``STRAND_KEYS`` gives in Spark."""
-        long = np.flatnonzero(self.counts - leading_tokens >= 8)
-        sizes = self.counts[long] - leading_tokens
-        counts, positions = (sizes + 2) // 10, np.arange(sizes.sum()) - np.repeat(starts_of(sizes), sizes)
-        keys = np.repeat((sizes << 20) - starts_of(counts), counts) + np.arange(counts.sum())
-        strands = np.repeat(starts_of(counts), sizes) + positions % np.repeat(counts, sizes)
-        np.add.at(keys, strands, self.fields(long, leading_tokens).values.to_numpy() >> 8)
-        return np.repeat(long, counts), keys
+    def marks(self, tokens: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """One byte for each token, from its length and its outer bytes. It is also the lowest byte of its hash."""
+        starts, ends, data = self.token_starts[tokens], self.token_ends[tokens], np.frombuffer(self.data, np.uint8)
+        marks = data[starts] * np.uint8(29) + data[ends - 1] + (ends - starts).astype(np.uint8) * np.uint8(83)
+        return np.where(self.masked[tokens], np.uint8(1), marks)
 
     def _hashes(self, tokens: np.ndarray) -> np.ndarray:
         """A token of up to sixteen bytes is known by its length and its first and last eight, all tokens at once."""
         starts, ends = self.token_starts[tokens], self.token_ends[tokens]
-        lengths, eights = ends - starts, np.ndarray(len(self.data), "<u8", self.data + bytes(8), strides=1)
+        lengths, eights = ends - starts, _eights(self.data)
         first = eights[starts] << (8 * np.maximum(8 - lengths, 0)).view(np.uint64)
         last = eights[np.maximum(ends - 8, starts)] * (lengths > 8)
         hashes = _mixed(_mixed(first) + lengths.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + last)
         longer = map(self.data.__getitem__, map(slice, starts[lengths > 16].data, ends[lengths > 16].data))
         hashes[lengths > 16] = np.fromiter(map(xxhash.xxh3_64_intdigest, longer), np.uint64)
-        return np.where(self.masked[tokens], np.uint64(1), hashes)
+        return np.where(self.masked[tokens], np.uint64(0), hashes << np.uint64(8)) | self.marks(tokens)
 
 
 def _tokens(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -164,6 +176,11 @@ def _tokens(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return starts, ends, variable
 
 
+def _eights(data: bytes) -> np.ndarray:
+    """The eight bytes from each position on, as one number."""
+    return np.ndarray(len(data), "<u8", data + bytes(8), strides=1)
+
+
 def _mixed(values: np.ndarray) -> np.ndarray:
     """The finaliser of SplitMix64, after which every bit depends on every other."""
     values = (values ^ values >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)

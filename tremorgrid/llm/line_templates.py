@@ -20,10 +20,16 @@ from pyspark.sql import functions as F
 
 from tremorgrid.execution import concurrently, stored
 from tremorgrid.llm.corpus import keyed_rows, skew_join, with_findings, with_value
-from tremorgrid.llm.line_parsing import STRAND_KEYS, STRANDS, line_leaves, lines_with_strands, parsed_lines
+from tremorgrid.llm.line_parsing import key_sieve, line_leaves, parsed_lines, stray_lines
 from tremorgrid.operators.joins import union_all
 
 MIN_DOCUMENTS = 5
+# A line's fields are dealt out in turn to *strands*: one from its eighth field on, and another for every ten more.
+STRANDS = "int((size(fields) + 2) div 10)"
+STRAND_KEYS = f"""transform(sequence(0, {STRANDS} - 1), strand -> aggregate(
+    sequence(strand, size(fields) - 1, {STRANDS}),
+    shiftleft(bigint(size(fields)), 20) + strand,
+    (key, position) -> key + shiftright(fields[position], 8)))"""
 
 
 class TemplateTree(NamedTuple):
@@ -81,17 +87,18 @@ def recurring_lines(documents: DataFrame, min_documents: int, keep_first: bool,
     """``doc`` and ``line_no`` of every line that is to go, some of them twice."""
     leaves = line_leaves(documents, tree.leading_tokens)
     # A template cannot have more documents than its leaf has lines, which settles nearly all prose.
-    busy_leaves = leaves.groupBy("leaf").count().where(F.col("count") >= min_documents).select("leaf")
+    busy_leaves = key_sieve(leaves.groupBy("leaf").count().where(F.col("count") >= min_documents).select("leaf"))
     lines = _with_shapes(parsed_lines(documents, tree.leading_tokens, busy_leaves))
     distinct = stored(_with_holders(lines, "shape", min_documents, "leaf", "fields"))
     common = distinct.where(f"size(holders) = {min_documents} AND {STRANDS} > 0")
     shapes, strays = concurrently(
         documents.sparkSession,
         lambda: _judged(stored(_templates(distinct, tree)), min_documents),
-        lambda: _with_shapes(lines_with_strands(documents, tree.leading_tokens, common)),
+        lambda: _with_shapes(stray_lines(documents, tree.leading_tokens, busy_leaves, common)),
     )
     recurring = shapes.where("first_doc IS NOT NULL")
-    leftovers, models = map(union_all, zip(_within_leaves(shapes), _across_leaves(strays, recurring, common)))
+    unsettled = distinct.where(f"{STRANDS} > 0").join(recurring.select("shape").hint("merge"), "shape", "left_anti")
+    leftovers, models = map(union_all, zip(_within_leaves(shapes), _across_leaves(unsettled, strays, common)))
     own = recurring.selectExpr("shape", "0 AS rule", "0 AS common", "first_doc")
     doomed = own.union(_similar(leftovers, models)).groupBy("shape")
     doomed = doomed.agg(F.expr("min((rule, -common AS unlikeness, first_doc)).first_doc AS first_doc"))
@@ -163,15 +170,14 @@ def _within_leaves(shapes: DataFrame) -> tuple[DataFrame, DataFrame]:
     return leftovers, templates.union(lines)
 
 
-def _across_leaves(strays: DataFrame, recurring: DataFrame, common: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _across_leaves(unsettled: DataFrame, strays: DataFrame, common: DataFrame) -> tuple[DataFrame, DataFrame]:
     """For :func:`_similar`: the lines of any leaf that may nearly equal a common one, and the common ones.
 
     Their fields may differ in fewer places than they have strands, so one strand is intact, and these are the keys.
     """
     items = "transform(fields, (value, position) -> xxhash64(size(fields), position, value)) AS items"
     keys, needed = f"{STRAND_KEYS} AS keys", f"size(fields) - {STRANDS} + 1 AS needed"
-    distinct = strays.select("shape", "fields").dropDuplicates(["shape"])
-    leftovers = distinct.join(recurring.select("shape").hint("merge"), "shape", "left_anti")
+    leftovers = unsettled.select("shape", "fields").union(strays.select("shape", "fields").dropDuplicates(["shape"]))
     return leftovers.selectExpr("shape", "2 AS rule", needed, items, keys), common.selectExpr(items, keys)
 
 
