@@ -1,10 +1,10 @@
-"""The removed bytes are those of counting every window, however the work is divided."""
+"""The removed bytes and the shared passages are those of counting every window, however the work is divided."""
 
 from __future__ import annotations
 
 import hashlib
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -16,6 +16,11 @@ from tremorgrid.llm.queries import substring_dedup
 from tremorgrid.llm.substring_dedup import Sharding, remove_repeated_substrings
 
 
+def spans_of(marked: np.ndarray) -> list[dict]:
+    edges = np.flatnonzero(np.diff(marked, prepend=False, append=False)).tolist()
+    return [{"start": start, "end": end} for start, end in zip(edges[::2], edges[1::2])]
+
+
 def brute_force(rows: list[tuple], width: int) -> list[tuple]:
     texts = [(text or "").encode() for _, text in rows]
     counts = Counter(text[start : start + width] for text in texts for start in range(len(text) - width + 1))
@@ -25,9 +30,20 @@ def brute_force(rows: list[tuple], width: int) -> list[tuple]:
         for start in range(len(text) - width + 1):
             if counts[text[start : start + width]] > 1:
                 removed[start : start + width] = True
-        edges = np.flatnonzero(np.diff(removed, prepend=False, append=False)).tolist()
-        spans = [{"start": start, "end": end} for start, end in zip(edges[::2], edges[1::2])]
-        results.append((doc_id, len(text), spans, np.frombuffer(text, np.uint8)[~removed].tobytes()))
+        results.append((doc_id, len(text), spans_of(removed), np.frombuffer(text, np.uint8)[~removed].tobytes()))
+    return results
+
+
+def brute_force_passages(rows: list[tuple], width: int) -> list[list[dict]]:
+    texts, holders, results = [tuple((text or "").encode().split()) for _, text in rows], defaultdict(set), []
+    for row, words in zip(rows, texts):
+        for start in range(len(words) - width + 1):
+            holders[words[start : start + width]].add(row)
+    for words in texts:
+        shared = np.zeros(len(words), bool)
+        for start in range(len(words) - width + 1):
+            shared[start : start + width] |= len(holders[words[start : start + width]]) > 1
+        results.append(spans_of(shared))
     return results
 
 
@@ -41,9 +57,10 @@ def test_production_width_equals_brute_force(cluster, tmp_path):
     ]
     rows = [*enumerate(texts), *[(50, prose(6, 100))] * 2, (None, prose(7, 100)), (None, prose(7, 90)), (50, "other")]
     expected = []
-    for doc_id, size, spans, kept in brute_force(rows, 400):
+    for (doc_id, size, spans, kept), passages in zip(brute_force(rows, 400), brute_force_passages(rows, 51)):
         removed, digest, text = size - len(kept), hashlib.sha256(kept).hexdigest(), kept.decode(errors="replace")
-        expected.append((doc_id, size, removed, len(spans), digest, removed / max(size, 1), spans, text))
+        shared = bool(passages), sum(span["end"] - span["start"] for span in passages), passages
+        expected.append((doc_id, size, removed, len(spans), digest, removed / max(size, 1), spans, text, *shared))
     assert_same_rows(substring_dedup(cluster, data_folder(tmp_path, rows)), expected)
 
 
@@ -62,5 +79,47 @@ def test_any_sharding_equals_brute_force(cluster, width, sharding):
     assert_same_rows(remove_repeated_substrings(documents(cluster, rows), width, sharding), brute_force(rows, width))
 
 
+def test_passages_of_short_words_are_found_whatever_their_spacing(cluster):
+    def words(letter: str, count: int, between: str = " ") -> str:
+        return between.join(f"{letter}{number}" for number in range(count))
+
+    expected = {
+        (1, f"one two {words('a', 51)} three"): [(2, 53)],
+        (2, words("a", 51, " \r\n") + f" four {words('a', 51)}"): [(0, 51), (52, 103)],
+        (3, f"five {words('b', 50)} six"): [],
+        (4, f"seven {words('b', 50)} eight"): [],
+        (5, f"{words('c', 60)} nine " * 3): [],
+        (6, words("A", 51)): [],
+        (None, words("d", 52)): [(0, 51)],
+        (None, words("d", 51)): [(0, 51)],
+        (7, words("e", 51)): [],
+    }
+    rows = [*expected, (7, words("e", 51))]
+    passages = [(row[0], [{"start": start, "end": end} for start, end in expected[row]]) for row in rows]
+    found = remove_repeated_substrings(documents(cluster, rows), passage_words=51)
+    assert_same_rows(found.select("doc_id", "passages"), passages)
+    assert_same_rows(found.where("size(spans) > 0").select("doc_id"), [(5,)])
+
+
+@pytest.mark.parametrize(
+    ("width", "sharding"),
+    [
+        pytest.param(9, Sharding(family=2, crowd=6, shard_bytes=2000), id="crowded anchors are refined"),
+        pytest.param(4, Sharding(family=0, max_shards=1, workspace=Workspace(2000, 256)), id="one shard on disk"),
+    ],
+)
+def test_passages_equal_brute_force_in_any_sharding(cluster, width, sharding):
+    chance, rows = random.Random(9), []
+    common = [prose(number, chance.randint(1, 14)) for number in range(30)] + [prose(99, 20)] * 12
+    for number in range(45):
+        # Many texts also repeat themselves, around a few words that others have.
+        own = f"{prose(100 + number, 10)} {prose(99, 3)} {prose(200 + number, 10)}"
+        pieces = chance.choices(common, k=2) + [own] * chance.randint(0, 3)
+        rows.append((number, chance.choice([" ", "\n", "\t "]).join(chance.sample(pieces, len(pieces)))))
+    rows += rows[:2]
+    expected = [(*row, spans) for row, spans in zip(brute_force(rows, 60), brute_force_passages(rows, width))]
+    assert_same_rows(remove_repeated_substrings(documents(cluster, rows), 60, sharding, width), expected)
+
+
 def test_no_documents(spark):
-    assert remove_repeated_substrings(documents(spark, [])).isEmpty()
+    assert remove_repeated_substrings(documents(spark, []), passage_words=51).isEmpty()

@@ -1,12 +1,12 @@
 """Choosing an anchor in every window of a text, so that equal windows can be sent to the same place.
 
 A window's anchor is the one of its substrings of a given length that has the smallest hash, the leftmost if several
-do. It depends on nothing but the window's bytes, and neighbouring windows mostly share it.
+do. It depends on nothing but the window's symbols, and neighbouring windows mostly share it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -21,25 +21,26 @@ PAGE_WINDOWS = 8192
 _MULTIPLIER = 0x9E3779B1
 
 
-def anchored_windows(texts: DataFrame, width: int, anchor_bytes: int) -> DataFrame:
-    """All windows of ``width`` bytes of the rows ``doc``, ``base``, ``text`` and ``copies``, in runs with one anchor.
+def anchored_windows(texts: DataFrame, hashes_of: Callable, width: int, anchor_length: int) -> DataFrame:
+    """All windows of ``width`` symbols of the rows ``doc``, ``base``, ``text`` and ``copies``, in runs with one anchor.
 
-    A run has its text's ``doc`` and ``base``, the offsets of its ``first`` and ``last`` window, the hash of its
-    ``anchor``, and at how many ``places`` the anchor stands there, counting the text's copies.
+    ``hashes_of`` turns a text into an array with up to 32 bits for each symbol. A run has its text's ``doc`` and
+    ``base``, the offsets of its ``first`` and ``last`` window, the hash of its ``anchor``, and at how many ``places``
+    the anchor stands there, counting the text's copies.
     """
     schema = f"{DOCUMENT_KEY}, base bigint, first bigint, last bigint, anchor bigint, places bigint"
-    return texts.mapInArrow(partial(_anchor_texts, width, anchor_bytes), schema)
+    return texts.mapInArrow(partial(_anchor_texts, hashes_of, width, anchor_length), schema)
 
 
-def window_anchors(data: np.ndarray, width: int, anchor_bytes: int) -> tuple[np.ndarray, np.ndarray]:
-    """The windows of a byte array at which the anchor moves, and the 64-bit hash of the anchor from each of them on."""
+def window_anchors(data: np.ndarray, width: int, anchor_length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The windows of an array at which the anchor moves, and the 64-bit hash of the anchor from each of them on."""
     halves, covered = data.astype(np.uint32), 1
-    while 2 * covered < anchor_bytes:
+    while 2 * covered < anchor_length:
         halves, covered = _joined(halves, covered), 2 * covered
-    second_half = anchor_bytes - covered
+    second_half = anchor_length - covered
     smallest = (_joined(halves, second_half) * np.uint32(_MULTIPLIER)).astype(np.int64) << 32
     smallest |= np.arange(len(smallest))
-    covered, candidates = 1, width - anchor_bytes + 1
+    covered, candidates = 1, width - anchor_length + 1
     while covered < candidates:
         shift = min(covered, candidates - covered)
         smallest, covered = np.minimum(smallest[:-shift], smallest[shift:]), covered + shift
@@ -55,25 +56,27 @@ def _joined(hashes: np.ndarray, distance: int) -> np.ndarray:
     return joined
 
 
-def _anchor_texts(width: int, anchor_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _anchor_texts(
+    hashes_of: Callable, width: int, anchor_length: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         pages = (
-            (row, offset, text[offset : offset + PAGE_WINDOWS + width - 1])
-            for row, text in enumerate(text.as_py() for text in batch["text"])
-            for offset in range(0, len(text) - width + 1, PAGE_WINDOWS)
+            (row, offset, symbols[offset : offset + PAGE_WINDOWS + width - 1])
+            for row, symbols in enumerate(hashes_of(text.as_py()) for text in batch["text"])
+            for offset in range(0, len(symbols) - width + 1, PAGE_WINDOWS)
         )
         for bundle in bundles(pages, lambda page: len(page[2])):
             rows, offsets, contents = zip(*bundle)
-            page, first, last, anchors, places = _runs(list(contents), width, anchor_bytes)
+            page, first, last, anchors, places = _runs(list(contents), width, anchor_length)
             owners, offset = batch.select(["doc", "base", "copies"]).take(np.take(rows, page)), np.take(offsets, page)
             runs = {"first": offset + first, "last": offset + last, "anchor": anchors}
             runs["places"] = places * owners["copies"].to_numpy()
             yield pa.record_batch({"doc": owners["doc"], "base": owners["base"], **runs})
 
 
-def _runs(pages: list[bytes], width: int, anchor_bytes: int) -> tuple[np.ndarray, ...]:
+def _runs(pages: list[np.ndarray], width: int, anchor_length: int) -> tuple[np.ndarray, ...]:
     """For each run of windows: its page, its first and last window there, its anchor and the anchor's places."""
-    moves, anchors = window_anchors(np.frombuffer(b"".join(pages), np.uint8), width, anchor_bytes)
+    moves, anchors = window_anchors(np.concatenate(pages), width, anchor_length)
     starts = starts_of(lengths_of(pages))
     stops = starts + lengths_of(pages) - width + 1
     cuts = np.unique(np.concatenate([moves, starts, stops]))
@@ -81,7 +84,7 @@ def _runs(pages: list[bytes], width: int, anchor_bytes: int) -> tuple[np.ndarray
     within_page = cuts[:-1] < stops[page]
     page, first, stop = page[within_page], cuts[:-1][within_page], cuts[1:][within_page]
     anchors = anchors[moves.searchsorted(first, "right") - 1]
-    # In periodic text one anchor follows itself, which would otherwise make a row of every few bytes.
+    # In periodic text one anchor follows itself, which would otherwise make a row of every few symbols.
     heads = np.union1d(run_starts(anchors), run_starts(page))
     places = np.diff(heads, append=len(page))
     origin = starts[page[heads]]

@@ -18,7 +18,7 @@ from tremorgrid.llm.mixing import Mixture, fit_mixture, resample
 from tremorgrid.llm.neighbours import build_index, search
 from tremorgrid.llm.packing import bucket_pieces, decompose
 from tremorgrid.llm.simhash import near_duplicate_classes
-from tremorgrid.llm.substring_dedup import remove_repeated_substrings
+from tremorgrid.llm.substring_dedup import PASSAGE_WORDS, remove_repeated_substrings
 from tremorgrid.llm.toxicity import learn_toxicity, score_toxicity
 from tremorgrid.llm.url_filter import judge_urls
 from tremorgrid.llm.url_rules import pattern_rules, site_rules, standard_patterns
@@ -111,8 +111,10 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without its repeated strings of 400 bytes: how much went and where, and the text that remains.
 
     The digest is of the remaining bytes. In ``kept_text``, what is left of a character that was cut becomes U+FFFD.
+    The last columns tell the passages of over 50 words that another document has too, even those under 400 bytes.
     """
-    return remove_repeated_substrings(dealt_out(read(spark, data_dir, "documents"))).selectExpr(
+    documents = dealt_out(read(spark, data_dir, "documents"))
+    return remove_repeated_substrings(documents, passage_words=PASSAGE_WORDS).selectExpr(
         "doc_id",
         "n_bytes",
         "aggregate(spans, 0L, (total, span) -> total + span.end - span.start) AS n_removed",
@@ -121,6 +123,9 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_removed / greatest(n_bytes, 1) AS removed_share",
         "spans AS removed_spans",
         "make_valid_utf8(string(kept)) AS kept_text",
+        "size(passages) > 0 AS has_repeated_passage",
+        "aggregate(passages, 0L, (total, span) -> total + span.end - span.start) AS n_repeated_words",
+        "passages AS repeated_passages",
     )
 
 

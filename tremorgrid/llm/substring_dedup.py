@@ -1,48 +1,52 @@
 """Removing repeated passages with suffix arrays.
 
-A *window* is a string of ``width`` bytes in a text. It is repeated if its suffix shares that many bytes with a
+A *window* is a string of so many bytes, or words, in a text. It is repeated if its suffix shares that many with a
 neighbour in a suffix array, and the arrays are built shard by shard with :mod:`induced_sorting`. Spark's part is to
 make shards such that equal windows always meet in one:
 
 1. Every window gets an anchor by its content alone. One whose anchor stands nowhere else cannot be repeated.
 2. Every other anchor gets a home. Anchors that a few pages share all take the same one, so that the windows of a copied
-   text stay together as long *stretches* and its bytes are sorted about once.
-3. Equal stretches are merged into one before they move, and the distinct ones of each home go to the same shard.
-4. An anchor too common for one shard gets no home. Its stretches start again at step 1 with longer anchors.
+   text stay together as long *stretches* and its symbols are sorted about once.
+3. The stretches of each home go to the same shard, where equal ones are merged before they are sorted.
+4. An anchor too common for one shard gets no home. Its stretches are merged before they move, and start again at step 1
+   with longer anchors.
+
+Bytes and words are searched in the same jobs, so that a text is shuffled once for both.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import partial
-from typing import IO, NamedTuple
+from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremorgrid.execution import stored, task_count
+from tremorgrid.llm.alphabets import Bytes, Words
 from tremorgrid.llm.anchors import PAGE_WINDOWS, anchored_windows
-from tremorgrid.llm.corpus import DOCUMENT_KEY, document_key, skew_join, text_bytes, with_findings, with_value
+from tremorgrid.llm.corpus import document_key, skew_join, text_bytes, with_findings, with_value
 from tremorgrid.llm.external_memory import Workspace
-from tremorgrid.llm.induced_sorting import MAX_LCP, descending_suffixes
+from tremorgrid.llm.induced_sorting import MAX_LCP
+from tremorgrid.llm.shard_search import VERDICT, Search, judge_shard
+from tremorgrid.llm.sieve import Sieve
+from tremorgrid.operators.joins import union_all
 
 WIDTH = 400
-# In a shard's string 0 ends the shard, 1 ends a stretch, and the bytes follow from 2.
-_SEPARATOR, _FIRST_BYTE = 1, 2
+PASSAGE_WORDS = 51
+# An anchor's share of its window at each level of refinement.
+_ANCHOR_SHARES = (0.32, 0.84, 0.98, 1)
 _TEXT = ["doc", "base"]
-_VERDICT = f"{DOCUMENT_KEY}, start bigint, found array<struct<start: bigint, end: bigint>>"
-_SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
 
 class Sharding(NamedTuple):
     """How the work is divided. No setting changes the result.
 
     Anchors of up to ``family`` pages share homes. The others are refined if they have more than ``crowd`` pages, or
-    more than a shuffle partition's share of all that may repeat. A shard takes about ``shard_bytes``, and outgrows
-    that, and a task's memory, only when there would be more than ``max_shards``.
+    more than a shuffle partition's share of all that may repeat. A shard takes about ``shard_bytes``, a word counting
+    as one, and outgrows that, and a task's memory, only when there would be more than ``max_shards``.
     """
 
     family: int = 256
@@ -52,149 +56,159 @@ class Sharding(NamedTuple):
     workspace: Workspace = Workspace()
 
 
-def remove_repeated_substrings(documents: DataFrame, width: int = WIDTH, sharding: Sharding = Sharding()) -> DataFrame:
+def remove_repeated_substrings(
+    documents: DataFrame, width: int = WIDTH, sharding: Sharding = Sharding(), passage_words: int | None = None
+) -> DataFrame:
     """For every input row: ``doc_id``, ``n_bytes``, the removed ``spans`` and the ``kept`` bytes.
 
     A byte of the UTF-8 text is removed if it lies in a string of ``width`` bytes that also starts anywhere else in the
     input, in the same text or another. All occurrences go, overlapping ones too, and no string crosses texts. Spans are
     maximal runs from ``start`` up to but excluding ``end``. They may cut a character, so ``kept`` is binary.
 
+    Bytes miss a passage of short words, or one whose lines were wrapped anew. With ``passage_words``, a last column
+    ``passages`` lists the spans of words, counted from 0, that lie among so many in a row that another document has
+    too. Words stand between ASCII white space and are compared unchanged. Passages are reported, not removed.
+
     A null text counts as empty. Each row is a text of its own, whatever its id, so a repeated row loses everything if
-    it has ``width`` bytes.
+    it has ``width`` bytes. Rows with the same id and text are one document, though, and share no passage by that.
     """
-    if not 1 <= width <= MAX_LCP:
-        raise ValueError(f"The width must be between 1 and {MAX_LCP} bytes.")
-    texts = documents.select(document_key(), F.expr("0L AS base"), text_bytes(), F.expr("1L AS copies"))
-    anchor_lengths = sorted({math.ceil(width * share) for share in (0.32, 0.84, 0.98, 1)})
-    judged = _with_repeats(texts, width, anchor_lengths, sharding)
+    searches = [Search(width, Bytes)]
+    if passage_words is not None:
+        searches.append(Search(passage_words, Words, across_documents=True))
+    if not all(1 <= search.width <= MAX_LCP for search in searches):
+        raise ValueError(f"A window must have between 1 and {MAX_LCP} bytes or words.")
+    texts = documents.select(document_key(), text_bytes()).selectExpr("*", "0L AS base", "1L AS copies")
+    repeats = _repeats(texts.withColumn("kind", F.expr("int(NULL)")), searches, sharding)
+    found = [F.coalesce(F.col("repeats")[kind], F.array()) for kind in range(len(searches))]
+    judged = _with_lists(texts, repeats, "size(flatten(repeats))").withColumn("spans", found[0])
     return judged.select(
-        "doc.doc_id", F.expr("bigint(length(text)) AS n_bytes"), "spans", with_value(F.col("text"), _kept).alias("kept")
+        "doc.doc_id",
+        F.expr("bigint(length(text)) AS n_bytes"),
+        "spans",
+        with_value(F.col("text"), _kept).alias("kept"),
+        *[spans.alias("passages") for spans in found[1:]],
     )
 
 
-def repeated_windows(symbols: np.ndarray, width: int, workspace: Workspace) -> np.ndarray:
-    """For each position of a shard's string, whether the ``width`` symbols from there also stand elsewhere."""
-    repeated, previous = workspace.array(len(symbols), bool), 0
-    for positions, lcps in descending_suffixes(symbols, _FIRST_BYTE + 256, width, workspace):
-        repeated[positions[lcps >= width]] = True
-        repeated[np.append(previous, positions[:-1])[lcps >= width]] = True
-        previous = positions[-1]
-    return repeated
+def _repeats(texts: DataFrame, searches: list[Search], sharding: Sharding, level: int = 0) -> DataFrame:
+    """``doc``, ``base`` and ``repeats``, a list of spans for each search, of the texts that have any.
 
-
-def _with_repeats(texts: DataFrame, width: int, anchor_lengths: list[int], sharding: Sharding) -> DataFrame:
-    """Add the repeated ``spans`` to texts that start at offset ``base`` of a ``doc`` and have so many ``copies``."""
-    anchor_bytes, *longer = anchor_lengths
-    plans = stored(_stretch_plans(texts, width, anchor_bytes, sharding.family, sharding.crowd if longer else None))
+    A text starts at offset ``base`` of a ``doc`` and has so many ``copies``. Its ``kind`` is the number of the search
+    that it takes part in, or null for all.
+    """
+    plans = stored(_stretch_plans(texts, searches, sharding, level))
     planned = plans.select(*_TEXT, F.inline("stretches"))
-    size, homeless = planned.selectExpr("coalesce(sum(end - start), 0)", "count_if(home IS NULL)").first()
+    size, homeless = planned.selectExpr("nvl(sum(nvl2(home, end - start, 0)), 0)", "count_if(home IS NULL)").first()
 
-    stretches = _distinct_stretches(texts, plans)
-    if homeless:
-        stretches = stored(stretches)
     shards = min(max(math.ceil(size / sharding.shard_bytes), task_count(texts.sparkSession)), sharding.max_shards)
-    housed = stretches.where("home IS NOT NULL").repartition(shards, "home")
+    housed = _distinct(_stretches(texts, plans, searches, housed=True).repartition(shards, "home"), searches)
     # A home in which every stretch has copies leaves nothing to find out.
     undecided = housed.withColumn("fewest", F.min("copies").over(Window.partitionBy("home"))).where("fewest = 1")
-    verdicts = undecided.mapInArrow(partial(_judge_shard, width, sharding.workspace), _VERDICT)
+    owned = undecided.withColumn("owner", F.expr("xxhash64(doc, copies > 1)"))
+    verdicts = owned.mapInArrow(partial(judge_shard, searches, sharding.workspace), VERDICT)
     if homeless:
-        refined = _with_repeats(stretches.where("home IS NULL").drop("home"), width, longer, sharding)
-        verdicts = verdicts.union(refined.where("copies = 1").select(*_TEXT, "spans"))
+        crowded = stored(_distinct(_stretches(texts, plans, searches, housed=False), searches).drop("home", "length"))
+        refined = _repeats(crowded, searches, sharding, level + 1)
+        single = crowded.where("copies = 1").join(refined.hint("merge"), _TEXT, "left")
+        verdicts = verdicts.union(single.selectExpr("doc", "kind", "base", "coalesce(repeats[kind], array())"))
+
+    # Only a stretch without copies has a verdict. Any other is repeated from end to end.
+    judged = planned.join(verdicts.hint("merge"), ["doc", "kind", "start"], "left")
 
-    # Only a stretch that occurs once has a verdict. Any other is repeated from end to end.
-    judged = planned.join(verdicts.hint("merge"), ["doc", "start"], "left")
-    found = F.expr("sort_array(flatten(collect_list(coalesce(found, array(struct(start, end))))))")
-    spans = _merged(found, lambda a, b: b.start <= a.end, lambda a, b: _span(a.start, b.end))
-    repeats = stored(judged.groupBy(*_TEXT).agg(spans.alias("spans")).where("size(spans) > 0"))
-    return _with_lists(texts, repeats, "spans").withColumn("spans", F.coalesce("spans", F.array()))
+    def spans(kind: int) -> Column:
+        found = F.expr(f"collect_list(coalesce(found, array(struct(start, end)))) FILTER (WHERE kind = {kind})")
+        in_order = F.sort_array(F.flatten(found))
+        return _merged(in_order, lambda a, b: b.start <= a.end, lambda a, b: _span(a.start, b.end))
 
+    repeats = judged.groupBy(*_TEXT).agg(F.array(*map(spans, range(len(searches)))).alias("repeats"))
+    return stored(repeats.where("size(flatten(repeats)) > 0"))
 
-def _with_lists(texts: DataFrame, lists: DataFrame, name: str) -> DataFrame:
-    """Add the stored array of that name to the texts that have one. The other texts are not shuffled."""
+
+def _with_lists(texts: DataFrame, lists: DataFrame, entries: str) -> DataFrame:
+    """Add a stored array of so many ``entries`` to the texts that have one. The other texts are not shuffled."""
     key = F.struct(*_TEXT).alias("key")
-    return with_findings(texts.select("*", key), lists.select(key, name), "key", f"1 + size({name})").drop("key")
+    findings = lists.select(key, *lists.drop(*_TEXT).columns)
+    return with_findings(texts.select("*", key), findings, "key", f"1 + {entries}").drop("key")
 
 
-def _stretch_plans(texts: DataFrame, width: int, anchor_bytes: int, family: int, crowd: int | None) -> DataFrame:
-    """For each text with windows that may be repeated, its ``stretches``: ``start``, ``end`` and ``home`` or null."""
-    runs = stored(anchored_windows(texts, width, anchor_bytes))
-    anchors = runs.groupBy("anchor").agg(
-        F.sum("places").alias("places"),
-        F.count("*").alias("pages"),
-        F.expr(f"min(xxhash64(doc, base, first div {PAGE_WINDOWS})) AS chosen_page"),
-    )
-    anchors, home = stored(anchors.where("places > 1")), F.expr(f"if(pages <= {family}, chosen_page, anchor)")
-    if crowd:
-        pages = anchors.selectExpr("coalesce(sum(pages), 0)").first()[0]
-        fair_share = max(pages // int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), family)
-        home = F.when(F.col("pages") <= min(crowd, fair_share), home)
-    homes = anchors.select("anchor", home.alias("home"))
+def _stretch_plans(texts: DataFrame, searches: list[Search], sharding: Sharding, level: int) -> DataFrame:
+    """For each text with windows that may repeat, its ``stretches``: ``start``, ``end``, ``kind`` and any ``home``."""
+
+    def anchored(kind: int, search: Search) -> DataFrame:
+        anchor_length = math.ceil(search.width * _ANCHOR_SHARES[level])
+        found = anchored_windows(texts.where(_takes_part(kind)), search.alphabet.hashes, search.width, anchor_length)
+        return found.withColumn("kind", F.lit(kind))
 
     def continues(run: Column, following: Column) -> Column:
         # Runs without a home stay apart, so that all copies of the inside of a common passage are equal stretches.
-        same_home = F.coalesce(following.home == run.home, F.lit(False))
+        same_home = F.coalesce(following.home == run.home, F.lit(False)) & (following.kind == run.kind)
         return same_home & (following["first"] == run["last"] + 1) & (following["first"] % PAGE_WINDOWS != 0)
 
     def stretch(first: Column, last: Column) -> Column:
-        return _span(F.col("base") + first["first"], F.col("base") + last["last"] + width).withField("home", first.home)
+        width = F.lit([search.width for search in searches])[first.kind]
+        span = _span(F.col("base") + first["first"], F.col("base") + last["last"] + width)
+        return span.withField("kind", first.kind).withField("home", first.home)
 
-    shared = skew_join(runs.drop("places"), homes, ["anchor"]).groupBy(*_TEXT)
-    shared = shared.agg(F.sort_array(F.collect_set(F.struct("first", "last", "home"))).alias("runs"))
+    runs = stored(union_all(anchored(kind, search) for kind, search in enumerate(searches)))
+    shared = _with_homes(runs, sharding, level).groupBy(*_TEXT)
+    shared = shared.agg(F.sort_array(F.collect_set(F.struct("kind", "first", "last", "home"))).alias("runs"))
     return shared.select(*_TEXT, _merged(F.col("runs"), continues, stretch).alias("stretches"))
 
 
-def _distinct_stretches(texts: DataFrame, plans: DataFrame) -> DataFrame:
-    """Each home's distinct stretches, as texts: the ``doc`` and ``base`` of one occurrence, and all ``copies``."""
-
-    def cut(text: Column) -> Column:
-        base = F.col("base")
-        return F.transform("stretches", lambda it: it.withField("text", _between(text, it.start - base, it.end - base)))
-
-    planned = _with_lists(texts, plans, "stretches").where("stretches IS NOT NULL")
-    pieces = planned.select("doc", "copies", F.inline(with_value(F.col("text"), cut)))
-    merged = pieces.groupBy("home", "text").agg(F.expr("sum(copies) AS copies"), F.expr("min((doc, start)) AS place"))
-    return merged.selectExpr("home", "place.doc", "place.start AS base", "text", "copies")
-
-
-def _judge_shard(width: int, workspace: Workspace, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sort the suffixes of all stretches of a shard, and report the repeated spans of those that occur once."""
-    with workspace.spool() as spool:
-        size, writer = 1, None
-        for batch in batches:
-            writer = writer or pa.ipc.new_stream(spool, batch.schema)
-            writer.write_batch(batch)
-            size += sum(len(text.as_buffer()) + 1 for text in batch["text"])
-        if writer is None:
-            return
-        writer.close()
-
-        symbols = workspace.array(size, np.uint16)
-        for batch, extents in _laid_out(spool):
-            for text, extent in zip(batch["text"], extents):
-                symbols[extent] = np.frombuffer(text.as_buffer(), np.uint8) + np.uint16(_FIRST_BYTE)
-                symbols[extent.stop] = _SEPARATOR
-        repeated = repeated_windows(symbols, width, workspace)
-
-        for batch, extents in _laid_out(spool):
-            found = []
-            for base, extent in zip(batch["base"].to_pylist(), extents):
-                windows = repeated[extent.start : extent.stop - width + 1]
-                edges = np.flatnonzero(np.diff(windows, prepend=False, append=False)) + base
-                found.append(list(zip(edges[::2].tolist(), (edges[1::2] + width - 1).tolist())))
-            verdicts = pa.record_batch({"doc": batch["doc"], "start": batch["base"], "found": pa.array(found, _SPANS)})
-            yield verdicts.filter(batch["copies"].to_numpy() == 1)
-
-
-def _laid_out(spool: IO[bytes]) -> Iterator[tuple[pa.RecordBatch, list[slice]]]:
-    """The spooled batches, each with the places of its stretches in the shard's string."""
-    spool.seek(0)
-    start = 0
-    for batch in pa.ipc.open_stream(spool):
-        extents = []
-        for text in batch["text"]:
-            extents.append(slice(start, start + len(text.as_buffer())))
-            start = extents[-1].stop + 1
-        yield batch, extents
+def _with_homes(runs: DataFrame, sharding: Sharding, level: int) -> DataFrame:
+    """The runs of windows whose anchor stands at several places, with its ``home``, or null if it is to be refined."""
+    anchors = runs.groupBy("anchor").agg(
+        F.sum("places").alias("places"),
+        F.count("*").alias("pages"),
+        F.expr(f"min(xxhash64(doc, base, kind, first div {PAGE_WINDOWS})) AS chosen_page"),
+    )
+    anchors = stored(anchors.where("places > 1"))
+    count, pages = anchors.selectExpr("count(*)", "coalesce(sum(pages), 0)").first()
+    home, runs = F.expr(f"if(pages <= {sharding.family}, chosen_page, anchor)"), runs.drop("places")
+    if level + 1 < len(_ANCHOR_SHARES):
+        fair_share = max(pages // int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions")), sharding.family)
+        home = F.when(F.col("pages") <= min(sharding.crowd, fair_share), home)
+    # In whole texts most anchors stand once, and their runs need not be shuffled again.
+    if level == 0 and Sieve.is_worthwhile(count):
+        runs = stored(Sieve.of(anchors, "anchor", count).split(runs, "anchor")[0])
+    return skew_join(runs, anchors.select("anchor", home.alias("home")), ["anchor"])
+
+
+def _stretches(texts: DataFrame, plans: DataFrame, searches: list[Search], housed: bool) -> DataFrame:
+    """The planned stretches that have a home, or those that have none, each with its ``text``."""
+
+    def cut(kind: int, search: Search) -> Column:
+        own = F.filter("stretches", lambda stretch: (stretch.kind == kind) & _takes_part(kind))
+
+        def with_texts(symbols: Column) -> Column:
+            between, base = partial(search.alphabet.between, symbols), F.col("base")
+            return F.transform(own, lambda it: it.withField("text", between(it.start - base, it.end - base)))
+
+        return with_value(F.when(F.size(own) > 0, search.alphabet.split(F.col("text"))), with_texts)
+
+    plans = plans.withColumn("stretches", F.filter("stretches", lambda stretch: stretch.home.isNotNull() == housed))
+    planned = _with_lists(texts, plans.where("size(stretches) > 0"), "size(stretches)").where("stretches IS NOT NULL")
+    return planned.select("doc", "copies", F.inline(F.concat(*[cut(*numbered) for numbered in enumerate(searches)])))
+
+
+def _distinct(stretches: DataFrame, searches: list[Search]) -> DataFrame:
+    """Each home's distinct stretches, as texts: the ``doc`` and ``base`` of one occurrence, and all ``copies``.
+
+    In a search across documents, the occurrences of a stretch that only one document has are no copies, and all stay.
+    Their offsets are gathered as a set, which cannot have more members than the longest text has symbols.
+    """
+    across = F.lit([search.across_documents for search in searches])[F.col("kind")]
+    merged = stretches.groupBy("home", "kind", F.expr("end - start AS length"), "text").agg(
+        F.when(across & (F.min("doc") == F.max("doc")), F.max("copies")).otherwise(F.sum("copies")).alias("copies"),
+        F.expr("min((doc, start)) AS place"),
+        F.collect_set(F.when(across, F.col("start"))).alias("starts"),
+    )
+    base = "explode(if(copies = 1 AND size(starts) > 1, starts, array(place.start))) AS base"
+    return merged.selectExpr("home", "kind", "place.doc", base, "length", "text", "copies")
+
+
+def _takes_part(kind: int) -> Column:
+    return F.isnull("kind") | (F.col("kind") == kind)
 
 
 def _merged(items: Column, continues: Callable, combine: Callable) -> Column:
@@ -211,13 +225,9 @@ def _merged(items: Column, continues: Callable, combine: Callable) -> Column:
 def _kept(text: Column) -> Column:
     starts, ends = F.expr("array_prepend(spans.end, 0L)"), F.expr("array_append(spans.start, bigint(length(text)))")
     # Casts between binary and string leave the bytes alone, and only strings can be joined from an array.
-    gaps = F.zip_with(starts, ends, lambda start, end: _between(text, start, end).cast("string"))
+    gaps = F.zip_with(starts, ends, lambda start, end: Bytes.between(text, start, end).cast("string"))
     return F.concat_ws("", gaps).cast("binary")
 
 
 def _span(start: Column, end: Column) -> Column:
     return F.struct(start.alias("start"), end.alias("end"))
-
-
-def _between(text: Column, start: Column, end: Column) -> Column:
-    return F.substring(text, (start + 1).cast("int"), (end - start).cast("int"))
