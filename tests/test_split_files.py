@@ -18,7 +18,7 @@ from tests.support import assert_same_rows, rows_of, square, utc
 from tremorgrid.cli import main
 from tremorgrid.plans.ingest.dumps import run_dump_load
 from tremorgrid.plans.ingest.layers import run_layer_load
-from tremorgrid.sources import csv_splits, feature_files
+from tremorgrid.sources import csv_splits, feature_files, json_splits
 from tremorgrid.sources.csv_files import read_csv_records
 from tremorgrid.sources.tables import UnreadableInput, load
 
@@ -113,7 +113,7 @@ def test_a_bad_line_of_a_feature_sequence_costs_only_itself(small_splits, tmp_pa
     assert load(small_splits, f"{tmp_path}/out", "provinces").count() == 10
 
 
-def test_collections_are_split_only_where_that_changes_nothing(small_splits, tmp_path, monkeypatch):
+def test_splitting_a_collection_changes_nothing_in_any_layout(small_splits, tmp_path, monkeypatch):
     features = [feature(f"P{number}", square(number, 0, 1)) for number in range(20)]
     by_lines = '{\n"type": "FeatureCollection",\n"features": [\n' + ",\n".join(features) + "\n]\n}\n"
     layouts = {
@@ -126,10 +126,11 @@ def test_collections_are_split_only_where_that_changes_nothing(small_splits, tmp
     for name, text in layouts.items():
         (tmp_path / f"{name}.geojson").write_text(text, "utf-8")
     whole = rows_of(feature_files.collection_features(small_splits, str(tmp_path)))
-    monkeypatch.setattr(feature_files, "MAX_UNSPLIT_BYTES", 1000)
+    monkeypatch.setattr(json_splits, "MAX_UNSPLIT_BYTES", 1000)
     split = feature_files.collection_features(small_splits, str(tmp_path))
     assert_same_rows(split, whole)
     assert len(whole) == 81 and len(tasks_of(split.where("file LIKE '%by_lines%'"))) > 1
+    assert len(tasks_of(split.where("file LIKE '%one_line%'"))) > 1
 
 
 def test_a_layer_of_a_million_vertices_loads_in_several_tasks(spark, tmp_path):

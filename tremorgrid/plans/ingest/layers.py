@@ -13,8 +13,8 @@ from tremorgrid.sources.tables import read_provinces, table_path
 def run_layer_load(spark: SparkSession, layer_path: str, output_dir: str, name_property: str = "NAME_1") -> Published:
     """Load GeoJSON boundaries as ``provinces.parquet``, merging the features that have the same name.
 
-    A layer with one feature on each line is read by many tasks. Features that give no province go to
-    ``unusable_features``, and a layer that has no others replaces nothing.
+    A large layer is read by many tasks. Features that give no province go to ``unusable_features``, and a layer that
+    has no others replaces nothing.
     """
     layer = read_provinces(spark, layer_path, name_property, f"{output_dir}/unusable_features")
     provinces = write_table(layer, table_path(output_dir, "provinces"))

@@ -1,27 +1,24 @@
-"""Listing the features of GeoJSON files, in many tasks wherever a file's layout allows that.
+"""Listing the features of GeoJSON files in many tasks.
 
-Two layouts have one feature on each line and can be split at any line: a sequence of features (RFC 8142, with or
-without its record separators), and a feature collection as GDAL writes it. Any other collection is one JSON value that
-a single task has to parse.
+A sequence of features (RFC 8142, with or without its record separators) is split at any line. A large feature
+collection is cut between its features by :mod:`json_splits`, however it is laid out.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tremorgrid.execution import materialize
+from tremorgrid.execution import stored
 from tremorgrid.functions.text import parse_whole_json
 from tremorgrid.operators.joins import Lookup
-from tremorgrid.sources.text_files import numbered_lines, renumbered, split_lines, whole_files
-
-MAX_UNSPLIT_BYTES = 8 << 20
+from tremorgrid.sources.json_splits import has_large_files, large_file_parts, small_files
+from tremorgrid.sources.text_files import numbered_lines
 
 _FEATURE = "struct<properties: map<string, string>, geometry: string>"
 _COLLECTION = f"struct<features: array<{_FEATURE}>>"
+_PART = f"struct<_continued: array<{_FEATURE}>, features: array<{_FEATURE}>>"
 _BARE_LINE = r"btrim(body, ' \t\r,\u001e')"
-# What a collection may have besides its features, such as its name and coordinate system.
-_MAX_FRAME_BYTES = 1 << 16
 
 
 def sequence_features(spark: SparkSession, path: str) -> DataFrame:
@@ -36,27 +33,46 @@ def sequence_features(spark: SparkSession, path: str) -> DataFrame:
 
 def collection_features(spark: SparkSession, path: str) -> DataFrame:
     """The same for feature collections. One that gives no feature has a single row, with nothing but its ``file``."""
-    lines = spark.read.text(path)
-    if lines.where(F.col("_metadata.file_size") > MAX_UNSPLIT_BYTES).isEmpty():
-        return _of_whole_files(whole_files(spark, path))
-
-    is_feature = F.expr(rf"""{_BARE_LINE} RLIKE r'(?s)\A\{{\s*"type"\s*:\s*"Feature".*\}}\z'""")
-    lines = split_lines(spark, path).withColumn("feature", F.when(is_feature, parse_whole_json(_BARE_LINE, _FEATURE)))
-    lines = materialize(lines.withColumn("body", F.expr("nvl2(feature, NULL, body)")))
-    by_lines = Lookup.of(_framed_files(lines.where("feature IS NULL")))
-    features = by_lines.join(renumbered(lines.where("feature IS NOT NULL")), ["file"], "left_semi")
-    joined = F.expr(r"array_join(sort_array(collect_list((split, serial, body))).body, '\n') AS body")
-    others = by_lines.join(split_lines(spark, path), ["file"], "left_anti").groupBy("file").agg(joined)
-    return features.selectExpr("file", "line_no AS feature_no", "feature", "body").union(_of_whole_files(others))
-
-
-def _framed_files(other_lines: DataFrame) -> DataFrame:
-    """The files that are a complete and empty collection once their lines of features are taken out."""
-    sizes = other_lines.groupBy("file").agg(F.expr("sum(octet_length(body) + 1) AS bytes"))
-    short = Lookup.of(sizes.where(f"bytes <= {_MAX_FRAME_BYTES}")).join(other_lines, ["file"], "left_semi")
-    joined = F.expr("array_join(sort_array(collect_list((split, serial, body))).body, ' ') AS frame")
-    frames = short.groupBy("file").agg(joined)
-    return frames.where(F.size(parse_whole_json("frame", _COLLECTION)["features"]) == 0).select("file")
+    features = _of_whole_files(small_files(spark, path))
+    if has_large_files(spark, path):
+        features = features.union(_of_parts(large_file_parts(spark, path, depth=2, before_objects=True)))
+    return features
+
+
+def _of_parts(parts: DataFrame) -> DataFrame:
+    """The features of collections that were cut within their lists. Nothing comes of a file with a damaged part.
+
+    A collection may have other lists of objects, such as its links, and a part does not know which one it continues.
+    So it is parsed under a stand-in name, and the last list that the parts before it opened tells the real one.
+    """
+    body = """concat(if(part_no = 0, '', '{"_continued": ['), text, if(is_last, '', ']}'))"""
+    parsed = parts.withColumn("lists", F.explode_outer(F.array(parse_whole_json(body, _PART)))).selectExpr(
+        "file",
+        "part_no",
+        "coalesce(lists._continued, array()) AS continued",
+        "coalesce(lists.features, array()) AS opened",
+        "lists IS NOT NULL AS is_intact",
+        f"nullif(try_element_at(json_object_keys({body}), -1), '_continued') AS last_list",
+    )
+    parsed = stored(parsed.selectExpr("*", "size(continued) AS n_continued", "size(opened) AS n_opened"))
+    placed = Lookup.of(_settled_parts(parsed)).join(parsed, ["file", "part_no"])
+    features = "CASE WHEN NOT is_usable THEN NULL WHEN continues THEN concat(continued, opened) ELSE opened END"
+    listed = placed.selectExpr("file", "earlier", f"posexplode_outer({features})")
+    return listed.selectExpr("file", "earlier + pos AS feature_no", "col AS feature", "string(NULL) AS body")
+
+
+def _settled_parts(parsed: DataFrame) -> DataFrame:
+    """The parts that have features, with the number of those ``earlier``, and the first part of every other file."""
+    whole_file = Window.partitionBy("file")
+    before = whole_file.orderBy("part_no").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        parsed.withColumn("continues", F.last("last_list", ignorenulls=True).over(before) == "features")
+        .withColumn("features", F.expr("if(continues, n_continued, 0) + n_opened"))
+        .withColumn("earlier", F.coalesce(F.sum("features").over(before), F.lit(0)))
+        .withColumn("is_usable", F.bool_and("is_intact").over(whole_file) & (F.sum("features").over(whole_file) > 0))
+        .where("if(is_usable, features > 0, part_no = 0)")
+        .select("file", "part_no", "continues", "earlier", "is_usable")
+    )
 
 
 def _of_whole_files(collections: DataFrame) -> DataFrame:

@@ -14,8 +14,9 @@ from tremorgrid.sources.boundaries import province_features, provinces_of_featur
 from tremorgrid.sources.csv_files import read_csv_text, with_values
 from tremorgrid.sources.feature_files import collection_features, sequence_features
 from tremorgrid.sources.json_records import Keying
+from tremorgrid.sources.json_splits import table_documents
 from tremorgrid.sources.sinks import is_stale
-from tremorgrid.sources.text_files import numbered_lines, whole_files
+from tremorgrid.sources.text_files import numbered_lines
 
 # An area table may be keyed by area or by province, and the population may be nothing but a figure for each key.
 AREA_KEYINGS = {
@@ -72,11 +73,11 @@ def read_table(
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """JSON texts as ``body``, with columns that tell them apart: files, lines of JSON Lines, or a Parquet table."""
+    """JSON texts as ``body``, with columns that tell them apart: files or their parts, lines, or a Parquet table."""
     kind = file_format(spark, path)
     if kind == "parquet":
         return spread(spark.read.parquet(path))
-    return numbered_lines(spark, path, r"body RLIKE r'\S'") if kind == "json_lines" else whole_files(spark, path)
+    return numbered_lines(spark, path, r"body RLIKE r'\S'") if kind == "json_lines" else table_documents(spark, path)
 
 
 def read_areas(spark: SparkSession, path: str, name: str, quarantine_dir: str) -> DataFrame:

@@ -9,10 +9,11 @@ from tremorgrid.execution import stored
 from tremorgrid.operators.joins import Lookup
 
 
-def whole_files(spark: SparkSession, path: str) -> DataFrame:
-    """``file`` and ``body`` of each file, also of one without a byte, for which Spark's reader gives no row."""
+def whole_files(spark: SparkSession, path: str, max_bytes: int) -> DataFrame:
+    """``file`` and ``body`` of each file up to a size, also of an empty one, for which Spark's reader gives no row."""
     texts = spark.read.text(path, wholetext=True)
-    filled = texts.selectExpr("_metadata.file_path AS file", "value AS body")
+    short = texts.where(F.col("_metadata.file_size") <= max_bytes)
+    filled = short.selectExpr("_metadata.file_path AS file", "value AS body")
     # The listing spells a path without a host with three slashes, and the reader with one.
     listed = spark.createDataFrame([(name.replace(":///", ":/", 1),) for name in texts.inputFiles()], "file string")
     sized = spark.read.format("binaryFile").load(path).where("length > 0").selectExpr("_metadata.file_path AS file")
