@@ -101,7 +101,12 @@ def _repeats(texts: DataFrame, searches: list[Search], sharding: Sharding, level
     size, homeless = planned.selectExpr("nvl(sum(nvl2(home, end - start, 0)), 0)", "count_if(home IS NULL)").first()
 
     shards = min(max(math.ceil(size / sharding.shard_bytes), task_count(texts.sparkSession)), sharding.max_shards)
-    housed = _distinct(_stretches(texts, plans, searches, housed=True).repartition(shards, "home"), searches)
+    housed = _stretches(texts, plans, searches, housed=True)
+    if level == 0:
+        housed = _distinct(housed.repartition(shards, "home"), searches)
+    else:
+        # What is cut from crowded stretches is mostly equal, and at the last level only merging bounds a home.
+        housed = _distinct(housed, searches).repartition(shards, "home")
     # A home in which every stretch has copies leaves nothing to find out.
     undecided = housed.withColumn("fewest", F.min("copies").over(Window.partitionBy("home"))).where("fewest = 1")
     owned = undecided.withColumn("owner", F.expr("xxhash64(doc, copies > 1)"))
