@@ -17,6 +17,7 @@ from tests.support import (
     utc,
     write_tables,
 )
+from tremorgrid.operators import joins
 from tremorgrid.plans.catalog.history import history_table, merge_into_history, run_catalog_as_known
 from tremorgrid.plans.exposure.insurance import penetration_shortfall
 from tremorgrid.plans.hazard.borders import province_border_audit
@@ -72,6 +73,17 @@ def test_shaking_in_a_crowd_matches_its_definition(cluster, tmp_path, deep_trees
     assert_matches_definition(area_shaking_hazard(cluster, data_dir), data_dir, "area_shaking_hazard")
 
 
+@pytest.mark.parametrize("block_rows", [3, 100])
+def test_near_ties_are_judged_against_the_strongest_of_all_blocks(spark, tmp_path, monkeypatch, block_rows):
+    # Each is 3e-10 stronger than the one before, so the last four tie, and only the last two reach intensity 6.
+    quakes = [quake(n, buyukluk=(6.5 - 5e-10 + (n - 11) * 3e-10) / 1.5) for n in range(12)]
+    population = [(n, "A", 1, 39.0, 35.0 + max(n - 1, 0) / 100) for n in range(6)]
+    monkeypatch.setattr(joins, "BLOCK_ROWS", block_rows)
+    found = area_shaking_hazard(spark, write_tables(tmp_path, quakes=quakes, population=population))
+    unshaken = [(n, 0, 0, 0, None, None) for n in range(2, 6)]
+    assert_same_rows(found, [(0, 2, 0, 0, 6.0, 8), (1, 2, 0, 0, 6.0, 8), *unshaken])
+
+
 def test_areas_above_a_line_offset_nothing(spark, tmp_path):
     insurance = [(1, "Aş", 100, 0.19, 1), (1, "Aş", 100, 0.19, 1), (2, "AS ", 500, 0.76, 1), (3, "B", 38, 0.38, 1)]
     data_dir = write_tables(tmp_path, insurance=[*insurance, (4, "B", 0, 0.98, 1)])

@@ -13,6 +13,7 @@ from tremorgrid.operators import joins, nearest
 from tremorgrid.operators.radius import points_reached
 from tremorgrid.plans.catalog.matching import closest_counterparts
 from tremorgrid.plans.clustering.sequences import sequences
+from tremorgrid.plans.hazard.shaking import shaking
 from tremorgrid.study import REGION
 
 KM = np.degrees(1 / 6371)
@@ -102,3 +103,26 @@ def test_a_site_goes_only_to_the_tiles_around_it(cluster, monkeypatch):
     everywhere = located(cluster, anywhere, site=np.arange(5000))
     found = nearest.nearest_site(everywhere.drop("site"), "record_id", everywhere, REGION)
     assert sorted(rows_of(found)) == [(n, n, 0.0) for n in range(5000)] and copies[0] < 8 * 5000
+
+
+def test_shaking_of_a_crowd_is_exact_without_joining_its_pairs(cluster, pairs):
+    random, areas, epicentres = np.random.default_rng(3), lump((32, 41), 3000, 15), lump((32, 41), 2000, 20)
+    sizes, depths = (4 + random.exponential(0.4, 2000)).round(1), random.uniform(1, 20, 2000)
+    population = located(cluster, areas).withColumnRenamed("record_id", "area_id")
+    found = shaking(population, located(cluster, epicentres, buyukluk=sizes, derinlik_km=depths))
+    felt = 1.5 * sizes - 3.5 * np.log10(np.hypot(great_circle_km(areas, epicentres), depths)) + 3
+    figures = [*[(felt >= grade - 1e-9).sum(axis=1) for grade in (6, 7, 8)], felt.max(axis=1), felt.argmax(axis=1)]
+    assert_same_rows(found, list(zip(range(3000), *[column.tolist() for column in figures])))
+    assert sum(pairs) < 25 * 5000
+
+
+def test_a_large_key_is_cut_into_bounded_blocks_that_hold_each_pair_once(cluster, monkeypatch):
+    def listed(left, right):
+        return pa.table({"a": [left["id"].to_numpy()], "b": [right["id"].to_numpy()]})
+
+    monkeypatch.setattr(joins, "BLOCK_ROWS", 50)
+    left, right = (cluster.range(count).selectExpr("id", "int(id < 5) AS key") for count in (200, 120))
+    blocks = rows_of(joins.cogrouped(left, right, ["key"]).applyInArrow(listed, "a array<bigint>, b array<bigint>"))
+    met = sorted((a, b) for lefts, rights in blocks for a in lefts for b in rights)
+    assert met == [(a, b) for a in range(200) for b in range(120) if (a < 5) == (b < 5)]
+    assert max(len(side) for block in blocks for side in block) < 75

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from tremorgrid.execution import materialize
@@ -18,6 +18,8 @@ _TEXT_BYTES_PER_ENTRY = 64
 # A key with less work than this many rows is not worth splitting. Testing a pair takes a fiftieth of moving a row.
 MIN_SHARE_ROWS, _PAIRS_PER_ROW = 20_000, 50
 _PROBE_FRACTION = 0.01
+# A task holds both sides of a block at once, each of about this many rows of a few numbers at most.
+BLOCK_ROWS = 400_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -75,6 +77,23 @@ def salted_join(
     return salted(left, right, keys, by_pairs=condition is not None).join(how, condition)
 
 
+def cogrouped(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> PandasCogroupedOps:
+    """Group two frames into blocks of bounded size, so that any two rows with equal keys meet in exactly one.
+
+    Each side of a large key is dealt out over shares, by a hash of the whole row, and there is a block for every two
+    shares. A block may have an empty side. Both frames are read twice.
+    """
+    names, needed = ["_left_share", "_right_share"], F.ceil(F.count("*") / BLOCK_ROWS)
+    sizes = [side.groupBy(*keys).agg(needed.alias(name)) for side, name in zip((left, right), names)]
+    shares = Lookup.of(equi_join(*sizes, keys))
+
+    def in_blocks(side: DataFrame, own: str, other: str) -> GroupedData:
+        dealt = shares.join(side, keys).withColumn(own, F.pmod(F.xxhash64(*side.columns), own))
+        return dealt.withColumn(other, F.expr(f"explode(sequence(0L, {other} - 1))")).groupBy(*keys, *names)
+
+    return in_blocks(left, *names).cogroup(in_blocks(right, *reversed(names)))
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A table with no more than ``entries``: joined as a broadcast while it is small, else by a salted shuffle."""

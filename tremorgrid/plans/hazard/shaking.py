@@ -1,27 +1,25 @@
 """How often and how hard the earthquakes on record shook each inhabited area.
 
-Areas are gathered in cells. Most earthquakes shake all of a cell to the same grade, and these are only counted. Just
-those whose grade changes within the cell, or that may be the strongest somewhere in it, are measured area by area, and
-a cell with many of them and many areas is cut up.
+Spark brings the places of a tile together with the earthquakes that reach it, in blocks of bounded size, so no pair of
+a place and an earthquake ever becomes a row. An earthquake reaches each grade within a circle. A block's places are
+halved again and again, and a circle that holds a whole part is only counted. Just those whose rim crosses the smallest
+parts, and the earthquakes that may be the strongest there, are measured place by place.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorgrid import study
-from tremorgrid.execution import materialize, scratch_folder, spread
-from tremorgrid.functions.sphere import (
-    chord_squared_sql,
-    circle_bounds_sql,
-    enclosing_circle,
-    km_of_chord_squared_sql,
-    unit_vector,
-)
+from tremorgrid.execution import scratch_folder, self_contained, stored
+from tremorgrid.functions.sphere import EARTH_RADIUS_KM, circle_bounds_sql, unit_vector
 from tremorgrid.operators.grid import CELL, Grid
-from tremorgrid.operators.joins import Lookup, salted_join, union_all
-from tremorgrid.operators.subdivision import Shortlists
+from tremorgrid.operators.joins import cogrouped, salted_join
 from tremorgrid.plans.catalog.reconciliation import counted_once
 from tremorgrid.sources.sinks import write_table
 from tremorgrid.sources.tables import load
@@ -35,7 +33,14 @@ BASE_INTENSITY, PER_MAGNITUDE, ATTENUATION = 3.0, 1.5, 3.5
 SOURCE_INTENSITY = f"{PER_MAGNITUDE}D * buyukluk + {BASE_INTENSITY}D"
 
 _POSITION = ("boylam", "enlem")
-_TILES = Grid.over(study.REGION, 0.25, 0.2)
+_FOCUS = ("x", "y", "z", "depth", "strength")
+_COUNTS = tuple(f"shaken_{grade}" for grade in GRADES)
+_FELT = dict.fromkeys([*_POSITION, "intensity"], "double") | dict.fromkeys(["record_id", *_COUNTS], "bigint")
+# An intensity below this neither reaches a grade nor ties with one that does.
+_FAINTEST = GRADES[0] - 3 * TOLERANCE
+_TILES = Grid.over(study.REGION, 0.5, 0.4)
+# Halving so few places costs more than it saves, and this many pairs fit in the processor's cache.
+_FEW_PLACES, _PAIRS_AT_ONCE = 128, 1 << 16
 
 
 def shaking(population: DataFrame, earthquakes: DataFrame) -> DataFrame:
@@ -43,21 +48,20 @@ def shaking(population: DataFrame, earthquakes: DataFrame) -> DataFrame:
 
     The strongest is null where none reached the lowest grade, and all figures are null for areas outside the region.
     """
-    places = spread(materialize(population.where(study.in_region()).select(*_POSITION).distinct()))
-    shortlists = Shortlists.build(places, _in_tiles_reached(earthquakes), _TILES, 4, _contenders, enclosing_circle())
-    measured = _intensity_sql(chord_squared_sql("position", "focus"))
-    felt = shortlists.meet(places.withColumn("position", unit_vector())).withColumn("intensity", F.expr(measured))
-    reached = "coalesce(sum(quakes) FILTER (WHERE coalesce(grade, intensity) >= {0} - {1}), 0) AS shaken_{0}"
-    counts = [F.expr(reached.format(grade, TOLERANCE)) for grade in GRADES]
-    shaken = felt.groupBy(*_POSITION).agg(*counts, F.max("intensity").alias("max_intensity"))
-    shaken = shaken.where(f"shaken_{GRADES[0]} > 0")
-
-    is_strongest = F.expr(f"{measured} >= max_intensity - {TOLERANCE}")
-    tied = shortlists.meet(shaken.withColumn("position", unit_vector()), is_strongest)
-    figures = tied.groupBy(*shaken.columns).agg(F.min("focus.record_id").alias("record_id"))
-    areas = salted_join(population.select("area_id", *_POSITION), figures, _POSITION, "left")
+    places = stored(population.where(study.in_region()).select(*_POSITION).distinct())
+    in_tiles = _TILES.with_cell(places).withColumn("at", unit_vector()).select(*CELL, *_POSITION, "at.*")
+    blocks = cogrouped(in_tiles, _in_tiles_reached(earthquakes), CELL)
+    felt = blocks.applyInArrow(self_contained(_felt_in_block), ", ".join(map(" ".join, _FELT.items())))
+
+    hardest = f"max(intensity) OVER (PARTITION BY {', '.join(_POSITION)}) AS hardest"
+    figures = felt.selectExpr("*", hardest).groupBy(*_POSITION).agg(
+        *[F.sum(count).alias(count) for count in _COUNTS],
+        F.max("intensity").alias("max_intensity"),
+        F.expr(f"min(record_id) FILTER (WHERE intensity >= hardest - {TOLERANCE}) AS record_id"),
+    )
+    areas = salted_join(population.select("area_id", *_POSITION), figures.where(f"{_COUNTS[0]} > 0"), _POSITION, "left")
     none = F.when(study.in_region(), 0)
-    return areas.withColumns({f"shaken_{g}": F.coalesce(f"shaken_{g}", none) for g in GRADES}).drop(*_POSITION)
+    return areas.withColumns({count: F.coalesce(count, none) for count in _COUNTS}).drop(*_POSITION)
 
 
 def area_shaking_hazard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -67,37 +71,87 @@ def area_shaking_hazard(spark: SparkSession, data_dir: str, output_dir: str | No
     return write_table(figures, f"{output_dir or scratch_folder(spark, 'shaking')}/area_shaking")
 
 
-def _intensity_sql(chord_squared: str) -> str:
-    return f"(focus.strength - {ATTENUATION}D * log10(hypot({km_of_chord_squared_sql(chord_squared)}, focus.depth)))"
-
-
 def _in_tiles_reached(earthquakes: DataFrame) -> DataFrame:
-    """Each earthquake's ``focus`` in the tiles where it may reach the lowest grade. No ``grade`` is settled yet."""
+    """Each earthquake's focus and ``record_id`` in the tiles where it may reach the lowest grade."""
     depth = f"greatest(coalesce(derinlik_km, {USUAL_DEPTH_KM}D), {LEAST_DEPTH_KM}D)"
-    focus = f"struct(at.x, at.y, at.z, {depth} AS depth, {SOURCE_INTENSITY} AS strength, record_id) AS focus"
-    from_focus = f"pow(10, (focus.strength - {GRADES[0]} + {3 * TOLERANCE}) / {ATTENUATION}D)"
-    placed = earthquakes.withColumn("at", unit_vector()).selectExpr(*_POSITION, focus)
-    felt = placed.where(f"{from_focus} >= focus.depth")
-    felt = spread(materialize(felt.withColumn("km", F.expr(f"sqrt(pow({from_focus}, 2) - pow(focus.depth, 2))"))))
-    listed = _TILES.cover(felt, *circle_bounds_sql("km"))
-    return materialize(listed.selectExpr(*CELL, "focus", "int(NULL) AS grade", "1L AS quakes"))
-
-
-def _contenders(listed: DataFrame, cells: int) -> DataFrame:
-    """Keep the earthquakes that still have to be measured in a cell, and merge the others into one row per grade."""
-    to_middle = f"sqrt({chord_squared_sql('focus', 'middle')})"
-
-    def grade_of(intensity: str) -> str:
-        return f"least(int(floor({intensity} + {TOLERANCE})), {GRADES[-1]})"
-
-    bounded = listed.selectExpr(
-        "*",
-        f"{_intensity_sql(f'pow({to_middle} + radius, 2)')} AS weakest",
-        f"{_intensity_sql(f'pow(greatest({to_middle} - radius, 0), 2)')} AS hardest",
-    ).where(f"focus IS NULL OR hardest >= {GRADES[0]} - {3 * TOLERANCE}")
-    assured = Lookup.at_most(cells, bounded.groupBy(*CELL).agg(F.max("weakest").alias("assured")))
-    is_open = f"{grade_of('weakest')} < {grade_of('hardest')} OR hardest >= assured - {2 * TOLERANCE}"
-    judged = assured.join(bounded, CELL).withColumn("open", F.expr(f"focus IS NOT NULL AND ({is_open})"))
-    settled = judged.where("NOT open").withColumn("grade", F.expr(f"coalesce(grade, {grade_of('weakest')})"))
-    merged = settled.groupBy(*CELL, "points", "grade").agg(F.sum("quakes").alias("quakes"))
-    return union_all([judged.where("open"), merged])
+    from_focus = f"pow(10, (strength - {_FAINTEST!r}D) / {ATTENUATION}D)"
+    foci = earthquakes.selectExpr(*_POSITION, f"{depth} AS depth", f"{SOURCE_INTENSITY} AS strength", "record_id")
+    reach = {"at": unit_vector(), "km": F.expr(f"sqrt(pow({from_focus}, 2) - pow(depth, 2))")}
+    felt = stored(foci.where(f"{from_focus} >= depth")).withColumns(reach)
+    return _TILES.cover(felt, *circle_bounds_sql("km")).select(*CELL, "at.*", "depth", "strength", "record_id")
+
+
+def _felt_in_block(places: pa.Table, earthquakes: pa.Table) -> pa.Table:
+    """A row for each place and each earthquake that may turn out its strongest. Its first row has the counts."""
+
+    def columns(table: pa.Table, *names: str) -> np.ndarray:
+        return np.array([table[name].to_numpy() for name in names])
+
+    circles = [_circles(columns(earthquakes, *_FOCUS), grade) for grade in GRADES]
+    unlike = earthquakes.group_by(_FOCUS, use_threads=False).aggregate([("record_id", "min")]).sort_by("record_id_min")
+    at, foci, ids = columns(places, *"xyz", *_POSITION), columns(unlike, *_FOCUS), unlike["record_id_min"].to_numpy()
+    parts = _felt_in_part(at, circles, np.zeros(len(GRADES), np.int64), foci, ids.astype(np.int64))
+    return pa.table([np.concatenate(pieces) for pieces in zip(*parts)], list(_FELT))
+
+
+def _felt_in_part(
+    places: np.ndarray, circles: list[np.ndarray], settled: np.ndarray, foci: np.ndarray, ids: np.ndarray
+) -> Iterator[list[np.ndarray]]:
+    """The columns of :func:`_felt_in_block` for nearby places, all of which lie in ``settled`` further circles."""
+    middle = places[:3].sum(axis=1, keepdims=True) / max(places.shape[1], 1)
+    around = places[:3] - middle
+    radius = _length(around).max(initial=0) + 1e-12
+
+    beyond = [grade[3] - _length(grade[:3] - middle) for grade in circles]
+    settled = settled + [np.count_nonzero(by > radius) for by in beyond]
+    circles = [grade.compress(np.abs(by) <= radius, axis=1) for grade, by in zip(circles, beyond)]
+    apart = _length(foci[:3] - middle)
+    assured = (_intensity(foci, apart + radius) - 2 * TOLERANCE).max(initial=_FAINTEST)
+    contends = _intensity(foci, np.maximum(apart - radius, 0)) >= assured
+    foci, ids = foci.compress(contends, axis=1), ids[contends]
+
+    size = places.shape[1]
+    if size > _FEW_PLACES or (size > 1 and size * len(ids) > _PAIRS_AT_ONCE):
+        order = around[np.ptp(around, axis=1).argmax()].argpartition(size // 2)
+        for half in (order[: size // 2], order[size // 2 :]):
+            yield from _felt_in_part(places.take(half, axis=1), circles, settled, foci, ids)
+        return
+
+    intensity = _intensity(foci, _length(places[:3, :, None] - foci[:3, None, :]))
+    # The ids ascend, and whatever other blocks hold, no earthquake beats one that is as strong and has a smaller id.
+    may_win = intensity >= (intensity - TOLERANCE).max(axis=1, keepdims=True, initial=_FAINTEST)
+    may_win[:, 1:] &= intensity[:, 1:] > np.maximum.accumulate(intensity, axis=1)[:, :-1]
+    place, focus = may_win.nonzero()
+    counts = settled[:, None] + [_times_held(around, grade[:3] - middle, grade[3]) for grade in circles]
+    is_first = np.diff(place, prepend=-1) > 0
+    yield [*places[3:, place], intensity[place, focus], ids[focus], *counts[:, place] * is_first]
+
+
+def _length(vectors: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.einsum("i...,i...->...", vectors, vectors))
+
+
+def _intensity(foci: np.ndarray, chord: np.ndarray) -> np.ndarray:
+    depth, strength = foci[3:]
+    km = 2 * EARTH_RADIUS_KM * np.arcsin(np.minimum(chord / 2, 1))
+    return strength - ATTENUATION * np.log10(np.sqrt(km * km + depth * depth))
+
+
+def _circles(foci: np.ndarray, grade: int) -> np.ndarray:
+    """The centre and the chord of each circle within which an earthquake reaches a grade."""
+    depth, strength = foci[3:]
+    km_squared = 100 ** ((strength - grade + TOLERANCE) / ATTENUATION) - depth * depth
+    reaches = km_squared >= 0
+    half_arc = np.minimum(np.sqrt(km_squared[reaches]) / (2 * EARTH_RADIUS_KM), np.pi / 2)
+    return np.vstack([foci[:3].compress(reaches, axis=1), 2 * np.sin(half_arc)])
+
+
+def _times_held(points: np.ndarray, centres: np.ndarray, chords: np.ndarray) -> np.ndarray:
+    """How many circles hold each point. The origin must be near the points, or the products lose precision."""
+    lifted = np.vstack([-2 * points, _length(points) ** 2, np.ones(points.shape[1])]).T
+    planes = np.vstack([centres, np.ones(len(chords)), _length(centres) ** 2 - chords**2])
+    held, step = np.zeros(len(lifted), np.int64), _PAIRS_AT_ONCE // _FEW_PLACES
+    for start in range(0, len(chords), step):
+        inside = lifted @ planes[:, start : start + step] <= 0
+        held += np.bitwise_count(np.packbits(inside, axis=1)).sum(axis=1, dtype=np.int64)
+    return held
