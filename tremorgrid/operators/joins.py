@@ -20,6 +20,8 @@ MIN_SHARE_ROWS, _PAIRS_PER_ROW = 20_000, 50
 _PROBE_FRACTION = 0.01
 # A task holds both sides of a block at once, each of about this many rows of a few numbers at most.
 BLOCK_ROWS = 400_000
+# A Bloom filter has at most this many words of 64 bits, and each key sets some bits in one of them.
+_FILTER_WORDS, _BITS_PER_KEY = 1 << 20, 4
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -77,6 +79,30 @@ def salted_join(
     return salted(left, right, keys, by_pairs=condition is not None).join(how, condition)
 
 
+def split_hot(frame: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the ordinary keys and, if there are any, those of the keys that :func:`salted` would call hot."""
+    hot = _hot_keys([frame], keys)
+    if hot is None:
+        return frame, None
+    is_hot = F.xxhash64(*keys) == F.col("_hot_key")
+    return frame.join(F.broadcast(hot), is_hot, "left_anti"), frame.join(F.broadcast(hot), is_hot, "left_semi")
+
+
+def screened(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The left rows that may have a match on the right, and those that cannot, without shuffling the left rows.
+
+    A broadcast Bloom filter of bounded size tells them apart, so rows with equal keys stay together. Some 5% of the
+    keys without a match pass for ten million right keys, and more beyond, which costs only time.
+    """
+    digest = F.xxhash64(*[F.col(key).cast(left.schema[key].dataType) for key in keys]).alias("_digest")
+    word = f"_digest & {_FILTER_WORDS - 1}"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(_digest, {58 - 6 * n}) & 63))" for n in range(_BITS_PER_KEY))
+    words = right.select(digest).groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    looked_up = left.select("*", digest).join(F.broadcast(words), F.expr(f"({word}) = _word"), "left")
+    passes = F.expr(f"(({bits}) & ~coalesce(_bits, 0L)) = 0")
+    return looked_up.where(passes).select(*left.columns), looked_up.where(~passes).select(*left.columns)
+
+
 def cogrouped(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> PandasCogroupedOps:
     """Group two frames into blocks of bounded size, so that any two rows with equal keys meet in exactly one.
 

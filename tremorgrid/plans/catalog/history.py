@@ -5,12 +5,12 @@ from __future__ import annotations
 from datetime import UTC, datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tremorgrid.execution import scratch_folder, stored
 from tremorgrid.functions.numbers import with_finite
-from tremorgrid.operators.joins import Lookup, union_all
+from tremorgrid.operators.joins import screened, split_hot, union_all
 from tremorgrid.operators.ranking import last_per_key, number_rows
 from tremorgrid.sources.schemas import EVENT_KEY, NUMERIC_COLUMNS
 from tremorgrid.sources.sinks import write_table
@@ -23,6 +23,9 @@ SCHEMA = """kaynak string, event_code string, version_no int, record_id bigint,
 
 _INSTANT = (*EVENT_KEY, "valid_from")
 _VALUES = ("tarih", *NUMERIC_COLUMNS, "yer")
+_STANDING, _STANDING_TYPE = "struct(version_no, valid_to)", "struct<version_no: int, valid_to: timestamp>"
+# ``held`` is the standing of a stored report. It is null for a newly loaded one, which thus loses to its stored copy.
+_PRECEDENCE = ("record_id", "held")
 
 
 class History(NamedTuple):
@@ -56,12 +59,11 @@ def merge_into_history(history: History, reports: DataFrame) -> None:
     """
     table = history.reports
     news = with_finite(reports).selectExpr(*EVENT_KEY, "record_id", *_VALUES, "received_at AS valid_from")
-    if not table.has(0):
-        table.add(_with_versions(news))
-        return
-    before = stored(Lookup.of(news.select(*EVENT_KEY).distinct()).join(table.read(), EVENT_KEY, "left_semi"))
-    after = _with_versions(news.unionByName(before.select(*news.columns)))
-    table.add(after.select(*before.columns).exceptAll(before))
+    touched = news.dropna(subset=EVENT_KEY).withColumn("held", F.lit(None).cast(_STANDING_TYPE))
+    if table.has(0):
+        before, _ = screened(table.read(), news, EVENT_KEY)
+        touched = touched.unionByName(before.selectExpr(*news.columns, f"{_STANDING} AS held"))
+    table.add(_with_versions(touched).where(f"held IS DISTINCT FROM {_STANDING}"))
 
 
 def known_at(history: DataFrame, moment: datetime) -> DataFrame:
@@ -88,10 +90,29 @@ def catalog_version_history(spark: SparkSession, data_dir: str, output_dir: str
 def _with_versions(reports: DataFrame) -> DataFrame:
     """The last report of each instant, with ``version_no`` and ``valid_to`` if it differs from the one before.
 
-    Sorting across the cluster lets an event have any number of reports.
+    Reports are shuffled once, to their event. Only an event with too many for one task is sorted across the cluster.
     """
+    ordinary, hot = split_hot(reports, EVENT_KEY)
+    versions = _versions_by_event(ordinary)
+    return versions if hot is None else versions.unionByName(_versions_across_cluster(hot))
+
+
+def _versions_by_event(reports: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy(*EVENT_KEY).orderBy("valid_from", *_PRECEDENCE)
+    instant, values = F.struct("valid_from"), F.struct(*_VALUES)
+    counted = reports.withColumn("beaten", F.lead(instant).over(in_order).eqNullSafe(instant)).where("NOT beaten")
+    marked = counted.withColumn("opens", ~F.lag(values).over(in_order).eqNullSafe(values))
+    opens, so_far = F.col("opens"), in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    version = {
+        "version_no": F.when(opens, F.count_if(opens).over(so_far).cast("int")),
+        "valid_to": F.when(opens, F.expr("lead(if(opens, valid_from, NULL)) IGNORE NULLS").over(in_order)),
+    }
+    return marked.withColumns(version).drop("beaten", "opens")
+
+
+def _versions_across_cluster(reports: DataFrame) -> DataFrame:
     compared = [*EVENT_KEY, *_VALUES]
-    counted = number_rows(last_per_key(reports, _INSTANT, ["record_id"]), _INSTANT, "place", previous=compared)
+    counted = number_rows(last_per_key(reports, _INSTANT, _PRECEDENCE), _INSTANT, "place", previous=compared)
     counted = counted.withColumn("repeats", F.col("previous").eqNullSafe(F.struct(*compared)))
     counted = stored(counted.drop("previous", "place"))
     versions = stored(number_rows(counted.where("NOT repeats"), _INSTANT, "earlier", within=EVENT_KEY))

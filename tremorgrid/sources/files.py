@@ -29,6 +29,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location) and file_system.getFileStatus(location).isDirectory()
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files at or under ``path``."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def first_existing(spark: SparkSession, *paths: str | None) -> str:
     """The first of the paths that is there; ``None`` stands for a fallback that was not given."""
     given = [path for path in paths if path]

@@ -10,10 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tremorgrid.operators.joins import union_all
+from tremorgrid.operators.joins import screened, union_all
 from tremorgrid.operators.ranking import last_per_key
 from tremorgrid.sources import files
 
+# Shuffling this many stored bytes is quicker than finding out first which rows have to be.
+FEW_BYTES = 16 << 20
+
 _COMMITTED = "_COMMITTED"
 _CHANGES, _SNAPSHOTS = "changes", "snapshots"
 
@@ -31,7 +34,7 @@ class VersionedTable:
 
     The table is its newest snapshot plus the changes added since. With ``keys``, a changed row replaces the older row
     of its key, so a write costs as much as the change and not as the table. Rows that meet the SQL condition
-    ``deleted`` only remove their key.
+    ``deleted`` only remove their key. Reading a large table shuffles just the rows that may have been replaced.
 
     Every ``fan_in`` changes are merged into one folder, every ``fan_in`` of those again, and so on. The folders that a
     read opens, and the times that a row is rewritten, thus grow only with the logarithm of the number of versions.
@@ -112,7 +115,9 @@ class VersionedTable:
         if changed:
             changes = self._scan(changed)
             if self.keys:
-                rows = rows.join(changes, list(self.keys), "left_anti")
+                is_large = files.size(self.spark, self._folder(layers[0])) > FEW_BYTES
+                doubtful, *untouched = screened(rows, changes, self.keys) if is_large else [rows]
+                rows = union_all([doubtful.join(changes, list(self.keys), "left_anti"), *untouched])
                 changes = last_per_key(changes, self.keys, ["version"]) if len(changed) > 1 else changes
             rows = rows.unionByName(changes)
         return rows.select(*self._fields().names)
